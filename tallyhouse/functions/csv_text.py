@@ -52,19 +52,31 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def field_text(field: Column) -> Column:
-    """What a field says: its text without the quoting, or null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+def field_text(field: str) -> Column:
+    """What a field says: its text without the quoting, or null if it is empty.
 
+    ``field`` is a column name or other SQL. What is built for every column of a feed is written in
+    SQL, because that takes one call into the JVM instead of dozens.
+    """
+    return F.expr(_unquoted(field))
 
-def column_names(header: Column) -> Column:
-    """The names in a header record as an array. A missing name is the empty string."""
-    return F.transform(split_fields(header), lambda name: F.coalesce(field_text(name), F.lit("")))
 
+def column_names(fields: str) -> Column:
+    """The names in a header's array of fields. A missing name is the empty string."""
+    return F.expr(f"transform({fields}, name -> coalesce({_unquoted('name')}, ''))")
 
-def read_value(text: Column, sql_type: str) -> Column:
-    """``text`` as a value of the type, or null if it is unreadable as one."""
+
+def read_value(text: str, sql_type: str) -> Column:
+    """The column ``text`` as a value of the type, or null if it is unreadable as one."""
     if sql_type == "string":
-        return text
-    return F.when(text.rlike(_SPELLINGS[sql_type.partition("(")[0]]), text.try_cast(sql_type))
+        return F.col(text)
+    spelling = _SPELLINGS[sql_type.partition("(")[0]]
+    return F.expr(f"IF({text} RLIKE r'{spelling}', try_cast({text} AS {sql_type}), NULL)")
+
+
+def _unquoted(field: str) -> str:
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""

@@ -18,7 +18,7 @@ def distance_km(a: Column, b: Column) -> Column:
     across = F.pow(F.sin(F.radians(b["lat"] - a["lat"]) / 2), 2)
     along = F.pow(F.sin(F.radians(b["lon"] - a["lon"]) / 2), 2)
     haversine = across + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * along
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
 def cartesian_km(place: Column) -> list[Column]:

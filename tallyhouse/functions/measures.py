@@ -32,6 +32,11 @@ def share(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))
 
 
-def unit_price(amount: str, units: str) -> Column:
-    """Amount per unit, rounded half up to cents; null for zero units."""
-    return F.try_divide(amount, units).cast(MONEY)
+def unit_cents(amount: str, units: str) -> Column:
+    """A positive amount per unit in whole cents, rounded half up. Integers divide much faster."""
+    return F.expr(f"(CAST({amount} * 200 AS BIGINT) DIV nullif({units}, 0) + 1) DIV 2")
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents as money."""
+    return (cents.cast("decimal(18,0)") / 100).cast(MONEY)

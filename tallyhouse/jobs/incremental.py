@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, week_start
 from tallyhouse.functions.measures import money_sum, or_zero
 from tallyhouse.jobs.layers import MARKETING, marketing_layout
-from tallyhouse.jobs.merging import gathered, merge_into, slices_of
+from tallyhouse.jobs.merging import merge_into, replacing, slices_of
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.picking import greatest_row
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
@@ -82,11 +82,9 @@ def merge_customers(warehouse: Warehouse, batch: DataFrame, table: str = CURRENT
         F.col("landed_at").alias("first_landed_at"),
         F.col("landed_at").alias("last_landed_at"),
     )
-    if not warehouse.exists(table):
-        warehouse.replace(table, delivered.limit(0), Layout(slice_by))
-    stored, codes = warehouse.read(table), delivered.select("cliente").distinct()
-    merged = checkpoint(
-        stored.join(codes, "cliente", "left_semi")
+    stored = warehouse.read(table) if warehouse.exists(table) else delivered.limit(0)
+    merged = (
+        stored.join(delivered.select("cliente").distinct(), "cliente", "left_semi")
         .unionByName(delivered)
         .groupBy("cliente")
         .agg(
@@ -95,14 +93,14 @@ def merge_customers(warehouse: Warehouse, batch: DataFrame, table: str = CURRENT
             F.min("first_landed_at").alias("first_landed_at"),
             F.max("last_landed_at").alias("last_landed_at"),
         )
-        .withColumns({name: F.col("current")[name] for name in MASTER.columns})
+        .select("cliente_id", "current.*", "first_landed_at", "last_landed_at")
         .select(delivered.columns)
     )
-    updated = merged.where(F.col("cliente_id").isNotNull())
-    new = merged.where(F.isnull("cliente_id")).drop("cliente_id")
-    changed = updated.union(number_rows(new, ["first_landed_at", "cliente"], "cliente_id", stored.count() + 1))
-    unchanged = warehouse.read(table, slices_of(changed, slice_by)).join(codes, "cliente", "left_anti")
-    warehouse.replace_slices(table, gathered(changed.unionByName(unchanged), slice_by), Layout(slice_by))
+    # Null ids sort first, so the new customers take the numbers right after the stored ones.
+    order = ["cliente_id", "first_landed_at", "cliente"]
+    changed = number_rows(merged, order, "next_id", start=stored.count() + 1)
+    changed = changed.withColumn("cliente_id", F.coalesce("cliente_id", "next_id")).drop("next_id")
+    merge_into(warehouse, table, changed, slice_by, replacing(["cliente"]))
 
 
 def merge_stock(warehouse: Warehouse, batch: DataFrame, table: str = STOCK_SNAPSHOTS) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY_TOTAL, money_sum
 from tallyhouse.jobs.raw import RAW_TABLES, refresh_raw, stored_feeds
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import spread, union_all
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import marts, star
 from tallyhouse.plans.star import Grain
@@ -109,8 +109,8 @@ def build_facts(warehouse: Warehouse, sales: DataFrame, stock: DataFrame) -> Non
     branches, customers, products = map(warehouse.read, (BRANCHES, CUSTOMERS, PRODUCTS))
     warehouse.replace_all(
         {
-            SALES_FACTS: lambda: star.fact_sales(sales, branches, customers, products),
-            STOCK_FACTS: lambda: star.fact_stock(stock, branches),
+            SALES_FACTS: lambda: star.fact_sales(spread(sales), branches, customers, products),
+            STOCK_FACTS: lambda: star.fact_stock(spread(stock), branches),
         }
     )
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import lower_medians
-from tallyhouse.plans.quality import priced_lines
+from tallyhouse.plans.quality import median_prices, priced_lines
 
 
 def price_elasticity(sales: DataFrame, factor: int = 5, min_lines: int = 30) -> DataFrame:
@@ -14,11 +13,11 @@ def price_elasticity(sales: DataFrame, factor: int = 5, min_lines: int = 30) ->
     Lines priced over ``factor`` times above or below the product's median are taken for keying
     errors. The fits are aggregates, so all products are fitted in one pass and none is gathered.
     """
-    price, units, median = F.col("unit_price"), F.col("venta_unidades"), F.col("median")
+    price, units, median = F.col("cents"), F.col("venta_unidades"), F.col("median")
     lines = priced_lines(sales).where(price > 0)
-    x, y = F.ln(price), F.ln(units)
+    x, y = F.ln(price / 100), F.ln(units)
     return (
-        lookup(lines, lower_medians(lines, ["sku"], "unit_price"), "sku")
+        lookup(lines, median_prices(lines, ["sku"]), "sku")
         .where((price <= median * factor) & (price * factor >= median))
         .groupBy("sku")
         .agg(

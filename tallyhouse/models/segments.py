@@ -24,7 +24,7 @@ def customer_segments(
     customers = checkpoint(spending(sales, as_of))
     logs = [F.log1p(name) for name in MEASURES]
     moments = customers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if moments[0][0] is None:
+    if not any(round(sd or 0, 9) for _, sd in moments):
         return customers.withColumn("segment", F.lit(0).cast("bigint"))
     # Rounding hides the order in which doubles were summed, so that reruns agree.
     point = [(log - round(mean, 9)) / (round(sd, 9) or 1) for log, (mean, sd) in zip(logs, moments)]

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and exact quantiles without a window over a whole group.
+"""Row numbers, running totals and top rows without a window over a whole group.
 
 A window sends each of its partitions to one task. These operators sort by range instead, so a
 large group spans many tasks, and then add to each task's rows what came before them. Range bounds
@@ -12,7 +12,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import literal_rows
 from tallyhouse.session import checkpoint
 
 Order = Sequence[Column | str]
@@ -33,13 +32,13 @@ def sort_rows(rows: DataFrame, order_by: Order) -> DataFrame:
 def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:
     """Prepend a column ``name`` that numbers the rows in order from ``start``, without gaps."""
     placed = sort_rows(rows, order_by).withColumn("_place", F.monotonically_increasing_id())
-    placed = checkpoint(placed).withColumn("_range", F.shiftright("_place", _ROW_BITS))
+    placed = checkpoint(placed).withColumn("_range", F.shiftright("_place", _ROW_BITS).cast("int"))
     # One row per partition of the sort, however many rows there are.
-    sizes = dict(sorted(placed.groupBy("_range").count().collect()))
-    firsts = list(zip(sizes, accumulate(sizes.values(), initial=start)))
-    offsets = literal_rows(rows.sparkSession, firsts, "_range bigint, _first bigint")
-    number = F.col("_first") + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return placed.join(F.broadcast(offsets), "_range").select(number.alias(name), *rows.columns)
+    sizes = dict(placed.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    first = F.get(F.expr(f"array({', '.join(f'{first}L' for first in firsts)})"), "_range")
+    number = first + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    return placed.select(number.alias(name), *rows.columns)
 
 
 def running_totals(
@@ -73,26 +72,6 @@ def running_totals(
     return ranged.join(carried, piece).withColumns(running).select(*rows.columns, *running, *totals)
 
 
-def value_at_percent(value: str, percent: int, counted: str) -> Column:
-    """Aggregate to the value at ascending position ceil(n * percent / 100), counted from 1.
-
-    The rows are a histogram of ``value`` with the columns ``running_<counted>`` and
-    ``total_<counted>``.
-    """
-    reached = F.col(f"running_{counted}") * 100 >= F.col(f"total_{counted}") * percent
-    return F.min(F.when(reached, F.col(value)))
-
-
-def lower_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
-    """Per group, its ``size`` and the exact ``median`` (position ceil(n/2)) of a non-null value."""
-    histogram = rows.groupBy(*group_by, value).count()
-    return (
-        running_totals(histogram, [value], {"rows": F.col("count")}, group_by)
-        .groupBy(*group_by)
-        .agg(F.sum("count").alias("size"), value_at_percent(value, 50, "rows").alias("median"))
-    )
-
-
 def top_rows(rows: DataFrame, group_by: Sequence[str], order_by: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank_no`` from 1.
 

@@ -10,14 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def least_row(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
-) -> DataFrame:
-    """Per group, the ``order_by`` columns of the row that sorts first by them."""
-    picked = rows.groupBy(*group_by).agg(F.min(F.struct(*order_by)).alias("_row"))
-    return picked.select(*group_by, "_row.*")
-
-
 def greatest_row(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per group, the ``order_by`` columns of the row that sorts last by them."""
     picked = rows.groupBy(*group_by).agg(F.max(F.struct(*order_by)).alias("_row"))

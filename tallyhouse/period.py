@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import iso_week
-
 
 @dataclass(frozen=True)
 class ReportingPeriod:
@@ -51,7 +51,14 @@ class ReportingPeriod:
 
     def in_weeks(self, day: str) -> Column:
         """Whether the date column lies in the range of days and in a reported week."""
-        return self.in_days(day) & iso_week(day).isin(self.weeks)
+        return reduce(or_, (F.col(day).between(*span) for span in self._spans()), F.lit(False))
+
+    def _spans(self) -> list[tuple[date, date]]:
+        """The reported days as unbroken ranges, which Parquet can skip by, unlike week numbers."""
+        mondays, week = self.mondays, timedelta(weeks=1)
+        starts = [max(monday, self.first_day) for monday in mondays if monday - week not in mondays]
+        sundays = [monday + timedelta(days=6) for monday in mondays if monday + week not in mondays]
+        return [(start, min(sunday, self.last_day)) for start, sunday in zip(starts, sundays)]
 
 
 # 86 days of stock, and the 12 whole weeks within them for sales.

@@ -10,7 +10,7 @@ from tallyhouse.functions.measures import money_sum, or_zero, share
 from tallyhouse.functions.text import canonical_label
 from tallyhouse.operators.history import versions
 from tallyhouse.operators.joins import lookup, lookup_as_of
-from tallyhouse.operators.ordering import running_totals, value_at_percent
+from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.period import DEFAULT_PERIOD
 from tallyhouse.plans.master import current_customers, current_rows
 from tallyhouse.session import checkpoint
@@ -68,21 +68,11 @@ def rfm_scores(sales: DataFrame, as_of: date = DEFAULT_PERIOD.last_day) -> DataF
         "m_score": F.col("amount"),
     }
     values = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    histogram = values.groupBy("score", "merit").count()
-    # Three rows of four values.
-    quintiles = dict(
-        running_totals(histogram, ["merit"], {"rows": F.col("count")}, ["score"])
-        .groupBy("score")
-        .agg(F.array(*(value_at_percent("merit", p, "rows") for p in (20, 40, 60, 80))))
-        .collect()
-    )
-    lowest = F.lit(1).cast("bigint")
-    return customers.withColumns(
-        {
-            score: sum(((merit > cut).cast("int") for cut in quintiles.get(score, [])), lowest)
-            for score, merit in merits.items()
-        }
-    )
+    scores = dict.fromkeys(merits, F.lit(1).cast("bigint"))
+    # Twelve rows: four quintiles of three measures.
+    for quintile in exact_percentiles(values, ["score"], "merit", (20, 40, 60, 80)).collect():
+        scores[quintile.score] += (merits[quintile.score] > quintile.percentile).cast("int")
+    return customers.withColumns(scores)
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Audits of the landing zone: what came, when, from whom, and whether it can be loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +26,13 @@ def manifest(zone: LandingZone) -> DataFrame:
     deliveries = csv_feed.require_files(zone, {feed.pattern: feed.is_delivery() for feed in FEEDS})
     name = F.substring_index("file_path", "/", -1)
     day = F.regexp_extract(name, "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
-    return _per_feed(deliveries.files).select(
+    files = _per_feed(deliveries.files).withColumn("day", day)
+    return files.select(
         "feed",
         "file_path",
         "size_bytes",
         sender_of_file().alias("distribuidor"),
-        csv_text.read_value(day, "date").alias("file_date"),
+        csv_text.read_value("day", "date").alias("file_date"),
     )
 
 
@@ -84,8 +87,8 @@ def record_outcomes(zone: LandingZone, feed: Feed) -> DataFrame:
 
     A file must have exactly the feed's header. No content makes this fail.
     """
-    places = {name: F.lit(place) for place, name in enumerate(feed.columns)}
-    return _judged(zone, feed, places, csv_feed.has_header(feed.columns))
+    records = zone.where(feed.is_upload()).records(is_usable=csv_feed.has_header(feed.columns))
+    return _judged(records, feed, range(len(feed.columns)))
 
 
 def record_outcomes_by_header(zone: LandingZone, feed: Feed) -> DataFrame:
@@ -100,9 +103,12 @@ def record_outcomes_by_header(zone: LandingZone, feed: Feed) -> DataFrame:
         & (F.size(F.array_distinct(header)) == F.size(header))
         & ~F.array_contains(header, "")
     )
-    places = {name: F.array_position(header, name).cast("int") - 1 for name in feed.columns}
-    extra = F.nullif(F.array_join(F.array_except(header, wanted), ","), F.lit(""))
-    return _judged(zone, feed, places, is_usable).withColumn("extra_columns", extra)
+    records = zone.where(feed.is_upload()).records(
+        is_usable=is_usable,
+        places=F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1),
+        extra_columns=F.nullif(F.array_join(F.array_except(header, wanted), ","), F.lit("")),
+    )
+    return _judged(records, feed, [f"places[{n}]" for n in range(len(feed.columns))])
 
 
 def file_validation(zone: LandingZone) -> DataFrame:
@@ -140,12 +146,9 @@ def file_validation(zone: LandingZone) -> DataFrame:
     )
 
 
-def _judged(
-    zone: LandingZone, feed: Feed, places: dict[str, Column], header_is_usable: Column
-) -> DataFrame:
-    records = csv_feed.with_fields(zone.where(feed.is_upload()).records())
+def _judged(records: DataFrame, feed: Feed, places: Sequence[int | str]) -> DataFrame:
     outcome = (
-        F.when(~header_is_usable, "bad_header")
+        F.when(~F.col("is_usable"), "bad_header")
         .when(F.col("open_quote"), "open_quote")
         .when(F.col("record_no") == 0, "header")
         .when(F.size("fields") > F.size("header"), "long")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, week_start
 from tallyhouse.functions.measures import MONEY_TOTAL, if_positive, money_sum, or_zero, share
-from tallyhouse.operators.ordering import running_totals, top_rows, value_at_percent
+from tallyhouse.operators.ordering import top_rows
+from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans.master import current_customers, current_rows, served_customers
 
@@ -16,28 +17,22 @@ def debt_by_region(master: DataFrame) -> DataFrame:
     ``level_no`` is the number of grouping columns in use: 3 for a city and 0 for the total.
     """
     region = ["distribuidor", "provincia", "ciudad"]
-    customers = served_customers(master, "provincia", "ciudad", "deuda_vencida")
-    levels = [[*region[:depth], "debt"] for depth in range(len(region) + 1)]
-    histogram = (
-        customers.withColumn("debt", if_positive("deuda_vencida"))
-        .groupingSets(levels, *region, "debt")
-        .agg(
-            (len(region) - F.bit_count(F.grouping_id())).cast("bigint").alias("level_no"),
-            F.count("*").alias("customers"),
-            F.count_if(F.col("deuda_vencida") > 0).alias("debtors"),
-        )
+    level, group = F.col("level_no"), ["level_no", *region]
+    customers = (
+        served_customers(master, "provincia", "ciudad", "deuda_vencida")
+        .withColumn("level_no", F.explode(F.lit([0, 1, 2, 3]).cast("array<bigint>")))
+        .withColumns({name: F.when(level > n, F.col(name)) for n, name in enumerate(region)})
+        .withColumn("debt", if_positive("deuda_vencida"))
     )
-    group = ["level_no", *region]
-    return (
-        running_totals(histogram, ["debt"], {"debtors": F.col("debtors")}, group)
-        .groupBy(group)
-        .agg(
-            F.sum("customers").alias("customers"),
-            F.sum("debtors").alias("debtors"),
-            or_zero(money_sum(F.col("debt") * F.col("debtors"))).alias("overdue_debt"),
-            value_at_percent("debt", 50, "debtors").alias("median_debt"),
-        )
+    totals = customers.groupBy(group).agg(
+        F.count("*").alias("customers"),
+        F.count("debt").alias("debtors"),
+        or_zero(money_sum("debt")).alias("overdue_debt"),
+    )
+    medians = exact_percentiles(customers, group, "debt").select(
+        F.struct(*group).alias("group"), F.col("percentile").alias("median_debt")
     )
+    return totals.join(medians, F.struct(*group) == F.col("group"), "left").drop("group")
 
 
 def top_debtors(master: DataFrame, count: int = 20) -> DataFrame:

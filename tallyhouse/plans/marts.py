@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_week, week_start
 from tallyhouse.functions.measures import money_sum, or_one
+from tallyhouse.operators.frames import spread
 from tallyhouse.operators.joins import lookup
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import star
@@ -77,7 +78,10 @@ def logistics_from_feeds(
 ) -> DataFrame:
     """The logistics mart without a star, joined on branch codes instead of ids."""
     levels = stock.select("sucursal", "fecha_cierre", "sku", "stock", "distribuidor")
-    branches = master if grain is Grain.ROW else current_branches(master, "provincia", "ciudad")
+    if grain is Grain.ROW:
+        levels, branches = spread(levels), master
+    else:
+        branches = current_branches(master, "provincia", "ciudad")
     products = star.dim_product(stock, grain)
     return logistics(levels, branches, star.dim_distributor(master), products, period, "sucursal")
 

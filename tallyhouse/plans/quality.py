@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, days_between, week_start
-from tallyhouse.functions.measures import money_sum, or_zero, unit_price
+from tallyhouse.functions.measures import from_cents, money_sum, or_zero, unit_cents
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import lower_medians, value_at_percent
+from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.plans.star import BRANCH_DESCRIPTION, CUSTOMER_DESCRIPTION, copies_per_code
+from tallyhouse.session import written
 from tallyhouse.sources.feeds import DELIVERY_COLUMNS
 
 # Rows are due on the day after their business date.
@@ -138,16 +139,17 @@ def late_arrivals(tables: Mapping[str, DataFrame]) -> DataFrame:
     delay, count = F.col("delay"), F.col("count")
     sender = Window.partitionBy("table_name", "sender")
     dated = F.sum(F.when(delay.isNotNull(), count))
+    reached = F.expr("running * 100 DIV nullif(total, 0)")
     return (
-        histogram.withColumn("running_rows", dated.over(sender.orderBy(delay)))
-        .withColumn("total_rows", dated.over(sender))
+        histogram.withColumn("running", dated.over(sender.orderBy(delay)))
+        .withColumn("total", dated.over(sender))
         .groupBy("table_name", "sender")
         .agg(
             F.sum(count).alias("row_count"),
             or_zero(F.sum(F.when(delay.isNull(), count))).alias("undated_rows"),
             or_zero(F.sum(F.when(delay < 0, count))).alias("early_rows"),
             or_zero(F.sum(F.when(delay > DUE_AFTER_DAYS, count))).alias("late_rows"),
-            *(value_at_percent("delay", p, "rows").alias(f"p{p}_delay") for p in (50, 95, 99)),
+            *(F.min(F.when(reached >= p, delay)).alias(f"p{p}_delay") for p in (50, 95, 99)),
             F.max(delay).alias("max_delay"),
         )
     )
@@ -179,10 +181,16 @@ def sales_outside_customer_life(master: DataFrame, sales: DataFrame) -> DataFram
 
 
 def priced_lines(sales: DataFrame) -> DataFrame:
-    """The sales of a named code that are neither returns nor free, with their ``unit_price``."""
+    """The sales of a named code that are neither returns nor free, with unit price in ``cents``."""
     is_priced = (F.col("venta_unidades") > 0) & (F.col("venta_importe") > 0)
     lines = sales.where(F.col("sku").isNotNull() & is_priced)
-    return lines.withColumn("unit_price", unit_price("venta_importe", "venta_unidades"))
+    return lines.withColumn("cents", unit_cents("venta_importe", "venta_unidades"))
+
+
+def median_prices(lines: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Per group of priced lines, their number as ``size`` and their exact ``median`` in cents."""
+    medians = exact_percentiles(lines, group_by, "cents")
+    return written(medians.select(*group_by, "size", F.col("percentile").alias("median")))
 
 
 def unit_price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
@@ -193,8 +201,8 @@ def unit_price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -
     group = ["sku", "week"]
     lines = priced_lines(sales.where(F.col("fecha_cierre").isNotNull()))
     lines = lines.withColumn("week", week_start("fecha_cierre"))
-    medians = lower_medians(lines, group, "unit_price").where(F.col("size") >= min_lines)
-    price, median = F.col("unit_price"), F.col("median")
+    medians = median_prices(lines, group).where(F.col("size") >= min_lines)
+    price, median = F.col("cents"), F.col("median")
     return (
         lookup(lines, medians, group)
         .where((price > median * factor) | (price * factor < median))
@@ -205,7 +213,7 @@ def unit_price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -
             "sku",
             "venta_unidades",
             "venta_importe",
-            price,
-            median.alias("median_price"),
+            from_cents(price).alias("unit_price"),
+            from_cents(median).alias("median_price"),
         )
     )

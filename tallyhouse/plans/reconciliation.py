@@ -32,14 +32,19 @@ def sales_fates(
     )
     in_fact = or_one("branches") * or_one("customers") * or_one("products")
     in_mart = or_one("branches") * F.col("served") * F.col("products") * F.col("products")
-    reported = F.when(F.col("fate") == "reported", F.col("venta_importe") * in_mart)
+    reported = F.when(F.col("fate") == "reported", F.col("amount") * F.col("in_mart"))
     return (
-        lines.withColumn("fate", fate)
+        lines.groupBy("sender", fate.alias("fate"), in_mart.alias("in_mart"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("venta_importe").alias("amount"),
+            F.sum(in_fact).alias("in_fact"),
+        )
         .groupBy("sender", "fate")
         .agg(
-            F.count("*").alias("raw_rows"),
-            or_zero(money_sum("venta_importe")).alias("raw_amount"),
-            F.sum(in_fact).alias("fact_rows"),
+            F.sum("rows").alias("raw_rows"),
+            or_zero(money_sum("amount")).alias("raw_amount"),
+            F.sum("in_fact").alias("fact_rows"),
             or_zero(money_sum(reported)).alias("mart_amount"),
         )
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_week, week_start
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.picking import first_known, least_row
+from tallyhouse.operators.ordering import number_rows, top_rows
+from tallyhouse.operators.picking import first_known
 from tallyhouse.plans.master import current_rows
 
 BRANCH_DESCRIPTION = (
@@ -70,9 +70,9 @@ def dim_product(stock: DataFrame, grain: Grain = Grain.ROW) -> DataFrame:
     descriptions = stock.select("producto", "sku", "unidad").distinct()
     if grain is Grain.ROW:
         return descriptions
-    nulls_last = [F.isnull("producto"), "producto", F.isnull("unidad"), "unidad"]
     coded = descriptions.where(F.col("sku").isNotNull())
-    return least_row(coded, ["sku"], nulls_last).select(descriptions.columns)
+    preference = [F.asc_nulls_last("producto"), F.asc_nulls_last("unidad")]
+    return top_rows(coded, ["sku"], preference, 1).drop("rank_no")
 
 
 def dim_distributor(master: DataFrame) -> DataFrame:

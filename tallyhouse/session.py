@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -53,6 +55,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that joins are planned from the true size."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle.
 
@@ -72,7 +81,7 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.set(key, str(value))
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -71,18 +71,16 @@ def read_files(
     result fails at the first bad record. See :func:`refusals_as_feed_errors`.
     """
     header = header or _shared_header(zone, feed)
-    places = {name: F.lit(header.index(name)) for name in feed.columns}
+    places = [header.index(name) for name in feed.columns]
     rows = with_values(well_formed_records(zone, header, allow_short), feed.columns, places)
     unreadable = F.concat(F.lit("has an unreadable "), F.col("unreadable"))
-    return _refusing(rows, unreadable).select(
-        "file_path", *feed.columns, sender_of_file().alias("sender"), "landed_at"
-    )
+    return _refusing(rows, unreadable).select("file_path", *feed.columns, "sender", "landed_at")
 
 
 def well_formed_records(
     zone: LandingZone, header: Sequence[str], allow_short: bool = True
 ) -> DataFrame:
-    """The records after the headers, with their ``fields``.
+    """The records after the headers, with their ``fields`` and ``sender``.
 
     Evaluating them fails on another header, an open quote or a record of the wrong width.
     """
@@ -97,7 +95,8 @@ def well_formed_records(
     )
     if not allow_short:
         problem = problem.when(width < len(header), F.lit("is short"))
-    return _refusing(with_fields(zone.records()), problem, ~is_header & ~F.col("open_quote"))
+    records = zone.records(sender=sender_of_file())
+    return _refusing(records, problem, ~is_header & ~F.col("open_quote"))
 
 
 def has_header(names: Sequence[str]) -> Column:
@@ -105,24 +104,21 @@ def has_header(names: Sequence[str]) -> Column:
     return F.col("header") == F.lit(list(names))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add the array of each record's ``fields``."""
-    return computed_once(records, {"fields": csv_text.split_fields(F.col("record"))})
-
-
 def with_values(
-    records: DataFrame, columns: Mapping[str, str], places: Mapping[str, Column]
+    records: DataFrame, columns: Mapping[str, str], places: Sequence[int | str]
 ) -> DataFrame:
-    """Add typed ``columns``, each read from the field at its place (counted from 0).
+    """Add typed ``columns``, each read from the field at its place: a number from 0, or SQL for it.
 
     ``unreadable`` names the first column whose text is no value of its type, and is else null.
     """
-    texts = {name: F.col(f"_text_{name}") for name in columns}
-    fields = {f"_text_{name}": csv_text.field_text(F.get("fields", places[name])) for name in texts}
-    values = {name: csv_text.read_value(texts[name], columns[name]) for name in columns}
-    failures = (F.when(texts[name].isNotNull() & F.isnull(name), name) for name in columns)
-    typed = computed_once(computed_once(records, fields), values)
-    return typed.withColumn("unreadable", F.coalesce(*failures)).drop(*fields)
+    fields = (csv_text.field_text(f"get(fields, {place})") for place in places)
+    texts = {f"_text_{name}": field for name, field in zip(columns, fields)}
+    values = {name: csv_text.read_value(f"_text_{name}", columns[name]) for name in columns}
+    failures = (
+        F.expr(f"IF(_text_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)") for name in columns
+    )
+    typed = computed_once(computed_once(records, texts), values)
+    return typed.withColumn("unreadable", F.coalesce(*failures)).drop(*texts)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ its ``sender`` and ``landed_at``. ``landing_files`` is an archive of the landing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.csv_feed import read_feed, refusals_as_feed_errors
 from tallyhouse.sources.feeds import DELIVERY_COLUMNS, MASTER, SALES, STOCK, Feed, schema_of
 from tallyhouse.sources.landing import LandingZone
 
@@ -34,6 +35,18 @@ def read_landing(spark: SparkSession, data_dir: str) -> LandingZone:
     return LandingZone.from_archive(spark, f"{data_dir}/{LANDING_FILE}")
 
 
+def write_dataset(zone: LandingZone, data_dir: str) -> None:
+    """Make a new data folder from a landing zone. Tables that already exist are not replaced."""
+    if zone.lines is not None:
+        raise ValueError("the landing zone has files too large to archive; raise whole_file_bytes")
+    archive = zone.texts.select("file_path", "landed_at", "file_text")
+    archive.write.parquet(f"{data_dir}/{LANDING_FILE}")
+    archived = read_landing(zone.spark, data_dir)
+    with refusals_as_feed_errors():
+        for feed, name in FEED_FILES.items():
+            read_feed(archived, feed, list(DELIVERY_COLUMNS)).write.parquet(f"{data_dir}/{name}")
+
+
 def _read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     schema = schema_of({**feed.columns, **DELIVERY_COLUMNS})
     return spark.read.schema(schema).parquet(f"{data_dir}/{FEED_FILES[feed]}")

@@ -1,8 +1,15 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_uris(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` in one call into the JVM instead of one per file."""
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
 
 
 class Folder:
@@ -28,6 +35,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._entry(name))]
 
+    def modified_at(self, name: str) -> datetime:
+        """When a file was last changed, in UTC."""
+        status = self._files.getFileStatus(self._entry(name))
+        return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+
     def create(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.operators.frames import computed_once
-from tallyhouse.sources.csv_feed import well_formed_records
+from tallyhouse.sources.csv_feed import well_formed_records, with_values
 from tallyhouse.sources.landing import LandingZone
 
 # A column gets the first of these types that reads all its values, and is else a string.
@@ -30,9 +30,9 @@ def detect_columns(zone: LandingZone) -> list[DetectedColumn]:
     if not header:
         return []
     fields = well_formed_records(zone, header).select(F.posexplode("fields").alias("place", "field"))
-    values = computed_once(fields, {"text": csv_text.field_text(F.col("field"))}).dropna()
+    values = computed_once(fields, {"text": csv_text.field_text("field")}).dropna()
     fits = (
-        F.when(F.every(csv_text.read_value(F.col("text"), sql_type).isNotNull()), sql_type)
+        F.when(F.every(csv_text.read_value("text", sql_type).isNotNull()), sql_type)
         for sql_type in CANDIDATE_TYPES
     )
     # One row per column of the header.
@@ -44,11 +44,10 @@ def read_detected(zone: LandingZone, columns: Sequence[DetectedColumn]) -> DataF
     """The files' records typed as detected. An empty or repeated name becomes ``_c<place>``."""
     header = [column.name for column in columns]
     folded = [name.lower() for name in header]
-    return well_formed_records(zone, header).select(
-        [
-            csv_text.read_value(csv_text.field_text(F.get("fields", place)), sql_type).alias(
-                name if name and folded.index(name.lower()) == place else f"_c{place}"
-            )
-            for place, (name, sql_type) in enumerate(columns)
-        ]
+    types = {f"_c{place}": column.sql_type for place, column in enumerate(columns)}
+    names = (
+        name if name and folded.index(name.lower()) == place else f"_c{place}"
+        for place, name in enumerate(header)
     )
+    rows = with_values(well_formed_records(zone, header), types, range(len(types)))
+    return rows.select(*types).toDF(*names)

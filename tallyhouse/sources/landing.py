@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import split_fields
 from tallyhouse.functions.dates import utc_clock
-from tallyhouse.operators.frames import literal_rows, spread
+from tallyhouse.operators.frames import computed_once, literal_rows, spread
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.session import checkpoint
 from tallyhouse.sources import records
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, listed_uris
 
 ARCHIVE_SCHEMA = "file_path string, landed_at timestamp_ntz, file_text string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -44,21 +45,18 @@ class LandingZone:
         A file landed when it was last modified. As everywhere in Spark, names that begin with
         ``_`` or ``.`` are hidden.
         """
-        uri = Folder(spark, root).uri
+        folder = Folder(spark, root)
         scan = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-        contents = scan.select(*_file_columns(uri), _file_text())
-        filled = contents.drop("file_text")
-        # Scans skip files of no bytes; only the listing that Spark already holds has them.
-        listed = literal_rows(spark, [(path,) for path in scan.inputFiles()], "uri string")
-        files = listed.select(_relative(F.col("uri"), uri)).join(filled, "file_path", "left")
+        filled = scan.select(*_file_columns(folder.uri), _file_text())
+        contents = filled.unionByName(_empty_files(folder, scan, filled))
         is_large = F.col("size_bytes") > whole_file_bytes
         lines = None
         if not filled.where(is_large).isEmpty():
             text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
             block = F.col("_metadata.file_block_start").alias("block")
             line = F.col("value").alias("line")
-            lines = text.select(*_file_columns(uri), block, line).where(is_large)
-        return cls(files.fillna({"size_bytes": 0}), contents.where(~is_large), lines)
+            lines = text.select(*_file_columns(folder.uri), block, line).where(is_large)
+        return cls(contents.drop("file_text"), contents.where(~is_large), lines)
 
     @classmethod
     def from_archive(cls, spark: SparkSession, path: str) -> LandingZone:
@@ -93,10 +91,12 @@ class LandingZone:
         lines = None if recent.lines is None else lookup(recent.lines, paths, "file_path", "left_semi")
         return LandingZone(files, recent.texts.join(paths, "file_path", "left_semi"), lines)
 
-    def records(self) -> DataFrame:
-        """One row per CSV record of the files, as described in :mod:`.records`."""
-        small = records.from_texts(spread(self.texts))
-        return small if self.lines is None else small.unionByName(records.from_lines(self.lines))
+    def records(self, **per_file: Column) -> DataFrame:
+        """One row per CSV record with its array of ``fields``, as described in :mod:`.records`."""
+        rows = records.from_texts(spread(self.texts.drop("size_bytes")), per_file)
+        if self.lines is not None:
+            rows = rows.unionByName(records.from_lines(self.lines, per_file))
+        return computed_once(rows, {"fields": split_fields(F.col("record"))})
 
     def digests(self) -> DataFrame:
         """The files with a ``digest`` of their whole content, equal exactly for equal files."""
@@ -112,7 +112,7 @@ class LandingZone:
         return None if found is None else (found.file_path, found.header)
 
 
-def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: str = "64g") -> DataFrame:
+def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: int = 2**36) -> DataFrame:
     """The files under ``root`` as a stream with one row each, however late they appear."""
     options = {
         "recursiveFileLookup": "true",
@@ -123,6 +123,14 @@ def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: str = "64
     return scan.select(*_file_columns(Folder(spark, root).uri), _file_text())
 
 
+def _empty_files(folder: Folder, scan: DataFrame, filled: DataFrame) -> DataFrame:
+    """The files of no bytes. Scans skip them, so they come from the listing that Spark holds."""
+    listed = literal_rows(scan.sparkSession, [(uri,) for uri in listed_uris(scan)], "uri string")
+    skipped = listed.select(_relative(F.col("uri"), folder.uri)).join(filled, "file_path", "left_anti")
+    rows = [(path, folder.modified_at(path), "", 0) for (path,) in skipped.collect()]
+    return literal_rows(scan.sparkSession, rows, f"{ARCHIVE_SCHEMA}, size_bytes bigint")
+
+
 def _digests_of_lines(lines: DataFrame) -> DataFrame:
     """A sum of the hashes of the numbered lines, which the blocks of a file can add up apart."""
     placed = checkpoint(lines.withColumn("place", F.monotonically_increasing_id()))

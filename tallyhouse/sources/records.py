@@ -2,9 +2,12 @@
 
 Both ways of reading give the same columns: ``file_path`` and ``landed_at``; the file's ``header``
 as an array of names; ``open_quote``, true if the file has an odd number of double quotes;
-``record_no``, which is 0 for the header; and the text of the ``record``.
+``record_no``, which is 0 for the header; and the text of the ``record``. ``per_file`` adds
+columns that depend on path and header alone, and computes them once per file.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,23 +16,17 @@ from tallyhouse.functions.measures import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import checkpoint
 
-COLUMNS = ["file_path", "landed_at", "header", "open_quote", "record_no", "record"]
-
 
-def from_texts(texts: DataFrame) -> DataFrame:
+def from_texts(texts: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     """The records of files that are held whole in ``file_text``. Nothing is shuffled."""
     text = F.col("file_text")
-    files = _without_mark(texts).withColumns(
-        {
-            "header": csv_text.column_names(csv_text.first_record(text)),
-            "open_quote": _is_odd(csv_text.quote_count(text)),
-        }
-    )
+    files = _with_header(_without_mark(texts), csv_text.first_record(text))
+    files = files.withColumn("open_quote", _is_odd(csv_text.quote_count(text))).withColumns(per_file)
     numbered = F.posexplode(csv_text.split_records(text)).alias("record_no", "record")
-    return files.select("file_path", "landed_at", "header", "open_quote", numbered)
+    return files.select("file_path", "landed_at", "header", "open_quote", *per_file, numbered)
 
 
-def from_lines(lines: DataFrame) -> DataFrame:
+def from_lines(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     """The records of files that are read in blocks of lines, so that no task holds a whole file.
 
     Only the lines of records with a quoted line break are brought together again. A file with an
@@ -40,23 +37,21 @@ def from_lines(lines: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("block", "place", "line")))["line"]
     joined = placed.where(~F.col("whole")).groupBy(key).agg(F.array_join(in_order, "\n"))
     records = placed.where("whole").select(*key, "line").union(joined)
-    records = records.withColumn("record", _without_return(F.col("line")))
-    header = csv_text.column_names(F.col("record")).alias("header")
-    headers = records.where(F.col("record_no") == 0).select("file_path", header)
-    return lookup(records, headers, "file_path").select(COLUMNS)
+    records = records.select(*key, _without_return(F.col("line")).alias("record"))
+    files = _with_header(records.where(F.col("record_no") == 0), F.col("record"))
+    return lookup(records, files.withColumns(per_file).select("file_path", "header", *per_file), "file_path")
 
 
 def headers_of_texts(texts: DataFrame) -> DataFrame:
     """``file_path`` and ``header`` of the files that have a record."""
-    header = csv_text.column_names(csv_text.first_record(F.col("file_text")))
-    return _without_mark(texts).select("file_path", header.alias("header")).dropna()
+    files = _with_header(_without_mark(texts), csv_text.first_record(F.col("file_text")))
+    return files.select("file_path", "header").dropna()
 
 
 def headers_of_lines(lines: DataFrame) -> DataFrame:
     """A frame whose first row has the ``file_path`` and ``header`` of a file read in blocks."""
     opening = lines.where((F.col("block") == 0) & _is_filled(F.col("line")))
-    header = csv_text.column_names(_without_return(F.col("line")))
-    return opening.select("file_path", header.alias("header"))
+    return _with_header(opening, _without_return(F.col("line"))).select("file_path", "header")
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:
@@ -104,6 +99,11 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_header(files: DataFrame, record: Column) -> DataFrame:
+    fields = files.withColumn("header", csv_text.split_fields(record))
+    return fields.withColumn("header", csv_text.column_names("header"))
+
+
 def _without_mark(texts: DataFrame) -> DataFrame:
     return texts.withColumn("file_text", csv_text.without_byte_order_mark(F.col("file_text")))
 

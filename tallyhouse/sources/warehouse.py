@@ -36,6 +36,10 @@ _SLICE = "_slice"
 _UNSLICED = "#"
 
 
+class TableError(Exception):
+    """A table is missing, or is not stored in the way that a change to it assumes."""
+
+
 @dataclass(frozen=True, eq=False)
 class Layout:
     """How a table's rows are arranged in files.
@@ -95,7 +99,7 @@ class Warehouse:
         """A table as it is now, or some slices of it. Later changes do not affect the frame."""
         version = self._current(table)
         if version is None:
-            raise LookupError(f"table {table} has not been built in {self._root.uri}")
+            raise TableError(f"table {table} has not been built in {self._root.uri}")
         chosen = [name for name in version.folders if slices is None or name in slices]
         paths = [self.locate(table, version.folders[name]) for name in chosen]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
@@ -121,13 +125,13 @@ class Warehouse:
     def replace_slices(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Replace, all at once, the slices that occur in ``rows``, and keep the others."""
         if layout.slice_by is None or any(_UNSLICED in name for name in self.slices(table)):
-            raise ValueError(f"table {table} is not stored in slices")
+            raise TableError(f"table {table} is not stored in slices")
         self._extend(table, rows, layout)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows all at once. Unlike a replacement, doing it twice stores them twice."""
         if not all(_UNSLICED in name for name in self.slices(table)):
-            raise ValueError(f"table {table} is stored in slices")
+            raise TableError(f"table {table} is stored in slices")
         self._extend(table, rows, Layout())
 
     def unused_folders(self, table: str) -> list[str]:
@@ -139,7 +143,7 @@ class Warehouse:
     def _extend(self, table: str, rows: DataFrame, layout: Layout) -> None:
         old = self._current(table) or _Version(0, _stored_schema(rows), {})
         if old.schema != _stored_schema(rows):
-            raise ValueError(f"the new rows of {table} do not have its columns")
+            raise TableError(f"the new rows of {table} do not have its columns")
         folders = {**old.folders, **self._write(table, rows, layout).folders}
         self._publish(table, _Version(old.number + 1, old.schema, folders))
 
