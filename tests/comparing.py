@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, with each other and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both hold the same rows equally often, in any order. Doubles may differ by rounding."""
     left, right = _sorted(actual), _sorted(expected)
