@@ -3,20 +3,32 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.dates import clock_time
 from tallyhouse.jobs import incremental, layers, raw, uploads
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans.star import Grain
 from tallyhouse.queries.catalog import named_queries
 from tallyhouse.session import build_session
-from tallyhouse.sources.dataset import write_dataset
-from tallyhouse.sources.feeds import DELIVERY_COLUMNS, FEEDS, FOUNDING_DISTRIBUTORS, FeedError
+from tallyhouse.sources.dataset import read_feeds, stream_feed, write_dataset
+from tallyhouse.sources.feeds import (
+    DELIVERY_COLUMNS,
+    FEEDS,
+    FOUNDING_DISTRIBUTORS,
+    SALES,
+    STOCK,
+    FeedError,
+)
 from tallyhouse.sources.landing import WHOLE_FILE_BYTES, LandingZone, stream_folder
 from tallyhouse.sources.warehouse import TableError, Warehouse
 from tallyhouse.streaming.landing import load_arrivals
+from tallyhouse.streaming.sales import distinct_daily_sales, weekly_marketing
+from tallyhouse.streaming.stock import current_stock, sold_out_alerts
 
 log = logging.getLogger("tallyhouse")
 
@@ -54,7 +66,9 @@ def _raw(spark: SparkSession, args: Namespace) -> None:
     if args.infer_schema:
         raw.refresh_raw_inferred(zone, warehouse, feeds)
     else:
-        raw.refresh_raw(zone, warehouse, feeds, list(DELIVERY_COLUMNS) if args.with_delivery else [])
+        raw.refresh_raw(
+            zone, warehouse, feeds, list(DELIVERY_COLUMNS) if args.with_delivery else []
+        )
     _show_totals(warehouse, [feed.table for feed in feeds])
 
 
@@ -97,9 +111,38 @@ def _append(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Append one feed's files to its raw table as they land, until stopped."""
     files = stream_folder(spark, args.landing)
-    writer = load_arrivals(files, _warehouse(spark, args), FEEDS_BY_NAME[args.feed])
-    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    writer.trigger(**trigger).start().awaitTermination()
+    _run_stream(load_arrivals(files, _warehouse(spark, args), FEEDS_BY_NAME[args.feed]), args)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the rows landed since a time into the stored customers, stock or marketing mart."""
+    warehouse = _warehouse(spark, args)
+    master, sales, stock = read_feeds(spark, args.data)
+    is_new = F.col("landed_at") >= clock_time(args.since)
+    if args.table == "customers":
+        incremental.merge_customers(warehouse, master.where(is_new))
+    elif args.table == "stock":
+        incremental.merge_stock(warehouse, stock.where(is_new))
+    else:
+        incremental.refresh_marketing(
+            warehouse, master, sales, stock, sales.where(is_new), _period(args), Grain(args.grain)
+        )
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table up to date with the files added to a data folder, until stopped."""
+    warehouse = _warehouse(spark, args)
+    master, _, known_stock = read_feeds(spark, args.data)
+    sales, stock = (stream_feed(spark, args.data, feed) for feed in (SALES, STOCK))
+    if args.table == "weekly-sales":
+        writer = weekly_marketing(sales, warehouse, master, known_stock, _period(args))
+    elif args.table == "daily-sales":
+        writer = distinct_daily_sales(sales, warehouse)
+    elif args.table == "stock":
+        writer = current_stock(stock, warehouse)
+    else:
+        writer = sold_out_alerts(sales, stock, warehouse)
+    _run_stream(writer, args)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -133,73 +176,107 @@ def _period(args: Namespace) -> ReportingPeriod:
     return ReportingPeriod(*days, *(args.weeks or ()))
 
 
+def _run_stream(writer: DataStreamWriter, args: Namespace) -> None:
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _show_totals(warehouse: Warehouse, tables: Sequence[str]) -> None:
     layers.control_totals(warehouse, tables).show(truncate=False)
 
 
 def _parser() -> ArgumentParser:
-    source, target, period, grain, feed = (ArgumentParser(add_help=False) for _ in range(5))
-    place = source.add_mutually_exclusive_group(required=True)
-    place.add_argument("--landing", help="root folder of the landing zone")
-    place.add_argument("--archive", help="Parquet archive of the landing zone")
-    source.add_argument(
-        "--whole-file-bytes",
-        type=int,
-        default=WHOLE_FILE_BYTES,
-        help="larger files are read in blocks by many tasks",
-    )
-    target.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    target.add_argument("--no-catalog", action="store_true", help="create no databases or views")
-    bounds = {"nargs": 2, "metavar": ("FIRST", "LAST")}
-    period.add_argument("--days", type=date.fromisoformat, help="reporting period", **bounds)
-    period.add_argument("--weeks", type=int, help="ISO weeks of the marketing mart", **bounds)
-    grain.add_argument(
-        "--grain",
-        choices=[option.value for option in Grain],
-        default=Grain.ROW.value,
-        help="row keeps every master row; key keeps one per code, so nothing is multiplied",
-    )
-    feed.add_argument("feed", choices=FEEDS_BY_NAME)
-
     parser = ArgumentParser("tallyhouse", description="Sales, stock and debt analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        options = commands.add_parser(name, parents=parents, help=run.__doc__)
+    def command(name: str, run: Callable, *shared: Callable) -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
+        for add_to in shared:
+            add_to(options)
         return options
 
-    command("rebuild", _rebuild, source, target, period, grain)
+    command("rebuild", _rebuild, _add_source, _add_target, _add_period, _add_grain)
 
-    options = command("raw", _raw, source, target)
+    options = command("raw", _raw, _add_source, _add_target)
     options.add_argument("--feeds", nargs="+", choices=FEEDS_BY_NAME, default=list(FEEDS_BY_NAME))
     columns = options.add_mutually_exclusive_group()
     columns.add_argument("--infer-schema", action="store_true", help="detect names and types")
     columns.add_argument("--with-delivery", action="store_true", help="add sender and landed_at")
 
-    options = command("strict", _strict, feed, source, target)
+    options = command("strict", _strict, _add_feed, _add_source, _add_target)
     options.add_argument("--distributors", nargs="+", type=int, default=FOUNDING_DISTRIBUTORS)
 
-    command("star", _star, target, grain)
-    command("marts", _marts, target, period)
+    command("star", _star, _add_target, _add_grain)
+    command("marts", _marts, _add_target, _add_period)
 
-    options = command("uploads", _uploads, feed, source, target)
+    options = command("uploads", _uploads, _add_feed, _add_source, _add_target)
     options.add_argument("--by-header", action="store_true", help="match columns by name")
 
-    command("append", _append, feed, source, target)
+    command("append", _append, _add_feed, _add_source, _add_target)
 
-    options = command("watch", _watch, feed, target)
+    options = command("watch", _watch, _add_feed, _add_target, _add_trigger)
     options.add_argument("--landing", required=True, help="root folder of the landing zone")
-    options.add_argument("--every", default="1 minute", help="time between two looks")
-    options.add_argument("--once", action="store_true", help="take what is there and stop")
 
-    options = command("export", _export, source)
-    options.add_argument("--data", required=True, help="data folder to create")
+    command("export", _export, _add_source, _add_data)
+
+    options = command("merge", _merge, _add_data, _add_target, _add_period, _add_grain)
+    options.add_argument("table", choices=["customers", "stock", "marketing"])
+    options.add_argument("--since", required=True, type=datetime.fromisoformat, help="UTC time")
 
-    options = command("query", _query)
+    options = command("stream", _stream, _add_data, _add_target, _add_period, _add_trigger)
+    options.add_argument("table", choices=["weekly-sales", "daily-sales", "stock", "alerts"])
+
+    options = command("query", _query, _add_data)
     options.add_argument("name", choices=named_queries(), metavar="NAME")
-    options.add_argument("--data", required=True, help="data folder to read")
     options.add_argument("--output", help="new Parquet folder for the result; else a preview")
 
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
     return parser
+
+
+def _add_feed(options: ArgumentParser) -> None:
+    options.add_argument("feed", choices=FEEDS_BY_NAME)
+
+
+def _add_source(options: ArgumentParser) -> None:
+    place = options.add_mutually_exclusive_group(required=True)
+    place.add_argument("--landing", help="root folder of the landing zone")
+    place.add_argument("--archive", help="Parquet archive of the landing zone")
+    options.add_argument(
+        "--whole-file-bytes",
+        type=int,
+        default=WHOLE_FILE_BYTES,
+        help="larger files are read in blocks by many tasks",
+    )
+
+
+def _add_data(options: ArgumentParser) -> None:
+    options.add_argument("--data", required=True, help="data folder with the delivered rows")
+
+
+def _add_target(options: ArgumentParser) -> None:
+    options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    options.add_argument("--no-catalog", action="store_true", help="create no databases or views")
+
+
+def _add_period(options: ArgumentParser) -> None:
+    bounds = {"nargs": 2, "metavar": ("FIRST", "LAST")}
+    options.add_argument("--days", type=date.fromisoformat, help="reporting period", **bounds)
+    options.add_argument(
+        "--weeks", type=int, help="its ISO weeks that weekly tables show", **bounds
+    )
+
+
+def _add_grain(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--grain",
+        choices=[grain.value for grain in Grain],
+        default=Grain.ROW.value,
+        help="row keeps every master row; key keeps one per code, so nothing is multiplied",
+    )
+
+
+def _add_trigger(options: ArgumentParser) -> None:
+    options.add_argument("--every", default="1 minute", help="time between two looks")
+    options.add_argument("--once", action="store_true", help="take what is there and stop")

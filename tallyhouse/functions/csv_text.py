@@ -4,7 +4,7 @@ Fields are separated by commas and records end in LF or CRLF. A field in double
 commas, line breaks and doubled quotes. Nothing is trimmed, and an empty field is null.
 
 Spark's CSV reader cannot enforce the feeds' rules: none of its modes accepts short records while
-refusing long ones, it reads past a quote left open, and it does not say which record failed.
+refusing long ones, it reads past a quote left open, and it turns a quoted CRLF into LF.
 """
 
 from pyspark.sql import Column

@@ -1,8 +1,11 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 
 
@@ -36,6 +39,11 @@ def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
 
+def clock_time(moment: date) -> Column:
+    """A date or naive datetime as a timestamp without zone. ``lit`` would give it a zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def newest_first(timestamp: str) -> Column:
     """A value that ascends as a timestamp without zone descends, for use inside a struct."""
     return -_since_epoch(timestamp)
@@ -53,12 +61,8 @@ def utc_midnight(day: str) -> Column:
 
 def utc_clock(instant: Column | str) -> Column:
     """What a UTC clock shows at an instant, as a timestamp without zone."""
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return clock_time(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
 
 
 def _since_epoch(timestamp: str) -> Column:
-    return F.col(timestamp) - _epoch()
+    return F.col(timestamp) - clock_time(EPOCH)

@@ -17,6 +17,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def sum_if(condition: Column, name: str) -> Column:
+    """The sum of a column over the rows that meet a condition, or 0."""
+    return or_zero(F.sum(F.when(condition, F.col(name))))
+
+
 def or_one(value: Column | str) -> Column:
     """``value`` with null read as 1: a row without a match still comes once out of a left join."""
     return F.coalesce(value, F.lit(1))

@@ -19,7 +19,7 @@ from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import marts
 from tallyhouse.plans.master import current_row
 from tallyhouse.plans.star import Grain
-from tallyhouse.session import checkpoint
+from tallyhouse.session import written
 from tallyhouse.sources import csv_feed
 from tallyhouse.sources.feeds import MASTER, Feed
 from tallyhouse.sources.landing import LandingZone
@@ -48,16 +48,18 @@ def append_new_files(zone: LandingZone, warehouse: Warehouse, feed: Feed) -> int
     unseen = zone.files.where(feed.is_delivery()).select("file_path")
     if warehouse.exists(ledger):
         unseen = unseen.join(warehouse.read(ledger), "file_path", "left_anti")
-    unseen = checkpoint(unseen)
+    unseen = written(unseen)
     count = unseen.count()
     log.info("%d new files match %s", count, feed.pattern)
     if count == 0 and warehouse.exists(ledger):
         return 0
-    run_no = F.lit(len(warehouse.slices(ledger)) + 1).cast("bigint")
+    run_no = len(warehouse.slices(ledger)) + 1
+    own_slice = Layout(F.lit(f"run-{run_no}"))
     with csv_feed.refusals_as_feed_errors():
         rows = csv_feed.read_files(zone.where(feed.is_delivery()).among(unseen), feed)
-        warehouse.replace_slices(feed.table, rows.select("file_path", *feed.columns), Layout(run_no))
-    warehouse.replace_slices(ledger, unseen.withColumn("run_no", run_no), Layout(run_no))
+        warehouse.replace_slices(feed.table, rows.select("file_path", *feed.columns), own_slice)
+    entries = unseen.withColumn("run_no", F.lit(run_no).cast("bigint"))
+    warehouse.replace_slices(ledger, entries, own_slice)
     return count
 
 

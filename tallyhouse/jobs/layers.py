@@ -62,7 +62,9 @@ def rebuild_all(
     stages = {
         "raw": lambda: refresh_raw(zone, warehouse, keep=keep),
         "dimensions": lambda: build_dimensions(warehouse, *stored_feeds(warehouse), grain),
-        "facts": lambda: build_facts(warehouse, warehouse.read(SALES.table), warehouse.read(STOCK.table)),
+        "facts": lambda: build_facts(
+            warehouse, warehouse.read(SALES.table), warehouse.read(STOCK.table)
+        ),
         "marts": lambda: build_marts(warehouse, period),
     }
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
@@ -117,12 +119,16 @@ def build_facts(warehouse: Warehouse, sales: DataFrame, stock: DataFrame) -> Non
 
 def build_marts(warehouse: Warehouse, period: ReportingPeriod = DEFAULT_PERIOD) -> None:
     """Replace the three marts from the stored star."""
-    branches, customers, products, distributors, dates, sales, stock = map(warehouse.read, STAR_TABLES)
+    branches, customers, products, distributors, dates, sales, stock = map(
+        warehouse.read, STAR_TABLES
+    )
     warehouse.replace_all(
         {
             FINANCE: lambda: marts.finance(customers),
             LOGISTICS: lambda: marts.logistics(stock, branches, distributors, products, period),
-            MARKETING: lambda: marts.marketing(sales, customers, distributors, products, dates, period),
+            MARKETING: lambda: marts.marketing(
+                sales, customers, distributors, products, dates, period
+            ),
         },
         layouts={LOGISTICS: Layout(sort_by=marts.LOGISTICS_ORDER), MARKETING: marketing_layout()},
     )

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sources import csv_feed, inference
 from tallyhouse.sources.feeds import DELIVERY_FOLDER, FEEDS, FOUNDING_DISTRIBUTORS, Feed
@@ -16,6 +18,13 @@ log = logging.getLogger(__name__)
 
 RAW_TABLES = tuple(feed.table for feed in FEEDS)
 
+Detected = dict[Feed, list[inference.DetectedColumn]]
+
+
+def files_table(feed: Feed) -> str:
+    """Where :func:`refresh_raw` lists the files that it loaded, which may be too many for a log."""
+    return f"loaded_files.{feed.name}"
+
 
 def refresh_raw(
     zone: LandingZone,
@@ -29,7 +38,11 @@ def refresh_raw(
     One bad record raises a :class:`FeedError` and leaves every table as it was. ``keep`` may add
     ``file_path``, ``sender`` and ``landed_at`` to the feeds' own columns.
     """
-    loads = {feed.table: partial(csv_feed.read_feed, zone, feed, keep, under) for feed in feeds}
+    loads = {}
+    for feed in feeds:
+        loads[feed.table] = partial(csv_feed.read_feed, zone, feed, keep, under)
+        files = zone.files.where(feed.is_delivery(under))
+        loads[files_table(feed)] = partial(files.select, "file_path", "landed_at")
     with csv_feed.refusals_as_feed_errors():
         warehouse.replace_all(loads)
     return {feed.table: _report(warehouse, feed.table) for feed in feeds}
@@ -49,14 +62,16 @@ def load_strictly(
 
 def refresh_raw_inferred(
     zone: LandingZone, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS
-) -> dict[Feed, list[inference.DetectedColumn]]:
+) -> Detected:
     """Replace the raw tables with names and types detected from the files, and return those.
 
     A feed without a single header has no columns, and is left out.
     """
     zones = {feed: zone.where(feed.is_delivery()) for feed in feeds}
     with csv_feed.refusals_as_feed_errors():
-        found = concurrently(zone.spark, [partial(inference.detect_columns, zones[feed]) for feed in feeds])
+        found = concurrently(
+            zone.spark, [partial(inference.detect_columns, zones[feed]) for feed in feeds]
+        )
         detected = {feed: columns for feed, columns in zip(feeds, found) if columns}
         warehouse.replace_all(
             {
@@ -67,6 +82,25 @@ def refresh_raw_inferred(
     return detected
 
 
+def describe_detected(warehouse: Warehouse, detected: Detected) -> DataFrame:
+    """One row per detected column, with the number of values that its stored table has in it."""
+    described = literal_rows(
+        warehouse.spark,
+        [],
+        "feed string, column_no bigint, column_name string, inferred_type string,"
+        " value_count bigint",
+    )
+    for feed, columns in detected.items():
+        stored = warehouse.read(feed.table)
+        facts = (
+            F.struct(*map(F.lit, (feed.name, place + 1, *column)), F.count(stored[place]))
+            for place, column in enumerate(columns)
+        )
+        rows = stored.agg(F.array(*facts).alias("columns")).select(F.inline("columns"))
+        described = described.union(rows)
+    return described
+
+
 def stored_feeds(warehouse: Warehouse) -> list[DataFrame]:
     """The raw master, sales and stock tables, in that order."""
     return [warehouse.read(table) for table in RAW_TABLES]

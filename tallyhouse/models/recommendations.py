@@ -55,8 +55,12 @@ def _peer_rankings(bought: DataFrame, products: DataFrame, customers: DataFrame)
 
     Products that no peer buys rank by overall popularity, so only the most popular are needed.
     """
-    groups = customers.groupBy("staple").agg(F.count("*").alias("peers"), F.max("depth").alias("depth"))
-    by_peers = lookup(bought, customers, "cliente").select("staple", "sku", F.lit(1).alias("buying"))
+    groups = customers.groupBy("staple").agg(
+        F.count("*").alias("peers"), F.max("depth").alias("depth")
+    )
+    by_peers = lookup(bought, customers, "cliente").select(
+        "staple", "sku", F.lit(1).alias("buying")
+    )
     popular = lookup(_down_to_depth(groups), products, "place").select("staple", "sku", F.lit(0))
     counts = by_peers.union(popular).groupBy("staple", "sku").agg(F.sum("buying").alias("buying"))
     prior = F.col("buyers") * PRIOR_CUSTOMERS / customers.count()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, days_between
-from tallyhouse.functions.measures import if_positive, or_zero
+from tallyhouse.functions.measures import if_positive, or_zero, sum_if
 from tallyhouse.functions.text import canonical_label
 from tallyhouse.models.training import fit_probability, in_fixed_order
 from tallyhouse.period import DEFAULT_PERIOD
@@ -15,7 +15,7 @@ from tallyhouse.plans.customers import purchases
 from tallyhouse.plans.master import current_customers
 from tallyhouse.session import checkpoint, concurrently
 
-# The most used sale terms get a feature each. All others together are the reference level.
+# The most used sale terms get a feature each. The others need none, as shares add up to 1.
 TERMS_FEATURES = 12
 
 
@@ -33,7 +33,8 @@ def lapse_risk(
     """
 
     def examples(cutoff: date) -> DataFrame:
-        horizon = F.col("fecha_cierre").between(cutoff + timedelta(1), cutoff + timedelta(horizon_days))
+        day = F.col("fecha_cierre")
+        horizon = (day > cutoff) & (day <= cutoff + timedelta(horizon_days))
         returned = purchases(sales).where(horizon).select("cliente", F.lit(False).alias("lapsed"))
         habits = _recent_habits(master, sales, cutoff, active_days)
         return habits.join(returned.distinct(), "cliente", "left").fillna({"lapsed": True})
@@ -58,7 +59,10 @@ def debt_risk(master: DataFrame, sales: DataFrame, folds: int = 5) -> DataFrame:
     habits = _paying_habits(sales)
     features = habits.drop("cliente").columns
     examples = in_fixed_order(checkpoint(labels.join(habits, "cliente")), "cliente")
-    fits = [partial(fit_probability, examples.where(fold != n), features, "has_debt") for n in range(folds)]
+    fits = [
+        partial(fit_probability, examples.where(fold != n), features, "has_debt")
+        for n in range(folds)
+    ]
     risks = concurrently(sales.sparkSession, fits)
     risk = F.coalesce(*(F.when(fold == n, risk) for n, risk in enumerate(risks)))
     return examples.select("cliente", fold, risk.alias("risk"), "has_debt")
@@ -67,6 +71,8 @@ def debt_risk(master: DataFrame, sales: DataFrame, folds: int = 5) -> DataFrame:
 def _recent_habits(master: DataFrame, sales: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Features of the customers who bought in the ``days`` up to the cutoff, as known then."""
     age = F.col("age")
+    # A customer who bought only once is taken to be a weekly one.
+    usual_gap = (F.max(age) - F.min(age) + 7) / F.count("*")
     habits = (
         purchases(sales)
         .where(F.col("fecha_cierre").between(cutoff - timedelta(days - 1), cutoff))
@@ -75,7 +81,7 @@ def _recent_habits(master: DataFrame, sales: DataFrame, cutoff: date, days: int)
         .groupBy("cliente")
         .agg(
             F.min(age).alias("days_idle"),
-            F.log1p(F.min(age) * F.count("*") / (F.max(age) - F.min(age) + 7)).alias("visits_missed"),
+            F.log1p(F.min(age) / usual_gap).alias("visits_missed"),
             F.ln(F.count("*")).alias("purchase_days"),
             F.log1p(F.count_if(age < days / 2)).alias("late_purchase_days"),
             F.ln(F.avg("count")).alias("lines_per_day"),
@@ -106,7 +112,7 @@ def _paying_habits(sales: DataFrame) -> DataFrame:
         F.log1p(or_zero(F.sum("amount")) / F.sum(lines)).alias("line_amount"),
         (F.sum("returns") / F.sum(lines)).alias("return_share"),
         *(
-            (or_zero(F.sum(F.when(F.col("terms") == terms, lines))) / F.sum(lines)).alias(f"terms_{n}")
+            (sum_if(F.col("terms") == terms, "lines") / F.sum(lines)).alias(f"terms_{n}")
             for n, terms in enumerate(common)
         ),
     )

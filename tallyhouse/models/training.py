@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.session import checkpoint
 
 ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS = 4
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
@@ -18,7 +19,7 @@ def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     MLlib samples and sums partition by partition, so this makes a fit independent of the order of
     the input files and of the cluster's size.
     """
-    partitions = rows.count() // ROWS_PER_PARTITION + 1
+    partitions = max(rows.count() // ROWS_PER_PARTITION, MIN_PARTITIONS)
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
@@ -37,5 +38,8 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         return F.lit((positives + 1) / (total + 2))
     training = examples.select(feature_vector(features), F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=5 / total, tol=1e-4).fit(training)
-    terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
+    terms = (
+        F.col(name) * weight
+        for name, weight in zip(features, model.coefficients.toArray().tolist())
+    )
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)

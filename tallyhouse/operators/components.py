@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import checkpoint
+from tallyhouse.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,12 +13,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are left out. This is the alternating star algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). It needs about log(n) passes even for a
     chain, never adds edges, and uses only minima and joins, so no node's neighbours are gathered
-    in one task. Every pass is checkpointed.
+    in one task. Every pass is written out: a checkpoint would hand on the plan's size estimate,
+    which grows with each join until planning takes longer than the work.
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = checkpoint(links.where(F.col("node") != F.col("root")).distinct())
+    links = written(links.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)))
     return links
 
 

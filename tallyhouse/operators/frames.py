@@ -1,4 +1,4 @@
-"""Small helpers that shape a DataFrame's plan without changing its rows."""
+"""Small helpers for making DataFrames and shaping their plans."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -31,6 +31,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
+def thinned(rows: DataFrame) -> DataFrame:
+    """Drop repeats among neighbouring rows, without a shuffle.
+
+    ``dropDuplicates`` on a stream has no map-side step, so it sends all copies of a row to one
+    task. Thinning first leaves one copy per Arrow batch.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns that a later filter uses many times.
 

@@ -31,7 +31,9 @@ def versions(snapshots: DataFrame, key: str, at: str, tracked: Sequence[str]) ->
 
     pieces = Window.partitionBy(key).orderBy("_range")
     earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(key).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (
+        Window.partitionBy(key).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    )
     opens = F.col("_opens")
     context = (
         ranged.groupBy(piece)

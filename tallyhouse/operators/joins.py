@@ -39,7 +39,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     residents = lookup(right, tiles, on).withColumn("_tile", own_tile).drop("_tiles")
     visitors = lookup(left, tiles, on).withColumn("_tile", every_tile).drop("_tiles")
-    return visitors.repartition(tasks, on, "_tile").join(residents, [on, "_tile"]).drop("_tile")
+    visitors, residents = (side.repartition(tasks, on, "_tile") for side in (visitors, residents))
+    return visitors.join(residents, [on, "_tile"]).drop("_tile")
 
 
 def lookup_as_of(rows: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:

@@ -19,20 +19,25 @@ def join_nearby(
     crowded cube is tiled over many tasks.
     """
     edge = 2.001 * radius_km
-    home = [F.floor(axis / edge) for axis in cartesian_km(F.col(right_position))]
-    corner = [F.floor(axis / edge - 0.5) for axis in cartesian_km(F.col(left_position))]
-    around = [
-        _cube([axis + step for axis, step in zip(corner, steps)])
-        for steps in product((0, 1), repeat=3)
-    ]
-    pairs = tiled_join(
-        left.withColumn("_cube", F.explode(F.array(*around))),
-        right.withColumn("_cube", _cube(home)),
-        "_cube",
+
+    def cube(place: str, shift: float) -> Column:
+        x, y, z = (F.floor(axis / edge - shift) for axis in cartesian_km(F.col(place)))
+        return _cube_number(x, y, z)
+
+    steps = F.lit([_cube_number(*step) for step in product((0, 1), repeat=3)])
+    visits = (
+        left.withColumn("_cube", cube(left_position, 0.5))
+        .withColumn("_step", F.explode(steps))
+        .select(*left.columns, (F.col("_cube") + F.col("_step")).alias("_cube"))
+    )
+    return (
+        tiled_join(visits, right.withColumn("_cube", cube(right_position, 0)), "_cube")
+        .drop("_cube")
+        .withColumn("distance_km", distance_km(F.col(left_position), F.col(right_position)))
+        .where(F.col("distance_km") <= radius_km)
     )
-    distance = distance_km(F.col(left_position), F.col(right_position))
-    return pairs.drop("_cube").withColumn("distance_km", distance).where(F.col("distance_km") <= radius_km)
 
 
-def _cube(axes: list[Column]) -> Column:
-    return F.struct(*(axis.alias(name) for axis, name in zip(axes, "xyz")))
+def _cube_number(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
+    """One join key for three coordinates. Only cubes a million edges apart can share it."""
+    return (x * 2**20 + y) * 2**20 + z

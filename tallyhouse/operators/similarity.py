@@ -19,6 +19,7 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     patterns = texts.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))).select(
         F.xxhash64("scope", before, F.length(before), after).alias("pattern"), "id"
     )
+    # Size estimates ignore explode, so without the hint the patterns might be broadcast.
     candidates = (
         patterns.toDF("pattern", "a")
         .join(patterns.toDF("pattern", "b").hint("merge"), "pattern")

@@ -86,7 +86,9 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("cliente")))
         .groupBy("cohort_week", weeks_since.alias("weeks_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_week")))
+        .withColumn(
+            "cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_week"))
+        )
         .withColumn("retention", share(F.col("active_customers"), F.col("cohort_size")))
     )
 

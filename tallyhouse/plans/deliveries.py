@@ -42,7 +42,9 @@ def delivery_calendar(zone: LandingZone) -> DataFrame:
     daily = (
         _per_feed(zone.files.where(in_own_folder))
         .groupBy(
-            sender_of_file().alias("distribuidor"), "feed", day_of("landed_at").alias("landing_date")
+            sender_of_file().alias("distribuidor"),
+            "feed",
+            day_of("landed_at").alias("landing_date"),
         )
         .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("size_bytes"))
     )

@@ -1,9 +1,11 @@
 """Reports on overdue debt. A customer counts once, by its current master row."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of, week_start
+from tallyhouse.functions.dates import day_of, days_between, week_start
 from tallyhouse.functions.measures import MONEY_TOTAL, if_positive, money_sum, or_zero, share
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.quantiles import exact_percentiles
@@ -56,7 +58,9 @@ def debt_to_sales(
 ) -> DataFrame:
     """Each debtor's debt in days of its purchases in the period, and when it last bought."""
     debt = F.col("deuda_vencida")
-    debtors = current_customers(master, "distribuidor", "deuda_vencida", "fecha_baja").where(debt > 0)
+    debtors = current_customers(master, "distribuidor", "deuda_vencida", "fecha_baja").where(
+        debt > 0
+    )
     day, amount = F.col("fecha_cierre"), F.col("venta_importe")
     buying = (
         sales.where(day <= period.last_day)
@@ -77,6 +81,31 @@ def debt_to_sales(
     )
 
 
+def debt_aging(master: DataFrame, as_of: date = DEFAULT_PERIOD.last_day) -> DataFrame:
+    """The debtors as known on ``as_of``, and since when every delivery has shown them owing.
+
+    The master has no invoice dates, so this is the least age of the debt that the feed can prove.
+    The window holds at most one row per day.
+    """
+    day, debt = F.col("day"), F.col("deuda_vencida")
+    known = master.withColumn("day", day_of("landed_at"))
+    known = known.where(F.col("cliente").isNotNull() & (day <= as_of))
+    from_then_on = Window.partitionBy("cliente").orderBy(day.desc())
+    return (
+        current_rows(known, ["cliente", "day"], ["distribuidor", "deuda_vencida"])
+        .withColumn("kept_owing", F.every(or_zero(debt) > 0).over(from_then_on))
+        .where("kept_owing")
+        .groupBy("cliente")
+        .agg(
+            F.max_by("distribuidor", day).alias("distribuidor"),
+            F.max_by(debt, day).alias("deuda_vencida"),
+            F.min_by(debt, day).alias("first_debt"),
+            F.min(day).alias("owing_since"),
+            days_between(F.min(day), F.lit(as_of)).alias("days_owing"),
+        )
+    )
+
+
 def weekly_debt(master: DataFrame) -> DataFrame:
     """Each distributor's customers, debtors and debt as they were known at the end of each week.
 
@@ -91,7 +120,9 @@ def weekly_debt(master: DataFrame) -> DataFrame:
         ["cliente", "semana_inicio"],
         ["distribuidor", "deuda_vencida"],
     ).withColumn("replaced", F.lead(week).over(Window.partitionBy("cliente").orderBy(week)))
-    entries = F.stack(F.lit(2), week, F.lit(1), "replaced", F.lit(-1)).alias("semana_inicio", "sign")
+    entries = F.stack(F.lit(2), week, F.lit(1), "replaced", F.lit(-1)).alias(
+        "semana_inicio", "sign"
+    )
     sign, debt = F.col("sign"), or_zero(if_positive("deuda_vencida"))
     changes = (
         states.select("distribuidor", "deuda_vencida", entries)

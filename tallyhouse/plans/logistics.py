@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, week_start
-from tallyhouse.functions.measures import or_zero, share
+from tallyhouse.functions.measures import or_zero, share, sum_if
 from tallyhouse.operators.picking import greatest_row
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 
@@ -47,12 +47,8 @@ def weekly_closing_stock(stock: DataFrame) -> DataFrame:
 
 def daily_filled(stock: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each shelf's last known level on every day of the period, and that reading's age."""
-    known = stock.where(F.col("fecha_cierre") <= period.last_day)
-    known = known.withColumn("since", F.greatest("fecha_cierre", F.lit(period.first_day)))
-    next_reading = F.lead("since").over(Window.partitionBy(*SHELF).orderBy("since"))
     return (
-        last_readings(known, ["since"])
-        .withColumn("until", F.coalesce(F.date_sub(next_reading, 1), F.lit(period.last_day)))
+        _level_spans(stock, period)
         .withColumn("fecha", F.explode(F.sequence("since", "until")))
         .select(*SHELF, "fecha", "stock", days_between("fecha_cierre", "fecha").alias("age_days"))
     )
@@ -67,7 +63,11 @@ def stockout_spells(stock: DataFrame) -> DataFrame:
         .withColumn("recovered_on", F.min(F.when(F.col("stock") > 0, day)).over(from_now_on))
         .where(F.col("stock") <= 0)
         .groupBy(*SHELF, "recovered_on")
-        .agg(F.min(day).alias("start_date"), F.max(day).alias("last_date"), F.count("*").alias("readings"))
+        .agg(
+            F.min(day).alias("start_date"),
+            F.max(day).alias("last_date"),
+            F.count("*").alias("readings"),
+        )
         .select(
             *SHELF,
             "start_date",
@@ -79,6 +79,54 @@ def stockout_spells(stock: DataFrame) -> DataFrame:
     )
 
 
+def lost_sales(
+    sales: DataFrame, stock: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """For shelves that opened empty on some days of the period, the units that this cost.
+
+    A day opens with the last reading before it. The loss is what the empty days would have sold at
+    the rate of the stocked days, less what they did sell; it is null without a stocked day.
+    """
+    spans = _level_spans(stock, period, days_later=1).select(
+        *SHELF, "since", "stock", (days_between("since", "until") + 1).alias("days")
+    )
+    daily_sales = (
+        sales.where(period.in_days("fecha_cierre") & (F.col("venta_unidades") > 0))
+        .groupBy(*SHELF, F.col("fecha_cierre").alias("since"))
+        .agg(F.sum("venta_unidades").alias("units"))
+    )
+    timeline = Window.partitionBy(*SHELF).orderBy("since")
+    is_empty = F.col("opening") <= 0
+    missed = F.col("daily_rate") * F.col("days_empty") - F.col("units_while_empty")
+    return (
+        spans.unionByName(daily_sales, allowMissingColumns=True)
+        .withColumn("opening", F.last("stock", ignorenulls=True).over(timeline))
+        .groupBy(*SHELF)
+        .agg(
+            sum_if(is_empty, "days").alias("days_empty"),
+            sum_if(is_empty, "units").alias("units_while_empty"),
+            share(sum_if(~is_empty, "units"), sum_if(~is_empty, "days")).alias("daily_rate"),
+        )
+        .where(F.col("days_empty") > 0)
+        .withColumn("lost_units", F.when(missed < 0, 0.0).otherwise(missed))
+    )
+
+
+def corrections(stock: DataFrame) -> DataFrame:
+    """The readings that a later delivery changed, with their first and their final level."""
+    delivered = last_readings(stock, ["fecha_cierre", "landed_at"])
+    return (
+        delivered.groupBy("fecha_cierre", *SHELF)
+        .agg(
+            F.min_by("stock", "landed_at").alias("first_stock"),
+            F.max_by("stock", "landed_at").alias("final_stock"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        .where(F.col("first_stock") != F.col("final_stock"))
+    )
+
+
 def days_of_cover(
     sales: DataFrame,
     stock: DataFrame,
@@ -135,3 +183,13 @@ def implied_movements(sales: DataFrame, stock: DataFrame) -> DataFrame:
             F.sum(F.greatest(-movement, F.lit(0))).alias("units_lost"),
         )
     )
+
+
+def _level_spans(stock: DataFrame, period: ReportingPeriod, days_later: int = 0) -> DataFrame:
+    """The readings in force during the period, each from the day ``since`` to the day ``until``."""
+    takes_effect = F.greatest(F.date_add("fecha_cierre", days_later), F.lit(period.first_day))
+    known = stock.where(F.col("fecha_cierre") <= period.last_day - timedelta(days_later))
+    next_reading = F.lead("since").over(Window.partitionBy(*SHELF).orderBy("since"))
+    until = F.coalesce(F.date_sub(next_reading, 1), F.lit(period.last_day))
+    readings = last_readings(known.withColumn("since", takes_effect), ["since"])
+    return readings.withColumn("until", until)

@@ -23,7 +23,9 @@ def filter_totals(
     A customer has one distributor and one province. So once sales are summed per customer, by
     week and over all weeks, buyers are a plain count and the cube needs no distinct aggregate.
     """
-    lines = reported_sales(sales, served_customers(master, "provincia"), product_names(stock), period)
+    lines = reported_sales(
+        sales, served_customers(master, "provincia"), product_names(stock), period
+    )
     buyer = ["cliente", "distribuidor", "provincia"]
     per_buyer = lines.groupingSets([[*buyer, "semana_inicio"], buyer], *buyer, "semana_inicio").agg(
         F.sum("venta_importe").alias("amount"), F.sum("venta_unidades").alias("units")

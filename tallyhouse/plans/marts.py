@@ -53,7 +53,9 @@ def logistics(
     branch_key: str = "sucursal_id",
 ) -> DataFrame:
     """The period's stock levels with product, branch place and distributor filters."""
-    levels = lookup(stock_facts.where(period.in_days("fecha_cierre")), _filters(distributors), "distribuidor")
+    levels = lookup(
+        stock_facts.where(period.in_days("fecha_cierre")), _filters(distributors), "distribuidor"
+    )
     levels = lookup(levels, products, "sku")
     levels = lookup(levels, branches.select(branch_key, "ciudad", "provincia"), branch_key)
     return levels.select(

@@ -38,7 +38,8 @@ def similar_names(master: DataFrame) -> DataFrame:
     return (
         pairs.where(F.col("one") != F.col("other"))
         .groupBy(
-            F.least("one", "other").alias("cliente_a"), F.greatest("one", "other").alias("cliente_b")
+            F.least("one", "other").alias("cliente_a"),
+            F.greatest("one", "other").alias("cliente_b"),
         )
         .agg(F.min("distance").cast("bigint").alias("distance"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, days_between, week_start
-from tallyhouse.functions.measures import from_cents, money_sum, or_zero, unit_cents
+from tallyhouse.functions.measures import from_cents, money_sum, or_zero, sum_if, unit_cents
+from tallyhouse.functions.text import canonical_label
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import exact_percentiles
@@ -31,7 +32,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             by_type[sql_type].append(name)
             names.append((table_name, name, True, 0))
         for columns in by_type.values():
-            counts = table.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+            counts = (
+                table.unpivot([], columns, "column_name", "value")
+                .groupBy("column_name", "value")
+                .count()
+            )
             histograms.append(
                 counts.select(
                     F.lit(table_name).alias("table_name"),
@@ -48,7 +53,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("table_name", "column_name")
         .agg(
             F.sum(count).alias("row_count"),
-            F.sum(F.when(is_null, count)).alias("null_count"),
+            sum_if(is_null, "count").alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
             or_zero(F.max(F.when(~is_null, count))).alias("top_count"),
         )
@@ -110,6 +115,37 @@ def orphan_keys(master: DataFrame, sales: DataFrame, stock: DataFrame) -> DataFr
     )
 
 
+def code_aliases(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """Unknown product codes in sales that are a stocked code but for case, accents or spaces.
+
+    The marts drop these sales. ``suggested_sku`` is the least of the stocked ``candidates``.
+    """
+    spelling = canonical_label("sku").alias("spelling")
+    stocked = stock.select("sku").distinct()
+    suggestions = stocked.groupBy(spelling).agg(
+        F.min("sku").alias("suggested_sku"), F.count("*").alias("candidates")
+    )
+    sold = sales.groupBy("sku").agg(
+        F.count("*").alias("sales_rows"), money_sum("venta_importe").alias("amount")
+    )
+    unknown = sold.join(stocked, "sku", "left_anti").select("*", spelling)
+    return lookup(unknown, suggestions, "spelling").drop("spelling")
+
+
+def description_conflicts(stock: DataFrame) -> DataFrame:
+    """Each description of the product codes that have several, with when and how often it came.
+
+    At row grain the marketing mart counts such a code's sales ``descriptions`` squared times.
+    """
+    usage = stock.groupBy("sku", "producto", "unidad").agg(
+        F.count("*").alias("stock_rows"),
+        F.min("fecha_cierre").alias("first_date"),
+        F.max("fecha_cierre").alias("last_date"),
+    )
+    several = copies_per_code(usage, "sku", "descriptions").where(F.col("descriptions") > 1)
+    return lookup(usage, several, "sku")
+
+
 def drop_resent_rows(rows: DataFrame) -> DataFrame:
     """Remove rows that their sender had already sent in an earlier delivery.
 
@@ -146,9 +182,9 @@ def late_arrivals(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("table_name", "sender")
         .agg(
             F.sum(count).alias("row_count"),
-            or_zero(F.sum(F.when(delay.isNull(), count))).alias("undated_rows"),
-            or_zero(F.sum(F.when(delay < 0, count))).alias("early_rows"),
-            or_zero(F.sum(F.when(delay > DUE_AFTER_DAYS, count))).alias("late_rows"),
+            sum_if(delay.isNull(), "count").alias("undated_rows"),
+            sum_if(delay < 0, "count").alias("early_rows"),
+            sum_if(delay > DUE_AFTER_DAYS, "count").alias("late_rows"),
             *(F.min(F.when(reached >= p, delay)).alias(f"p{p}_delay") for p in (50, 95, 99)),
             F.max(delay).alias("max_delay"),
         )

@@ -104,7 +104,9 @@ def fact_sales(
     null ``sku``. The distributor is the customer's.
     """
     lines = lookup(sales, products.select("sku", F.col("sku").alias("known_sku")), "sku", "left")
-    lines = lookup(lines, customers.select("cliente", "cliente_id", "distribuidor"), "cliente", "left")
+    lines = lookup(
+        lines, customers.select("cliente", "cliente_id", "distribuidor"), "cliente", "left"
+    )
     lines = lookup(lines, branches.select("sucursal", "sucursal_id"), "sucursal", "left")
     order = ["fecha_cierre", "cliente", "sku", "sucursal_id", "cliente_id", *SALE_DETAILS]
     return number_rows(lines.select(*order, "known_sku", "distribuidor"), order, "venta_id").select(

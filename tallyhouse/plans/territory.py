@@ -28,10 +28,13 @@ def overlapping_sites(master: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """
     points = checkpoint(_points(master))
     members = points.select("distribuidor", "position", "main", "sucursal").toDF(*_STAND, "member")
-    near = join_nearby(points, _stands(members), "position", "their_position", radius_km)
+    stands = checkpoint(_stands(members))
+    near = join_nearby(points, stands, "position", "their_position", radius_km)
     near = near.where(F.col("distribuidor") != F.col("their_distribuidor"))
     branch, member = F.col("sucursal"), F.col("member")
-    at_mains = (F.col("position") == F.col("main")) & (F.col("their_position") == F.col("their_main"))
+    at_mains = (F.col("position") == F.col("main")) & (
+        F.col("their_position") == F.col("their_main")
+    )
     mains_are_near = distance_km(F.col("main"), F.col("their_main")) <= radius_km
 
     other = F.get(F.array_remove("least_two", branch), 0)
@@ -92,4 +95,6 @@ def _stands(members: DataFrame) -> DataFrame:
     """Each stand's ``heads`` and two least branch codes, of which one may be the asker's own."""
     heads = members.groupBy(_STAND).agg(F.count("*").alias("heads"))
     least_two = top_rows(members, _STAND, ["member"], 2).groupBy(_STAND)
-    return heads.join(least_two.agg(F.sort_array(F.collect_list("member")).alias("least_two")), _STAND)
+    return heads.join(
+        least_two.agg(F.sort_array(F.collect_list("member")).alias("least_two")), _STAND
+    )

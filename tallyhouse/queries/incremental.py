@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import clock_time
 from tallyhouse.jobs import incremental
 from tallyhouse.jobs.layers import MARKETING, marketing_layout
 from tallyhouse.jobs.merging import monthly_batches
@@ -46,7 +47,7 @@ def marketing_incremental_refresh(
 def raw_append_new_files(
     spark: SparkSession, data_dir: str, first_run: date = date(2025, 11, 1)
 ) -> DataFrame:
-    """Append sales files in three runs, of which the last finds nothing new, and give the ledger."""
+    """Append sales files in three runs, the last finding nothing new, and give the ledger."""
     zone, warehouse = read_landing(spark, data_dir), Warehouse.scratch(spark)
     for visible in (zone.where(_landed_before(first_run)), zone, zone):
         incremental.append_new_files(visible, warehouse, SALES)
@@ -54,4 +55,4 @@ def raw_append_new_files(
 
 
 def _landed_before(day: date) -> Column:
-    return F.col("landed_at") < F.lit(day).cast("timestamp_ntz")
+    return F.col("landed_at") < clock_time(day)

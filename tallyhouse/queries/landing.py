@@ -1,10 +1,8 @@
 """Loading and auditing the landed CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.jobs import raw, uploads
-from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.plans import deliveries
 from tallyhouse.sources import csv_feed
 from tallyhouse.sources.dataset import read_landing
@@ -61,17 +59,8 @@ def csv_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each feed with names and types detected from its files, and describe its columns."""
     warehouse = Warehouse.scratch(spark)
-    schema = "feed string, column_no bigint, column_name string, inferred_type string, value_count bigint"
-    described = [literal_rows(spark, [], schema)]
-    for feed, columns in raw.refresh_raw_inferred(read_landing(spark, data_dir), warehouse).items():
-        stored = warehouse.read(feed.table)
-        facts = (
-            F.struct(*map(F.lit, (feed.name, place + 1, *column)), F.count(stored[place]))
-            for place, column in enumerate(columns)
-        )
-        rows = stored.agg(F.array(*facts).alias("columns")).select(F.inline("columns"))
-        described.append(rows.toDF(*described[0].columns))
-    return union_all(described)
+    detected = raw.refresh_raw_inferred(read_landing(spark, data_dir), warehouse)
+    return raw.describe_detected(warehouse, detected)
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill: reload sales three times, once with the unchecked uploads, and give what readers saw."""
+    """Drill: reload sales three times, once with unchecked uploads, and give what readers saw."""
     zone, warehouse = read_landing(spark, data_dir), Warehouse.scratch(spark)
     absent = literal_rows(spark, [(None, None)], f"row_count bigint, total {MONEY_TOTAL}")
     attempts = []

@@ -22,6 +22,16 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_keys(*read_feeds(spark, data_dir))
 
 
+def product_code_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown product codes in sales that are only a misspelling of a stocked one."""
+    return quality.code_aliases(read_sales(spark, data_dir), read_stock(spark, data_dir))
+
+
+def product_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes with several names or units, which multiply their sales and stock."""
+    return quality.description_conflicts(read_stock(spark, data_dir))
+
+
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the marketing mart drops from the raw sales, why, and how much it inflates the rest."""
     return reconciliation.sales_fates(*read_feeds(spark, data_dir))

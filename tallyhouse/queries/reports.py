@@ -45,7 +45,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of buyers per product and week, and estimate buyers from the sketches alone."""
+    """Store a sketch of buyers per product and week, and estimate buyers from these alone."""
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(BUYER_SKETCHES, sketches.weekly_buyer_sketches(read_sales(spark, data_dir)))
     return sketches.estimated_buyers(warehouse.read(BUYER_SKETCHES))
@@ -71,6 +71,11 @@ def finance_debt_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.debt_to_sales(read_master(spark, data_dir), read_sales(spark, data_dir))
 
 
+def finance_debt_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how long each debtor had been owing without a break at the end of the period."""
+    return finance.debt_aging(read_master(spark, data_dir))
+
+
 def finance_weekly_debt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's overdue debt as it was known at the end of every week."""
     return finance.weekly_debt(read_master(spark, data_dir))
@@ -91,6 +96,16 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.stockout_spells(read_stock(spark, data_dir))
 
 
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated units that each branch failed to sell on days it opened without a product."""
+    return logistics.lost_sales(read_sales(spark, data_dir), read_stock(spark, data_dir))
+
+
+def stock_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock levels that a later delivery changed, as first reported and as they stand."""
+    return logistics.corrections(read_stock(spark, data_dir))
+
+
 def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each branch's stock will last, flagging empty, low and idle stock."""
     return logistics.days_of_cover(read_sales(spark, data_dir), read_stock(spark, data_dir))

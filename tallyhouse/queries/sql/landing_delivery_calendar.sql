@@ -1,6 +1,6 @@
 WITH files AS (
-    SELECT regexp_extract(file_path, '\d+')::BIGINT AS distribuidor, feed, landed_at::DATE AS landed,
-        strlen(file_text) AS size
+    SELECT regexp_extract(file_path, '\d+')::BIGINT AS distribuidor, feed,
+        landed_at::DATE AS landed, strlen(file_text) AS size
     FROM ${feed_files}
     WHERE regexp_matches(file_path, '^data/distribuidor_\d+/')
 ), days AS (

@@ -76,7 +76,9 @@ def mart_logistics_key_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing mart: weekly sales by product and place, sorted by week and distributor."""
-    return sort_rows(marts.marketing_from_feeds(*read_feeds(spark, data_dir)), marts.MARKETING_ORDER)
+    return sort_rows(
+        marts.marketing_from_feeds(*read_feeds(spark, data_dir)), marts.MARKETING_ORDER
+    )
 
 
 def mart_marketing_key_grain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,8 @@ def with_values(
     texts = {f"_text_{name}": field for name, field in zip(columns, fields)}
     values = {name: csv_text.read_value(f"_text_{name}", columns[name]) for name in columns}
     failures = (
-        F.expr(f"IF(_text_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)") for name in columns
+        F.expr(f"IF(_text_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)")
+        for name in columns
     )
     typed = computed_once(computed_once(records, texts), values)
     return typed.withColumn("unreadable", F.coalesce(*failures)).drop(*texts)
@@ -127,7 +128,9 @@ def refusals_as_feed_errors() -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        refusal = re.search(rf"\[USER_RAISED_EXCEPTION\] ({_REFUSAL}.*?) SQLSTATE", str(error), re.S)
+        refusal = re.search(
+            rf"\[USER_RAISED_EXCEPTION\] ({_REFUSAL}.*?) SQLSTATE", str(error), re.S
+        )
         if refusal is None:
             raise
         raise FeedError(refusal.group(1)) from error

@@ -35,6 +35,11 @@ def read_landing(spark: SparkSession, data_dir: str) -> LandingZone:
     return LandingZone.from_archive(spark, f"{data_dir}/{LANDING_FILE}")
 
 
+def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's table as a stream of the Parquet files that are in its folder or come later."""
+    return spark.readStream.schema(_schema(feed)).parquet(f"{data_dir}/{FEED_FILES[feed]}")
+
+
 def write_dataset(zone: LandingZone, data_dir: str) -> None:
     """Make a new data folder from a landing zone. Tables that already exist are not replaced."""
     if zone.lines is not None:
@@ -48,5 +53,8 @@ def write_dataset(zone: LandingZone, data_dir: str) -> None:
 
 
 def _read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    schema = schema_of({**feed.columns, **DELIVERY_COLUMNS})
-    return spark.read.schema(schema).parquet(f"{data_dir}/{FEED_FILES[feed]}")
+    return spark.read.schema(_schema(feed)).parquet(f"{data_dir}/{FEED_FILES[feed]}")
+
+
+def _schema(feed: Feed) -> str:
+    return schema_of({**feed.columns, **DELIVERY_COLUMNS})

@@ -29,7 +29,9 @@ def detect_columns(zone: LandingZone) -> list[DetectedColumn]:
     _, header = zone.any_header() or (None, [])
     if not header:
         return []
-    fields = well_formed_records(zone, header).select(F.posexplode("fields").alias("place", "field"))
+    fields = well_formed_records(zone, header).select(
+        F.posexplode("fields").alias("place", "field")
+    )
     values = computed_once(fields, {"text": csv_text.field_text("field")}).dropna()
     fits = (
         F.when(F.every(csv_text.read_value("text", sql_type).isNotNull()), sql_type)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ class LandingZone:
     """A set of landed files.
 
     Every frame has ``file_path`` (relative to the root), ``landed_at`` and ``size_bytes``.
-    ``files`` lists all files and reads no content. ``texts`` has the ``file_text`` of those that
+    ``files`` lists all files without their text. ``texts`` has the ``file_text`` of those that
     are small enough, and ``lines`` has each ``line`` of the others, if there are any.
     """
 
@@ -68,7 +69,7 @@ class LandingZone:
         """The files in a frame of ``file_path``, ``landed_at`` and ``file_text``."""
         size = F.octet_length("file_text").cast("bigint").alias("size_bytes")
         texts = rows.select("file_path", "landed_at", size, "file_text")
-        return cls(texts.drop("file_text"), texts)
+        return cls(texts.drop("file_text"), spread(texts))
 
     @property
     def spark(self) -> SparkSession:
@@ -76,8 +77,7 @@ class LandingZone:
 
     def where(self, condition: Column) -> LandingZone:
         """The files that meet a condition on path, time or size. The others are never opened."""
-        lines = None if self.lines is None else self.lines.where(condition)
-        return LandingZone(self.files.where(condition), self.texts.where(condition), lines)
+        return self._narrowed(lambda rows: rows.where(condition))
 
     def among(self, paths: DataFrame) -> LandingZone:
         """The files whose ``file_path`` occurs in a frame.
@@ -88,12 +88,11 @@ class LandingZone:
         files = self.files.join(paths, "file_path", "left_semi")
         oldest = files.agg(F.min("landed_at").cast("string")).first()[0]
         recent = self.where(F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        lines = None if recent.lines is None else lookup(recent.lines, paths, "file_path", "left_semi")
-        return LandingZone(files, recent.texts.join(paths, "file_path", "left_semi"), lines)
+        return recent._narrowed(lambda rows: lookup(rows, paths, "file_path", "left_semi"))
 
     def records(self, **per_file: Column) -> DataFrame:
         """One row per CSV record with its array of ``fields``, as described in :mod:`.records`."""
-        rows = records.from_texts(spread(self.texts.drop("size_bytes")), per_file)
+        rows = records.from_texts(self.texts, per_file)
         if self.lines is not None:
             rows = rows.unionByName(records.from_lines(self.lines, per_file))
         return computed_once(rows, {"fields": split_fields(F.col("record"))})
@@ -111,9 +110,16 @@ class LandingZone:
             found = records.headers_of_lines(self.lines).first()
         return None if found is None else (found.file_path, found.header)
 
+    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> LandingZone:
+        lines = None if self.lines is None else narrow(self.lines)
+        return LandingZone(narrow(self.files), narrow(self.texts), lines)
+
 
 def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: int = 2**36) -> DataFrame:
-    """The files under ``root`` as a stream with one row each, however late they appear."""
+    """The files under ``root`` as a stream with one row each, however late they appear.
+
+    A stream holds each file whole, so a file over 2 GB fails it. Batch loads have no such limit.
+    """
     options = {
         "recursiveFileLookup": "true",
         "maxBytesPerTrigger": max_bytes_per_batch,
@@ -126,7 +132,8 @@ def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: int = 2**
 def _empty_files(folder: Folder, scan: DataFrame, filled: DataFrame) -> DataFrame:
     """The files of no bytes. Scans skip them, so they come from the listing that Spark holds."""
     listed = literal_rows(scan.sparkSession, [(uri,) for uri in listed_uris(scan)], "uri string")
-    skipped = listed.select(_relative(F.col("uri"), folder.uri)).join(filled, "file_path", "left_anti")
+    paths = listed.select(_relative(F.col("uri"), folder.uri))
+    skipped = paths.join(filled, "file_path", "left_anti")
     rows = [(path, folder.modified_at(path), "", 0) for (path,) in skipped.collect()]
     return literal_rows(scan.sparkSession, rows, f"{ARCHIVE_SCHEMA}, size_bytes bigint")
 

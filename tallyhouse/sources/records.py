@@ -21,7 +21,7 @@ def from_texts(texts: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     """The records of files that are held whole in ``file_text``. Nothing is shuffled."""
     text = F.col("file_text")
     files = _with_header(_without_mark(texts), csv_text.first_record(text))
-    files = files.withColumn("open_quote", _is_odd(csv_text.quote_count(text))).withColumns(per_file)
+    files = files.withColumns({"open_quote": _is_odd(csv_text.quote_count(text)), **per_file})
     numbered = F.posexplode(csv_text.split_records(text)).alias("record_no", "record")
     return files.select("file_path", "landed_at", "header", "open_quote", *per_file, numbered)
 
@@ -39,7 +39,8 @@ def from_lines(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     records = placed.where("whole").select(*key, "line").union(joined)
     records = records.select(*key, _without_return(F.col("line")).alias("record"))
     files = _with_header(records.where(F.col("record_no") == 0), F.col("record"))
-    return lookup(records, files.withColumns(per_file).select("file_path", "header", *per_file), "file_path")
+    files = files.withColumns(per_file).select("file_path", "header", *per_file)
+    return lookup(records, files, "file_path")
 
 
 def headers_of_texts(texts: DataFrame) -> DataFrame:
@@ -95,7 +96,9 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
         marked.join(blocks, ["file_path", "block"])
         .where(filled | continues)
         .withColumns({"record_no": F.col("records_before") + starts - 1, "whole": whole})
-        .select("file_path", "landed_at", "open_quote", "record_no", "whole", "block", "place", "line")
+        .select(
+            "file_path", "landed_at", "open_quote", "record_no", "whole", "block", "place", "line"
+        )
     )
 
 

@@ -21,7 +21,6 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ordering import sort_rows
@@ -44,8 +43,8 @@ class TableError(Exception):
 class Layout:
     """How a table's rows are arranged in files.
 
-    ``slice_by`` gives each row a non-null date or integer with a modest number of values. The
-    rows of one value can later be replaced without rewriting the rest.
+    ``slice_by`` gives each row a non-null date, integer or word, of which there are not too many.
+    The rows of one value can later be replaced without rewriting the rest.
     """
 
     slice_by: Column | None = None
@@ -173,12 +172,16 @@ class Warehouse:
             folders = ",".join(sorted(version.folders.values()))
             return f"SELECT * FROM parquet.`{self.locate(table, '{' + folders + '}')}`"
         fields = StructType.fromJson(version.schema).fields
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in fields)
+        nulls = (
+            f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in fields
+        )
         return f"SELECT {', '.join(nulls)} WHERE FALSE"
 
     def _version_number(self, table: str) -> int:
         names = self._root.names(_entry(table, "versions"))
-        return max((int(name[: -len(".json")]) for name in names if name.endswith(".json")), default=0)
+        return max(
+            (int(name[: -len(".json")]) for name in names if name.endswith(".json")), default=0
+        )
 
     def _current(self, table: str) -> _Version | None:
         number = self._version_number(table)

@@ -20,9 +20,8 @@ def load_arrivals(files: DataFrame, warehouse: Warehouse, feed: Feed) -> DataStr
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = csv_feed.read_files(LandingZone.from_rows(batch), feed, header=list(feed.columns))
+        own_slice = Layout(F.lit(f"batch-{batch_id}"))
         with csv_feed.refusals_as_feed_errors():
-            warehouse.replace_slices(
-                feed.table, rows.select("file_path", *feed.columns), Layout(F.lit(batch_id))
-            )
+            warehouse.replace_slices(feed.table, rows.select("file_path", *feed.columns), own_slice)
 
     return table_writer(files.where(feed.is_delivery()), warehouse, feed.table, store)

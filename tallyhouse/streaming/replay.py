@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.dates import clock_time
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import concurrently, scratch_path, settings_applied
 
@@ -36,13 +37,18 @@ def replay(
         streams = (spark.readStream.schema(rows.schema) for rows in histories)
         writer = writer or job(*(stream.parquet(inbox) for stream, inbox in zip(streams, inboxes)))
         with settings_applied(spark, settings):
-            writer.trigger(availableNow=True).start().awaitTermination()
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def _instalments(histories: Sequence[DataFrame], count: int) -> list[Column]:
     """Conditions on ``landed_at`` that split the histories into successive spans of time."""
     landed = F.col("landed_at")
-    first, last = union_all(rows.select(landed) for rows in histories).agg(F.min(landed), F.max(landed)).first()
+    first, last = (
+        union_all(rows.select(landed) for rows in histories)
+        .agg(F.min(landed), F.max(landed))
+        .first()
+    )
     cuts = [] if first is None else [first + (last - first) * n / count for n in range(1, count)]
-    passed = [landed >= F.lit(str(cut)).cast("timestamp_ntz") for cut in cuts]
+    passed = [landed >= clock_time(cut) for cut in cuts]
     return [start & ~end for start, end in zip([F.lit(True), *passed], [*passed, F.lit(False)])]

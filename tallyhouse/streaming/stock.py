@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import day_of, month_start, utc_clock, utc_instant
+from tallyhouse.operators.frames import thinned
 from tallyhouse.plans.logistics import SHELF, last_readings
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sinks import merging_writer
@@ -42,12 +43,15 @@ def sold_out_alerts(
     key = ["fecha_cierre", *SHELF]
 
     def deliveries(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-        timed = rows.dropna(subset=key).select(*key, *columns, utc_instant("landed_at").alias(time))
+        rows = thinned(rows.select(*key, *columns, "landed_at").dropna())
+        timed = rows.select(*key, *columns, utc_instant("landed_at").alias(time))
         return timed.withWatermark(time, "1 hour").dropDuplicates()
 
     def earliest(stored: DataFrame, batch: DataFrame) -> DataFrame:
         alerts = stored.union(batch).groupBy(key)
-        return alerts.agg(F.min("alerted_at").alias("alerted_at"), F.min("lowest_stock").alias("lowest_stock"))
+        return alerts.agg(
+            F.min("alerted_at").alias("alerted_at"), F.min("lowest_stock").alias("lowest_stock")
+        )
 
     sold = deliveries(sales.where(F.col("venta_unidades") > 0), "sold_at")
     empty = deliveries(stock.where(F.col("stock") <= 0), "empty_at", "stock")
@@ -60,4 +64,6 @@ def sold_out_alerts(
         utc_clock(F.greatest("sold_at", "empty_at")).alias("alerted_at"),
         F.col("stock").alias("lowest_stock"),
     )
-    return merging_writer(matches, warehouse, SOLD_OUT_ALERTS, month_start("fecha_cierre"), earliest)
+    return merging_writer(
+        matches, warehouse, SOLD_OUT_ALERTS, month_start("fecha_cierre"), earliest
+    )

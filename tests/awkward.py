@@ -38,7 +38,9 @@ VALUES = {
     "tipo_negocio": ["Kiosco", "Almacén"],
     "coordenada_latitud": [-31.4, -31.404, -31.408, -31.415, 0.0, 91.0],
     "coordenada_longitud": [179.998, -179.999, -179.99, 0.0],
-    "nombre_cliente": ["Don Ñato", "don nato!", "Don Pato", "Don Patos", "Dona Pata", "¿?", "A", "b"],
+    "nombre_cliente": [
+        "Don Ñato", "don nato!", "Don Pato", "Don Patos", "Dona Pata", "¿?", "A", "b"
+    ],
     "razon_social": ["Uno S.A.", 'Dos "y, medio"', "Tres\r\nlíneas\n\naquí", "barra\\", '"'],
     "cuit": ["S/D", "00-00000000-0", *(f"{n:02d}-1" for n in range(60)), "011"],
     "telefono": ["0", "sin teléfono", *(f"({n:02d}) 1" for n in range(60))],
@@ -49,7 +51,9 @@ VALUES = {
     "sku": ["A", "a", "A ", "B", "Ñ", "", "D"],
     "condicion_venta": ["CONTADO", "contado ", "30 días", "30 DI\N{COMBINING ACUTE ACCENT}AS", " "],
     "venta_unidades": [2, 1, 3, 8, 0, -1],
-    "venta_importe": [*map(Decimal, ["10.01", "10.00", "25.50", "0.01", "0.00", "-40.00", "900.00"])],
+    "venta_importe": [
+        *map(Decimal, ["10.01", "10.00", "25.50", "0.01", "0.00", "-40.00", "900.00"])
+    ],
     "producto": ["Yerba", "Aceite"],
     "unidad": ["kg"],
     "stock": [4, 0, -2, 1, 90],
@@ -61,8 +65,12 @@ ROWS = {MASTER: 60, SALES: 400, STOCK: 300}
 def write_awkward_data(spark: SparkSession, folder: Path, seed: int = 0) -> str:
     chance = random.Random(seed)
     for feed, name in FEED_FILES.items():
-        rows = [(*_row(chance, feed), chance.choice([1, 2]), _time(chance)) for _ in range(ROWS[feed])]
-        rows += chance.sample(rows, 8) + [(*row[:-1], _time(chance)) for row in chance.sample(rows, 8)]
+        rows = [
+            (*_row(chance, feed), chance.choice([1, 2]), _time(chance)) for _ in range(ROWS[feed])
+        ]
+        rows += chance.sample(rows, 8) + [
+            (*row[:-1], _time(chance)) for row in chance.sample(rows, 8)
+        ]
         frame = feed_rows(spark, feed, " ".join([*feed.columns, "sender", "landed_at"]), rows)
         frame.coalesce(2).write.parquet(str(folder / name))
     files = [(path, _time(chance), text) for path, text in awkward_files(chance).items()]
@@ -101,7 +109,11 @@ def awkward_files(chance: random.Random) -> dict[str, str]:
 def _row(chance: random.Random, feed: Feed) -> list:
     def value(name: str) -> object:
         # Some codes occur in one feed only.
-        known = VALUES[name][:-1] if (feed, name) in [(STOCK, "sku"), (MASTER, "cliente")] else VALUES[name]
+        known = (
+            VALUES[name][:-1]
+            if (feed, name) in [(STOCK, "sku"), (MASTER, "cliente")]
+            else VALUES[name]
+        )
         return chance.choices([None, known[0], chance.choice(known)], [1, 2, 9])[0]
 
     return [value(name) for name in feed.columns]

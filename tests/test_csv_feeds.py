@@ -24,23 +24,34 @@ SALE = "2025-09-01,10,100,A,CONTADO,2,20.50"
 SALE_ROW = (date(2025, 9, 1), 10, 100, "A", "CONTADO", 2, Decimal("20.50"))
 PATH = feed_path(SALES)
 
-TRICKY_TEXT = st.none() | st.text(alphabet='añ ,"\\\r\n#\t\N{BYTE ORDER MARK}', min_size=1, max_size=8)
+TRICKY_TEXT = st.none() | st.text(
+    alphabet='añ ,"\\\r\n#\t\N{BYTE ORDER MARK}', min_size=1, max_size=8
+)
 WHOLE_NUMBERS = st.none() | st.integers(-(2**63), 2**63 - 1)
-STOCK_ROWS = st.tuples(st.none() | st.dates(), *[WHOLE_NUMBERS] * 2, *[TRICKY_TEXT] * 3, WHOLE_NUMBERS)
+STOCK_ROWS = st.tuples(
+    st.none() | st.dates(), *[WHOLE_NUMBERS] * 2, *[TRICKY_TEXT] * 3, WHOLE_NUMBERS
+)
 
 
 @pytest.fixture
 def tiny_blocks(spark):
-    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": 70, "spark.sql.files.maxPartitionNum": 8}):
+    with settings_applied(
+        spark, {"spark.sql.files.maxPartitionBytes": 70, "spark.sql.files.maxPartitionNum": 8}
+    ):
         yield
 
 
 @settings(max_examples=12, deadline=None, database=None)
-@given(rows=st.lists(STOCK_ROWS, min_size=10), quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(
+    rows=st.lists(STOCK_ROWS, min_size=10),
+    quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+)
 def test_what_a_csv_writer_wrote_is_read_back_exactly(spark, rows, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows([STOCK.columns, *rows])
-    assert_same_rows(csv_feed.read_feed(zone_of(spark, {feed_path(STOCK): text.getvalue()}), STOCK), rows)
+    assert_same_rows(
+        csv_feed.read_feed(zone_of(spark, {feed_path(STOCK): text.getvalue()}), STOCK), rows
+    )
 
 
 def test_mixed_line_ends_blank_lines_and_a_byte_order_mark(spark):
@@ -56,7 +67,9 @@ def test_a_very_long_quoted_field_is_kept_whole(spark):
 
 
 def test_columns_are_taken_by_header_name(spark):
-    text = ",".join(["nota", *reversed(SALES.columns)]) + "\nx," + ",".join(reversed(SALE.split(",")))
+    text = (
+        ",".join(["nota", *reversed(SALES.columns)]) + "\nx," + ",".join(reversed(SALE.split(",")))
+    )
     assert rows_of(csv_feed.read_feed(zone_of(spark, {PATH: text}), SALES)) == [SALE_ROW]
 
 
@@ -99,7 +112,9 @@ def test_a_feed_without_files_is_named(spark):
 
 def test_the_strict_load_takes_less_than_the_tolerant_one(spark, warehouse):
     paths = [PATH, PATH + ".bak", feed_path(SALES, 1, 6), feed_path(SALES, top="data/historico")]
-    zone = zone_of(spark, dict.fromkeys([*paths, PATH.replace("/ventas", "")], feed_text(SALES, SALE)))
+    zone = zone_of(
+        spark, dict.fromkeys([*paths, PATH.replace("/ventas", "")], feed_text(SALES, SALE))
+    )
     assert csv_feed.read_feed(zone, SALES).count() == 4
     assert raw.load_strictly(zone, warehouse, SALES, [1]) == 1
     with pytest.raises(FeedError, match="data/distribuidor_2/ventas/Venta_Clientes_"):
@@ -116,7 +131,9 @@ def test_short_records_are_padded_unless_the_load_is_strict(spark, warehouse):
 
 def test_types_are_detected_from_every_file(spark):
     header = "whole,number,huge,day,mixed,none,,whole\n"
-    files = {"a": header + f'011,1,{2**63},2025-09-01,1\n', "b": header + '"-2",1.5,1,,2025-09-01,"",x,y'}
+    files = {
+        "a": header + f'011,1,{2**63},2025-09-01,1\n', "b": header + '"-2",1.5,1,,2025-09-01,"",x,y'
+    }
     zone = zone_of(spark, files)
     rows = inference.read_detected(zone, inference.detect_columns(zone))
     assert rows.columns == ["whole", "number", "huge", "day", "mixed", "none", "_c6", "_c7"]
@@ -146,7 +163,9 @@ def test_the_quarantine_keeps_path_reason_and_original_text(spark, warehouse):
 
 
 def test_files_may_each_order_their_columns_their_own_way(spark, warehouse):
-    backwards = ",".join([*reversed(SALES.columns), "z", "y"]) + "\n" + ",".join(reversed(SALE.split(",")))
+    backwards = (
+        ",".join([*reversed(SALES.columns), "z", "y"]) + "\n" + ",".join(reversed(SALE.split(",")))
+    )
     zone = zone_of(spark, {PATH: feed_text(SALES, SALE), feed_path(SALES, 2): backwards})
     uploads.load_by_header(zone, warehouse, SALES)
     stored = warehouse.read(SALES.table).drop("file_path", "record_no")
@@ -159,7 +178,9 @@ def test_a_folder_reads_like_an_archive(spark, tmp_path, tiny_blocks, whole_file
     root = write_files(tmp_path / "landing zone", files)
     folder, archive = LandingZone.from_folder(spark, root, whole_file_bytes), zone_of(spark, files)
     columns = ["file_path", "header", "record_no", "fields"]
-    assert_same_rows(*(zone.records().where("NOT open_quote").select(columns) for zone in (folder, archive)))
+    assert_same_rows(
+        *(zone.records().where("NOT open_quote").select(columns) for zone in (folder, archive))
+    )
     assert_same_rows(deliveries.manifest(folder), deliveries.manifest(archive))
 
 

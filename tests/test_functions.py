@@ -48,7 +48,11 @@ def test_unit_prices_round_half_up_even_for_the_largest_amount(spark):
 @pytest.mark.parametrize(
     ("sql_type", "readable", "unreadable"),
     [
-        ("bigint", ["007", "-9223372036854775808"], ["+1", " 1", "1\n", "1.0", "9223372036854775808"]),
+        (
+            "bigint",
+            ["007", "-9223372036854775808"],
+            ["+1", " 1", "1\n", "1.0", "9223372036854775808"],
+        ),
         ("decimal(18,2)", ["-0.5", "12"], ["12,50", ".5", "5.", "1e3", "1" * 17]),
         ("double", ["-34.6", "0"], ["NaN", "Infinity", "1d"]),
         ("date", ["2024-02-29"], ["2025-09-31", "2025-9-1", "2025-09-01 10:00", "0000-01-01"]),
@@ -63,7 +67,9 @@ def test_only_plainly_written_values_are_readable(spark, sql_type, readable, unr
 def test_landing_times_are_utc_in_any_session_zone(spark):
     skipped_in_new_york = datetime(2025, 3, 9, 2, 30, 0, 123456)
     instant = dates.utc_instant("at")
-    both = F.struct(F.unix_seconds(instant).alias("seconds"), dates.utc_clock(instant).alias("back"))
+    both = F.struct(
+        F.unix_seconds(instant).alias("seconds"), dates.utc_clock(instant).alias("back")
+    )
     with settings_applied(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         [found] = evaluate(spark, both, "at timestamp_ntz", [(skipped_in_new_york,)])
     seconds = int(skipped_in_new_york.replace(tzinfo=timezone.utc).timestamp())
@@ -72,7 +78,12 @@ def test_landing_times_are_utc_in_any_session_zone(spark):
 
 def test_distances_on_the_sphere(spark):
     distance = geo.distance_km(geo.position("a", "b"), geo.position("c", "d"))
-    pairs = [(1.0, 2.0, 1.0, 2.0), (0.0, 179.5, 0.0, -179.5), (90.0, 1.0, -90.0, 1.0), (0.0, 0.0, 1.0, 1.0)]
+    pairs = [
+        (1.0, 2.0, 1.0, 2.0),
+        (0.0, 179.5, 0.0, -179.5),
+        (90.0, 1.0, -90.0, 1.0),
+        (0.0, 0.0, 1.0, 1.0),
+    ]
     found = evaluate(spark, distance, "a double, b double, c double, d double", pairs)
     assert found[:3] == pytest.approx([0, math.radians(1) * 6371, math.pi * 6371])
     assert found[3] is None

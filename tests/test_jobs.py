@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES, STOCK, FeedError, LandingZone, cli
-from tallyhouse.jobs import incremental, layers
+from tallyhouse.jobs import incremental, layers, raw
 from tallyhouse.plans import marts
-from tallyhouse.sources.dataset import read_feeds, read_sales
+from tallyhouse.queries.catalog import sql_definition
+from tallyhouse.sources.dataset import read_feeds, read_landing, read_sales
+from tallyhouse.streaming.sales import WEEKLY_SALES
 from tests.building import feed_path, feed_rows, feed_text, write_files, zone_of
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def deliveries_of(distributor: int) -> dict[str, str]:
@@ -28,14 +30,20 @@ def row_counts(warehouse) -> dict[str, int]:
     return dict(rows_of(layers.control_totals(warehouse, layers.ALL_TABLES).drop("total")))
 
 
-def test_a_rebuild_that_fails_midway_leaves_whole_tables_and_can_be_rerun(spark, warehouse, monkeypatch):
+def test_a_rebuild_that_fails_midway_leaves_whole_tables_and_can_be_rerun(
+    spark, warehouse, monkeypatch
+):
     layers.rebuild_all(zone_of(spark, deliveries_of(1)), warehouse)
     both = zone_of(spark, deliveries_of(1) | deliveries_of(2))
     with monkeypatch.context() as patch, pytest.raises(layers.StageFailed, match="stage facts"):
-        patch.setattr(layers.star, "fact_stock", lambda stock, _: stock.where(F.raise_error("lost").isNull()))
+        patch.setattr(
+            layers.star, "fact_stock", lambda stock, _: stock.where(F.raise_error("lost").isNull())
+        )
         layers.rebuild_all(both, warehouse)
     counts = row_counts(warehouse)
-    assert [counts[table] for table in (layers.BRANCHES, layers.SALES_FACTS, layers.FINANCE)] == [2, 1, 1]
+    assert [counts[table] for table in (layers.BRANCHES, layers.SALES_FACTS, layers.FINANCE)] == [
+        2, 1, 1
+    ]
 
     layers.rebuild_all(both, warehouse)
     shared = {layers.PRODUCTS: 1, layers.DATES: 1}
@@ -57,19 +65,40 @@ def test_the_layers_run_one_by_one_from_the_command_line(spark, tmp_path, caplog
 def test_a_key_grain_rebuild_from_the_command_line_counts_a_sale_once(spark, tmp_path, warehouse):
     files = deliveries_of(1)
     files[feed_path(MASTER, "again")] = files[feed_path(MASTER)]
-    places = ["--landing", write_files(tmp_path / "in", files), "--warehouse", str(tmp_path / "warehouse")]
+    places = [
+        "--landing", write_files(tmp_path / "in", files), "--warehouse", str(tmp_path / "warehouse")
+    ]
     assert cli.main(["rebuild", *places, "--grain", "key", "--no-catalog"]) == 0
     assert rows_of(warehouse.read(layers.MARKETING).select("monto_total")) == [(10,)]
 
 
-def test_named_queries_run_on_a_folder_exported_from_the_landing_zone(spark, tmp_path, capsys):
-    data, output = str(tmp_path / "data"), str(tmp_path / "result")
-    assert cli.main(["export", "--landing", write_files(tmp_path / "in", deliveries_of(4)), "--data", data]) == 0
-    assert read_sales(spark, data).first().sender == 4
-    assert cli.main(["query", "executive_scorecard", "--data", data, "--output", output]) == 0
-    assert spark.read.parquet(output).first().debt_to_sales == 0.1
+def test_a_rebuild_from_real_files_matches_the_sql(spark, small_data, tmp_path, warehouse):
+    files = dict(rows_of(read_landing(spark, small_data).texts.select("file_path", "file_text")))
+    zone = LandingZone.from_folder(spark, write_files(tmp_path / "in", files), 10_000)
+    layers.rebuild_all(zone, warehouse)
+    totals = layers.control_totals(warehouse, layers.ALL_TABLES)
+    assert_matches_sql(totals, sql_definition("rebuild_all"), small_data)
+    assert_same_rows(
+        warehouse.read(raw.files_table(SALES)).select("file_path"),
+        [(path,) for path in files if path.startswith("data/") and SALES.pattern in path],
+    )
+
+
+def test_queries_merges_and_streams_run_on_an_exported_folder(spark, tmp_path, warehouse, capsys):
+    data, output = ["--data", str(tmp_path / "data")], str(tmp_path / "result")
+    landing = write_files(tmp_path / "in", deliveries_of(4))
+    assert cli.main(["export", "--landing", landing, *data]) == 0
+    assert read_sales(spark, data[1]).first().sender == 4
     assert cli.main(["list"]) == 0
     assert "executive_scorecard" in capsys.readouterr().out
+    assert cli.main(["query", "executive_scorecard", *data, "--output", output]) == 0
+    assert spark.read.parquet(output).first().debt_to_sales == 0.1
+
+    places = [*data, "--warehouse", str(tmp_path / "warehouse"), "--no-catalog"]
+    assert cli.main(["merge", "marketing", *places, "--since", "2025-01-01"]) == 0
+    assert cli.main(["stream", "weekly-sales", *places, "--once"]) == 0
+    for table in (layers.MARKETING, WEEKLY_SALES):
+        assert rows_of(warehouse.read(table).select("monto_total")) == [(10,)]
 
 
 def test_an_append_that_stops_before_its_ledger_loads_no_file_twice(spark, warehouse, monkeypatch):
@@ -115,7 +144,9 @@ def test_customers_keep_their_ids_through_repeated_and_late_batches(spark, wareh
     second = [(20, None, "2025-09-01"), (10, "d", "2025-09-01")]
 
     def merge(rows):
-        incremental.merge_customers(warehouse, feed_rows(spark, MASTER, "cliente ciudad landed_at", rows))
+        incremental.merge_customers(
+            warehouse, feed_rows(spark, MASTER, "cliente ciudad landed_at", rows)
+        )
 
     merge(first)
     untouched = warehouse.slices(table)["0"]
@@ -133,7 +164,9 @@ def test_a_late_null_corrects_a_stock_level_in_any_order_of_batches(spark, wareh
     early = [("2025-08-01", 1, "A", 5, "2025-08-02"), ("2025-09-01", 1, "A", 6, "2025-09-02")]
     late = [("2025-08-01", 1, "A", None, "2025-12-01")]
     for rows in (late, early, early):
-        incremental.merge_stock(warehouse, feed_rows(spark, STOCK, "fecha_cierre sucursal sku stock landed_at", rows))
+        incremental.merge_stock(
+            warehouse, feed_rows(spark, STOCK, "fecha_cierre sucursal sku stock landed_at", rows)
+        )
     stored = warehouse.read(incremental.STOCK_SNAPSHOTS).select("stock", "landed_at")
     assert_same_rows(stored, [(None, datetime(2025, 12, 1)), (6, datetime(2025, 9, 2))])
 
@@ -148,4 +181,6 @@ def test_late_sales_restate_only_their_own_week(spark, warehouse, small_data):
         incremental.refresh_marketing(warehouse, master, sales, stock, sales.where(is_late))
     after = warehouse.slices(layers.MARKETING)
     assert [week for week in after if after[week] != before[week]] == ["2025-09-08"]
-    assert_same_rows(warehouse.read(layers.MARKETING), marts.marketing_from_feeds(master, sales, stock))
+    assert_same_rows(
+        warehouse.read(layers.MARKETING), marts.marketing_from_feeds(master, sales, stock)
+    )

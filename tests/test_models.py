@@ -30,7 +30,9 @@ def sales(spark, medium_data):
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (
+        positives * negatives
+    )
 
 
 def test_forecasts_hold_up_against_the_mean_and_ignore_later_sales(sales):
@@ -46,7 +48,9 @@ def test_forecasts_hold_up_against_the_mean_and_ignore_later_sales(sales):
 
 def test_a_steady_trend_is_carried_on_but_never_below_zero(spark):
     weeks = [(date(2025, 8, 25) + timedelta(weeks=n), n) for n in range(12)]
-    lines = [(day, "up", 100 + 50 * n) for day, n in weeks] + [(day, "down", 1200 - 100 * n) for day, n in weeks]
+    lines = [(day, "up", 100 + 50 * n) for day, n in weeks] + [
+        (day, "down", 1200 - 100 * n) for day, n in weeks
+    ]
     sales = feed_rows(spark, SALES, "fecha_cierre sku venta_unidades", lines)
     rows = demand.weekly_forecast(sales).toPandas().pivot(index="semana_inicio", columns="sku")
     assert rows.forecast_units.up.is_monotonic_increasing and rows.forecast_units.up.min() > 650
@@ -78,7 +82,9 @@ def test_lapse_risk_ranks_and_is_calibrated_without_seeing_the_future(master, sa
     assert area_under_roc(rows.risk, rows.lapsed) >= 0.68
     assert abs(rows.risk.mean() - rows.lapsed.mean()) <= 0.1
     known_master = master.where(F.col("landed_at").cast("date") <= CUTOFF)
-    blind = risk.lapse_risk(known_master, sales.where(F.col("fecha_cierre") <= CUTOFF).repartition(3))
+    blind = risk.lapse_risk(
+        known_master, sales.where(F.col("fecha_cierre") <= CUTOFF).repartition(3)
+    )
     assert_same_rows(blind.drop("lapsed"), result.drop("lapsed"))
 
 
@@ -87,8 +93,12 @@ def test_debt_risk_ranks_and_never_sees_the_debts_of_its_own_fold(master, sales)
     rows = result.toPandas()
     assert sorted(set(rows.fold)) == [0, 1, 2, 3, 4]
     assert area_under_roc(rows.risk, rows.has_debt) >= 0.7
-    in_fold, debt = F.col("cliente").isin(rows.cliente[rows.fold == 0].tolist()), F.col("deuda_vencida")
-    forgiven = risk.debt_risk(master.withColumn("deuda_vencida", F.when(in_fold, debt * 0).otherwise(debt)), sales)
+    in_fold, debt = F.col("cliente").isin(rows.cliente[rows.fold == 0].tolist()), F.col(
+        "deuda_vencida"
+    )
+    forgiven = risk.debt_risk(
+        master.withColumn("deuda_vencida", F.when(in_fold, debt * 0).otherwise(debt)), sales
+    )
     assert_same_rows(*(scored.where(in_fold).drop("has_debt") for scored in (forgiven, result)))
 
 
@@ -96,10 +106,14 @@ def test_recommendations_are_the_exact_top_of_all_candidates_and_get_bought(sale
     sql = f"""
         SELECT cliente, sku, count(DISTINCT fecha_cierre) FILTER (fecha_cierre <= '{CUTOFF}'),
             max(fecha_cierre) > '{CUTOFF}'
-        FROM ventas WHERE venta_unidades > 0 AND cliente IS NOT NULL AND sku IS NOT NULL GROUP BY ALL
+        FROM ventas
+        WHERE venta_unidades > 0 AND cliente IS NOT NULL AND sku IS NOT NULL
+        GROUP BY ALL
     """
     pairs = database(medium_data).execute(sql).fetchall()
-    bought, later = defaultdict(dict), {(customer, sku) for customer, sku, _, again in pairs if again}
+    bought, later = defaultdict(dict), {
+        (customer, sku) for customer, sku, _, again in pairs if again
+    }
     for customer, sku, days, _ in pairs:
         if days:
             bought[customer][sku] = days
@@ -111,22 +125,33 @@ def test_recommendations_are_the_exact_top_of_all_candidates_and_get_bought(sale
 
     expected, by_popularity = [], set()
     for peers in groups.values():
-        buying, prior = Counter(sku for peer in peers for sku in bought[peer]), recommendations.PRIOR_CUSTOMERS
-        score = {sku: (buying[sku] + buyers[sku] * prior / len(bought)) / (len(peers) + prior) for sku in popular}
+        buying, prior = Counter(
+            sku for peer in peers for sku in bought[peer]
+        ), recommendations.PRIOR_CUSTOMERS
+        score = {
+            sku: (buying[sku] + buyers[sku] * prior / len(bought)) / (len(peers) + prior)
+            for sku in popular
+        }
         for customer in peers:
             new = [sku for sku in popular if sku not in bought[customer]]
             best = sorted(new, key=lambda sku: (-score[sku], sku))[:5]
-            expected += [(customer, rank, sku, score[sku]) for rank, sku in enumerate(best, start=1)]
+            expected += [
+                (customer, rank, sku, score[sku]) for rank, sku in enumerate(best, start=1)
+            ]
             by_popularity |= {(customer, sku) for sku in new[:5]}
 
     assert_same_rows(recommendations.recommend_products(sales), expected)
-    assert len({(customer, sku) for customer, _, sku, _ in expected} & later) >= 0.9 * len(by_popularity & later)
+    assert len({(customer, sku) for customer, _, sku, _ in expected} & later) >= 0.9 * len(
+        by_popularity & later
+    )
 
 
 @pytest.mark.parametrize("customers", [0, 1, 2])
 def test_models_cope_with_next_to_no_data(spark, customers):
     lines = [("2025-11-03", n, f"sku {n}", 1, "5.00") for n in range(customers)] * 2
-    sales = feed_rows(spark, SALES, "fecha_cierre cliente sku venta_unidades venta_importe", [*lines, ()])
+    sales = feed_rows(
+        spark, SALES, "fecha_cierre cliente sku venta_unidades venta_importe", [*lines, ()]
+    )
     master = feed_rows(spark, MASTER, "cliente deuda_vencida", [(0, "1.00"), (1, "0.00"), ()])
     assert len(rows_of(demand.weekly_forecast(sales).dropna())) == 4 * customers
     assert [row.segment for row in segments.customer_segments(sales).collect()] == [0] * customers

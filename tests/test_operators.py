@@ -58,12 +58,18 @@ def test_identical_rows_are_sorted_by_several_tasks(spark):
 @pytest.mark.parametrize("group_by", [["key"], []])
 def test_running_totals_equal_those_of_a_window(skewed, group_by):
     group = Window.partitionBy(*group_by)
-    expected = skewed.select("*", F.sum("value").over(group.orderBy(F.desc("n"))), F.sum("value").over(group))
-    assert_same_rows(running_totals(skewed, [F.desc("n")], {"v": F.col("value")}, group_by), expected)
+    expected = skewed.select(
+        "*", F.sum("value").over(group.orderBy(F.desc("n"))), F.sum("value").over(group)
+    )
+    assert_same_rows(
+        running_totals(skewed, [F.desc("n")], {"v": F.col("value")}, group_by), expected
+    )
 
 
 def test_percentiles_are_exact(skewed):
-    rows = skewed.select("key", F.when(F.col("n") % 9 > 0, F.col("value") + F.col("n") % 4).alias("value"))
+    rows = skewed.select(
+        "key", F.when(F.col("n") % 9 > 0, F.col("value") + F.col("n") % 4).alias("value")
+    )
     groups = defaultdict(list)
     for key, value in rows_of(rows.where("value IS NOT NULL")):
         groups[key].append(value)
@@ -77,7 +83,9 @@ def test_percentiles_are_exact(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(spark, skewed, how):
-    dimension = literal_rows(spark, [(1, "a"), (1, "b"), (2, None), (None, "c")], "key bigint, name string")
+    dimension = literal_rows(
+        spark, [(1, "a"), (1, "b"), (2, None), (None, "c")], "key bigint, name string"
+    )
     assert_same_rows(lookup(skewed, dimension, "key", how), skewed.join(dimension, "key", how))
 
 
@@ -95,7 +103,9 @@ def test_as_of_lookup_takes_the_latest_state_that_is_not_in_the_future(skewed):
     known = rows_of(states.dropna())
 
     def in_force(key, day):
-        past = [state[1:] for state in known if state[0] == key and day is not None and state[1] <= day]
+        past = [
+            state[1:] for state in known if state[0] == key and day is not None and state[1] <= day
+        ]
         return max(past)[1] if past else None
 
     expected = [(*row, in_force(*row)) for row in rows_of(rows)]
@@ -103,7 +113,11 @@ def test_as_of_lookup_takes_the_latest_state_that_is_not_in_the_future(skewed):
 
 
 def test_versions_of_a_key_that_spans_many_tasks(spark, chance):
-    timelines = {1: [chance.choice([None, "a"]) for _ in range(60)] + ["b"] * 90 + ["a"], 2: [None], 3: ["c"] * 40}
+    timelines = {
+        1: [chance.choice([None, "a"]) for _ in range(60)] + ["b"] * 90 + ["a"],
+        2: [None],
+        3: ["c"] * 40,
+    }
     expected = []
     for key, states in timelines.items():
         starts = [next(run) for _, run in groupby(enumerate(states), key=lambda item: item[1])]
@@ -119,8 +133,17 @@ def test_versions_of_a_key_that_spans_many_tasks(spark, chance):
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chance):
     chain, spokes = chance.sample(range(200), 200), range(1000, 1100)
-    edges = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in spokes), (-1, -2), (-2, -3), (-3, -1), (500, 500)]
-    expected = [(node, 0) for node in range(1, 200)] + [(node, 1000) for node in [*spokes[1:], 2000]]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((2000, spoke) for spoke in spokes),
+        (-1, -2),
+        (-2, -3),
+        (-3, -1),
+        (500, 500),
+    ]
+    expected = [(node, 0) for node in range(1, 200)] + [
+        (node, 1000) for node in [*spokes[1:], 2000]
+    ]
     found = connected_components(literal_rows(spark, edges, "a bigint, b bigint"))
     assert_same_rows(found, [*expected, (-1, -3), (-2, -3)])
 
@@ -131,13 +154,20 @@ def test_no_pair_one_edit_apart_is_missed(spark):
     rows = [(n, *row) for n, row in enumerate([*product(["here"], words), ("there", "a")])]
     texts = literal_rows(spark, rows, "id bigint, scope string, text string")
     pairs = texts.toDF("a", "scope", "one").join(texts.toDF("b", "scope", "other"), "scope")
-    assert_same_rows(one_edit_apart(texts), pairs.where("a < b AND levenshtein(one, other) = 1").select("a", "b"))
+    assert_same_rows(
+        one_edit_apart(texts), pairs.where("a < b AND levenshtein(one, other) = 1").select("a", "b")
+    )
 
 
 def test_nearby_positions_are_found_at_a_pole_and_across_the_date_line(spark, chance):
     pole = [(90 - chance.uniform(0, 0.02), chance.uniform(-180, 180)) for _ in range(60)]
-    line = [(chance.uniform(-0.02, 0.02), chance.choice([-1, 1]) * chance.uniform(179.98, 180)) for _ in range(60)]
-    places = literal_rows(spark, [(n, *place) for n, place in enumerate(pole + line)], "n int, lat double, lon double")
+    line = [
+        (chance.uniform(-0.02, 0.02), chance.choice([-1, 1]) * chance.uniform(179.98, 180))
+        for _ in range(60)
+    ]
+    places = literal_rows(
+        spark, [(n, *place) for n, place in enumerate(pole + line)], "n int, lat double, lon double"
+    )
     left = places.select("n", position("lat", "lon").alias("here"))
     right = left.toDF("m", "there")
     expected = left.join(right, distance_km(F.col("here"), F.col("there")) <= 1).select("n", "m")
@@ -146,7 +176,9 @@ def test_nearby_positions_are_found_at_a_pole_and_across_the_date_line(spark, ch
 
 def test_frequent_sets_equal_a_count_of_all_subsets(spark, chance):
     baskets = [sorted(chance.sample("abcdefghijkl", chance.randint(1, 7))) for _ in range(100)]
-    counts = Counter(subset for basket in baskets for size in (2, 3) for subset in combinations(basket, size))
+    counts = Counter(
+        subset for basket in baskets for size in (2, 3) for subset in combinations(basket, size)
+    )
     contents = [(n, item) for n, basket in enumerate(baskets) for item in basket * 2]
     found = frequent_itemsets(literal_rows(spark, contents, "basket int, item string"), 7, 3)
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 7]

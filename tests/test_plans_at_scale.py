@@ -59,9 +59,16 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_data, query):
 
 @pytest.mark.parametrize(
     "query",
-    [tables.fact_sales, tables.mart_marketing, reports.product_abc_classes, reports.finance_debt_by_region],
+    [
+        tables.fact_sales,
+        tables.mart_marketing,
+        reports.product_abc_classes,
+        reports.finance_debt_by_region,
+    ],
 )
-def test_nothing_is_broadcast_by_force_or_sent_to_one_task(spark, small_data, like_a_cluster, query):
+def test_nothing_is_broadcast_by_force_or_sent_to_one_task(
+    spark, small_data, like_a_cluster, query
+):
     plan = plan_of(query(spark, small_data))
     assert "BroadcastExchange" not in plan
     assert "SinglePartition" not in plan

@@ -19,7 +19,9 @@ def test_estimated_buyers_are_close_to_the_true_ones(spark, medium_data):
         GROUP BY sku, ROLLUP (monday)
     """
     exact = {row[:2]: row[2] for row in database(medium_data).execute(sql).fetchall()}
-    estimated = {row[:2]: row[2] for row in rows_of(reports.approx_weekly_buyers(spark, medium_data))}
+    estimated = {
+        row[:2]: row[2] for row in rows_of(reports.approx_weekly_buyers(spark, medium_data))
+    }
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[key] - true) <= max(0.05 * true, 2) for key, true in exact.items())
 
@@ -43,7 +45,9 @@ def test_estimated_quantiles_are_real_amounts_near_their_position(spark, medium_
         FROM ventas WHERE fecha_cierre IS NOT NULL AND venta_importe IS NOT NULL GROUP BY ALL
     """
     groups = {row[:2]: sorted(row[2]) for row in database(medium_data).execute(sql).fetchall()}
-    for sender, month, size, *estimates in rows_of(reports.approx_amount_quantiles(spark, medium_data)):
+    for sender, month, size, *estimates in rows_of(
+        reports.approx_amount_quantiles(spark, medium_data)
+    ):
         amounts, slack = groups.pop((sender, month)), 0.002 * size + 1
         assert size == len(amounts) and estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):

@@ -45,8 +45,12 @@ def feeds(spark):
         ("2025-09-01", 30, 9, "C", "Yerba", "kg", 1),  # unknown distributor
     ]
     return (
-        feed_rows(spark, MASTER, "sucursal cliente distribuidor provincia ciudad deuda_vencida", master),
-        feed_rows(spark, SALES, "fecha_cierre sucursal cliente sku venta_unidades venta_importe", sales),
+        feed_rows(
+            spark, MASTER, "sucursal cliente distribuidor provincia ciudad deuda_vencida", master
+        ),
+        feed_rows(
+            spark, SALES, "fecha_cierre sucursal cliente sku venta_unidades venta_importe", sales
+        ),
         feed_rows(spark, STOCK, " ".join(STOCK.columns), stock),
     )
 
@@ -156,7 +160,10 @@ def test_ids_do_not_depend_on_the_order_of_the_input(spark, small_data, like_a_c
 
 @pytest.mark.parametrize(
     ("query", "order"),
-    [(tables.mart_logistics, marts.LOGISTICS_ORDER), (tables.mart_marketing, marts.MARKETING_ORDER)],
+    [
+        (tables.mart_logistics, marts.LOGISTICS_ORDER),
+        (tables.mart_marketing, marts.MARKETING_ORDER),
+    ],
 )
 def test_marts_come_sorted(spark, small_data, query, order):
     rows = query(spark, small_data).collect()

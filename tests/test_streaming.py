@@ -46,7 +46,9 @@ def run_but_stop_after_storing(writer, warehouse, monkeypatch):
 
 
 def test_landed_files_load_once_across_a_stop(spark, tmp_path, warehouse, monkeypatch):
-    root = write_files(tmp_path / "in", {feed_path(SALES): feed_text(SALES, ",1"), "data/notes": "x"})
+    root = write_files(
+        tmp_path / "in", {feed_path(SALES): feed_text(SALES, ",1"), "data/notes": "x"}
+    )
     writer = landing.load_arrivals(stream_folder(spark, root), warehouse, SALES)
     run_but_stop_after_storing(writer, warehouse, monkeypatch)
     write_files(tmp_path / "in", {feed_path(SALES, 2, 6): feed_text(SALES, ",2")})
@@ -64,13 +66,17 @@ def test_landed_files_load_once_across_a_stop(spark, tmp_path, warehouse, monkey
 def test_weekly_sales_take_late_lines_and_survive_a_stop(spark, tmp_path, warehouse, monkeypatch):
     inbox = Inbox(spark, tmp_path, SALES, "fecha_cierre cliente sku venta_unidades landed_at")
     master = feed_rows(spark, MASTER, "cliente distribuidor", [(1, 1), (1, 1)])
-    writer = sales.weekly_marketing(inbox.stream, warehouse, master, feed_rows(spark, STOCK, "sku", [("A",)]))
+    writer = sales.weekly_marketing(
+        inbox.stream, warehouse, master, feed_rows(spark, STOCK, "sku", [("A",)])
+    )
     inbox.deliver(("2025-09-01", 1, "A", 2, "2025-09-02"))
     run_but_stop_after_storing(writer, warehouse, monkeypatch)
     inbox.deliver(("2025-09-07", 1, "A", 3, "2027-01-01"))
     run(writer)
     stored = warehouse.read(sales.WEEKLY_SALES)
-    assert rows_of(stored.select("producto", "sales_rows", "venta_unidades_total")) == [(None, 2, 5)]
+    assert rows_of(stored.select("producto", "sales_rows", "venta_unidades_total")) == [
+        (None, 2, 5)
+    ]
 
 
 def test_lines_are_remembered_for_just_as_long_as_they_can_repeat(spark, tmp_path, warehouse):
@@ -103,14 +109,20 @@ def test_a_correction_replaces_a_level_but_an_older_report_does_not(spark, tmp_p
         (2, "A", "2025-09-08", None, "2025-09-09"),
     )
     run(writer)
-    assert_same_rows(warehouse.read(stock.CURRENT_STOCK).select("sucursal", "stock"), [(1, 3), (2, 6)])
+    assert_same_rows(
+        warehouse.read(stock.CURRENT_STOCK).select("sucursal", "stock"), [(1, 3), (2, 6)]
+    )
 
 
 def test_alerts_match_across_batches_up_to_72_hours_and_then_forget(spark, tmp_path, warehouse):
     sold = Inbox(spark, tmp_path, SALES, "fecha_cierre sucursal sku venta_unidades landed_at")
     levels = Inbox(spark, tmp_path, STOCK, "fecha_cierre sucursal sku stock landed_at")
     writer, day = stock.sold_out_alerts(sold.stream, levels.stream, warehouse), "2025-09-01"
-    sold.deliver((day, 1, "A", 1, "2025-09-02"), (day, 1, "B", 1, "2025-09-02"), (day, 2, "Y", 1, "2025-09-05"))
+    sold.deliver(
+        (day, 1, "A", 1, "2025-09-02"),
+        (day, 1, "B", 1, "2025-09-02"),
+        (day, 2, "Y", 1, "2025-09-05"),
+    )
     levels.deliver((day, 2, "Z", 0, "2025-09-05"))
     run(writer)
     sold.deliver((day, 3, "Y", 1, "2025-12-01"))
