@@ -45,7 +45,8 @@ def refresh_raw(
         loads[files_table(feed)] = partial(files.select, "file_path", "landed_at")
     with csv_feed.refusals_as_feed_errors():
         warehouse.replace_all(loads)
-    return {feed.table: _report(warehouse, feed.table) for feed in feeds}
+    counts = concurrently(zone.spark, [partial(_report, warehouse, feed.table) for feed in feeds])
+    return {feed.table: count for feed, count in zip(feeds, counts)}
 
 
 def load_strictly(

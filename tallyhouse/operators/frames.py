@@ -22,13 +22,17 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a part of a scan that is followed by heavy work per row.
+def spread(scan: DataFrame, unique_key: str | None = None) -> DataFrame:
+    """Give every core a part of a file scan that is followed by heavy work per row.
 
-    A scan with enough splits is returned as it is, so only small inputs are ever shuffled.
+    A scan with enough splits is returned as it is, so only small inputs are ever shuffled. Rows
+    are dealt out by their place in the scan, which later filters cannot be pushed past, unless
+    there is a ``unique_key`` to deal them by.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, unique_key or F.monotonically_increasing_id())
 
 
 def thinned(rows: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def logistics_from_feeds(
     """The logistics mart without a star, joined on branch codes instead of ids."""
     levels = stock.select("sucursal", "fecha_cierre", "sku", "stock", "distribuidor")
     if grain is Grain.ROW:
-        levels, branches = spread(levels), master
+        levels, branches = spread(levels.where(period.in_days("fecha_cierre"))), master
     else:
         branches = current_branches(master, "provincia", "ciudad")
     products = star.dim_product(stock, grain)

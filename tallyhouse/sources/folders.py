@@ -43,6 +43,12 @@ class Folder:
     def create(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that nothing has yet."""
+        target = self._entry(new_name)
+        if self._files.exists(target) or not self._files.rename(self._entry(name), target):
+            raise FileExistsError(f"another job wrote {target.toString()} first")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -52,15 +58,13 @@ class Folder:
 
     def write_new_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. An existing file is never replaced."""
-        target = self._entry(name)
-        draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"another job wrote {target.toString()} first")
+        self.rename(draft, name)
 
     def _entry(self, name: str):
         return self._path(self._root, name)

@@ -69,7 +69,7 @@ class LandingZone:
         """The files in a frame of ``file_path``, ``landed_at`` and ``file_text``."""
         size = F.octet_length("file_text").cast("bigint").alias("size_bytes")
         texts = rows.select("file_path", "landed_at", size, "file_text")
-        return cls(texts.drop("file_text"), spread(texts))
+        return cls(texts.drop("file_text"), spread(texts, "file_path"))
 
     @property
     def spark(self) -> SparkSession:

@@ -1,15 +1,19 @@
 """Running a streaming job over stored history, to backfill its table or to try out a change."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import clock_time
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import concurrently, scratch_path, settings_applied
+from tallyhouse.sources.folders import Folder
+
+ROWS_PER_PARTITION = 250_000
 
 
 def replay(
@@ -22,33 +26,42 @@ def replay(
     what is new and stops, just as it would when run on a schedule.
     """
     spark = histories[0].sparkSession
-    inboxes = [scratch_path(spark) for _ in histories]
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
-    settings = {
-        # State cannot be coalesced at run time, so Spark's default of 200 partitions is no fit.
-        "spark.sql.shuffle.partitions": partitions or spark.sparkContext.defaultParallelism,
+    inboxes = [Folder(spark, scratch_path(spark)) for _ in histories]
+    times = union_all(rows.select("landed_at") for rows in histories)
+    first, last, row_count = times.agg(F.min("landed_at"), F.max("landed_at"), F.count("*")).first()
+    spans = _spans(first, last, instalments)
+    # Streams do not see a folder as long as its name begins with an underscore.
+    drops = [
+        partial(rows.where(span).write.parquet, inbox.locate(f"rows/_{number}"))
+        for rows, inbox in zip(histories, inboxes)
+        for number, span in enumerate(spans)
+    ]
+    concurrently(spark, drops)
+    streams = (
+        spark.readStream.schema(rows.schema).parquet(inbox.locate("rows"), recursiveFileLookup=True)
+        for rows, inbox in zip(histories, inboxes)
+    )
+    writer = job(*streams).trigger(availableNow=True)
+    for number in range(len(spans)):
+        for inbox in inboxes:
+            inbox.rename(f"rows/_{number}", f"rows/{number}")
+        with settings_applied(spark, _settings(spark, row_count)):
+            query = writer.start()
+        query.awaitTermination()
+
+
+def _settings(spark: SparkSession, row_count: int) -> dict[str, object]:
+    partitions = min(row_count // ROWS_PER_PARTITION + 2, 4 * spark.sparkContext.defaultParallelism)
+    return {
+        # Every partition of the state writes files in every batch, and none is ever coalesced.
+        "spark.sql.shuffle.partitions": partitions,
         # The next instalment evicts expired state; there is no need for an empty batch to do it.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    writer = None
-    for is_due in _instalments(histories, instalments):
-        drops = (rows.where(is_due).write.mode("append") for rows in histories)
-        concurrently(spark, [partial(drop.parquet, inbox) for drop, inbox in zip(drops, inboxes)])
-        streams = (spark.readStream.schema(rows.schema) for rows in histories)
-        writer = writer or job(*(stream.parquet(inbox) for stream, inbox in zip(streams, inboxes)))
-        with settings_applied(spark, settings):
-            query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
 
 
-def _instalments(histories: Sequence[DataFrame], count: int) -> list[Column]:
-    """Conditions on ``landed_at`` that split the histories into successive spans of time."""
-    landed = F.col("landed_at")
-    first, last = (
-        union_all(rows.select(landed) for rows in histories)
-        .agg(F.min(landed), F.max(landed))
-        .first()
-    )
+def _spans(first: datetime | None, last: datetime | None, count: int) -> list[Column]:
+    """Conditions on ``landed_at`` that split a stretch of time into equal parts."""
     cuts = [] if first is None else [first + (last - first) * n / count for n in range(1, count)]
-    passed = [landed >= clock_time(cut) for cut in cuts]
+    passed = [F.col("landed_at") >= clock_time(cut) for cut in cuts]
     return [start & ~end for start, end in zip([F.lit(True), *passed], [*passed, F.lit(False)])]

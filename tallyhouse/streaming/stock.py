@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import day_of, month_start, utc_clock, utc_instant
+from tallyhouse.jobs.merging import merge_into
 from tallyhouse.operators.frames import thinned
 from tallyhouse.plans.logistics import SHELF, last_readings
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sinks import merging_writer
+from tallyhouse.streaming.sinks import merging_writer, table_writer
 
 CURRENT_STOCK = "live.stock_actual"
 SOLD_OUT_ALERTS = "live.alertas_sin_stock"
@@ -21,14 +22,17 @@ def current_stock(stock: DataFrame, warehouse: Warehouse, buckets: int = 8) -> D
     are ignored. The stored table is the only state. It is sliced into ``buckets`` of branches, a
     number that must stay the same for the life of the table.
     """
+    bucket = F.pmod(F.xxhash64("sucursal"), F.lit(buckets))
+
+    def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return last_readings(stored.union(batch))
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        levels = batch.select(*SHELF, "fecha_cierre", "stock", "landed_at")
+        merge_into(warehouse, CURRENT_STOCK, levels, bucket, latest)
+
     reports = stock.where(F.col("fecha_cierre") <= day_of("landed_at"))
-    return merging_writer(
-        reports.select(*SHELF, "fecha_cierre", "stock", "landed_at"),
-        warehouse,
-        CURRENT_STOCK,
-        F.pmod(F.xxhash64("sucursal"), F.lit(buckets)),
-        lambda stored, batch: last_readings(stored.union(batch)),
-    )
+    return table_writer(reports, warehouse, CURRENT_STOCK, store)
 
 
 def sold_out_alerts(
