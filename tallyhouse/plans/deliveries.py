@@ -1,6 +1,6 @@
 """Audits of the landing zone: what came, when, from whom, and whether it can be loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,7 +90,7 @@ def record_outcomes(zone: LandingZone, feed: Feed) -> DataFrame:
     A file must have exactly the feed's header. No content makes this fail.
     """
     records = zone.where(feed.is_upload()).records(is_usable=csv_feed.has_header(feed.columns))
-    return _judged(records, feed, range(len(feed.columns)))
+    return _judged(records, feed.columns, range(len(feed.columns)))
 
 
 def record_outcomes_by_header(zone: LandingZone, feed: Feed) -> DataFrame:
@@ -110,28 +110,34 @@ def record_outcomes_by_header(zone: LandingZone, feed: Feed) -> DataFrame:
         places=F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1),
         extra_columns=F.nullif(F.array_join(F.array_except(header, wanted), ","), F.lit("")),
     )
-    return _judged(records, feed, [f"places[{n}]" for n in range(len(feed.columns))])
+    return _judged(records, feed.columns, [f"places[{n}]" for n in range(len(feed.columns))])
 
 
 def file_validation(zone: LandingZone) -> DataFrame:
     """One row per feed file in any folder, saying whether it would break a load and why."""
     feed_name = F.coalesce(*(F.when(feed.is_upload(), feed.name) for feed in FEEDS))
-    records = union_all(
-        record_outcomes(zone.where(feed_name == feed.name), feed).select(
-            "file_path", "outcome", (F.size("fields") < F.size("header")).alias("is_short")
-        )
-        for feed in FEEDS
-    )
+    headers = (F.when(feed.is_upload(), csv_feed.has_header(feed.columns)) for feed in FEEDS)
+    uploads = zone.where(feed_name.isNotNull())
+    # All feeds are checked in one scan. A column has no place in the files of another feed.
+    types, places = {}, []
+    for feed in FEEDS:
+        for place, (name, sql_type) in enumerate(feed.columns.items()):
+            if sql_type != "string":
+                types[f"{feed.name}_{name}"] = sql_type
+                places.append(f"IF(feed = '{feed.name}', {place}, NULL)")
+    records = uploads.records(feed=feed_name, is_usable=F.coalesce(*headers))
     outcome = F.col("outcome")
     counts = {
         "record_count": F.count("*") - 1,
-        "short_count": F.count_if("is_short"),
+        "short_count": F.count_if(F.size("fields") < F.size("header")),
         "long_count": F.count_if(outcome == "long"),
         "unreadable_count": F.count_if(outcome == "unreadable"),
     }
-    findings = records.groupBy(
-        "file_path", F.when(outcome.isin(*FILE_OUTCOMES), outcome).alias("fault")
-    ).agg(*(count.alias(name) for name, count in counts.items()))
+    findings = (
+        _judged(records, types, places)
+        .groupBy("file_path", F.when(outcome.isin(*FILE_OUTCOMES), outcome).alias("fault"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
     status = (
         F.when(F.isnull("record_count"), "empty")
         .when(F.col("fault").isNotNull(), F.col("fault"))
@@ -139,7 +145,7 @@ def file_validation(zone: LandingZone) -> DataFrame:
         .when(F.col("short_count") > 0, "short_records")
         .otherwise("ok")
     )
-    files = zone.files.select("file_path", feed_name.alias("feed")).dropna()
+    files = uploads.files.select("file_path", feed_name.alias("feed"))
     return files.join(findings, "file_path", "left").select(
         "file_path",
         "feed",
@@ -148,7 +154,9 @@ def file_validation(zone: LandingZone) -> DataFrame:
     )
 
 
-def _judged(records: DataFrame, feed: Feed, places: Sequence[int | str]) -> DataFrame:
+def _judged(
+    records: DataFrame, columns: Mapping[str, str], places: Sequence[int | str]
+) -> DataFrame:
     outcome = (
         F.when(~F.col("is_usable"), "bad_header")
         .when(F.col("open_quote"), "open_quote")
@@ -157,7 +165,7 @@ def _judged(records: DataFrame, feed: Feed, places: Sequence[int | str]) -> Data
         .when(F.col("unreadable").isNotNull(), "unreadable")
         .otherwise(LOADED)
     )
-    return csv_feed.with_values(records, feed.columns, places).withColumn("outcome", outcome)
+    return csv_feed.with_values(records, columns, places).withColumn("outcome", outcome)
 
 
 def _feeds_of_file() -> Column:

@@ -55,7 +55,10 @@ def scorecard(
 def weekly_trend(
     master: DataFrame, sales: DataFrame, stock: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Each distributor's sales in every reported week, with growth, running total and share."""
+    """Each distributor's sales in every reported week, with growth, running total and share.
+
+    The windows run over the totals, which have one row per distributor and week.
+    """
     week, amount = F.col("semana_inicio"), F.col("amount")
     weekly = (
         reported_sales(sales, served_customers(master), product_names(stock), period)

@@ -58,9 +58,8 @@ def debt_to_sales(
 ) -> DataFrame:
     """Each debtor's debt in days of its purchases in the period, and when it last bought."""
     debt = F.col("deuda_vencida")
-    debtors = current_customers(master, "distribuidor", "deuda_vencida", "fecha_baja").where(
-        debt > 0
-    )
+    customers = current_customers(master, "distribuidor", "deuda_vencida", "fecha_baja")
+    debtors = customers.where(debt > 0)
     day, amount = F.col("fecha_cierre"), F.col("venta_importe")
     buying = (
         sales.where(day <= period.last_day)
@@ -120,9 +119,7 @@ def weekly_debt(master: DataFrame) -> DataFrame:
         ["cliente", "semana_inicio"],
         ["distribuidor", "deuda_vencida"],
     ).withColumn("replaced", F.lead(week).over(Window.partitionBy("cliente").orderBy(week)))
-    entries = F.stack(F.lit(2), week, F.lit(1), "replaced", F.lit(-1)).alias(
-        "semana_inicio", "sign"
-    )
+    entries = F.expr("stack(2, semana_inicio, 1, replaced, -1)").alias("semana_inicio", "sign")
     sign, debt = F.col("sign"), or_zero(if_positive("deuda_vencida"))
     changes = (
         states.select("distribuidor", "deuda_vencida", entries)

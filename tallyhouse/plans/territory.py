@@ -49,6 +49,7 @@ def overlapping_sites(master: DataFrame, radius_km: float = 1.0) -> DataFrame:
         F.when(other.isNotNull(), nearest).alias("nearest"),
     )
     # The head counts include the same branch under another distributor, which is no neighbour.
+    # A branch has at most one site per distributor, so this join stays small.
     own_branch = (
         points.where(F.col("position") == F.col("main"))
         .join(members.where(F.col("their_position") == F.col("their_main")), branch == member)

@@ -55,6 +55,8 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     layers.rebuild_all(zone.where(F.substring_index("file_path", "/", 2).isin(folders)), warehouse)
     first = control_totals(warehouse, layers.ALL_TABLES)
     layers.rebuild_all(zone, warehouse, stop_after="dimensions")
+    for table, row_count, _ in control_totals(warehouse, layers.ALL_TABLES).collect():
+        log.info("after the stop, %s is readable with %d rows", table, row_count)
     layers.rebuild_all(zone, warehouse)
     first = first.select("table_name", F.col("row_count").alias("first_row_count"))
     return first.join(control_totals(warehouse, layers.ALL_TABLES), "table_name")

@@ -137,7 +137,11 @@ def refusals_as_feed_errors() -> Iterator[None]:
 
 
 def _shared_header(zone: LandingZone, feed: Feed) -> list[str]:
-    path, header = zone.any_header() or (None, list(feed.columns))
+    """The header to hold all files to: the feed's own if it is seen, so an odd file is blamed."""
+    seen, expected = zone.some_headers(), list(feed.columns)
+    if not seen or expected in seen.values():
+        return expected
+    path, header = min(seen.items())
     missing = [name for name in feed.columns if name not in header]
     if missing:
         raise FeedError(f"{_REFUSAL}{path}: its header lacks {', '.join(missing)}")

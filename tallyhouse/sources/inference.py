@@ -26,12 +26,12 @@ def detect_columns(zone: LandingZone) -> list[DetectedColumn]:
     Digits are taken for a number, so a phone loses its leading zeros. Prefer the declared
     schemas for feeds that have one.
     """
-    _, header = zone.any_header() or (None, [])
+    seen = list(zone.some_headers().values())
+    header = max(seen, key=seen.count, default=[])
     if not header:
         return []
-    fields = well_formed_records(zone, header).select(
-        F.posexplode("fields").alias("place", "field")
-    )
+    records = well_formed_records(zone, header)
+    fields = records.select(F.posexplode("fields").alias("place", "field"))
     values = computed_once(fields, {"text": csv_text.field_text("field")}).dropna()
     fits = (
         F.when(F.every(csv_text.read_value("text", sql_type).isNotNull()), sql_type)

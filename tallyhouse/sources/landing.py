@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # A file up to this size is read as one value. A larger one is read in blocks by many tasks.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+# A file that comes as a row cannot be read in blocks. Above this size its records are dealt out.
+HEAVY_ROW_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -30,12 +33,14 @@ class LandingZone:
 
     Every frame has ``file_path`` (relative to the root), ``landed_at`` and ``size_bytes``.
     ``files`` lists all files without their text. ``texts`` has the ``file_text`` of those that
-    are small enough, and ``lines`` has each ``line`` of the others, if there are any.
+    are small enough, and ``lines`` has each ``line`` of the others, if there are any. The
+    records of a text over ``deal_out_above`` bytes are shuffled, so that many tasks check them.
     """
 
     files: DataFrame
     texts: DataFrame
     lines: DataFrame | None = None
+    deal_out_above: int | None = None
 
     @classmethod
     def from_folder(
@@ -69,7 +74,7 @@ class LandingZone:
         """The files in a frame of ``file_path``, ``landed_at`` and ``file_text``."""
         size = F.octet_length("file_text").cast("bigint").alias("size_bytes")
         texts = rows.select("file_path", "landed_at", size, "file_text")
-        return cls(texts.drop("file_text"), spread(texts, "file_path"))
+        return cls(texts.drop("file_text"), spread(texts, "file_path"), None, HEAVY_ROW_BYTES)
 
     @property
     def spark(self) -> SparkSession:
@@ -93,6 +98,11 @@ class LandingZone:
     def records(self, **per_file: Column) -> DataFrame:
         """One row per CSV record with its array of ``fields``, as described in :mod:`.records`."""
         rows = records.from_texts(self.texts, per_file)
+        if self.deal_out_above is not None:
+            is_heavy = F.col("size_bytes") > self.deal_out_above
+            dealt_out = rows.where(is_heavy).repartition("file_path", "record_no")
+            rows = rows.where(~is_heavy).union(dealt_out)
+        rows = rows.drop("size_bytes")
         if self.lines is not None:
             rows = rows.unionByName(records.from_lines(self.lines, per_file))
         return computed_once(rows, {"fields": split_fields(F.col("record"))})
@@ -103,16 +113,16 @@ class LandingZone:
         small = small.withColumnRenamed("file_text", "digest")
         return small if self.lines is None else small.unionByName(_digests_of_lines(self.lines))
 
-    def any_header(self) -> tuple[str, list[str]] | None:
-        """The path and column names of one file that has a header, found without a full scan."""
-        found = records.headers_of_texts(self.texts).first()
-        if found is None and self.lines is not None:
-            found = records.headers_of_lines(self.lines).first()
-        return None if found is None else (found.file_path, found.header)
+    def some_headers(self, count: int = 10) -> dict[str, list[str]]:
+        """The column names of a few files that have a header, by path, without a full scan."""
+        found = records.headers_of_texts(self.texts).take(count)
+        if not found and self.lines is not None:
+            found = records.headers_of_lines(self.lines).take(1)
+        return dict(found)
 
     def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> LandingZone:
         lines = None if self.lines is None else narrow(self.lines)
-        return LandingZone(narrow(self.files), narrow(self.texts), lines)
+        return replace(self, files=narrow(self.files), texts=narrow(self.texts), lines=lines)
 
 
 def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: int = 2**36) -> DataFrame:

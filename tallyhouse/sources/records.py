@@ -1,6 +1,6 @@
 """Cutting landed files into CSV records.
 
-Both ways of reading give the same columns: ``file_path`` and ``landed_at``; the file's ``header``
+Both ways of reading give these columns: ``file_path`` and ``landed_at``; the file's ``header``
 as an array of names; ``open_quote``, true if the file has an odd number of double quotes;
 ``record_no``, which is 0 for the header; and the text of the ``record``. ``per_file`` adds
 columns that depend on path and header alone, and computes them once per file.
@@ -23,7 +23,7 @@ def from_texts(texts: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     files = _with_header(_without_mark(texts), csv_text.first_record(text))
     files = files.withColumns({"open_quote": _is_odd(csv_text.quote_count(text)), **per_file})
     numbered = F.posexplode(csv_text.split_records(text)).alias("record_no", "record")
-    return files.select("file_path", "landed_at", "header", "open_quote", *per_file, numbered)
+    return files.select(*files.drop("file_text").columns, numbered)
 
 
 def from_lines(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:

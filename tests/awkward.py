@@ -48,7 +48,7 @@ VALUES = {
     "deuda_vencida": [*map(Decimal, ["0.00", "-5.00", "10.00", "10.01", "999999.99", "0.01"])],
     "fecha_alta": DAYS[2:],
     "fecha_baja": [None, None, *DAYS[:7]],
-    "sku": ["A", "a", "A ", "B", "Ñ", "", "D"],
+    "sku": ["A", "a", "A ", "B", "Ñ", "", "b"],
     "condicion_venta": ["CONTADO", "contado ", "30 días", "30 DI\N{COMBINING ACUTE ACCENT}AS", " "],
     "venta_unidades": [2, 1, 3, 8, 0, -1],
     "venta_importe": [

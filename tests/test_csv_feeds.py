@@ -4,12 +4,14 @@ import csv
 import io
 import os
 import random
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES, STOCK, FeedError, LandingZone
 from tallyhouse.jobs import raw, uploads
@@ -191,6 +193,13 @@ def test_large_and_small_files_load_together(spark, tmp_path, tiny_blocks):
     assert rows_of(csv_feed.read_feed(zone, SALES)) == [SALE_ROW] * 31
 
 
+def test_the_records_of_a_heavy_archived_file_go_to_many_tasks(spark, like_a_cluster):
+    files = {PATH: feed_text(SALES, *[SALE] * 200), feed_path(SALES, 2): feed_text(SALES, SALE)}
+    rows = csv_feed.read_feed(replace(zone_of(spark, files), deal_out_above=1000), SALES)
+    assert rows_of(rows) == [SALE_ROW] * 201
+    assert rows.select(F.spark_partition_id()).distinct().count() >= 8
+
+
 def test_an_open_quote_is_found_in_a_file_read_in_blocks(spark, tmp_path, warehouse, tiny_blocks):
     root = write_files(tmp_path / "in", {PATH: feed_text(SALES, *[SALE] * 9, ',,,"A', *[SALE] * 9)})
     with pytest.raises(FeedError, match="open quote"):

@@ -1,34 +1,50 @@
-"""Every named query against its SQL definition, and the shape of its plan."""
+"""Every named query against its SQL definition, on ordinary and on awkward rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.queries.catalog import named_queries, sql_definition
-from tallyhouse.session import settings_applied
 from tests.awkward import write_awkward_data
 from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if sql_definition(name)]
 
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
-@pytest.fixture(scope="module")
-def awkward_data(spark, tmp_path_factory):
-    return write_awkward_data(spark, tmp_path_factory.mktemp("awkward"))
 
+def check(spark, name, data_dir, time_zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", time_zone)
+    result = QUERIES[name](session, data_dir)
+    assert_matches_sql(result, sql_definition(name), data_dir)
+    return result
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql_without_crossing_rows_or_leaving_the_jvm(spark, small_data, name):
-    result = QUERIES[name](spark, small_data)
-    assert_matches_sql(result, sql_definition(name), small_data)
-    plan = plan_of(result)
-    for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow"):
-        assert slow not in plan
+
+@pytest.fixture(scope="module")
+def checks(request, spark, small_data, tmp_path_factory):
+    """The selected checks as futures. One small query leaves most cores idle, so several run."""
+    inputs = {
+        "ordinary": (small_data, "UTC"),
+        "awkward": (write_awkward_data(spark, tmp_path_factory.mktemp("data")), "Pacific/Auckland"),
+    }
+    selected = [
+        item.callspec.params for item in request.session.items if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["rows"]): pool.submit(check, spark, case["name"], *inputs[case["rows"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("rows", ["ordinary", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql_on_awkward_rows_in_another_time_zone(spark, awkward_data, name):
-    with settings_applied(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(QUERIES[name](spark, awkward_data), sql_definition(name), awkward_data)
+def test_query_matches_its_sql_and_has_no_slow_operator(checks, name, rows):
+    plan = plan_of(checks[name, rows].result())
+    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
 
 
 def test_only_estimates_and_learned_models_have_no_sql():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import distance_km, position
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.frames import literal_rows
+from tallyhouse.operators.frames import literal_rows, thinned
 from tallyhouse.operators.history import versions
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.joins import lookup, lookup_as_of, tiled_join
@@ -97,6 +97,12 @@ def test_a_tiled_join_equals_a_plain_join_and_spreads_its_hot_key(skewed):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_thinning_keeps_every_different_row_but_few_copies(skewed):
+    keys = skewed.select("key").coalesce(2)
+    assert_same_rows(thinned(keys).distinct(), keys.distinct())
+    assert thinned(keys).count() <= 2 * keys.distinct().count()
+
+
 def test_as_of_lookup_takes_the_latest_state_that_is_not_in_the_future(skewed):
     rows = skewed.select("key", F.when(F.col("n") > 3, F.col("n") % 70).alias("day"))
     states = skewed.where("n % 7 = 5").select("key", F.col("n").alias("day"), "value")

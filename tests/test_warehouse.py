@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -100,3 +101,9 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark):
     scratch_path(spark)
     with settings_applied(spark, settings):
         assert scratch_path(spark).startswith("hdfs://cluster/shared/tallyhouse-")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}))
