@@ -34,6 +34,9 @@ log = logging.getLogger("tallyhouse")
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
+# Failures whose message says it all, so that no traceback is needed.
+KNOWN_ERRORS = (FeedError, TableError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code."""
@@ -46,8 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (FeedError, TableError, layers.StageFailed) as error:
-        log.error("%s", error)
+    except (*KNOWN_ERRORS, layers.StageFailed) as error:
+        is_explained = isinstance(error, KNOWN_ERRORS) or isinstance(error.__cause__, KNOWN_ERRORS)
+        log.error("%s", error, exc_info=not is_explained)
         return 1
     return 0
 

@@ -15,6 +15,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers never backtrack, so matching takes linear time and constant stack.
 _QUOTED = r'"[^"]*+"?+'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++'
+_REST_OF_RECORD = rf'[^"]*+"?+(?:[^"\n]++|{_QUOTED})*+\n?'
 _COMMA_AND_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
 
 # How a value of each type is written. A cast alone would also take " 7", "1e3" or "2025-9".
@@ -46,6 +47,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
+def rest_of_record(text: Column) -> Column:
+    """For a text that begins inside quotes, its part up to the end of that record's last line."""
+    return F.regexp_extract(text, _REST_OF_RECORD, 0)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record as an array, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)

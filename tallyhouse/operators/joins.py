@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import checkpoint
+
 TILE_ROWS = 500
 
 
@@ -26,6 +28,16 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """The rows, checkpointed and measured, and marked to be broadcast or else to be shuffled.
+
+    Adaptive execution finds a side's size too, but only after it has shuffled the other side.
+    """
+    kept = checkpoint(rows)
+    size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return kept.hint("broadcast" if size <= max_bytes else "merge")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 

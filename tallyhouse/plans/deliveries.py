@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import csv_text
 from tallyhouse.functions.dates import day_of, days_between
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import checkpoint
 from tallyhouse.sources import csv_feed
@@ -73,12 +72,13 @@ def resent_files(zone: LandingZone) -> DataFrame:
     """
     is_delivery = F.array_size(_feeds_of_file()) > 0
     digests = checkpoint(zone.where(is_delivery & (F.col("size_bytes") > 0)).digests())
-    groups = digests.groupBy("digest").agg(
+    content = ["digest", "size_bytes"]
+    groups = digests.groupBy(content).agg(
         F.min_by("file_path", F.struct("landed_at", "file_path")).alias("original_path"),
         F.count("*").alias("group_size"),
     )
     return (
-        lookup(digests, groups.where(F.col("group_size") > 1), "digest")
+        lookup(digests, groups.where(F.col("group_size") > 1), content)
         .where(F.col("file_path") != F.col("original_path"))
         .select("file_path", "original_path", "group_size", "size_bytes")
     )

@@ -41,15 +41,14 @@ def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def write_dataset(zone: LandingZone, data_dir: str) -> None:
-    """Make a new data folder from a landing zone. Tables that already exist are not replaced."""
-    if zone.lines is not None:
-        raise ValueError("the landing zone has files too large to archive; raise whole_file_bytes")
-    archive = zone.texts.select("file_path", "landed_at", "file_text")
-    archive.write.parquet(f"{data_dir}/{LANDING_FILE}")
-    archived = read_landing(zone.spark, data_dir)
+    """Make a new data folder from a landing zone. Tables that already exist are not replaced.
+
+    The archive is written last. It holds each file as one value, so it fails on a file over 2 GB.
+    """
     with refusals_as_feed_errors():
         for feed, name in FEED_FILES.items():
-            read_feed(archived, feed, list(DELIVERY_COLUMNS)).write.parquet(f"{data_dir}/{name}")
+            read_feed(zone, feed, list(DELIVERY_COLUMNS)).write.parquet(f"{data_dir}/{name}")
+    zone.contents.drop("size_bytes").write.parquet(f"{data_dir}/{LANDING_FILE}")
 
 
 def _read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -3,7 +3,8 @@
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def listed_uris(scan: DataFrame) -> list[str]:
@@ -29,6 +30,16 @@ class Folder:
         """The full path of an entry, as readers and writers take it."""
         return self._entry(name).toString()
 
+    def relative(self, uri: Column) -> Column:
+        """The name of the entry that a column holds the full, escaped address of.
+
+        This must use no regular expression. Spark evaluates it while planning, several loads are
+        planned side by side, and its regex expressions keep state that the threads would share.
+        """
+        root = self.uri.replace(":///", ":/").rstrip("/") + "/"
+        escaped = F.substr(F.replace(uri, F.lit(":///"), F.lit(":/")), F.lit(len(root) + 1))
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
     def names(self, name: str) -> list[str]:
         """The entries of a subfolder, or none if it is missing."""
         if not self._files.exists(self._entry(name)):

@@ -2,45 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import split_fields
 from tallyhouse.functions.dates import utc_clock
 from tallyhouse.operators.frames import computed_once, literal_rows, spread
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import running_totals
-from tallyhouse.session import checkpoint
-from tallyhouse.sources import records
+from tallyhouse.sources import chunks, records
+from tallyhouse.sources.feeds import FeedError
 from tallyhouse.sources.folders import Folder, listed_uris
 
 ARCHIVE_SCHEMA = "file_path string, landed_at timestamp_ntz, file_text string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A file up to this size is read as one value. A larger one is read in blocks by many tasks.
+# One task handles a file up to this size. The work on a larger one is shared among many.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
-# A file that comes as a row cannot be read in blocks. Above this size its records are dealt out.
-HEAVY_ROW_BYTES = 4 * 1024 * 1024
+# The limit is lower for files that come as rows, because tasks are not balanced by their sizes.
+WHOLE_ROW_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class LandingZone:
     """A set of landed files.
 
-    Every frame has ``file_path`` (relative to the root), ``landed_at`` and ``size_bytes``.
-    ``files`` lists all files without their text. ``texts`` has the ``file_text`` of those that
-    are small enough, and ``lines`` has each ``line`` of the others, if there are any. The
-    records of a text over ``deal_out_above`` bytes are shuffled, so that many tasks check them.
+    ``contents`` has one row per file: its ``file_path`` relative to the root, ``landed_at``,
+    ``size_bytes`` and ``file_text``. A file is only opened by a query that asks for its text.
     """
 
-    files: DataFrame
-    texts: DataFrame
-    lines: DataFrame | None = None
-    deal_out_above: int | None = None
+    contents: DataFrame
+    whole_file_bytes: int = WHOLE_ROW_BYTES
+    folder: Folder | None = None
 
     @classmethod
     def from_folder(
@@ -52,17 +46,11 @@ class LandingZone:
         ``_`` or ``.`` are hidden.
         """
         folder = Folder(spark, root)
+        if not folder.names("."):
+            raise FeedError(f"nothing has landed in {folder.uri}")
         scan = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-        filled = scan.select(*_file_columns(folder.uri), _file_text())
-        contents = filled.unionByName(_empty_files(folder, scan, filled))
-        is_large = F.col("size_bytes") > whole_file_bytes
-        lines = None
-        if not filled.where(is_large).isEmpty():
-            text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-            block = F.col("_metadata.file_block_start").alias("block")
-            line = F.col("value").alias("line")
-            lines = text.select(*_file_columns(folder.uri), block, line).where(is_large)
-        return cls(contents.drop("file_text"), contents.where(~is_large), lines)
+        filled = _as_contents(scan, folder)
+        return cls(filled.unionByName(_empty_files(folder, scan, filled)), whole_file_bytes, folder)
 
     @classmethod
     def from_archive(cls, spark: SparkSession, path: str) -> LandingZone:
@@ -73,16 +61,20 @@ class LandingZone:
     def from_rows(cls, rows: DataFrame) -> LandingZone:
         """The files in a frame of ``file_path``, ``landed_at`` and ``file_text``."""
         size = F.octet_length("file_text").cast("bigint").alias("size_bytes")
-        texts = rows.select("file_path", "landed_at", size, "file_text")
-        return cls(texts.drop("file_text"), spread(texts, "file_path"), None, HEAVY_ROW_BYTES)
+        return cls(rows.select("file_path", "landed_at", size, "file_text"))
 
     @property
     def spark(self) -> SparkSession:
-        return self.files.sparkSession
+        return self.contents.sparkSession
+
+    @property
+    def files(self) -> DataFrame:
+        """The files without their text."""
+        return self.contents.drop("file_text")
 
     def where(self, condition: Column) -> LandingZone:
         """The files that meet a condition on path, time or size. The others are never opened."""
-        return self._narrowed(lambda rows: rows.where(condition))
+        return replace(self, contents=self.contents.where(condition))
 
     def among(self, paths: DataFrame) -> LandingZone:
         """The files whose ``file_path`` occurs in a frame.
@@ -90,39 +82,55 @@ class LandingZone:
         A join cannot keep a scan from opening files, so those that landed before the oldest of
         the wanted ones are filtered out first.
         """
-        files = self.files.join(paths, "file_path", "left_semi")
-        oldest = files.agg(F.min("landed_at").cast("string")).first()[0]
-        recent = self.where(F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        return recent._narrowed(lambda rows: lookup(rows, paths, "file_path", "left_semi"))
+        wanted = replace(self, contents=self.contents.join(paths, "file_path", "left_semi"))
+        oldest = wanted.files.agg(F.min("landed_at").cast("string")).first()[0]
+        return wanted.where(F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz"))
 
     def records(self, **per_file: Column) -> DataFrame:
         """One row per CSV record with its array of ``fields``, as described in :mod:`.records`."""
-        rows = records.from_texts(self.texts, per_file)
-        if self.deal_out_above is not None:
-            is_heavy = F.col("size_bytes") > self.deal_out_above
-            dealt_out = rows.where(is_heavy).repartition("file_path", "record_no")
-            rows = rows.where(~is_heavy).union(dealt_out)
-        rows = rows.drop("size_bytes")
-        if self.lines is not None:
-            rows = rows.unionByName(records.from_lines(self.lines, per_file))
+        small, large = self._by_size()
+        rows = records.from_texts(spread(small, "file_path"), per_file)
+        if self.folder is None:
+            dealt_out = records.from_texts(large, per_file).repartition("file_path", "record_no")
+            rows = rows.unionByName(dealt_out)
+        elif not large.isEmpty():
+            rows = rows.unionByName(records.from_chunks(self._chunks(large), large, per_file))
         return computed_once(rows, {"fields": split_fields(F.col("record"))})
 
     def digests(self) -> DataFrame:
-        """The files with a ``digest`` of their whole content, equal exactly for equal files."""
-        small = self.texts.withColumn("file_text", F.sha2("file_text", 256))
-        small = small.withColumnRenamed("file_text", "digest")
-        return small if self.lines is None else small.unionByName(_digests_of_lines(self.lines))
+        """The files with a ``digest`` of all their content. Equal size and digest mean equal."""
+        small, large = self._by_size()
+        digest = F.sha2("file_text", 256).alias("digest")
+        if self.folder is None or large.isEmpty():
+            return self.contents.select(*self.files.columns, digest)
+        of_large = large.drop("file_text").join(chunks.digests(self._chunks(large)), "file_path")
+        return small.select(*self.files.columns, digest).unionByName(of_large)
 
     def some_headers(self, count: int = 10) -> dict[str, list[str]]:
         """The column names of a few files that have a header, by path, without a full scan."""
-        found = records.headers_of_texts(self.texts).take(count)
-        if not found and self.lines is not None:
-            found = records.headers_of_lines(self.lines).take(1)
-        return dict(found)
-
-    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> LandingZone:
-        lines = None if self.lines is None else narrow(self.lines)
-        return replace(self, files=narrow(self.files), texts=narrow(self.texts), lines=lines)
+        if self.folder is None:
+            return dict(records.headers(self.contents).take(count))
+        small, large = self._by_size()
+        found = records.headers(small).take(count)
+        return dict(found if found or large.isEmpty() else self._header_of_a_large_file(large))
+
+    def _header_of_a_large_file(self, large: DataFrame) -> list[Row]:
+        """Its first line, unless that is blank or ends inside quotes; then the files are read."""
+        path = large.select("file_path").first().file_path
+        line = chunks.read_lines(self.spark, self.folder, [path]).first().line
+        if not line.strip() or line.count('"') % 2:
+            return self.records().select("file_path", "header").take(1)
+        opening = literal_rows(self.spark, [(path, None, line + "\n")], ARCHIVE_SCHEMA)
+        return records.headers(opening).collect()
+
+    def _by_size(self) -> tuple[DataFrame, DataFrame]:
+        is_large = F.col("size_bytes") > self.whole_file_bytes
+        return self.contents.where(~is_large), self.contents.where(is_large)
+
+    def _chunks(self, large: DataFrame) -> DataFrame:
+        # A part of the listing that the session holds anyway.
+        paths = [row.file_path for row in large.select("file_path").collect()]
+        return chunks.read_chunks(self.spark, self.folder, paths)
 
 
 def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: int = 2**36) -> DataFrame:
@@ -136,44 +144,23 @@ def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: int = 2**
         "maxFileAge": "36500d",
     }
     scan = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(root, **options)
-    return scan.select(*_file_columns(Folder(spark, root).uri), _file_text())
+    return _as_contents(scan, Folder(spark, root))
+
+
+def _as_contents(scan: DataFrame, folder: Folder) -> DataFrame:
+    """Path, time and size come from ``_metadata``, which Spark filters on while it lists files."""
+    return scan.select(
+        folder.relative(F.col("_metadata.file_path")).alias("file_path"),
+        utc_clock("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("content").cast("string").alias("file_text"),
+    )
 
 
 def _empty_files(folder: Folder, scan: DataFrame, filled: DataFrame) -> DataFrame:
     """The files of no bytes. Scans skip them, so they come from the listing that Spark holds."""
     listed = literal_rows(scan.sparkSession, [(uri,) for uri in listed_uris(scan)], "uri string")
-    paths = listed.select(_relative(F.col("uri"), folder.uri))
+    paths = listed.select(folder.relative(F.col("uri")).alias("file_path"))
     skipped = paths.join(filled, "file_path", "left_anti")
     rows = [(path, folder.modified_at(path), "", 0) for (path,) in skipped.collect()]
     return literal_rows(scan.sparkSession, rows, f"{ARCHIVE_SCHEMA}, size_bytes bigint")
-
-
-def _digests_of_lines(lines: DataFrame) -> DataFrame:
-    """A sum of the hashes of the numbered lines, which the blocks of a file can add up apart."""
-    placed = checkpoint(lines.withColumn("place", F.monotonically_increasing_id()))
-    numbered = running_totals(placed, ["block", "place"], {"lines": F.lit(1)}, ["file_path"])
-    hashed = numbered.withColumn("hash", F.sha2(F.concat_ws(":", "running_lines", "line"), 256))
-    words = (F.conv(F.substring("hash", start, 16), 16, 10) for start in (1, 17, 33, 49))
-    digest = F.concat_ws(":", "size_bytes", *(F.sum(word.cast("decimal(28,0)")) for word in words))
-    return hashed.groupBy("file_path", "landed_at", "size_bytes").agg(digest.alias("digest"))
-
-
-def _file_columns(root_uri: str) -> list[Column]:
-    """Taken from ``_metadata``, because Spark applies filters on it while it lists files."""
-    return [
-        _relative(F.col("_metadata.file_path"), root_uri),
-        utc_clock("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-    ]
-
-
-def _file_text() -> Column:
-    return F.col("content").cast("string").alias("file_text")
-
-
-def _relative(uri: Column, root_uri: str) -> Column:
-    def path_of(address: Column) -> Column:
-        return F.regexp_replace(address, "^[^/]*:(//[^/]*)?", "")
-
-    escaped = F.substr(path_of(uri), F.length(path_of(F.lit(root_uri.rstrip("/")))) + 2)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_path")

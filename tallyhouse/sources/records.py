@@ -1,9 +1,9 @@
 """Cutting landed files into CSV records.
 
-Both ways of reading give these columns: ``file_path`` and ``landed_at``; the file's ``header``
-as an array of names; ``open_quote``, true if the file has an odd number of double quotes;
-``record_no``, which is 0 for the header; and the text of the ``record``. ``per_file`` adds
-columns that depend on path and header alone, and computes them once per file.
+Both ways of reading give these columns: ``file_path`` and ``landed_at``; the file's ``header`` as
+an array of names; ``open_quote``, true if the file has an odd number of double quotes;
+``record_no``, which is 0 for the header; and the text of the ``record``. ``per_file`` adds columns
+that depend on path and header alone, and keeps them from being computed for every record.
 """
 
 from collections.abc import Mapping
@@ -13,97 +13,106 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.session import checkpoint
+from tallyhouse.sources.chunks import CHUNK, earlier_chunks
+
+_FILE_COLUMNS = ("file_path", "landed_at", "header", "open_quote")
 
 
 def from_texts(texts: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     """The records of files that are held whole in ``file_text``. Nothing is shuffled."""
     text = F.col("file_text")
-    files = _with_header(_without_mark(texts), csv_text.first_record(text))
+    files = _with_header(_without_mark(texts), text)
     files = files.withColumns({"open_quote": _is_odd(csv_text.quote_count(text)), **per_file})
-    numbered = F.posexplode(csv_text.split_records(text)).alias("record_no", "record")
-    return files.select(*files.drop("file_text").columns, numbered)
+    return files.select(*_FILE_COLUMNS, *per_file, _numbered_records(text))
 
 
-def from_lines(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
-    """The records of files that are read in blocks of lines, so that no task holds a whole file.
+def from_chunks(chunks: DataFrame, files: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
+    """The records of ``files`` that are read in chunks, so that no task holds a whole file.
 
-    Only the lines of records with a quoted line break are brought together again. A file with an
-    open quote has no record boundaries to trust, and is left as one record per line.
+    A chunk that begins inside a quoted field hands the rest of that record back to the chunk in
+    which it started. After that each chunk is split on its own, and only needs to be told its
+    file's header and how many records came before.
     """
-    placed = checkpoint(_with_record_numbers(lines))
-    key = ["file_path", "landed_at", "open_quote", "record_no"]
-    in_order = F.array_sort(F.collect_list(F.struct("block", "place", "line")))["line"]
-    joined = placed.where(~F.col("whole")).groupBy(key).agg(F.array_join(in_order, "\n"))
-    records = placed.where("whole").select(*key, "line").union(joined)
-    records = records.select(*key, _without_return(F.col("line")).alias("record"))
-    files = _with_header(records.where(F.col("record_no") == 0), F.col("record"))
-    files = files.withColumns(per_file).select("file_path", "header", *per_file)
-    return lookup(records, files, "file_path")
-
-
-def headers_of_texts(texts: DataFrame) -> DataFrame:
-    """``file_path`` and ``header`` of the files that have a record."""
-    files = _with_header(_without_mark(texts), csv_text.first_record(F.col("file_text")))
-    return files.select("file_path", "header").dropna()
+    cut = _cut_at_first_record(checkpoint(chunks))
+    context = _context_of_chunks(cut).join(files.select("file_path", "landed_at"), "file_path")
+    context = _with_header(context, F.col("opening")).withColumns(per_file)
+    return (
+        cut.join(broadcast_if_small(context), CHUNK)
+        .select(*_FILE_COLUMNS, *per_file, "before", _numbered_records(F.concat("body", "tail")))
+        .withColumn("record_no", F.col("before") + F.col("record_no"))
+        .drop("before")
+    )
 
 
-def headers_of_lines(lines: DataFrame) -> DataFrame:
-    """A frame whose first row has the ``file_path`` and ``header`` of a file read in blocks."""
-    opening = lines.where((F.col("block") == 0) & _is_filled(F.col("line")))
-    return _with_header(opening, _without_return(F.col("line"))).select("file_path", "header")
+def headers(texts: DataFrame) -> DataFrame:
+    """``file_path`` and ``header`` of the files whose ``file_text`` has a record."""
+    files = _with_header(_without_mark(texts), F.col("file_text"))
+    return files.select("file_path", "header").dropna()
 
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Each line with its ``record_no`` and whether it is a ``whole`` record.
+def _cut_at_first_record(chunks: DataFrame) -> DataFrame:
+    """Each chunk as a ``head``, which continues an earlier record, and the ``body`` after it.
 
-    A line starts a record if an even number of quotes precede it. A block does not know whether
-    it begins inside quotes, so it counts its record starts for both cases. A window over one
-    summary row per block then settles which case holds and how many records came before.
+    A chunk begins inside quotes if an odd number of them precede it. A file with an open quote has
+    no record boundaries to trust, so its chunks are left as they are.
     """
-    in_block = Window.partitionBy("file_path", "block").orderBy("place")
-    filled = _is_filled(F.col("line"))
-    marked = checkpoint(
-        lines.withColumn("place", F.monotonically_increasing_id())
-        .withColumn("quotes", csv_text.quote_count(F.col("line")))
-        .withColumn("flipped", _is_odd(F.sum("quotes").over(in_block) - F.col("quotes")))
-        .withColumn("if_outside", F.count_if(filled & ~F.col("flipped")).over(in_block))
-        .withColumn("if_inside", F.count_if(filled & F.col("flipped")).over(in_block))
+    text = F.col("text")
+    quotes = chunks.select(*CHUNK, csv_text.quote_count(text).alias("quotes"))
+    states = quotes.select(
+        *CHUNK,
+        _is_odd(F.sum("quotes").over(Window.partitionBy("file_path"))).alias("open_quote"),
+        _is_odd(F.sum("quotes").over(earlier_chunks())).alias("begins_inside"),
     )
-    starts = (
-        F.when(F.col("open_quote"), F.col("if_outside") + F.col("if_inside"))
-        .when(F.col("begins_inside"), F.col("if_inside"))
-        .otherwise(F.col("if_outside"))
+    head = F.when(F.col("begins_inside") & ~F.col("open_quote"), csv_text.rest_of_record(text))
+    return (
+        chunks.join(broadcast_if_small(states), CHUNK)
+        .withColumn("head", head.otherwise(""))
+        .select(*CHUNK, "open_quote", "head", F.substr(text, F.length("head") + 1).alias("body"))
     )
-    in_file = Window.partitionBy("file_path")
-    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        marked.groupBy("file_path", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("if_outside").alias("if_outside"),
-            F.max("if_inside").alias("if_inside"),
+
+
+def _context_of_chunks(cut: DataFrame) -> DataFrame:
+    """What the chunks in which records start need to know of the others.
+
+    That is the number of records ``before``, the ``tail`` that ends their last record, and the
+    ``opening`` of the file, which holds its header.
+    """
+    body, place = F.col("body"), F.struct("block", "chunk_no")
+    has_records = F.col("count") > 0
+    summaries = checkpoint(
+        cut.select(
+            *CHUNK,
+            "head",
+            F.size(csv_text.split_records(body)).alias("count"),
+            csv_text.first_record(body).alias("first"),
         )
-        .withColumn("open_quote", _is_odd(F.sum("quotes").over(in_file)))
-        .withColumn("begins_inside", _is_odd(or_zero(F.sum("quotes").over(earlier))))
-        .withColumn("records_before", or_zero(F.sum(starts).over(earlier)))
-        .drop("quotes", "if_outside", "if_inside")
+        .withColumn("before", or_zero(F.sum("count").over(earlier_chunks())))
+        .withColumn("owner", F.max(F.when(has_records, place)).over(earlier_chunks()))
+    )
+    heads_in_order = F.array_sort(F.collect_list(F.struct(place, "head")))["head"]
+    tails = (
+        summaries.where(F.col("head") != "")
+        .groupBy("file_path", "owner.block", "owner.chunk_no")
+        .agg(F.array_join(heads_in_order, "").alias("tail"))
     )
-    continues = ~F.col("open_quote") & (F.col("flipped") != F.col("begins_inside"))
-    whole = F.col("open_quote") | ~(continues | _is_odd(F.col("quotes")))
+    opening = F.when(F.col("count") == 1, F.concat("first", "tail")).otherwise(F.col("first"))
     return (
-        marked.join(blocks, ["file_path", "block"])
-        .where(filled | continues)
-        .withColumns({"record_no": F.col("records_before") + starts - 1, "whole": whole})
-        .select(
-            "file_path", "landed_at", "open_quote", "record_no", "whole", "block", "place", "line"
-        )
+        summaries.where(has_records)
+        .join(tails, CHUNK, "left")
+        .fillna({"tail": ""})
+        .withColumn("opening", F.min_by(opening, place).over(Window.partitionBy("file_path")))
+        .select(*CHUNK, "before", "tail", "opening")
     )
 
 
-def _with_header(files: DataFrame, record: Column) -> DataFrame:
-    fields = files.withColumn("header", csv_text.split_fields(record))
+def _numbered_records(text: Column) -> Column:
+    return F.posexplode(csv_text.split_records(text)).alias("record_no", "record")
+
+
+def _with_header(files: DataFrame, text: Column) -> DataFrame:
+    fields = files.withColumn("header", csv_text.split_fields(csv_text.first_record(text)))
     return fields.withColumn("header", csv_text.column_names("header"))
 
 
@@ -111,13 +120,5 @@ def _without_mark(texts: DataFrame) -> DataFrame:
     return texts.withColumn("file_text", csv_text.without_byte_order_mark(F.col("file_text")))
 
 
-def _without_return(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
-
-
-def _is_filled(line: Column) -> Column:
-    return ~line.isin("", "\r")
-
-
 def _is_odd(count: Column) -> Column:
     return count % 2 == 1

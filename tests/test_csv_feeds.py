@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tallyhouse import MASTER, SALES, STOCK, FeedError, LandingZone
 from tallyhouse.jobs import raw, uploads
 from tallyhouse.plans import deliveries
-from tallyhouse.session import settings_applied
+from tallyhouse.session import concurrently, settings_applied
 from tallyhouse.sources import csv_feed, inference
+from tallyhouse.sources.chunks import read_chunks
 from tests.awkward import awkward_files
 from tests.building import feed_path, feed_text, write_files, zone_of
 from tests.comparing import assert_same_rows, rows_of
@@ -189,17 +190,28 @@ def test_a_folder_reads_like_an_archive(spark, tmp_path, tiny_blocks, whole_file
 def test_large_and_small_files_load_together(spark, tmp_path, tiny_blocks):
     files = {PATH: feed_text(SALES, *[SALE] * 30), feed_path(SALES, 2): feed_text(SALES, SALE)}
     zone = LandingZone.from_folder(spark, write_files(tmp_path, files), whole_file_bytes=200)
-    assert zone.lines.select("block").distinct().count() > 10
+    assert read_chunks(spark, zone.folder, [PATH]).count() > 10
     assert rows_of(csv_feed.read_feed(zone, SALES)) == [SALE_ROW] * 31
 
 
 def test_the_records_of_a_heavy_archived_file_go_to_many_tasks(spark, like_a_cluster):
     files = {PATH: feed_text(SALES, *[SALE] * 200), feed_path(SALES, 2): feed_text(SALES, SALE)}
-    rows = csv_feed.read_feed(replace(zone_of(spark, files), deal_out_above=1000), SALES)
+    rows = csv_feed.read_feed(replace(zone_of(spark, files), whole_file_bytes=1000), SALES)
     assert rows_of(rows) == [SALE_ROW] * 201
     assert rows.select(F.spark_partition_id()).distinct().count() >= 8
 
 
+def test_a_header_and_a_field_may_span_many_chunks(spark, tmp_path, tiny_blocks):
+    long = 'many\r\n\n"" lines, ' * 40
+    text = f'"{long}",{feed_text(SALES)}' + f'x,,,,"{long}"\r\n' * 3
+    zone = LandingZone.from_folder(
+        spark, write_files(tmp_path, {feed_path(SALES, "[1]*"): text}), 0
+    )
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        skus = rows_of(csv_feed.read_feed(zone, SALES).select("sku"))
+    assert skus == [(long.replace('""', '"'),)] * 3
+
+
 def test_an_open_quote_is_found_in_a_file_read_in_blocks(spark, tmp_path, warehouse, tiny_blocks):
     root = write_files(tmp_path / "in", {PATH: feed_text(SALES, *[SALE] * 9, ',,,"A', *[SALE] * 9)})
     with pytest.raises(FeedError, match="open quote"):
@@ -221,3 +233,17 @@ def test_a_file_in_a_folder_landed_when_it_was_last_changed(spark, tmp_path):
     landed = datetime(1970, 1, 2)
     files = LandingZone.from_folder(spark, root).files
     assert_same_rows(files, [("data/empty", landed, 0), ("data/filled", landed, 1)])
+
+
+def test_loads_planned_side_by_side_each_see_all_their_files(spark, tmp_path):
+    root = write_files(
+        tmp_path, {feed_path(SALES, "9" * (n % 7) + str(n)): "x" for n in range(500)}
+    )
+    files = LandingZone.from_folder(spark, root).files
+    counts = [files.where(SALES.is_delivery()).count for _ in range(12)]
+    assert concurrently(spark, counts) == [files.count()] * 12
+
+
+def test_a_missing_landing_folder_is_named(spark, tmp_path):
+    with pytest.raises(FeedError, match="nothing has landed in .*nowhere"):
+        LandingZone.from_folder(spark, str(tmp_path / "nowhere"))

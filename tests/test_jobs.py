@@ -73,7 +73,7 @@ def test_a_key_grain_rebuild_from_the_command_line_counts_a_sale_once(spark, tmp
 
 
 def test_a_rebuild_from_real_files_matches_the_sql(spark, small_data, tmp_path, warehouse):
-    files = dict(rows_of(read_landing(spark, small_data).texts.select("file_path", "file_text")))
+    files = dict(rows_of(read_landing(spark, small_data).contents.select("file_path", "file_text")))
     zone = LandingZone.from_folder(spark, write_files(tmp_path / "in", files), 10_000)
     layers.rebuild_all(zone, warehouse)
     totals = layers.control_totals(warehouse, layers.ALL_TABLES)

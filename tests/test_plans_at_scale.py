@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.queries import reports, tables
 from tallyhouse.session import settings_applied
 from tests.comparing import plan_of
@@ -31,6 +31,12 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, like_a_clust
         assert not is_split(rows.join(dimension, "key"))
 
 
+def test_a_side_is_broadcast_only_up_to_its_measured_size(spark):
+    rows, side = spark.range(10), spark.range(100)
+    assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_small(side, 1000), "id"))
+    assert "SortMergeJoin" in plan_of(rows.join(broadcast_if_small(side, 100), "id"))
+
+
 @pytest.mark.parametrize(
     ("query", "last_day"),
     [
