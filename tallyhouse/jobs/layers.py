@@ -18,7 +18,7 @@ from tallyhouse.plans import marts, star
 from tallyhouse.plans.star import Grain
 from tallyhouse.sources.feeds import DELIVERY_COLUMNS, SALES, STOCK
 from tallyhouse.sources.landing import LandingZone
-from tallyhouse.sources.warehouse import Layout, Warehouse
+from tallyhouse.sources.warehouse import Layout, TableError, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,9 +62,7 @@ def rebuild_all(
     stages = {
         "raw": lambda: refresh_raw(zone, warehouse, keep=keep),
         "dimensions": lambda: build_dimensions(warehouse, *stored_feeds(warehouse), grain),
-        "facts": lambda: build_facts(
-            warehouse, warehouse.read(SALES.table), warehouse.read(STOCK.table)
-        ),
+        "facts": lambda: build_facts(warehouse, *map(warehouse.read, (SALES.table, STOCK.table))),
         "marts": lambda: build_marts(warehouse, period),
     }
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
@@ -108,17 +106,25 @@ def build_dimensions(
 
 def build_facts(warehouse: Warehouse, sales: DataFrame, stock: DataFrame) -> None:
     """Replace the two facts, which carry the ids of the stored dimensions."""
-    branches, customers, products = map(warehouse.read, (BRANCHES, CUSTOMERS, PRODUCTS))
+    dimensions = (BRANCHES, CUSTOMERS, PRODUCTS)
+    branches, customers, products = map(warehouse.read, dimensions)
     warehouse.replace_all(
         {
             SALES_FACTS: lambda: star.fact_sales(spread(sales), branches, customers, products),
             STOCK_FACTS: lambda: star.fact_stock(spread(stock), branches),
-        }
+        },
+        built_from=dimensions,
     )
 
 
 def build_marts(warehouse: Warehouse, period: ReportingPeriod = DEFAULT_PERIOD) -> None:
-    """Replace the three marts from the stored star."""
+    """Replace the three marts from the stored star.
+
+    Ids shift when a dimension is rebuilt, so a star whose build stopped halfway is refused.
+    """
+    for facts in (SALES_FACTS, STOCK_FACTS):
+        if newer := warehouse.stale_sources(facts):
+            raise TableError(f"{facts} is older than {', '.join(newer)}; build the star again")
     branches, customers, products, distributors, dates, sales, stock = map(
         warehouse.read, STAR_TABLES
     )

@@ -36,7 +36,8 @@ def refresh_raw(
     """Replace the feeds' raw tables with all their deliveries, and return the stored row counts.
 
     One bad record raises a :class:`FeedError` and leaves every table as it was. ``keep`` may add
-    ``file_path``, ``sender`` and ``landed_at`` to the feeds' own columns.
+    ``file_path``, ``sender`` and ``landed_at`` to the feeds' own columns. ``under`` is what the
+    paths of deliveries start with.
     """
     loads = {}
     for feed in feeds:
@@ -69,10 +70,9 @@ def refresh_raw_inferred(
     A feed without a single header has no columns, and is left out.
     """
     zones = {feed: zone.where(feed.is_delivery()) for feed in feeds}
+    detections = [partial(inference.detect_columns, zones[feed]) for feed in feeds]
     with csv_feed.refusals_as_feed_errors():
-        found = concurrently(
-            zone.spark, [partial(inference.detect_columns, zones[feed]) for feed in feeds]
-        )
+        found = concurrently(zone.spark, detections)
         detected = {feed: columns for feed, columns in zip(feeds, found) if columns}
         warehouse.replace_all(
             {

@@ -12,6 +12,9 @@ from tallyhouse.session import checkpoint
 ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 4
 
+# The ridge penalty weighs as much as this many examples, so it fades as the data grows.
+PENALTY_IN_EXAMPLES = 5
+
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """The rows, checkpointed in partitions and an order that only the unique ``key`` decides.
@@ -37,9 +40,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
     training = examples.select(feature_vector(features), F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(regParam=5 / total, tol=1e-4).fit(training)
-    terms = (
-        F.col(name) * weight
-        for name, weight in zip(features, model.coefficients.toArray().tolist())
-    )
+    model = LogisticRegression(regParam=PENALTY_IN_EXAMPLES / total, tol=1e-4).fit(training)
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(features, weights))
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)

@@ -28,35 +28,9 @@ def versions(snapshots: DataFrame, key: str, at: str, tracked: Sequence[str]) ->
     )
     # Null for the first row of a range, whose predecessor lies in another.
     ranged = ranged.withColumn("_changed", state != F.lag(state).over(in_piece))
-
-    pieces = Window.partitionBy(key).orderBy("_range")
-    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    later = (
-        Window.partitionBy(key).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    opens = F.col("_opens")
-    context = (
-        ranged.groupBy(piece)
-        .agg(
-            F.min(time).alias("first_time"),
-            F.min_by(state, time).alias("first_state"),
-            F.max_by(state, time).alias("last_state"),
-            F.count_if("_changed").alias("changes"),
-            F.min(F.when(F.col("_changed"), time)).alias("first_change"),
-        )
-        .withColumn("_opens", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(pieces)))
-        .select(
-            *piece,
-            opens,
-            or_zero(F.sum(F.col("changes") + opens.cast("int")).over(earlier)).alias("_before"),
-            F.min(F.when(opens, F.col("first_time")).otherwise(F.col("first_change")))
-            .over(later)
-            .alias("_next"),
-        )
-    )
     return (
-        ranged.join(context, piece)
-        .where(F.coalesce("_changed", opens))
+        ranged.join(_context_of_ranges(ranged, key, at), piece)
+        .where(F.coalesce("_changed", "_opens"))
         .select(
             key,
             (F.col("_before") + F.row_number().over(in_piece)).alias("version_no"),
@@ -66,3 +40,31 @@ def versions(snapshots: DataFrame, key: str, at: str, tracked: Sequence[str]) ->
         )
         .withColumn("is_current", F.isnull("valid_to"))
     )
+
+
+def _context_of_ranges(ranged: DataFrame, key: str, at: str) -> DataFrame:
+    """What each range of a key needs to know of the others.
+
+    That is whether its first row ``_opens`` a version, how many versions start ``_before`` it, and
+    when the ``_next`` one after it does.
+    """
+    forwards = Window.partitionBy(key).orderBy("_range")
+    backwards = Window.partitionBy(key).orderBy(F.desc("_range"))
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.col("changes") + F.col("_opens").cast("int")
+    first_start = F.when(F.col("_opens"), F.col("first_time")).otherwise(F.col("first_change"))
+    return (
+        ranged.groupBy(key, "_range")
+        .agg(
+            F.min(at).alias("first_time"),
+            F.min_by("_state", at).alias("first_state"),
+            F.max_by("_state", at).alias("last_state"),
+            F.count_if("_changed").alias("changes"),
+            F.min(F.when(F.col("_changed"), F.col(at))).alias("first_change"),
+        )
+        .withColumn("_opens", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(forwards)))
+        .withColumn("_before", or_zero(F.sum(starts).over(earlier)))
+        .withColumn("_next", F.min(first_start).over(later))
+        .select(key, "_range", "_opens", "_before", "_next")
+    )

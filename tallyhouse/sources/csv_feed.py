@@ -26,6 +26,7 @@ from tallyhouse.sources.landing import LandingZone
 log = logging.getLogger(__name__)
 
 _REFUSAL = "cannot load "
+_RAISED_REFUSAL = re.compile(rf"\[USER_RAISED_EXCEPTION\] ({_REFUSAL}.*?) SQLSTATE", re.DOTALL)
 
 
 def read_feed(
@@ -67,8 +68,8 @@ def read_files(
     """All files of ``zone`` as rows of a feed, with ``file_path``, ``sender`` and ``landed_at``.
 
     The files must share one header, which is ``header`` if that is given. Columns are taken from
-    it by name. The files are read once: the checks are part of the plan, and any action on the
-    result fails at the first bad record. See :func:`refusals_as_feed_errors`.
+    it by name. The checks need no pass of their own: they are part of the plan, and any action
+    on the result fails at the first bad record. See :func:`refusals_as_feed_errors`.
     """
     header = header or _shared_header(zone, feed)
     places = [header.index(name) for name in feed.columns]
@@ -128,9 +129,7 @@ def refusals_as_feed_errors() -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        refusal = re.search(
-            rf"\[USER_RAISED_EXCEPTION\] ({_REFUSAL}.*?) SQLSTATE", str(error), re.S
-        )
+        refusal = _RAISED_REFUSAL.search(str(error))
         if refusal is None:
             raise
         raise FeedError(refusal.group(1)) from error

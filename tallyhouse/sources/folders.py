@@ -40,9 +40,12 @@ class Folder:
         escaped = F.substr(F.replace(uri, F.lit(":///"), F.lit(":/")), F.lit(len(root) + 1))
         return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def names(self, name: str) -> list[str]:
         """The entries of a subfolder, or none if it is missing."""
-        if not self._files.exists(self._entry(name)):
+        if not self.exists(name):
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._entry(name))]
 

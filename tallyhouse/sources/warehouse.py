@@ -8,7 +8,7 @@ names the folders that now make up the table::
     <root>/<namespace>/<table>/versions/<number>.json
 
 Nothing is ever deleted, so a reader of an older version is not disturbed.
-:meth:`Warehouse.unused_folders` lists what a retention rule may remove.
+:meth:`Warehouse.unused_folders` lists what a retention rule may remove; version files must stay.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ _UNSLICED = "#"
 
 
 class TableError(Exception):
-    """A table is missing, or is not stored in the way that a change to it assumes."""
+    """A table is missing, out of date, or not stored in the way that a change assumes."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,6 +57,7 @@ class _Version:
     number: int
     schema: dict
     folders: dict[str, str]
+    sources: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -87,18 +89,31 @@ class Warehouse:
         return self._root.locate(_entry(table, entry))
 
     def exists(self, table: str) -> bool:
-        return self._version_number(table) > 0
+        return self._root.exists(_version_file(table, 1))
+
+    def version(self, table: str) -> int:
+        """How often a table has been published. Bisection spares listing a stream's versions."""
+
+        def is_missing(number: int) -> bool:
+            return not self._root.exists(_version_file(table, number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def stale_sources(self, table: str) -> list[str]:
+        """The tables that a table was ``built_from`` and that have changed since."""
+        sources = self._current(table).sources
+        return [source for source, number in sources.items() if self.version(source) != number]
 
     def slices(self, table: str) -> dict[str, str]:
         """The folder that holds each slice of a table; empty if there is no such table."""
-        version = self._current(table)
-        return {} if version is None else version.folders
+        return self._current(table).folders if self.exists(table) else {}
 
     def read(self, table: str, slices: Collection[str] | None = None) -> DataFrame:
         """A table as it is now, or some slices of it. Later changes do not affect the frame."""
         version = self._current(table)
-        if version is None:
-            raise TableError(f"table {table} has not been built in {self._root.uri}")
         chosen = [name for name in version.folders if slices is None or name in slices]
         paths = [self.locate(table, version.folders[name]) for name in chosen]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
@@ -111,15 +126,20 @@ class Warehouse:
         self,
         builders: Mapping[str, Callable[[], DataFrame]],
         layouts: Mapping[str, Layout] | None = None,
+        built_from: Sequence[str] = (),
     ) -> None:
-        """Build independent tables side by side, and replace them only once all are written."""
+        """Build independent tables side by side, and replace them only once all are written.
+
+        The versions of the tables that they are ``built_from`` are recorded with them.
+        """
+        sources = {source: self.version(source) for source in built_from}
 
         def write(table: str) -> _Version:
             return self._write(table, builders[table](), (layouts or {}).get(table, Layout()))
 
         written = concurrently(self.spark, [partial(write, table) for table in builders])
         for table, version in zip(builders, written):
-            self._publish(table, version)
+            self._publish(table, replace(version, sources=sources))
 
     def replace_slices(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Replace, all at once, the slices that occur in ``rows``, and keep the others."""
@@ -140,14 +160,15 @@ class Warehouse:
         return [self.locate(table, f"data/{name}") for name in sorted(set(written) - used)]
 
     def _extend(self, table: str, rows: DataFrame, layout: Layout) -> None:
-        old = self._current(table) or _Version(0, _stored_schema(rows), {})
-        if old.schema != _stored_schema(rows):
+        schema = _stored_schema(rows)
+        old = self._current(table) if self.exists(table) else _Version(0, schema, {})
+        if old.schema != schema:
             raise TableError(f"the new rows of {table} do not have its columns")
         folders = {**old.folders, **self._write(table, rows, layout).folders}
         self._publish(table, _Version(old.number + 1, old.schema, folders))
 
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> _Version:
-        number, schema = self._version_number(table) + 1, _stored_schema(rows)
+        number, schema = self.version(table) + 1, _stored_schema(rows)
         folder = f"data/{uuid.uuid4().hex}"
         if layout.slice_by is None:
             rows = sort_rows(rows, layout.sort_by) if layout.sort_by else rows
@@ -171,22 +192,14 @@ class Warehouse:
         if version.folders:
             folders = ",".join(sorted(version.folders.values()))
             return f"SELECT * FROM parquet.`{self.locate(table, '{' + folders + '}')}`"
-        fields = StructType.fromJson(version.schema).fields
-        nulls = (
-            f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in fields
-        )
-        return f"SELECT {', '.join(nulls)} WHERE FALSE"
-
-    def _version_number(self, table: str) -> int:
-        names = self._root.names(_entry(table, "versions"))
-        return max(
-            (int(name[: -len(".json")]) for name in names if name.endswith(".json")), default=0
-        )
-
-    def _current(self, table: str) -> _Version | None:
-        number = self._version_number(table)
+        columns = self.read(table).dtypes
+        nulls = ", ".join(f"CAST(NULL AS {sql_type}) `{name}`" for name, sql_type in columns)
+        return f"SELECT {nulls} WHERE FALSE"
+
+    def _current(self, table: str) -> _Version:
+        number = self.version(table)
         if number == 0:
-            return None
+            raise TableError(f"table {table} has not been built in {self._root.uri}")
         return _Version(**json.loads(self._root.read_text(_version_file(table, number))))
 
 
@@ -204,6 +217,6 @@ def _version_file(table: str, number: int) -> str:
 def _stored_schema(rows: DataFrame) -> dict:
     """Names and types only: Parquet keeps neither nullability nor a stream's watermark."""
     schema = StructType()
-    for field in rows.schema.toNullable():
-        schema.add(field.name, field.dataType)
+    for column in rows.schema.toNullable():
+        schema.add(column.name, column.dataType)
     return schema.jsonValue()

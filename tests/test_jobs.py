@@ -11,6 +11,7 @@ from tallyhouse.jobs import incremental, layers, raw
 from tallyhouse.plans import marts
 from tallyhouse.queries.catalog import sql_definition
 from tallyhouse.sources.dataset import read_feeds, read_landing, read_sales
+from tallyhouse.sources.warehouse import TableError
 from tallyhouse.streaming.sales import WEEKLY_SALES
 from tests.building import feed_path, feed_rows, feed_text, write_files, zone_of
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -45,6 +46,9 @@ def test_a_rebuild_that_fails_midway_leaves_whole_tables_and_can_be_rerun(
         2, 1, 1
     ]
 
+    with pytest.raises(TableError, match="dwh.fact_ventas is older than dwh.dim_sucursal"):
+        layers.build_marts(warehouse)
+
     layers.rebuild_all(both, warehouse)
     shared = {layers.PRODUCTS: 1, layers.DATES: 1}
     assert row_counts(warehouse) == dict.fromkeys(layers.ALL_TABLES, 2) | shared

@@ -52,6 +52,12 @@ def test_appending_keeps_what_is_stored(spark, warehouse):
     assert_same_rows(warehouse.read("a.t"), [(0,), (0,), (1,)])
 
 
+def test_the_latest_of_many_versions_is_found(spark, warehouse):
+    for number in range(1, 10):
+        warehouse.replace("a.t", spark.range(0, number, numPartitions=1))
+        assert warehouse.version("a.t") == number
+
+
 def test_changes_that_do_not_fit_the_table_are_refused(spark, warehouse):
     warehouse.replace("a.whole", spark.range(1))
     warehouse.replace("a.sliced", spark.range(1), Layout(F.col("id")))
