@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallyhouse.queries.catalog import sql_definition
+
 TABLES = ("maestro", "ventas", "stock_periodo", "landing_files")
 
 SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "timestamp": "timestamp_ntz"}
@@ -24,6 +26,10 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(name: str, data_dir: str) -> list[tuple]:
+    return database(data_dir).execute(sql_definition(name)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.session import build_session, settings_applied
 from tallyhouse.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_data
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -34,6 +35,16 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    return write_awkward_data(spark, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), catalog=False)

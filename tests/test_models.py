@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES
 from tallyhouse.models import demand, recommendations, risk, segments
+from tallyhouse.queries import models
 from tallyhouse.queries.catalog import sql_definition
 from tallyhouse.sources.dataset import read_master, read_sales
 from tests.building import feed_rows
-from tests.comparing import assert_matches_sql, assert_same_rows, database, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 CUTOFF = date(2025, 11, 17)
 
@@ -35,6 +36,21 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "learned", "definition"),
+    [
+        (models.weekly_demand_forecast, ["forecast_units"], "weekly_demand"),
+        (models.customer_segments, ["segment"], "customer_spending"),
+        (models.customer_lapse_risk, ["risk"], "customer_lapses"),
+        (models.overdue_debt_risk, ["fold", "risk"], "buyers_with_debt"),
+    ],
+)
+def test_every_row_is_scored_and_the_rest_matches_sql(spark, any_data, query, learned, definition):
+    result = query(spark, any_data)
+    assert_matches_sql(result.drop(*learned), sql_definition(definition), any_data)
+    assert np.isfinite(result.select(learned).toPandas()).all(axis=None)
+
+
 def test_forecasts_hold_up_against_the_mean_and_ignore_later_sales(sales):
     forecast = demand.weekly_forecast(sales)
     rows = forecast.toPandas()
@@ -57,9 +73,8 @@ def test_a_steady_trend_is_carried_on_but_never_below_zero(spark):
     assert rows.forecast_units.down.min() == 0
 
 
-def test_segments_are_tight_and_do_not_depend_on_the_order_of_rows(sales, medium_data):
+def test_segments_are_tight_and_do_not_depend_on_the_order_of_rows(sales):
     result = segments.customer_segments(sales)
-    assert_matches_sql(result.drop("segment"), sql_definition("customer_spending"), medium_data)
     rows = result.toPandas().sort_values(["amount", "cliente"])
     logs = np.log1p(rows[list(segments.MEASURES)].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
@@ -102,18 +117,10 @@ def test_debt_risk_ranks_and_never_sees_the_debts_of_its_own_fold(master, sales)
     assert_same_rows(*(scored.where(in_fold).drop("has_debt") for scored in (forgiven, result)))
 
 
-def test_recommendations_are_the_exact_top_of_all_candidates_and_get_bought(sales, medium_data):
-    sql = f"""
-        SELECT cliente, sku, count(DISTINCT fecha_cierre) FILTER (fecha_cierre <= '{CUTOFF}'),
-            max(fecha_cierre) > '{CUTOFF}'
-        FROM ventas
-        WHERE venta_unidades > 0 AND cliente IS NOT NULL AND sku IS NOT NULL
-        GROUP BY ALL
-    """
-    pairs = database(medium_data).execute(sql).fetchall()
-    bought, later = defaultdict(dict), {
-        (customer, sku) for customer, sku, _, again in pairs if again
-    }
+def test_recommendations_are_the_exact_top_of_all_candidates_and_get_bought(spark, any_data):
+    sales, pairs = read_sales(spark, any_data), sql_rows("customer_products", any_data)
+    later = {(customer, sku) for customer, sku, _, bought_later in pairs if bought_later}
+    bought = defaultdict(dict)
     for customer, sku, days, _ in pairs:
         if days:
             bought[customer][sku] = days

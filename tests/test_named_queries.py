@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse.queries.catalog import named_queries, sql_definition
-from tests.awkward import write_awkward_data
 from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
@@ -23,12 +22,9 @@ def check(spark, name, data_dir, time_zone):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, small_data, tmp_path_factory):
+def checks(request, spark, small_data, awkward_data):
     """The selected checks as futures. One small query leaves most cores idle, so several run."""
-    inputs = {
-        "ordinary": (small_data, "UTC"),
-        "awkward": (write_awkward_data(spark, tmp_path_factory.mktemp("data")), "Pacific/Auckland"),
-    }
+    inputs = {"ordinary": (small_data, "UTC"), "awkward": (awkward_data, "Pacific/Auckland")}
     selected = [
         item.callspec.params for item in request.session.items if "checks" in item.fixturenames
     ]

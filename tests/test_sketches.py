@@ -8,20 +8,12 @@ from tallyhouse import SALES
 from tallyhouse.plans import sketches
 from tallyhouse.queries import reports
 from tests.building import feed_rows
-from tests.comparing import assert_same_rows, database, rows_of
-
-
-def test_estimated_buyers_are_close_to_the_true_ones(spark, medium_data):
-    sql = """
-        SELECT sku, date_trunc('week', fecha_cierre)::DATE AS monday, count(DISTINCT cliente)
-        FROM ventas
-        WHERE venta_unidades > 0 AND sku IS NOT NULL AND cliente IS NOT NULL AND monday IS NOT NULL
-        GROUP BY sku, ROLLUP (monday)
-    """
-    exact = {row[:2]: row[2] for row in database(medium_data).execute(sql).fetchall()}
-    estimated = {
-        row[:2]: row[2] for row in rows_of(reports.approx_weekly_buyers(spark, medium_data))
-    }
+from tests.comparing import assert_same_rows, rows_of, sql_rows
+
+
+def test_estimated_buyers_are_close_to_the_true_ones(spark, any_data):
+    exact = {row[:2]: row[2] for row in sql_rows("weekly_buyers", any_data)}
+    estimated = {row[:2]: row[2] for row in rows_of(reports.approx_weekly_buyers(spark, any_data))}
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[key] - true) <= max(0.05 * true, 2) for key, true in exact.items())
 
@@ -39,15 +31,10 @@ def test_a_sketch_stays_small_and_counts_a_returning_buyer_once(spark):
     assert len(estimates) == 3 and all(abs(buyers - 200_000) < 10_000 for buyers in estimates)
 
 
-def test_estimated_quantiles_are_real_amounts_near_their_position(spark, medium_data):
-    sql = """
-        SELECT sender, date_trunc('month', fecha_cierre)::DATE, list(venta_importe)
-        FROM ventas WHERE fecha_cierre IS NOT NULL AND venta_importe IS NOT NULL GROUP BY ALL
-    """
-    groups = {row[:2]: sorted(row[2]) for row in database(medium_data).execute(sql).fetchall()}
-    for sender, month, size, *estimates in rows_of(
-        reports.approx_amount_quantiles(spark, medium_data)
-    ):
+def test_estimated_quantiles_are_real_amounts_near_their_position(spark, any_data):
+    groups = {row[:2]: row[2] for row in sql_rows("monthly_amounts", any_data)}
+    result = reports.approx_amount_quantiles(spark, any_data)
+    for sender, month, size, *estimates in rows_of(result):
         amounts, slack = groups.pop((sender, month)), 0.002 * size + 1
         assert size == len(amounts) and estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
