@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between, week_start
 from tallyhouse.functions.measures import or_zero, share, sum_if
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picking import greatest_row
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 
@@ -90,11 +91,8 @@ def lost_sales(
     spans = _level_spans(stock, period, days_later=1).select(
         *SHELF, "since", "stock", (days_between("since", "until") + 1).alias("days")
     )
-    daily_sales = (
-        sales.where(period.in_days("fecha_cierre") & (F.col("venta_unidades") > 0))
-        .groupBy(*SHELF, F.col("fecha_cierre").alias("since"))
-        .agg(F.sum("venta_unidades").alias("units"))
-    )
+    demand = sales.where(period.in_days("fecha_cierre") & (F.col("venta_unidades") > 0))
+    daily_sales = _daily_units(demand, stock).withColumnRenamed("fecha_cierre", "since")
     timeline = Window.partitionBy(*SHELF).orderBy("since")
     is_empty = F.col("opening") <= 0
     missed = F.col("daily_rate") * F.col("days_empty") - F.col("units_while_empty")
@@ -161,11 +159,7 @@ def implied_movements(sales: DataFrame, stock: DataFrame) -> DataFrame:
     difference of a running total, and no range join is needed.
     """
     levels = last_readings(stock, ["fecha_cierre"]).drop("landed_at")
-    daily_sales = (
-        sales.dropna(subset=["fecha_cierre", *SHELF])
-        .groupBy(*SHELF, "fecha_cierre")
-        .agg(F.sum("venta_unidades").alias("units"))
-    )
+    daily_sales = _daily_units(sales.where(F.col("fecha_cierre").isNotNull()), stock)
     timeline = Window.partitionBy(*SHELF).orderBy("fecha_cierre")
     movement = F.col("movement")
     return (
@@ -185,6 +179,12 @@ def implied_movements(sales: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
+def _daily_units(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """The ``units`` sold per shelf and date. Most shelves report no stock, and are left out."""
+    reported = lookup(sales, stock.select(*SHELF).distinct(), SHELF, "left_semi")
+    return reported.groupBy(*SHELF, "fecha_cierre").agg(F.sum("venta_unidades").alias("units"))
+
+
 def _level_spans(stock: DataFrame, period: ReportingPeriod, days_later: int = 0) -> DataFrame:
     """The readings in force during the period, each from the day ``since`` to the day ``until``."""
     takes_effect = F.greatest(F.date_add("fecha_cierre", days_later), F.lit(period.first_day))

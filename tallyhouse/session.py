@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A rebuild or a merge generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep their state on disk instead of on the heap, and upload only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
