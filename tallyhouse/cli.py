@@ -40,7 +40,7 @@ KNOWN_ERRORS = (FeedError, TableError)
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code."""
-    args = _parser().parse_args(argv)
+    args = _parse(argv)
     if args.run is None:
         for name, query in named_queries().items():
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
@@ -59,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the raw tables, the star and the marts from the landed files."""
     warehouse = _warehouse(spark, args)
-    layers.rebuild_all(_zone(spark, args), warehouse, _period(args), Grain(args.grain))
+    layers.rebuild_all(_zone(spark, args), warehouse, args.period, Grain(args.grain))
     _show_totals(warehouse, layers.ALL_TABLES)
 
 
@@ -93,7 +93,7 @@ def _star(spark: SparkSession, args: Namespace) -> None:
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the marts from the stored star."""
     warehouse = _warehouse(spark, args)
-    layers.build_marts(warehouse, _period(args))
+    layers.build_marts(warehouse, args.period)
     _show_totals(warehouse, layers.MART_TABLES)
 
 
@@ -129,7 +129,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         incremental.merge_stock(warehouse, stock.where(is_new))
     else:
         incremental.refresh_marketing(
-            warehouse, master, sales, stock, sales.where(is_new), _period(args), Grain(args.grain)
+            warehouse, master, sales, stock, sales.where(is_new), args.period, Grain(args.grain)
         )
 
 
@@ -139,7 +139,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     master, _, known_stock = read_feeds(spark, args.data)
     sales, stock = (stream_feed(spark, args.data, feed) for feed in (SALES, STOCK))
     if args.table == "weekly-sales":
-        writer = weekly_marketing(sales, warehouse, master, known_stock, _period(args))
+        writer = weekly_marketing(sales, warehouse, master, known_stock, args.period)
     elif args.table == "daily-sales":
         writer = distinct_daily_sales(sales, warehouse)
     elif args.table == "stock":
@@ -189,6 +189,17 @@ def _show_totals(warehouse: Warehouse, tables: Sequence[str]) -> None:
     layers.control_totals(warehouse, tables).show(truncate=False)
 
 
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "days" in args:
+        try:
+            args.period = _period(args)
+        except ValueError as error:
+            parser.error(str(error))
+    return args
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tallyhouse", description="Sales, stock and debt analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -133,8 +133,10 @@ def refresh_marketing(
     """Restate the weeks of the stored marketing mart that ``new_sales`` fall in, and return them.
 
     ``sales`` are all sales, the new ones included. The weeks are summed again from these rather
-    than added to, which is what makes a second refresh harmless.
+    than added to, which is what makes a second refresh harmless. A missing mart is built whole.
     """
+    if not warehouse.exists(MARKETING):
+        new_sales = sales
     day, week = F.col("fecha_cierre"), week_start("fecha_cierre")
     touched = slices_of(new_sales.where(period.in_weeks("fecha_cierre")), week)
     weeks = sorted(map(date.fromisoformat, touched))

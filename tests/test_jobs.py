@@ -99,7 +99,7 @@ def test_queries_merges_and_streams_run_on_an_exported_folder(spark, tmp_path, w
     assert spark.read.parquet(output).first().debt_to_sales == 0.1
 
     places = [*data, "--warehouse", str(tmp_path / "warehouse"), "--no-catalog"]
-    assert cli.main(["merge", "marketing", *places, "--since", "2025-01-01"]) == 0
+    assert cli.main(["merge", "marketing", *places, "--since", "2999-01-01"]) == 0
     assert cli.main(["stream", "weekly-sales", *places, "--once"]) == 0
     for table in (layers.MARKETING, WEEKLY_SALES):
         assert rows_of(warehouse.read(table).select("monto_total")) == [(10,)]

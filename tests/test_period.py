@@ -2,7 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tallyhouse import SALES, ReportingPeriod
+from tallyhouse import SALES, ReportingPeriod, cli
 from tallyhouse.period import DEFAULT_PERIOD
 from tests.building import feed_rows
 from tests.comparing import assert_same_rows
@@ -38,3 +38,9 @@ def test_impossible_periods_are_refused():
         ReportingPeriod(date(2025, 2, 1), date(2025, 1, 1))
     with pytest.raises(ValueError, match="ISO weeks"):
         ReportingPeriod(date(2025, 1, 1), date(2025, 2, 1), 0, 54)
+
+
+def test_the_command_line_refuses_an_impossible_period_before_it_starts(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["marts", "--warehouse", "unused", "--days", "2025-02-01", "2025-01-01"])
+    assert "starts on 2025-02-01" in capsys.readouterr().err
