@@ -70,9 +70,8 @@ def _raw(spark: SparkSession, args: Namespace) -> None:
     if args.infer_schema:
         raw.refresh_raw_inferred(zone, warehouse, feeds)
     else:
-        raw.refresh_raw(
-            zone, warehouse, feeds, list(DELIVERY_COLUMNS) if args.with_delivery else []
-        )
+        keep = list(DELIVERY_COLUMNS) if args.with_delivery else []
+        raw.refresh_raw(zone, warehouse, feeds, keep)
     _show_totals(warehouse, [feed.table for feed in feeds])
 
 

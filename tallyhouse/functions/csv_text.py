@@ -1,7 +1,8 @@
 """The feeds' CSV dialect as column expressions.
 
-Fields are separated by commas and records end in LF or CRLF. A field in double quotes may hold
-commas, line breaks and doubled quotes. Nothing is trimmed, and an empty field is null.
+Fields are separated by commas and records end in LF or CRLF, whose LF the last record may lack. A
+field in double quotes may hold commas, line breaks and doubled quotes. Nothing is trimmed, and an
+empty field is null.
 
 Spark's CSV reader cannot enforce the feeds' rules: none of its modes accepts short records while
 refusing long ones, it reads past a quote left open, and it turns a quoted CRLF into LF.
@@ -14,7 +15,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers never backtrack, so matching takes linear time and constant stack.
 _QUOTED = r'"[^"]*+"?+'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n|\z))++'
 _REST_OF_RECORD = rf'[^"]*+"?+(?:[^"\n]++|{_QUOTED})*+\n?'
 _COMMA_AND_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
 

@@ -31,42 +31,15 @@ def overlapping_sites(master: DataFrame, radius_km: float = 1.0) -> DataFrame:
     stands = checkpoint(_stands(members))
     near = join_nearby(points, stands, "position", "their_position", radius_km)
     near = near.where(F.col("distribuidor") != F.col("their_distribuidor"))
-    branch, member = F.col("sucursal"), F.col("member")
-    at_mains = (F.col("position") == F.col("main")) & (
-        F.col("their_position") == F.col("their_main")
-    )
     mains_are_near = distance_km(F.col("main"), F.col("their_main")) <= radius_km
-
-    other = F.get(F.array_remove("least_two", branch), 0)
-    nearest = F.struct(
-        "distance_km",
-        other.alias("other_sucursal"),
-        F.col("their_distribuidor").alias("other_distribuidor"),
-    )
-    by_stand = near.select(
-        *SITE,
-        F.when(at_mains, F.col("heads")).alias("neighbours"),
-        F.when(other.isNotNull(), nearest).alias("nearest"),
-    )
-    # The head counts include the same branch under another distributor, which is no neighbour.
-    # A branch has at most one site per distributor, so this join stays small.
-    own_branch = (
-        points.where(F.col("position") == F.col("main"))
-        .join(members.where(F.col("their_position") == F.col("their_main")), branch == member)
-        .where((F.col("distribuidor") != F.col("their_distribuidor")) & mains_are_near)
-    )
-    off_main = (
-        lookup(near.where(~mains_are_near).select(*SITE, *_STAND).distinct(), members, _STAND)
-        .where(member != branch)
-        .select(*SITE, member, "their_distribuidor")
-        .distinct()
-    )
     corrections = [
-        rows.select(*SITE, F.lit(change).alias("neighbours"), F.lit(None).alias("nearest"))
-        for rows, change in [(own_branch, -1), (off_main, 1)]
+        (_sites_of_own_branch(points, members).where(mains_are_near), -1),
+        (_listed_neighbours(near.where(~mains_are_near), members), 1),
     ]
+    changes = union_all(rows.select(*SITE, F.lit(n).alias("neighbours")) for rows, n in corrections)
     return (
-        union_all([by_stand, *corrections])
+        _counted_by_stand(near)
+        .unionByName(changes, allowMissingColumns=True)
         .groupBy(SITE)
         .agg(F.sum("neighbours").alias("neighbours"), F.min("nearest").alias("nearest"))
         .where(F.col("neighbours") > 0)
@@ -80,6 +53,42 @@ def overlapping_sites(master: DataFrame, radius_km: float = 1.0) -> DataFrame:
     )
 
 
+def _counted_by_stand(near: DataFrame) -> DataFrame:
+    """Per site and nearby stand: its heads if both are at their main positions, and its nearest."""
+    at_mains = F.expr("position = main AND their_position = their_main")
+    other = F.get(F.array_remove("least_two", F.col("sucursal")), 0)
+    nearest = F.struct(
+        "distance_km",
+        other.alias("other_sucursal"),
+        F.col("their_distribuidor").alias("other_distribuidor"),
+    )
+    return near.select(
+        *SITE,
+        F.when(at_mains, F.col("heads")).alias("neighbours"),
+        F.when(other.isNotNull(), nearest).alias("nearest"),
+    )
+
+
+def _sites_of_own_branch(points: DataFrame, members: DataFrame) -> DataFrame:
+    """Each site with its branch's other sites, which are in the head counts but are no neighbours.
+
+    A branch has at most one site per distributor, so this join stays small.
+    """
+    same_branch = F.expr("sucursal = member AND distribuidor != their_distribuidor")
+    theirs = members.where("their_position = their_main")
+    return points.where("position = main").join(theirs, same_branch)
+
+
+def _listed_neighbours(near: DataFrame, members: DataFrame) -> DataFrame:
+    """Each site with the sites of other branches in its nearby stands, each once."""
+    return (
+        lookup(near.select(*SITE, *_STAND).distinct(), members, _STAND)
+        .where(F.col("member") != F.col("sucursal"))
+        .select(*SITE, "member", "their_distribuidor")
+        .distinct()
+    )
+
+
 def _points(master: DataFrame) -> DataFrame:
     """Each distinct ``position`` of each site, with the site's ``main`` position."""
     where = position("coordenada_latitud", "coordenada_longitud").alias("position")

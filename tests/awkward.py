@@ -90,6 +90,7 @@ def awkward_files(chance: random.Random) -> dict[str, str]:
             feed_path(feed, "empty"): "",
             feed_path(feed, "blank"): "\N{BYTE ORDER MARK}\r\n\n",
             feed_path(feed, "only header"): "\n" + header,
+            feed_path(feed, "no last LF"): header + "\r",
             feed_path(feed, "100%+ñ") + ".bak": files[feed_path(feed, "2025-09-01_1")],
             feed_path(feed, "old", 2, "data/historico"): files[feed_path(feed, "2025-09-01_1")],
             feed_path(feed, "lower").lower(): "not a feed file",
