@@ -1,0 +1,72 @@
+"""SimHash fingerprints of sliding windows, and an exact search for those within a Hamming radius."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from tallyhouse.llm.arrays import offsets_of, owners_of, portions
+
+BLOCKS, BLOCK_VALUES = 4, 1 << 16
+
+# A search compares at most about this many pairs of fingerprints at a time.
+PAIRS_AT_ONCE = 1 << 18
+
+
+class BitCounts:
+    """Running counts of each bit over feature hashes. A window's votes are a difference of two.
+
+    The 64 counters are packed into 64-bit lanes. They overflow into each other along the way, but a
+    difference is exact as long as it fits one counter.
+    """
+
+    def __init__(self, features: np.ndarray, longest_window: int):
+        self._counter = np.min_scalar_type(longest_window)
+        bits = np.unpackbits(np.append(np.uint64(0), features).view(np.uint8)).reshape(-1, 64)
+        self._running = np.cumsum(bits.astype(self._counter, copy=False).view(np.uint64), axis=0)
+
+    def fingerprints(self, size: int) -> np.ndarray:
+        """For every ``size`` features in a row, the bits that most of their hashes have."""
+        votes = (self._running[size:] - self._running[:-size]).view(self._counter)
+        return np.packbits(votes > size // 2).view(np.uint64)
+
+
+class HammingIndex:
+    """Multi-index hashing, after Norouzi et al., "Fast Search in Hamming Space" (2012).
+
+    Fingerprints are cut into four blocks, and each block gets a radius such that exceeding all four
+    takes more than ``radius`` bits. Two fingerprints within the radius are therefore close in some
+    block. A fingerprint is filed under every value close to each of its blocks, so a search is four
+    table lookups and misses nothing.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, radius: int):
+        self._radius, self._tables = radius, []
+        values = np.arange(BLOCK_VALUES, dtype=np.uint16)
+        for block in range(min(BLOCKS, radius + 1)):
+            flips = values[np.bitwise_count(values) <= (radius - block) // BLOCKS]
+            filed = (_block(fingerprints, block)[:, None] ^ flips).ravel()
+            numbers = (np.argsort(filed, kind="stable") // len(flips)).astype(np.int32)
+            counts = np.bincount(filed, minlength=BLOCK_VALUES)
+            offsets = offsets_of(counts).astype(np.int32)
+            self._tables.append((counts > 0, offsets, fingerprints[numbers], numbers))
+
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of queries and indexed fingerprints within the radius, once per close block."""
+        for block, (is_filed, offsets, fingerprints, numbers) in enumerate(self._tables):
+            values = _block(queries, block).astype(np.int64)
+            asking = np.flatnonzero(is_filed.take(values))
+            values = values.take(asking)
+            firsts = offsets.take(values)
+            sizes = offsets.take(values + 1) - firsts
+            for portion in portions(sizes, PAIRS_AT_ONCE):
+                uses = owners_of(sizes[portion])
+                shifts = firsts[portion] - offsets_of(sizes[portion])[:-1]
+                asked, found = asking[portion].take(uses), shifts.take(uses) + np.arange(len(uses))
+                differing = queries.take(asked) ^ fingerprints.take(found)
+                close = np.flatnonzero(np.bitwise_count(differing) <= self._radius)
+                if len(close):
+                    yield asked[close], numbers[found[close]]
+
+
+def _block(fingerprints: np.ndarray, block: int) -> np.ndarray:
+    return fingerprints.view(np.uint16)[block::BLOCKS]
