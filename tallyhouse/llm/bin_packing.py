@@ -95,7 +95,7 @@ def _dominant_filling(
         return (item, first)
     if fit_together(3):
         return None
-    smaller = (size for size in sizes[: bisect_right(sizes, room // 2)] if left[size] > (size == item))
+    smaller = (size for size in sizes if 2 * size <= room and left[size] > (size == item))
     if all(size + largest(room - size, size) <= first for size in smaller):
         return (item, first)
     second = largest(room - first, first)

@@ -4,8 +4,9 @@ Windows of about an item's size slide over every document, one word at a time, a
 SimHash of its words. An index of the items returns every window within a Hamming radius. Each such
 candidate is then aligned with its item and verified exactly on weighted word shingles.
 
-Window sizes form a ladder, so that a few sizes serve items of all lengths. An item is indexed by its
-first and last window of the largest size that fits, each of which covers over three quarters of it.
+Window sizes form a ladder, so that a few sizes serve items of all lengths. An item is indexed by
+its first and last window of the largest size that fits, each of which covers over three quarters of
+it.
 """
 
 from collections.abc import Iterator
@@ -59,8 +60,8 @@ class LeakSearch:
     A window's similarity is the share of an item's shingle weight that it holds. A shingle weighs
     less the more items have it, so a template that many items share proves little.
 
-    A copy of an item is at distance 0 and is always found. The default ``radius`` also covers nearly
-    all edits that leave a similarity of 0.8; a smaller one makes a large benchmark faster.
+    A copy of an item is at distance 0 and is always found. The default ``radius`` also covers
+    nearly all edits that leave a similarity of 0.8; a smaller one makes a large benchmark faster.
 
     The benchmark is indexed in blocks of about ``block_words``, counting at least 20 for an item.
     Each block takes one pass over the documents, and by default about 100 MB in a worker.
@@ -82,8 +83,8 @@ def find_leaks(
 ) -> DataFrame:
     """Add the array of each row's leaks of ``benchmark``, a table of ``item_id`` and ``text``.
 
-    A leak has the ``item_id``, and the ``similarity``, ``start`` and ``end`` (in code points) of the
-    item's best window, the first one in a tie. Words are compared without case or punctuation.
+    A leak has the ``item_id``, and the ``similarity``, ``start`` and ``end`` (in code points) of
+    the item's best window, the first one in a tie. Words are compared without case or punctuation.
 
     A text or item that is null or has under two words matches nothing. An item with fewer words
     than a shingle is one shingle, and items with equal texts are reported under their least id.

@@ -26,7 +26,9 @@ STRICT_BELOW = 2**16 // (2 * NORMAL_BYTES)
 LOOSE_BELOW = 2**16 // (NORMAL_BYTES // 2)
 
 
-def add_fingerprint(docs: DataFrame, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
+def add_fingerprint(
+    docs: DataFrame, text_column: str = "text", name: str = "fingerprint"
+) -> DataFrame:
     """Add the fingerprint of each row's whole text, without a shuffle.
 
     Equal texts have equal fingerprints, and a null or empty text has an empty one.

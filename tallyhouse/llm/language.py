@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import HashIndex, offsets_of, owners_of, ranges_of, sums_of
@@ -82,7 +82,9 @@ def fit_language_model(
     return LanguageModel(languages, longest_ngram, weights)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1 to every row, from its whole text alone.
 
     The score is the language's probability among the learned ones, times the share of the words
@@ -106,7 +108,7 @@ def keep_identified(
     return docs.where((prediction.lang_pred != UNDETERMINED) & (prediction.score >= min_score))
 
 
-def _prediction(docs: DataFrame, model: LanguageModel, text_column: str):
+def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0)).cast(PREDICTION_TYPE)
     parts = model.languages, model.longest_ngram, model.weights
@@ -159,9 +161,9 @@ def _feature_counts(rows: pa.RecordBatch, longest_ngram: int) -> dict:
     languages = rows["language"].to_numpy()[words.owners]
     _, firsts, uses = np.unique(hashes + languages.astype(np.uint64), True, return_counts=True)
     spellings = _Spellings(batch, words.starts[firsts], words.ends[firsts])
-    tables = []
+    tables, every_word = [], np.arange(len(firsts))
     for size in range(longest_ngram + 1):
-        features, each = spellings.ngrams(np.arange(len(firsts)), size) if size else (hashes[firsts], 1)
+        features, each = spellings.ngrams(every_word, size) if size else (hashes[firsts], 1)
         columns = {
             "language": np.repeat(languages[firsts], each),
             "size": np.full(len(features), size, np.int32),
@@ -170,7 +172,8 @@ def _feature_counts(rows: pa.RecordBatch, longest_ngram: int) -> dict:
         }
         tables.append(pa.table(columns))
     groups = pa.concat_tables(tables).group_by(["language", "size", "feature"], use_threads=False)
-    return dict(zip(columns, (sums.to_numpy() for sums in groups.aggregate([("n", "sum")]).columns)))
+    totals = groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+    return {name: totals[name].to_numpy() for name in totals.column_names}
 
 
 class _Scorer:
@@ -179,7 +182,9 @@ class _Scorer:
     def __init__(self, languages: tuple[str, ...], longest_ngram: int, weights: pa.Table):
         self._labels = pa.array([*languages, UNDETERMINED])
         self._width, self._longest_ngram = len(languages), longest_ngram
-        features, self._firsts, self._sizes = np.unique(weights["feature"], True, return_counts=True)
+        features, self._firsts, self._sizes = np.unique(
+            weights["feature"], True, return_counts=True
+        )
         self._index = HashIndex.of(features.view(np.uint64))
         self._languages, self._gains = weights["language"].to_numpy(), weights["gain"].to_numpy()
 

@@ -105,7 +105,8 @@ class MinHash:
             theirs = np.concatenate([sets[other] for other in others])
             is_shared = sets[one].take(sets[one].searchsorted(theirs), mode="clip") == theirs
             shared = sums_of(is_shared, offsets_of(sizes[others])).astype(np.int64)
-            linked = others[100 * shared >= self.min_percent * (sizes[one] + sizes[others] - shared)]
+            union = sizes[one] + sizes[others] - shared
+            linked = others[100 * shared >= self.min_percent * union]
             merged = labels[np.append(linked, one)]
             labels[np.isin(labels, merged)] = merged.min()
         return labels

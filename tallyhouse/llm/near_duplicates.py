@@ -7,7 +7,8 @@
    candidate pair meets in one, and a text is sent to one or two of them instead of to every band.
 3. A neighbourhood is cut into small blocks, each with a copy of the pivot. A task links a block by
    signatures and full sets and returns only a spanning forest. Alternating large-star and
-   small-star passes join the forests. That settles most neighbourhoods, and the bulk of the largest.
+   small-star passes join the forests. That settles most neighbourhoods, and the bulk of the
+   largest.
 4. Where a neighbourhood had several blocks, the *strays* outside its largest component are held
    against all its members in tiles of bounded size. So no candidate pair is left undecided.
 """
@@ -84,10 +85,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, unchanged, of each group that :func:`find_near_duplicates` finds.
 
-    If the kept id has several rows, the one with the greatest text stays. Rows without an id all do.
+    If the kept id has several rows, the one with the greatest text stays. Rows without an id all
+    do.
     """
-    groups = find_near_duplicates(docs, minhash, id_column, text_column).toDF("id", "n", "group", "kept")
-    ids = groups.dropna(subset="id").groupBy("id", "kept").count()
+    groups = find_near_duplicates(docs, minhash, id_column, text_column)
+    ids = groups.groupBy(named(id_column).alias("id"), "kept").count().dropna()
     exceptions = ids.where(~F.col("kept") | (F.col("count") > 1)).select("id", "kept")
     repeats = unused_name(docs, "repeats")
     marked = attach(docs, named(id_column), exceptions, repeats)
@@ -132,7 +134,7 @@ def _parts(included: Column, documents: int) -> Column:
 
 
 def _part(parts: str) -> Column:
-    """A member's part. Each pivot deals differently, so that the blocks of a large group overlap."""
+    """A member's part. Each pivot deals differently, so that a large group's blocks overlap."""
     return F.pmod(F.xxhash64("pivot", "node"), F.col(parts))
 
 

@@ -63,11 +63,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, id_column: str = "doc_i
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``token_ids`` end to end, and the ``pieces`` that they come from."""
+    """One row per sequence: its ``token_ids`` end to end, and the ``pieces`` they come from."""
     piece = F.struct(named(id_column), "piece", "offset", "length").alias("piece")
     parts = F.sort_array(F.collect_list(F.struct("offset", piece, "token_ids")))
     token_ids = F.aggregate(parts.token_ids, F.lit(b""), lambda head, tail: F.concat(head, tail))
-    return packed.groupBy("sequence_id").agg(token_ids.alias("token_ids"), parts.piece.alias("pieces"))
+    sequences = packed.groupBy("sequence_id")
+    return sequences.agg(token_ids.alias("token_ids"), parts.piece.alias("pieces"))
 
 
 def _pieces(

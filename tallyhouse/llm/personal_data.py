@@ -11,6 +11,7 @@ counted over the whole corpus.
 import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -120,7 +121,7 @@ def find_personal_data(
 def revealing_terms(
     docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text_column: str = "text"
 ) -> DataFrame:
-    """The hash of each revealing ``term``, its highest ``disclosure`` and that entity's ``kind``."""
+    """Each revealing ``term``, hashed, its highest ``disclosure`` and that entity's ``kind``."""
     texts = docs.select(text_of(text_column).alias("text"))
     schema = "kind string, value string, words array<bigint>, new_words array<bigint>"
     mentions = map_texts(texts, partial(_mentions, reach=policy.context_words), schema)
@@ -160,7 +161,8 @@ def _sieve(terms: DataFrame) -> Broadcast:
     """
     bits = min(SIEVE_BITS_PER_TERM << terms.count().bit_length(), SIEVE_MAX_BITS)
     cell = F.shiftright(F.col("term").bitwiseAND(bits - 1), 6).alias("cell")
-    cells = terms.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(term & 63))) AS set")).toArrow()
+    set_bits = F.expr("bit_or(shiftleft(1L, int(term & 63))) AS set")
+    cells = terms.groupBy(cell).agg(set_bits).toArrow()
     bitmap = np.zeros(bits // 64, np.int64)
     bitmap[cells["cell"].to_numpy()] = cells["set"].to_numpy()
     return terms.sparkSession.sparkContext.broadcast(bitmap)
@@ -201,7 +203,7 @@ def _mentions(rows: pa.RecordBatch, reach: int) -> dict:
     spans = [own_spans for own_spans in spans if own_spans]
     words = _Words(texts, spans)
     columns: dict[str, list] = {"kind": [], "value": [], "words": [], "new_words": []}
-    for text, own_spans, first, last in zip(texts.tolist(), spans, words.offsets, words.offsets[1:]):
+    for text, own_spans, (first, last) in zip(texts.tolist(), spans, pairwise(words.offsets)):
         met: dict[tuple[str, str], set[int]] = {}
         for start, end, kind, _ in own_spans:
             value = text[start:end].lower() if kind in ("email", "ip") else _digits(text[start:end])

@@ -51,7 +51,8 @@ class PretokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        special = "".join(token.content for token in added)
         self._spaces = frozenset(string.whitespace) - set(special)
         self._punctuation = frozenset(string.punctuation) - set(special)
         self._spelling = self._plain_spelling()
@@ -100,7 +101,8 @@ class PretokenEncoder:
         entries = self._index.find(hashes)
         missed = np.flatnonzero(entries < 0)
         new, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        encoded = list(map(self.encode, batch.strings(starts[missed[firsts]], ends[missed[firsts]])))
+        spelled = batch.strings(starts[missed[firsts]], ends[missed[firsts]])
+        encoded = [self.encode(pretoken) for pretoken in spelled]
 
         held = self._index.size
         offsets = self._offsets[held] + offsets_of(np.fromiter(map(len, encoded), np.int64))

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, as a function of a session and the folder.
+"""Each operator applied to a whole table, as a function of a session and a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url) and
 ``benchmark`` (item_id, text), each as ``<name>.parquet``.

@@ -24,8 +24,8 @@ def remove_repeated_lines(
 
     Lines end at line feeds. A window is ``window`` consecutive lines that are not blank, compared
     without the spaces, tabs and carriage returns around them. Its first occurrence is the one with
-    the least id and then the least line number. All lines that a later occurrence covers are removed,
-    blank ones between them included, and the others stay as they are.
+    the least id and then the least line number. All lines that a later occurrence covers are
+    removed, blank ones between them included, and the others stay as they are.
 
     A null text stays null and has no lines. A text with too few lines for a window never changes,
     and one that loses all its lines becomes empty. Null ids come last, and texts that share an id
@@ -55,17 +55,18 @@ def remove_repeated_lines(
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """Each window's ``document``, its ``first`` and ``last`` line from 1, and its 128-bit ``hash``."""
+    """Each window's ``document``, its ``first`` and ``last`` line from 1, and 128-bit ``hash``."""
 
     def numbered(line: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("number"), F.btrim(line, F.lit(LINE_PADDING)).alias("text"))
+        trimmed = F.btrim(line, F.lit(LINE_PADDING))
+        return F.struct((index + 1).alias("number"), trimmed.alias("text"))
 
     def windows(lines: Column) -> Column:
         def starting_at(line: Column, index: Column) -> Column:
             contents = [F.get(lines, index + step).text for step in range(window)]
             halves = (F.xxhash64(F.lit(half), *contents).alias(half) for half in ("high", "low"))
-            last = F.get(lines, index + window - 1).number
-            return F.struct(line.number.alias("first"), last.alias("last"), F.struct(*halves).alias("hash"))
+            last = F.get(lines, index + window - 1).number.alias("last")
+            return F.struct(line.number.alias("first"), last, F.struct(*halves).alias("hash"))
 
         count = F.greatest(F.size(lines) - window + 1, F.lit(0))
         return F.transform(F.slice(lines, 1, count), starting_at)

@@ -1,9 +1,10 @@
 """Finding credentials: by their known shapes, and as tokens that are too random to be words.
 
 Every long token gets a p-value from :mod:`tallyhouse.llm.randomness`. Truly random tokens spread
-evenly between 0 and 1, while names, paths and words crowd near 0, and the shorter they are, the more
-of them reach higher by luck. So the p-values of the whole corpus are counted by encoding and length,
-and each such stratum gets the lowest threshold at which its false discoveries stay under control.
+evenly between 0 and 1, while names, paths and words crowd near 0, and the shorter they are, the
+more of them reach higher by luck. So the p-values of the whole corpus are counted by encoding and
+length, and each such stratum gets the lowest threshold at which its false discoveries stay under
+control.
 """
 
 from collections import defaultdict
@@ -49,8 +50,8 @@ def find_secrets(
     """Add the ``spans`` of secrets to each row, and its ``redacted_text``.
 
     Spans of the kinds ``assign``, ``access`` and ``hex`` match a pattern and may overlap. A span of
-    kind ``random`` is a token of at least ``min_length`` characters that passes the battery and that
-    no pattern covers already.
+    kind ``random`` is a token of at least ``min_length`` characters that passes the battery and
+    that no pattern covers already.
 
     A null or empty text has no spans and stays as it is. Rows are judged by their text alone, so
     repeated rows and rows without an id get the same answer as any other.
@@ -67,12 +68,11 @@ def fit_thresholds(
 ) -> dict[Stratum, int]:
     """For each encoding and length band of the corpus's tokens, the lowest bin that is reported."""
     texts = docs.select(text_of(text_column).alias("text"))
-    tested = map_texts(
-        texts, lambda rows: _tested_tokens(rows["text"], min_length), "encoding int, band int, bin int"
-    )
+    schema = "encoding int, band int, bin int"
+    tested = map_texts(texts, lambda rows: _tested_tokens(rows["text"], min_length), schema)
     histograms: dict[Stratum, np.ndarray] = defaultdict(lambda: np.zeros(BINS))
     # At most 9 encodings by 62 bands by 200 bins, however large the corpus is.
-    for encoding, band, place, tokens in tested.groupBy("encoding", "band", "bin").count().collect():
+    for encoding, band, place, tokens in tested.groupBy(tested.columns).count().collect():
         histograms[encoding, band][place] = tokens
     return {key: lowest_bin(counts, false_discovery_rate) for key, counts in histograms.items()}
 

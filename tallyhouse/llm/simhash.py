@@ -1,4 +1,4 @@
-"""SimHash fingerprints of sliding windows, and an exact search for those within a Hamming radius."""
+"""SimHash fingerprints of sliding windows, and an exact search within a Hamming radius."""
 
 from collections.abc import Iterator
 

@@ -68,7 +68,7 @@ def spans_of_kind(spans: Column, *kinds: str) -> Column:
 
 
 def span_listing(spans: Column, kinds: Sequence[str]) -> Column:
-    """``kind:start:end`` of each span, joined by commas, by start and then by place in ``kinds``."""
+    """``kind:start:end`` of each span, joined by commas, by start and place in ``kinds``."""
 
     def entry(span: Column) -> Column:
         label = F.concat_ws(":", span.kind, span.start, span.end).alias("label")

@@ -53,7 +53,8 @@ class TextBatch:
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         seams = np.unique(self.offsets)[1:-1]
         seams = np.repeat(seams[inside[seams] & inside[seams - 1]], 2)
-        starts, ends = np.insert(edges, np.searchsorted(edges, seams), seams).reshape(-1, 2).T.copy()
+        edges = np.insert(edges, np.searchsorted(edges, seams), seams)
+        starts, ends = edges.reshape(-1, 2).T.copy()
         return Runs(starts, ends, np.searchsorted(starts, self.offsets))
 
     def cut(self, starts: np.ndarray) -> Runs:

@@ -34,8 +34,8 @@ def count_tokens(
     """Add ``n_bytes``, ``n_tokens`` and whether the count is ``over_limit`` to every row.
 
     The count is that of the ``tokenizers`` file for the whole text, without added special tokens,
-    truncation or padding. A special token's string inside a text is that token. A null or empty text
-    has no bytes and no tokens. Rows are counted one by one, repeated ones too.
+    truncation or padding. A special token's string inside a text is that token. A null or empty
+    text has no bytes and no tokens. Rows are counted one by one, repeated ones too.
 
     The broadcast table holds up to ``table_size`` pre-tokens: the most frequent ones in about
     ``sample_documents`` texts.

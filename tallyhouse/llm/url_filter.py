@@ -43,9 +43,9 @@ def judge_urls(
     has more than ``rules_per_task`` rules, every range is cut again by path.
     """
     host, path = (F.regexp_extract(text_of(url_column), HOST_AND_PATH, part) for part in (1, 2))
-    urls = _keyed(pages.select(named(id_column).alias("id"), host.alias("host"), path.alias("path")))
-    rules = rules.dropna(subset=["host", "verdict"])
-    rules = _keyed(rules.select(*(text_of(name).alias(name) for name in ("host", "path", "verdict"))))
+    urls = _keyed(pages.select(named(id_column), host, path).toDF("id", "host", "path"))
+    rule_parts = (text_of(name).alias(name) for name in ("host", "path", "verdict"))
+    rules = _keyed(rules.dropna(subset=["host", "verdict"]).select(*rule_parts))
 
     # The salt sorts a host's URLs after the host's own key, in an order that no host can crowd.
     salt = F.hex(F.xxhash64("id", "path", F.spark_partition_id()))

@@ -58,4 +58,5 @@ def test_ranges_are_ordered_and_of_similar_size(spark):
 def test_bytes_that_are_not_utf8_become_the_replacement_character(spark):
     # The text is corrupted on purpose.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
-    assert rows_of(broken.select(per_text(lambda texts: texts, "string", "text"))) == [("a\ufffdb",)]
+    seen = broken.select(per_text(lambda texts: texts, "string", "text"))
+    assert rows_of(seen) == [("a\ufffdb",)]

@@ -59,7 +59,9 @@ def test_a_fingerprint_has_the_bits_that_most_words_of_its_window_have(size):
 @pytest.mark.parametrize("radius", [0, 2, 3, 6, 11])
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
     draw, indexed = random.Random(radius), random_words(200)
-    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 13))) for _ in range(6000)]
+    flips = [
+        sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 13))) for _ in range(6000)
+    ]
     queries = np.tile(indexed, 30) ^ np.array(flips, np.uint64)
     found = {pair for part in HammingIndex(indexed, radius).search(queries) for pair in zip(*part)}
     assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ indexed) <= radius)))
@@ -73,8 +75,12 @@ def test_windows_cover_over_three_quarters_of_an_item():
 def test_leaks_agree_with_verifying_every_window(spark, block_words):
     draw = random.Random(9)
     items = [f"{prose('template', 8)} {prose(n, draw.randint(6, 70))}" for n in range(40)]
+
+    def quoted(item, edits):
+        return edited(item, *draw.sample(range(len(item.split())), edits))
+
     texts = [
-        f"{prose(-n, 15)} {edited(item, *draw.sample(range(len(item.split())), n % 3))} {prose(n + 0.5, 9)}"
+        f"{prose(-n, 15)} {quoted(item, n % 3)} {prose(n + 0.5, 9)}"
         for n, item in enumerate(items * 6, start=1000)
     ]
     expected = by_every_window(texts, items)
@@ -104,8 +110,12 @@ def test_copies_are_found_anywhere_in_any_case_and_punctuation(spark):
 def test_odd_rows_and_items(spark):
     item = prose("item", 20)
     rows = [*ODD_ROWS, (None, item), (5, item), (9, f"{item} " * 500), (9, f"{item} " * 500)]
-    items = benchmark(spark, [None, "", "?!", item, item]).withColumn("item_id", F.lit(None).cast("int"))
-    kept = drop_contaminated(with_clashing_columns(documents(spark, rows)), with_clashing_columns(items))
+    items = benchmark(spark, [None, "", "?!", item, item]).withColumn(
+        "item_id", F.lit(None).cast("int")
+    )
+    kept = drop_contaminated(
+        with_clashing_columns(documents(spark, rows)), with_clashing_columns(items)
+    )
     assert_same_rows(kept.select("doc_id", "text"), ODD_ROWS)
     assert keeps_clashing_columns(kept)
 

@@ -8,7 +8,13 @@ from tallyhouse.llm.fingerprints import add_fingerprint, chunk_starts, containme
 from tallyhouse.llm.texts import TextBatch
 from tallyhouse.operators.frames import literal_rows
 from tests.comparing import plan_of, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 
 
 def plain_chunks(text):
@@ -32,7 +38,9 @@ def test_chunks_are_those_of_rolling_byte_by_byte():
     texts = [prose(1, 2000), "", "short", "a" * 700, "é漢" * 99, *(prose(n, n) for n in range(40))]
     batch = TextBatch(pa.array(texts))
     starts, ends, _ = batch.cut(chunk_starts(batch))
-    assert [batch.raw[start:end] for start, end in zip(starts, ends)] == sum(map(plain_chunks, texts), [])
+    assert [batch.raw[start:end] for start, end in zip(starts, ends)] == sum(
+        map(plain_chunks, texts), []
+    )
     assert 60 < np.mean([len(chunk) for chunk in plain_chunks(texts[0])]) < 90
 
 
@@ -46,7 +54,9 @@ def test_containment_weighs_distinct_chunks_by_length(spark):
 def test_a_shifted_text_is_still_contained_but_not_the_other_way_round(spark):
     text = prose(1, 1000)
     around = f"{prose(2, 1001)} {text} {prose(3, 1000)}"
-    inside, outside, apart = contained(spark, [(text, around), (around, text), (text, prose(4, 1000))])
+    inside, outside, apart = contained(
+        spark, [(text, around), (around, text), (text, prose(4, 1000))]
+    )
     assert inside > 0.9 and 0.25 < outside < 0.4 and apart == 0
 
 
@@ -57,7 +67,9 @@ def test_empty_texts_are_only_like_each_other(spark):
 def test_odd_rows_have_equal_fingerprints_exactly_for_equal_texts(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS + ODD_ROWS[::-1]), "fingerprint")
     printed = add_fingerprint(docs)
-    pairs = rows_of(printed.select(F.coalesce("text", F.lit("")), fingerprint_text(F.col("fingerprint"))))
+    pairs = rows_of(
+        printed.select(F.coalesce("text", F.lit("")), fingerprint_text(F.col("fingerprint")))
+    )
     assert len(pairs) == 2 * len(ODD_ROWS) and dict(pairs)[""] == ""
     assert len(set(pairs)) == len(dict(pairs)) == len(set(dict(pairs).values()))
     assert keeps_clashing_columns(printed) and "Exchange" not in plan_of(printed)

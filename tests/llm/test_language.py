@@ -13,7 +13,13 @@ from tallyhouse.llm.language import (
 from tallyhouse.llm.queries import document_languages, read_table
 from tallyhouse.operators.frames import literal_rows
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 
 LESSONS = {
     "en": "The king was thinking of the things that no one was singing.",
@@ -49,20 +55,28 @@ def plain_prediction(text):
     totals, scored = dict.fromkeys(LESSONS, 0.0), 0
     for word in words(text):
         for size in (0, 5, 4, 3, 2, 1):
-            known = [part for part in features(word, size) if any(counts[n, size][part] for n in LESSONS)]
+            known = [
+                part for part in features(word, size) if any(counts[n, size][part] for n in LESSONS)
+            ]
             for language in LESSONS:
                 table = counts[language, size]
-                gains = (math.log1p(table[part] / table.total() / UNSEEN_FREQUENCY) for part in known)
+                gains = (
+                    math.log1p(table[part] / table.total() / UNSEEN_FREQUENCY) for part in known
+                )
                 totals[language] += sum(gain / len(known) for gain in gains)
             if known:
                 scored += 1
                 break
     best = max(totals, key=totals.get)
-    return best, scored / len(words(text)) / sum(math.exp(n - totals[best]) for n in totals.values())
+    return best, scored / len(words(text)) / sum(
+        math.exp(n - totals[best]) for n in totals.values()
+    )
 
 
 def test_known_words_and_backed_off_ones_are_scored_as_defined(spark, model):
-    texts = ["no", "KING", "ringing", "estación", "no привет", "мир", *(prose(n, 2) for n in range(60))]
+    texts = [
+        "no", "KING", "ringing", "estación", "no привет", "мир", *(prose(n, 2) for n in range(60))
+    ]
     predicted = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in predicted[1:4]] == ["en", "en", "es"]
     for row in predicted:
@@ -71,7 +85,9 @@ def test_known_words_and_backed_off_ones_are_scored_as_defined(spark, model):
 
 
 def test_held_out_documents_are_identified(spark, medium_data):
-    predicted = document_languages(spark, medium_data).join(read_table(spark, medium_data), "doc_id")
+    predicted = document_languages(spark, medium_data).join(
+        read_table(spark, medium_data), "doc_id"
+    )
     outcomes = rows_of(predicted.where("held_out").selectExpr("lang = lang_pred"))
     assert 200 < len(outcomes) < 300 and outcomes.count((True,)) >= 0.98 * len(outcomes)
 
@@ -84,12 +100,16 @@ def test_the_sample_bounds_the_model_and_keeps_a_rare_language(spark):
 
 
 def test_odd_rows(spark, model):
-    rows = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, "12 \u0301!"), (10, "мир")]), "score")
+    rows = with_clashing_columns(
+        documents(spark, [*ODD_ROWS, (9, "12 \u0301!"), (10, "мир")]), "score"
+    )
     predicted = identify_languages(rows, model)
     undetermined = predicted.where("lang_pred = 'und' AND score = 0").select("doc_id")
     assert_same_rows(undetermined, [(1,), (2,), (3,), (None,), (9,)])
     assert keeps_clashing_columns(predicted)
-    assert_same_rows(keep_identified(rows, model)[["doc_id"]], [(n,) for n in (None, 4, 4, 5, 5, 6, 8)])
+    assert_same_rows(
+        keep_identified(rows, model)[["doc_id"]], [(n,) for n in (None, 4, 4, 5, 5, 6, 8)]
+    )
 
 
 def test_nothing_to_learn_from_or_to_identify(spark, model):

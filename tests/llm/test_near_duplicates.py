@@ -26,7 +26,8 @@ def by_every_pair(texts, minhash):
 
     sets, roots = [shingles(text) for text in texts], list(range(len(texts)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if roots[a] != roots[b] and 100 * len(one & other) >= minhash.min_percent * len(one | other) > 0:
+        is_linked = 100 * len(one & other) >= minhash.min_percent * len(one | other) > 0
+        if is_linked and roots[a] != roots[b]:
             low, high = sorted((roots[a], roots[b]))
             roots = [low if root == high else root for root in roots]
     return [(n, len(sets[n]), root, root == n) for n, root in enumerate(roots)]
@@ -41,7 +42,9 @@ def test_signatures_estimate_the_overlap():
     assert (MinHash().band_rows, MinHash(min_percent=85).band_rows) == (6, 7)
 
 
-@pytest.mark.parametrize(("minhash", "block", "tile"), [(MinHash(), 64, 500), (MinHash(3, 85), 3, 20)])
+@pytest.mark.parametrize(
+    ("minhash", "block", "tile"), [(MinHash(), 64, 500), (MinHash(3, 85), 3, 20)]
+)
 def test_groups_agree_with_comparing_every_pair(spark, like_a_cluster, minhash, block, tile):
     draw = random.Random(10)
     crowd = [edited(prose(0, 100), *draw.sample(range(30), draw.randint(0, 5))) for _ in range(250)]

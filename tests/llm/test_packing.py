@@ -125,4 +125,6 @@ def test_no_documents_and_impossible_pieces(spark):
     pieces = cut_into_pieces(documents(spark, []), tokenizer_file(PACKING_TOKENIZER))
     assert rows_of(pack_pieces(pieces)) == []
     with pytest.raises(ValueError, match="2 pieces"):
-        pack_pieces(literal_rows(spark, [(1, 0, 11), (2, 0, None), (3, 0, 10)], PIECES), capacity=10)
+        pack_pieces(
+            literal_rows(spark, [(1, 0, 11), (2, 0, None), (3, 0, 10)], PIECES), capacity=10
+        )

@@ -15,7 +15,13 @@ from tallyhouse.llm.personal_data import (
 )
 from tallyhouse.llm.spans import detect
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+)
 
 
 def digits(text):

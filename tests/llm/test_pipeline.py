@@ -43,7 +43,9 @@ def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, folder)
         assert_same_rows(docs.select("doc_id"), zip(left))
         assert docs.dtypes == columns
     assert keeps_clashing_columns(docs)
-    assert rows_of(docs.where("doc_id = 21").select("text", "n_chars")) == [(prose(21), len(prose(21)))]
+    assert rows_of(docs.where("doc_id = 21").select("text", "n_chars")) == [
+        (prose(21), len(prose(21)))
+    ]
     packed = corpus_pipeline.pack(spark, docs, folder)
     assert_same_rows(packed.where("piece = 0").select("doc_id"), zip(left))
 

@@ -11,7 +11,8 @@ from tests.llm.test_secret_scan import plain_secrets
 @pytest.mark.parametrize("name", ["url_verdicts", "near_duplicate_groups", "deduplicated_lines"])
 def test_query_matches_its_sql(spark, medium_data, name):
     views = "".join(
-        f"CREATE VIEW {table} AS FROM '{medium_data}/{table}.parquet';" for table in ("documents", "pages")
+        f"CREATE VIEW {table} AS FROM '{medium_data}/{table}.parquet';"
+        for table in ("documents", "pages")
     )
     result = getattr(queries, name)(spark, medium_data)
     assert_matches_sql(result, views + queries.sql_definition(name), medium_data)
@@ -40,7 +41,9 @@ def test_span_reports_hold_every_pattern_match_and_spare_clean_texts(
 
 
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, medium_data):
-    items = [row.text.lower() for row in queries.read_table(spark, medium_data, "benchmark").collect()]
+    items = [
+        row.text.lower() for row in queries.read_table(spark, medium_data, "benchmark").collect()
+    ]
     docs = queries.read_table(spark, medium_data).collect()
     expected = {row.doc_id: any(item in row.text.lower() for item in items) for row in docs}
     found = queries.benchmark_leaks(spark, medium_data).select("doc_id", "contaminated")

@@ -17,7 +17,8 @@ def in_one_pass(texts, window):
             if contents in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(contents)
-        yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone), len(lines), len(gone)
+        kept = "\n".join(line for n, line in enumerate(lines) if n not in gone)
+        yield doc_id, kept, len(lines), len(gone)
 
 
 def test_the_first_occurrence_stays_and_overlapping_later_ones_merge(spark):
@@ -44,7 +45,9 @@ def test_a_text_with_very_many_repeats_takes_linear_time(spark):
 
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, "a\nb\nc\nd"), (9, "a\nb\nc"), (9, "a\nb\nc")]
-    cleaned = remove_repeated_lines(with_clashing_columns(documents(spark, rows), "n_lines", "first"))
+    cleaned = remove_repeated_lines(
+        with_clashing_columns(documents(spark, rows), "n_lines", "first")
+    )
     assert_same_rows(cleaned.select("doc_id", "text"), [*ODD_ROWS, (None, "d"), *rows[-2:]])
     assert rows_of(cleaned.where("text IS NULL").select("n_lines", "n_removed")) == [(0, 0)] * 2
     assert keeps_clashing_columns(cleaned)

@@ -13,8 +13,12 @@ from tallyhouse.llm.spans import detect
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, keeps_clashing_columns, with_clashing_columns
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PLAIN_RULES = {
+    "assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)
+}
 NAME_PARTS = "get set user account handler factory request buffer index string config list".split()
 
 
@@ -51,7 +55,9 @@ def test_the_encoding_is_the_smallest_alphabet_that_spells_the_token():
 @pytest.mark.parametrize("encoding", ["hex", "base32", "base64"])
 @pytest.mark.parametrize("length", [20, 64])
 def test_random_keys_get_nearly_even_p_values(encoding, length):
-    p_values = randomness(keys(encoding, length, 4000), np.full(4000, list(ALPHABETS).index(encoding)))
+    p_values = randomness(
+        keys(encoding, length, 4000), np.full(4000, list(ALPHABETS).index(encoding))
+    )
     assert np.quantile(p_values, [0.1, 0.5, 0.9]) == pytest.approx([0.1, 0.5, 0.9], abs=0.06)
 
 
@@ -72,7 +78,9 @@ def test_the_threshold_rises_with_the_share_of_tokens_that_are_not_random():
     random_tokens, names = np.full(BINS, 10.0), 5000 * 0.8 ** np.arange(BINS)
     assert lowest_bin(random_tokens, 0.05) == 1
     lowest = lowest_bin(random_tokens + names, 0.05)
-    false_shares = [names[n:].sum() / (names + random_tokens)[n:].sum() for n in (lowest, lowest - 1)]
+    false_shares = [
+        names[n:].sum() / (names + random_tokens)[n:].sum() for n in (lowest, lowest - 1)
+    ]
     assert false_shares[0] <= 0.05 < false_shares[1]
 
 
@@ -81,7 +89,9 @@ def test_keys_are_found_among_long_names_with_few_false_discoveries(spark):
     names = ["".join(map(str.title, draw.sample(NAME_PARTS, 5))) for _ in range(3000)]
     planted = keys("base62", 28, 150) + keys("base64", 40, 150)
     found = find_secrets(documents(spark, [f"é {token}." for token in planted + names]))
-    flagged = [doc_id for (doc_id,) in rows_of(found.where("redacted_text = 'é [random].'")[["doc_id"]])]
+    flagged = [
+        doc_id for (doc_id,) in rows_of(found.where("redacted_text = 'é [random].'")[["doc_id"]])
+    ]
     caught = sum(doc_id < len(planted) for doc_id in flagged)
     assert caught >= 0.95 * len(planted) and caught >= 0.95 * len(flagged)
 
@@ -90,8 +100,11 @@ def test_odd_rows(spark):
     assigned = f'say token = "{keys("hex", 40, 1)[0]}" 😀'
     rows = [*ODD_ROWS, (None, assigned), (None, assigned)]
     found = find_secrets(with_clashing_columns(documents(spark, rows), "spans"))
-    assert_same_rows(found.select("doc_id", "redacted_text"), ODD_ROWS + [(None, 'say [assign]" 😀')] * 2)
-    assert rows_of(found.where("size(spans) > 0").select("spans.kind")) == [(["assign", "hex"],)] * 2
+    assert_same_rows(
+        found.select("doc_id", "redacted_text"), ODD_ROWS + [(None, 'say [assign]" 😀')] * 2
+    )
+    kinds = found.where("size(spans) > 0").select("spans.kind")
+    assert rows_of(kinds) == [(["assign", "hex"],)] * 2
     assert keeps_clashing_columns(found)
 
 

@@ -47,7 +47,9 @@ def test_a_tokenizer_that_splits_otherwise_is_refused(tmp_path):
 
 def test_counts_of_a_corpus_are_the_librarys_and_need_no_shuffle(spark, small_data):
     counted = token_counts(spark, small_data)
-    assert_same_rows(counted, library_counts(rows_of(read_table(spark, small_data)[["doc_id", "text"]])))
+    assert_same_rows(
+        counted, library_counts(rows_of(read_table(spark, small_data)[["doc_id", "text"]]))
+    )
     assert "Exchange" not in plan_of(counted)
 
 
