@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage is a function of a session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given.
+A stage is a function of a session, the documents that the stage before it kept, and the data
+folder. All but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +33,12 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(row.n_chars))
-    return cleaned.where(~changed | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+    kept = cleaned.where(~changed | F.col("text").rlike(r"\S"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose five-word shingles overlap by 80 percent, and only once.
+    """Keep the least id, once, of each group whose five-word shingles overlap by 80 percent.
 
     Rows without an id or without words belong to no group and stay.
     """
@@ -50,7 +51,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in sequences of 2,048 tokens. A null or empty text is just its end token."""
+    """Lay every row out in sequences of 2,048 tokens. A null or empty text is one end token."""
     return sequence_layout(docs)
 
 
