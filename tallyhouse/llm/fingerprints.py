@@ -9,13 +9,15 @@ A fingerprint is the sorted set of a text's chunks. Each is one 64-bit number, w
 chunk's length less one and whose other bytes are its digest.
 """
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import distinct, lists_of, offsets_of, random_words
-from tallyhouse.llm.frames import per_text, with_fields
+from tallyhouse.llm.frames import named, per_text, with_fields
 from tallyhouse.llm.texts import TextBatch
 
 MIN_BYTES, NORMAL_BYTES, MAX_BYTES = 16, 64, 256
@@ -33,8 +35,21 @@ def add_fingerprint(
 
     Equal texts have equal fingerprints, and a null or empty text has an empty one.
     """
-    fingerprint = per_text(_fingerprints, "array<bigint>", text_column)
-    return with_fields(docs, F.struct(fingerprint.alias(name)), [name])
+    return _with_fingerprints(docs, {name: text_column})
+
+
+def compare_texts(rows: DataFrame, others: Sequence[str], text_column: str = "text") -> DataFrame:
+    """Measure how much of each row's text survives in its ``others``, such as later versions.
+
+    Adds the text's ``fingerprint``, and for each other text column ``<other>_fingerprint`` and the
+    :func:`containment` ``near_<other>``.
+    """
+    theirs = {f"{other}_fingerprint": other for other in others}
+    printed = _with_fingerprints(rows, {"fingerprint": text_column, **theirs})
+    own = F.col("fingerprint")
+    return printed.withColumns(
+        {f"near_{other}": containment(own, named(name)) for name, other in theirs.items()}
+    )
 
 
 def containment(fingerprint: Column, other: Column) -> Column:
@@ -69,6 +84,11 @@ def chunk_starts(batch: TextBatch) -> np.ndarray:
     return np.array(starts, np.int64)
 
 
+def _with_fingerprints(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+    prints = (per_text(_fingerprints, "array<bigint>", texts[name]).alias(name) for name in texts)
+    return with_fields(rows, F.struct(*prints), texts)
+
+
 def _fingerprints(texts: pa.Array) -> pa.Array:
     batch = TextBatch(texts)
     starts, ends, offsets = batch.cut(chunk_starts(batch))

@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import fingerprints
-from tallyhouse.llm.fingerprints import add_fingerprint, chunk_starts, containment, fingerprint_text
+from tallyhouse.llm.fingerprints import (
+    add_fingerprint,
+    chunk_starts,
+    compare_texts,
+    fingerprint_text,
+)
 from tallyhouse.llm.texts import TextBatch
 from tallyhouse.operators.frames import literal_rows
 from tests.comparing import plan_of, rows_of
@@ -30,8 +35,7 @@ def plain_chunks(text):
 
 def contained(spark, pairs):
     texts = literal_rows(spark, pairs, "one string, other string")
-    both = add_fingerprint(add_fingerprint(texts, "one", "one"), "other", "other")
-    return [share for (share,) in rows_of(both.select(containment(F.col("one"), F.col("other"))))]
+    return [row.near_other for row in compare_texts(texts, ["other"], "one").collect()]
 
 
 def test_chunks_are_those_of_rolling_byte_by_byte():
