@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, written
 
 TILE_ROWS = 500
 
+# A row with up to this many matches is multiplied where it is. Beyond that the work is dealt out.
+LOCAL_COPIES = 32
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -28,6 +31,44 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def multiplying_join(
+    rows: DataFrame, dimension: DataFrame, on: str, how: str = "inner", tile_rows: int = 100
+) -> DataFrame:
+    """An inner or left :func:`lookup` in a dimension whose keys may repeat any number of times.
+
+    Adaptive execution judges skew by a join's input, so it overlooks a key whose input is modest
+    and whose output is huge. The dimension is therefore counted first. Both sides of a key with
+    many copies are cut into parts of about ``tile_rows``, and the pairs of parts go to different
+    tasks. All other keys are joined as usual.
+    """
+    repeated = dimension.where(F.col(on).isNotNull()).groupBy(on).agg(F.count("*").alias("_theirs"))
+    repeated = repeated.where(F.col("_theirs") > LOCAL_COPIES)
+    if repeated.isEmpty():
+        return lookup(rows, dimension, on, how)
+    grid = lookup(rows, repeated, on).groupBy(on, "_theirs").agg(F.count("*").alias("_ours"))
+    grid = written(grid)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        draw = F.xxhash64(*side.columns, F.spark_partition_id())
+        own_part = F.pmod(draw, F.ceil(F.col(own) / tile_rows))
+        every_part = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / tile_rows) - 1))
+        placed = lookup(side, grid, on).withColumn(own, own_part).withColumn(other, every_part)
+        return placed.repartition(tasks, on, "_ours", "_theirs")
+
+    ours, theirs = tiles(rows, "_ours", "_theirs"), tiles(dimension, "_theirs", "_ours")
+    tiled = ours.join(theirs, [on, "_ours", "_theirs"]).drop("_ours", "_theirs")
+    return lookup(lookup(rows, grid, on, "left_anti"), dimension, on, how).unionByName(tiled)
+
+
+def spread_copies(rows: DataFrame, copies: Column, name: str, unique_key: str) -> DataFrame:
+    """Each row ``copies`` times, numbered from 0 in column ``name``, evenly over all tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = rows.withColumn(name, F.explode(F.sequence(F.lit(0), copies - 1, F.lit(TILE_ROWS))))
+    tile = F.sequence(F.col(name), F.least(F.col(name) + TILE_ROWS, copies) - 1)
+    return tiles.repartition(tasks, unique_key, name).withColumn(name, F.explode(tile))
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
     """The rows, checkpointed and measured, and marked to be broadcast or else to be shuffled.
 
@@ -41,9 +82,8 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = 32 * 1024 * 1024) -> Da
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 
-    Adaptive execution judges skew by a join's input, so it overlooks a key whose input is modest
-    and whose output is huge. Here the right rows of each key are hashed into tiles of about
-    ``tile_rows``, every left row visits each tile of its key, and tiles go to different tasks.
+    The right rows of each key are hashed into tiles of about ``tile_rows``, every left row visits
+    each tile of its key, and tiles go to different tasks. The left side is evaluated only once.
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = right.groupBy(on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))

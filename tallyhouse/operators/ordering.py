@@ -6,7 +6,8 @@ are sampled and differ from one evaluation to the next, which is why the sorted
 checkpointed before anything is derived from their place.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,11 +37,60 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) ->
     # One row per partition of the sort, however many rows there are.
     sizes = dict(placed.groupBy("_range").count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    first = F.get(F.expr(f"array({', '.join(f'{first}L' for first in firsts)})"), "_range")
-    number = first + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    number = _of_range(firsts) + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.select(number.alias(name), *rows.columns)
 
 
+def place_in_groups(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], weight: Column
+) -> DataFrame:
+    """Sort by group and within it, and say where each row then stands.
+
+    That adds ``weight_before``, the total weight of all earlier rows, the row's ``group_index``
+    from 0, and its ``group_size``. A group may span ranges: each range reports its first and last
+    group, which is all that its neighbours need to know.
+    """
+    order = [*group_by, *order_by]
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*order, "_origin")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    peers = Window.partitionBy("_range").orderBy(*group_by)
+    placed = checkpoint(
+        ranged.withColumn("_range", F.spark_partition_id())
+        .withColumns({"_row": F.row_number().over(so_far), "_weight": F.sum(weight).over(so_far)})
+        .withColumns({"_first": F.rank().over(peers), "_last": F.count("*").over(peers)})
+    )
+    edge = F.struct(F.struct(*group_by), F.col("_last") - F.col("_first") + 1)
+    summaries = placed.groupBy("_range").agg(
+        F.max("_row"), F.max("_weight"), F.min_by(edge, "_row"), F.max_by(edge, "_row")
+    )
+    # One row per range, however many rows there are.
+    by_range = {number: summary for number, *summary in summaries.collect()}
+    empty = (0, 0, (None, 0), (None, 0))
+    sizes, weights, heads, tails = zip(
+        *(by_range.get(number, empty) for number in range(max(by_range, default=0) + 1))
+    )
+    group_rows, earlier = Counter(), []
+    for head, tail in zip(heads, tails):
+        earlier.append(group_rows[head[0]])
+        group_rows.update(dict([head, tail]))
+
+    in_head, in_tail = F.col("_first") == 1, F.col("_last") == _of_range(sizes)
+    index = F.col("_row") - F.col("_first") + F.when(in_head, _of_range(earlier)).otherwise(0)
+    size = (
+        F.when(in_head, _of_range(group_rows[group] for group, _ in heads))
+        .when(in_tail, _of_range(group_rows[group] for group, _ in tails))
+        .otherwise(F.col("_last") - F.col("_first") + 1)
+    )
+    before = _of_range(accumulate(weights, initial=0)) + F.col("_weight") - weight
+    return placed.select(
+        *rows.columns,
+        before.alias("weight_before"),
+        index.alias("group_index"),
+        size.alias("group_size"),
+    )
+
+
 def running_totals(
     rows: DataFrame, order_by: Order, sums: Mapping[str, Column], group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,3 +131,8 @@ def top_rows(rows: DataFrame, group_by: Sequence[str], order_by: Order, count: i
     rank = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     ranked = rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
     return ranked.withColumn("rank_no", F.col("rank_no").cast("bigint"))
+
+
+def _of_range(values: Iterable[int]) -> Column:
+    """The value at the place of the row's ``_range``."""
+    return F.get(F.expr(f"array({', '.join(f'{value}L' for value in values)})"), "_range")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_week, week_start
 from tallyhouse.functions.measures import money_sum, or_one
-from tallyhouse.operators.frames import spread
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, multiplying_join
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import star
 from tallyhouse.plans.master import current_branches, served_customers
@@ -56,8 +55,8 @@ def logistics(
     levels = lookup(
         stock_facts.where(period.in_days("fecha_cierre")), _filters(distributors), "distribuidor"
     )
-    levels = lookup(levels, products, "sku")
-    levels = lookup(levels, branches.select(branch_key, "ciudad", "provincia"), branch_key)
+    places = branches.select(branch_key, "ciudad", "provincia")
+    levels = multiplying_join(multiplying_join(levels, products, "sku"), places, branch_key)
     return levels.select(
         "ciudad",
         "distribuidor",
@@ -80,10 +79,7 @@ def logistics_from_feeds(
 ) -> DataFrame:
     """The logistics mart without a star, joined on branch codes instead of ids."""
     levels = stock.select("sucursal", "fecha_cierre", "sku", "stock", "distribuidor")
-    if grain is Grain.ROW:
-        levels, branches = spread(levels.where(period.in_days("fecha_cierre"))), master
-    else:
-        branches = current_branches(master, "provincia", "ciudad")
+    branches = master if grain is Grain.ROW else current_branches(master, "provincia", "ciudad")
     products = star.dim_product(stock, grain)
     return logistics(levels, branches, star.dim_distributor(master), products, period, "sucursal")
 
@@ -128,6 +124,7 @@ def marketing_from_feeds(
 
     lines = sales.where(period.in_weeks("fecha_cierre"))
     lines = lines.withColumn("semana_inicio", week_start("fecha_cierre"))
+    lines = _summed(lines, "sucursal", "cliente", "sku", "semana_inicio")
     lines = lookup(lines, star.copies_per_code(master, "sucursal", "copies"), "sucursal", "left")
     by_customer = _summed(lines, "cliente", "sku", "semana_inicio", times=or_one("copies"))
 

@@ -7,12 +7,13 @@ matches nothing.
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_week, week_start
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import number_rows, top_rows
+from tallyhouse.functions.measures import or_one
+from tallyhouse.operators.joins import LOCAL_COPIES, lookup, multiplying_join, spread_copies
+from tallyhouse.operators.ordering import number_rows, place_in_groups, top_rows
 from tallyhouse.operators.picking import first_known
 from tallyhouse.plans.master import current_rows
 
@@ -102,27 +103,50 @@ def fact_sales(
 
     A line whose code is unknown stays, with a null id; a product that was never stocked gives a
     null ``sku``. The distributor is the customer's.
+
+    Repeated codes multiply a line, but only the lines are sorted. A code's ids are consecutive, so
+    every copy's ids follow from its line's place, and the copies are made last. Among the lines of
+    one date, customer, product and branch they run by branch id, customer id and then line.
     """
-    lines = lookup(sales, products.select("sku", F.col("sku").alias("known_sku")), "sku", "left")
-    lines = lookup(
-        lines, customers.select("cliente", "cliente_id", "distribuidor"), "cliente", "left"
-    )
-    lines = lookup(lines, branches.select("sucursal", "sucursal_id"), "sucursal", "left")
-    order = ["fecha_cierre", "cliente", "sku", "sucursal_id", "cliente_id", *SALE_DETAILS]
-    return number_rows(lines.select(*order, "known_sku", "distribuidor"), order, "venta_id").select(
-        "venta_id",
-        "sucursal_id",
-        "cliente_id",
-        "fecha_cierre",
-        F.col("known_sku").alias("sku"),
+    lines = lookup(sales, copies_per_code(products, "sku", "products"), "sku", "left")
+    lines = lookup(lines, _id_ranges(branches, "sucursal", "branches"), "sucursal", "left")
+    least, greatest = (pick(F.struct("distribuidor")) for pick in (F.min, F.max))
+    served_by = least.distribuidor.alias("distribuidor"), (least != greatest).alias("is_shared")
+    customer_ids = _id_ranges(customers, "cliente", "customers", *served_by)
+    lines = lookup(lines, customer_ids, "cliente", "left")
+    group = ["fecha_cierre", "cliente", "sku", "sucursal_id"]
+    factors = ["branches", "customers", "products"]
+    lines = lines.select(
+        *group,
         *SALE_DETAILS,
+        "cliente_id",
         "distribuidor",
+        F.coalesce("is_shared", F.lit(False)).alias("is_shared"),
+        F.col("products").isNotNull().alias("is_stocked"),
+        *(or_one(name).alias(name) for name in factors),
+    )
+    copies = F.expr(" * ".join(factors))
+    lines = place_in_groups(lines, group, SALE_DETAILS, copies)
+
+    def dealt_out(chosen: DataFrame) -> DataFrame:
+        return _fact_rows(spread_copies(chosen, copies, "copy", "weight_before"))
+
+    # Only the copies of a code that several distributors share must look theirs up.
+    plain, shared = lines.where("NOT is_shared"), dealt_out(lines.where("is_shared"))
+    distributors = customers.select("cliente_id", "distribuidor")
+    every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
+    return (
+        _fact_rows(plain.where(copies <= LOCAL_COPIES).withColumn("copy", every_copy))
+        .union(dealt_out(plain.where(copies > LOCAL_COPIES)))
+        .union(lookup(shared.drop("distribuidor"), distributors, "cliente_id", "left"))
     )
 
 
 def fact_stock(stock: DataFrame, branches: DataFrame) -> DataFrame:
     """Stock levels with their branch's id, which is null for an unknown branch."""
-    levels = lookup(stock, branches.select("sucursal", "sucursal_id"), "sucursal", "left")
+    levels = stock.select("sucursal", "fecha_cierre", "sku", "stock", "distribuidor")
+    ids = branches.select("sucursal", "sucursal_id")
+    levels = multiplying_join(levels, ids, "sucursal", "left")
     return levels.select("sucursal_id", "fecha_cierre", "sku", "stock", "distribuidor")
 
 
@@ -143,6 +167,26 @@ def copies_per_code(dimension: DataFrame, code: str, name: str) -> DataFrame:
     return dimension.groupBy(code).agg(F.count("*").alias(name))
 
 
+def _id_ranges(dimension: DataFrame, code: str, name: str, *more: Column) -> DataFrame:
+    """Each code with its first id, and the number of its ids as ``name``."""
+    first = F.min(f"{code}_id").alias(f"{code}_id")
+    return dimension.groupBy(code).agg(first, F.count("*").alias(name), *more)
+
+
+def _fact_rows(copies: DataFrame) -> DataFrame:
+    """The fact row for each ``copy`` of a line. A copy's ``pair`` is its branch and customer."""
+    return copies.withColumn("pair", F.expr("copy DIV products")).selectExpr(
+        """weight_before - group_index * branches * customers * products
+            + (pair * group_size + group_index) * products + copy % products + 1 AS venta_id""",
+        "sucursal_id + pair DIV customers AS sucursal_id",
+        "cliente_id + pair % customers AS cliente_id",
+        "fecha_cierre",
+        "IF(is_stocked, sku, NULL) AS sku",
+        *SALE_DETAILS,
+        "distribuidor",
+    )
+
+
 def _numbered(master: DataFrame, code: str, description: Sequence[str], grain: Grain) -> DataFrame:
     if grain is Grain.KEY:
         master = current_rows(master.where(F.col(code).isNotNull()), [code], description)

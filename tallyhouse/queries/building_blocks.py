@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.jobs import layers, raw
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, multiplying_join
 from tallyhouse.operators.ordering import number_rows, sort_rows
 from tallyhouse.operators.picking import first_known
 from tallyhouse.period import DEFAULT_PERIOD
@@ -20,9 +20,10 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def sink_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales as the raw table, creating its namespace, and read them back."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(SALES.table, read_sales(spark, data_dir).select(*SALES.columns))
+    """Store the period's sales as a new raw table, refresh it with all sales, and read it back."""
+    sales, warehouse = read_sales(spark, data_dir).select(*SALES.columns), Warehouse.scratch(spark)
+    warehouse.replace(SALES.table, sales.where(DEFAULT_PERIOD.in_days("fecha_cierre")))
+    warehouse.replace(SALES.table, sales)
     return warehouse.read(SALES.table)
 
 
@@ -60,16 +61,16 @@ def filter_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_left_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with each description of their product, or with nulls for an unknown one."""
     sales = read_sales(spark, data_dir).select(*SALES.columns)
-    return lookup(sales, star.dim_product(read_stock(spark, data_dir)), "sku", "left")
+    return multiplying_join(sales, star.dim_product(read_stock(spark, data_dir)), "sku", "left")
 
 
 def join_inner_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales joined to customer, distributor, product and date. Lines without a match drop."""
     master, sales, stock = read_feeds(spark, data_dir)
     lines = sales.select("fecha_cierre", "cliente", "sku", "venta_importe")
-    lines = lookup(lines, master.select("cliente", "distribuidor", "ciudad"), "cliente")
+    lines = multiplying_join(lines, master.select("cliente", "distribuidor", "ciudad"), "cliente")
     lines = lookup(lines, star.dim_distributor(master).drop("provincia", "ciudad"), "distribuidor")
-    lines = lookup(lines, star.dim_product(stock), "sku")
+    lines = multiplying_join(lines, star.dim_product(stock), "sku")
     return lookup(lines, star.dim_date(sales, stock), "fecha_cierre")
 
 

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.frames import spread
 from tallyhouse.operators.ordering import sort_rows
 from tallyhouse.plans import marts, star
 from tallyhouse.plans.star import Grain
@@ -90,4 +89,4 @@ def _fact_sales(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     master, sales, stock = read_feeds(spark, data_dir)
     numbered = [partial(star.dim_branch, master, grain), partial(star.dim_customer, master, grain)]
     branches, customers = concurrently(spark, numbered)
-    return star.fact_sales(spread(sales), branches, customers, star.dim_product(stock, grain))
+    return star.fact_sales(sales, branches, customers, star.dim_product(stock, grain))

@@ -13,8 +13,8 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import literal_rows, thinned
 from tallyhouse.operators.history import versions
 from tallyhouse.operators.itemsets import frequent_itemsets
-from tallyhouse.operators.joins import lookup, lookup_as_of, tiled_join
-from tallyhouse.operators.ordering import number_rows, running_totals, sort_rows
+from tallyhouse.operators.joins import lookup, lookup_as_of, multiplying_join, tiled_join
+from tallyhouse.operators.ordering import number_rows, place_in_groups, running_totals, sort_rows
 from tallyhouse.operators.proximity import join_nearby
 from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.operators.similarity import one_edit_apart
@@ -97,6 +97,24 @@ def test_a_tiled_join_equals_a_plain_join_and_spreads_its_hot_key(skewed):
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_multiplying_join_equals_a_plain_join(skewed, how):
+    left, right = skewed.select("key", "n"), skewed.where("key <=> 2 IS FALSE").drop("n")
+    joined = multiplying_join(left, right, "key", how, tile_rows=20)
+    assert_same_rows(joined, left.join(right, "key", how))
+
+
+def test_places_in_groups_that_span_ranges_equal_those_of_windows(skewed):
+    weight, group = F.col("n") % 4, Window.partitionBy("key")
+    expected = skewed.select(
+        "*",
+        F.sum(weight).over(Window.orderBy("key", "n")) - weight,
+        F.row_number().over(group.orderBy("n")) - 1,
+        F.count("*").over(group),
+    )
+    assert_same_rows(place_in_groups(skewed, ["key"], ["n"], weight), expected)
+
+
 def test_thinning_keeps_every_different_row_but_few_copies(skewed):
     keys = skewed.select("key").coalesce(2)
     assert_same_rows(thinned(keys).distinct(), keys.distinct())

@@ -11,7 +11,7 @@ from tallyhouse.jobs import layers
 from tallyhouse.plans import marts, reconciliation, star
 from tallyhouse.plans.master import current_customers
 from tallyhouse.plans.star import Grain
-from tallyhouse.queries import tables
+from tallyhouse.queries import building_blocks, tables
 from tallyhouse.sources.dataset import read_feeds
 from tests.building import feed_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -163,6 +163,7 @@ def test_ids_do_not_depend_on_the_order_of_the_input(spark, small_data, like_a_c
     [
         (tables.mart_logistics, marts.LOGISTICS_ORDER),
         (tables.mart_marketing, marts.MARKETING_ORDER),
+        (building_blocks.sort_mart, marts.LOGISTICS_ORDER),
     ],
 )
 def test_marts_come_sorted(spark, small_data, query, order):
