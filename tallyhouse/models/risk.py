@@ -3,20 +3,21 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, days_between
-from tallyhouse.functions.measures import if_positive, or_zero, sum_if
+from tallyhouse.functions.measures import if_positive, or_zero
 from tallyhouse.functions.text import canonical_label
 from tallyhouse.models.training import fit_probability, in_fixed_order
+from tallyhouse.operators.joins import lookup
 from tallyhouse.period import DEFAULT_PERIOD
 from tallyhouse.plans.customers import purchases
 from tallyhouse.plans.master import current_customers
 from tallyhouse.session import checkpoint, concurrently
 
-# The most used sale terms get a feature each. The others need none, as shares add up to 1.
-TERMS_FEATURES = 12
+# What a sale term says about debt is shrunk as if this many average customers had used it too.
+PRIOR_CUSTOMERS = 5
 
 
 def lapse_risk(
@@ -48,7 +49,7 @@ def debt_risk(master: DataFrame, sales: DataFrame, folds: int = 5) -> DataFrame:
     """Each buying customer's ``risk`` of overdue debt, judged from how it buys and pays.
 
     Customers are split into folds by a hash of their code, and each fold is scored by a model
-    trained on the others. Debt is the label and never a feature.
+    trained on the others. A customer's own debt never enters its features or its model.
     """
     fold = F.col("fold")
     labels = current_customers(master, "deuda_vencida").dropna().select(
@@ -56,11 +57,10 @@ def debt_risk(master: DataFrame, sales: DataFrame, folds: int = 5) -> DataFrame:
         F.pmod(F.xxhash64("cliente"), F.lit(folds)).alias("fold"),
         (F.col("deuda_vencida") > 0).alias("has_debt"),
     )
-    habits = _paying_habits(sales)
-    features = habits.drop("cliente").columns
-    examples = in_fixed_order(checkpoint(labels.join(habits, "cliente")), "cliente")
+    examples = in_fixed_order(checkpoint(_paying_habits(sales, labels, folds)), "cliente")
+    habits = ["volume", "line_amount", "return_share"]
     fits = [
-        partial(fit_probability, examples.where(fold != n), features, "has_debt")
+        partial(fit_probability, examples.where(fold != n), [*habits, f"terms_{n}"], "has_debt")
         for n in range(folds)
     ]
     risks = concurrently(sales.sparkSession, fits)
@@ -92,27 +92,59 @@ def _recent_habits(master: DataFrame, sales: DataFrame, cutoff: date, days: int)
     return habits.join(closed, "cliente", "left").fillna({"is_closed": 0})
 
 
-def _paying_habits(sales: DataFrame) -> DataFrame:
-    """Features of every customer in the sales: its volume, returns and mix of sale terms."""
+def _paying_habits(sales: DataFrame, labels: DataFrame, folds: int) -> DataFrame:
+    """The labelled buyers with their features: volume, returns and mix of sale terms.
+
+    Any number of terms becomes one feature per model, ``terms_<fold>``: how much more often than
+    average the users of the customer's terms have debt, weighted by its lines.
+    """
     lines = F.col("lines")
-    by_terms = checkpoint(
-        sales.where(F.col("cliente").isNotNull())
-        .groupBy("cliente", "condicion_venta")
+    by_terms = (
+        sales.groupBy("cliente", "condicion_venta")
         .agg(
             F.count("*").alias("lines"),
             F.count_if(F.col("venta_unidades") < 0).alias("returns"),
             F.sum(if_positive("venta_importe")).alias("amount"),
         )
-        .withColumn("terms", canonical_label("condicion_venta"))
+        .withColumn("terms", F.coalesce(canonical_label("condicion_venta"), F.lit("")))
     )
-    usage = by_terms.groupBy("terms").agg(F.sum(lines).alias("lines")).dropna()
-    common = [row.terms for row in usage.orderBy(lines.desc(), "terms").take(TERMS_FEATURES)]
-    return by_terms.groupBy("cliente").agg(
-        F.ln(F.sum(lines)).alias("volume"),
-        F.log1p(or_zero(F.sum("amount")) / F.sum(lines)).alias("line_amount"),
-        (F.sum("returns") / F.sum(lines)).alias("return_share"),
-        *(
-            (sum_if(F.col("terms") == terms, "lines") / F.sum(lines)).alias(f"terms_{n}")
-            for n, terms in enumerate(common)
-        ),
+    by_terms = checkpoint(lookup(by_terms, labels, "cliente"))
+    own_fold = (F.col("excess")[n][F.col("fold")] for n in range(folds))
+    return (
+        lookup(by_terms, _excess_debt_of_terms(by_terms, folds), "terms")
+        .groupBy(labels.columns)
+        .agg(
+            F.ln(F.sum(lines)).alias("volume"),
+            F.log1p(or_zero(F.sum("amount")) / F.sum(lines)).alias("line_amount"),
+            (F.sum("returns") / F.sum(lines)).alias("return_share"),
+            *(
+                F.round(F.sum(lines * excess) / F.sum(lines), 9).alias(f"terms_{n}")
+                for n, excess in enumerate(own_fold)
+            ),
+        )
     )
+
+
+def _excess_debt_of_terms(by_terms: DataFrame, folds: int) -> DataFrame:
+    """Per sale term, ``excess[m][n]``: its users' debt rate over average, without folds m and n.
+
+    So neither the fold that a model scores nor an example's own fold shapes the example's feature.
+    """
+    totals = by_terms.groupBy("cliente").agg(F.sum("lines").alias("all_lines"))
+    uses = lookup(by_terms, totals, "cliente").withColumn("use", F.expr("lines / all_lines"))
+    names = {"users": "true", "owing": "has_debt"}
+    per_fold = [
+        F.array(*(F.expr(f"sum(IF(fold = {n} AND {among}, use, 0))") for n in range(folds)))
+        for among in names.values()
+    ]
+    customers, debtors = ([n or 0 for n in sums] for sums in uses.agg(*per_fold).first())
+
+    def excess(*left_out: int) -> Column:
+        kept = [n for n in range(folds) if n not in left_out]
+        average = sum(debtors[n] for n in kept) / (sum(customers[n] for n in kept) or 1)
+        users, owing = (" + ".join(["0", *(f"{name}[{n}]" for n in kept)]) for name in names)
+        return F.expr(f"({owing} - {average:.9f} * ({users})) / ({users} + {PRIOR_CUSTOMERS})")
+
+    table = F.array(*(F.array(*(excess(m, n) for n in range(folds))) for m in range(folds)))
+    counted = uses.groupBy("terms").agg(*per_fold).toDF("terms", *names)
+    return counted.select("terms", table.alias("excess"))

@@ -3,15 +3,17 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.training import feature_vector, in_fixed_order
+from tallyhouse.models.training import in_fixed_order
 from tallyhouse.period import DEFAULT_PERIOD
 from tallyhouse.plans.customers import spending
 from tallyhouse.session import checkpoint
 
 MEASURES = ("amount", "purchase_days", "recency_days")
+ATTEMPTS = 10
 
 
 def customer_segments(
@@ -19,7 +21,9 @@ def customer_segments(
 ) -> DataFrame:
     """Each paying customer's ``segment``, numbered from 0 by ascending spend.
 
-    Segments are k-means clusters of the measures' standardised logarithms.
+    Segments are k-means clusters of the measures' standardised logarithms. Equal customers are one
+    weighted point, so that a crowd cannot take several seeds, and a fit that leaves a segment empty
+    is started again.
     """
     customers = checkpoint(spending(sales, as_of))
     logs = [F.log1p(name) for name in MEASURES]
@@ -28,8 +32,19 @@ def customer_segments(
         return customers.withColumn("segment", F.lit(0).cast("bigint"))
     # Rounding hides the order in which doubles were summed, so that reruns agree.
     point = [(log - round(mean, 9)) / (round(sd, 9) or 1) for log, (mean, sd) in zip(logs, moments)]
-    points = in_fixed_order(customers, "cliente").select(feature_vector(point))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    crowds = customers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("customers"))
+    crowds = in_fixed_order(crowds, "point")
+    training = crowds.select(array_to_vector("point").alias("features"), "customers")
+    wanted = min(segments, crowds.count())
+    for attempt in range(seed, seed + ATTEMPTS):
+        means = KMeans(k=segments, seed=attempt, maxIter=100, tol=0.01, weightCol="customers")
+        centres = sorted(centre.tolist() for centre in means.fit(training).clusterCenters())
+        nearest = _nearest([F.col("point")[axis] for axis in range(len(point))], centres)
+        if crowds.select(nearest).distinct().count() == wanted:
+            break
+    return customers.withColumn("segment", _nearest(point, centres))
+
+
+def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres))
-    return customers.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
+    return F.array_position(distances, F.array_min(distances)) - 1

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, week_start
+from tallyhouse.functions.measures import from_cents
 from tallyhouse.plans.customers import purchases
 
 # 2^13 HyperLogLog registers: at most 8 KiB per summary, and a standard error of about 1.1%.
 BUYER_SKETCH_BITS = 13
 
-# A quantile's position is off by at most the group's rows divided by this.
-QUANTILE_ACCURACY = 2_000
+# A KLL summary of this size takes about 200 KB and places a quantile within 0.04% of the rows.
+QUANTILE_SKETCH_SIZE = 8_192
 
 
 def weekly_buyer_sketches(sales: DataFrame) -> DataFrame:
@@ -34,15 +35,19 @@ def estimated_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the line amounts of each sender and month."""
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("venta_importe", fractions, QUANTILE_ACCURACY)
+    """Estimated percentiles of the line amounts of each sender and month.
+
+    The summaries hold whole cents, so every estimate is exactly an amount of its group.
+    """
+    cents = (F.col("venta_importe") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit([n / 100 for n in percents]))
     return (
         sales.dropna(subset=["fecha_cierre", "venta_importe"])
         .groupBy("sender", month_start("fecha_cierre").alias("month_start"))
         .agg(
             F.count("*").alias("sales_rows"),
-            *(estimates[n].alias(f"p{percent}") for n, percent in enumerate(percents)),
+            *(from_cents(estimates[n]).alias(f"p{percent}") for n, percent in enumerate(percents)),
         )
     )
 

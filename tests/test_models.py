@@ -165,3 +165,20 @@ def test_models_cope_with_next_to_no_data(spark, customers):
     assert len(rows_of(recommendations.recommend_products(sales))) == customers * (customers - 1)
     for scored in (risk.lapse_risk(master, sales), risk.debt_risk(master, sales)):
         assert scored.where(F.col("risk").between(0, 1)).count() == customers
+
+
+def test_debt_risk_learns_from_the_rarest_sale_terms(spark):
+    common = [(code, f"common {n}") for code in range(200) for n in range(12)]
+    rare = [(code, f"rare {code % 2}") for code in range(200)]
+    sales = feed_rows(spark, SALES, "cliente condicion_venta", common * 2 + rare)
+    debts = [(code, f"{code % 2}.00") for code in range(200)]
+    master = feed_rows(spark, MASTER, "cliente deuda_vencida", debts)
+    scored = risk.debt_risk(master, sales).toPandas()
+    assert area_under_roc(scored.risk, scored.has_debt) > 0.95
+
+
+def test_crowds_of_equal_customers_leave_no_segment_empty(spark):
+    amounts = [10, 1000, 100_000] * 3000 + list(range(20, 80))
+    lines = [("2025-11-03", code, f"{amount}.00") for code, amount in enumerate(amounts)]
+    sales = feed_rows(spark, SALES, "fecha_cierre cliente venta_importe", lines)
+    assert segments.customer_segments(sales).select("segment").distinct().count() == 5

@@ -47,3 +47,11 @@ def test_a_code_with_exactly_one_percent_is_heavy_but_null_never_is(spark):
     codes = [7] * 10 + [8] * 9 + [None] * 300 + list(range(1000, 1681))
     sales = feed_rows(spark, SALES, "cliente", [(code,) for code in codes])
     assert_same_rows(sketches.heavy_keys(sales), [("cliente", "7", 10, 1000)])
+
+
+def test_quantiles_of_the_largest_amounts_keep_every_cent(spark):
+    amounts = ["1234567890123456.78", "9999999999999999.99", "-9999999999999999.99"]
+    lines = [("2025-09-01", sender, amount) for sender, amount in enumerate(amounts)]
+    sales = feed_rows(spark, SALES, "fecha_cierre sender venta_importe", lines)
+    estimates = sketches.amount_quantiles(sales).selectExpr("string(p50)", "string(p99)")
+    assert_same_rows(estimates, zip(amounts, amounts))
