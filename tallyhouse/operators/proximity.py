@@ -6,17 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import cartesian_km, distance_km
-from tallyhouse.operators.joins import tiled_join
+from tallyhouse.operators.joins import lookup, tiled_join
 
 
 def join_nearby(
-    left: DataFrame, right: DataFrame, left_position: str, right_position: str, radius_km: float
+    left: DataFrame,
+    right: DataFrame,
+    left_position: str,
+    right_position: str,
+    radius_km: float,
+    differing: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Each left row with the right rows at most ``radius_km`` away, and their ``distance_km``.
 
     Space is cut into cubes a little over two radii wide. A right row lives in one cube, and a left
     row visits the eight around its nearest corner, which hold everything within the radius. A
     crowded cube is tiled over many tasks.
+
+    ``differing`` names a left and a right column with few values. Rows that agree in them are never
+    compared, because a left row only visits the other values that a cube holds.
     """
     edge = 2.001 * radius_km
 
@@ -30,8 +38,15 @@ def join_nearby(
         .withColumn("_step", F.explode(steps))
         .select(*left.columns, (F.col("_cube") + F.col("_step")).alias("_cube"))
     )
+    residents = right.withColumn("_cube", cube(right_position, 0))
+    if differing:
+        ours, theirs = map(F.col, differing)
+        present = residents.select("_cube", theirs.alias("_kind")).distinct()
+        visits = lookup(visits, present, "_cube").where(ours != F.col("_kind"))
+        visits = visits.withColumn("_cube", F.struct("_cube", "_kind")).drop("_kind")
+        residents = residents.withColumn("_cube", F.struct("_cube", theirs.alias("_kind")))
     return (
-        tiled_join(visits, right.withColumn("_cube", cube(right_position, 0)), "_cube")
+        tiled_join(visits, residents, "_cube")
         .drop("_cube")
         .withColumn("distance_km", distance_km(F.col(left_position), F.col(right_position)))
         .where(F.col("distance_km") <= radius_km)

@@ -1,6 +1,6 @@
 """Where the distributors' territories overlap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import distance_km, position
@@ -29,17 +29,18 @@ def overlapping_sites(master: DataFrame, radius_km: float = 1.0) -> DataFrame:
     points = checkpoint(_points(master))
     members = points.select("distribuidor", "position", "main", "sucursal").toDF(*_STAND, "member")
     stands = checkpoint(_stands(members))
-    near = join_nearby(points, stands, "position", "their_position", radius_km)
-    near = near.where(F.col("distribuidor") != F.col("their_distribuidor"))
+    rivals = ("distribuidor", "their_distribuidor")
+    near = join_nearby(points, stands, "position", "their_position", radius_km, rivals)
     mains_are_near = distance_km(F.col("main"), F.col("their_main")) <= radius_km
+    counted = checkpoint(_counted_by_stand(near, mains_are_near))
+    unsure = counted.where(F.col("unsure").isNotNull()).select(*SITE, "unsure.*")
     corrections = [
         (_sites_of_own_branch(points, members).where(mains_are_near), -1),
-        (_listed_neighbours(near.where(~mains_are_near), members), 1),
+        (_listed_neighbours(unsure, members), 1),
     ]
     changes = union_all(rows.select(*SITE, F.lit(n).alias("neighbours")) for rows, n in corrections)
     return (
-        _counted_by_stand(near)
-        .unionByName(changes, allowMissingColumns=True)
+        counted.unionByName(changes, allowMissingColumns=True)
         .groupBy(SITE)
         .agg(F.sum("neighbours").alias("neighbours"), F.min("nearest").alias("nearest"))
         .where(F.col("neighbours") > 0)
@@ -53,8 +54,12 @@ def overlapping_sites(master: DataFrame, radius_km: float = 1.0) -> DataFrame:
     )
 
 
-def _counted_by_stand(near: DataFrame) -> DataFrame:
-    """Per site and nearby stand: its heads if both are at their main positions, and its nearest."""
+def _counted_by_stand(near: DataFrame, mains_are_near: Column) -> DataFrame:
+    """The near pairs reduced, as they are made, to each site's head count and nearest neighbour.
+
+    Heads count if both are at their main positions. Only a stand that is ``unsure``, being near
+    through other positions alone, keeps a row of its own.
+    """
     at_mains = F.expr("position = main AND their_position = their_main")
     other = F.get(F.array_remove("least_two", F.col("sucursal")), 0)
     nearest = F.struct(
@@ -62,10 +67,9 @@ def _counted_by_stand(near: DataFrame) -> DataFrame:
         other.alias("other_sucursal"),
         F.col("their_distribuidor").alias("other_distribuidor"),
     )
-    return near.select(
-        *SITE,
-        F.when(at_mains, F.col("heads")).alias("neighbours"),
-        F.when(other.isNotNull(), nearest).alias("nearest"),
+    return near.groupBy(*SITE, F.when(~mains_are_near, F.struct(*_STAND)).alias("unsure")).agg(
+        F.sum(F.when(at_mains, F.col("heads"))).alias("neighbours"),
+        F.min(F.when(other.isNotNull(), nearest)).alias("nearest"),
     )
 
 
@@ -82,7 +86,7 @@ def _sites_of_own_branch(points: DataFrame, members: DataFrame) -> DataFrame:
 def _listed_neighbours(near: DataFrame, members: DataFrame) -> DataFrame:
     """Each site with the sites of other branches in its nearby stands, each once."""
     return (
-        lookup(near.select(*SITE, *_STAND).distinct(), members, _STAND)
+        lookup(near, members, _STAND)
         .where(F.col("member") != F.col("sucursal"))
         .select(*SITE, "member", "their_distribuidor")
         .distinct()
