@@ -22,6 +22,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ordering import sort_rows
@@ -35,6 +36,15 @@ _SLICE = "_slice"
 # Rows that were written without slices are filed under this mark and their version's number.
 _UNSLICED = "#"
 
+# The version in which a change to a keyed table was appended.
+_REVISION = "_revision"
+
+# Appended folders are folded into one when this many are of comparable size...
+FOLD_FOLDERS = 8
+
+# ...but without a key, a folder of this many rows gains nothing from being rewritten.
+SETTLED_ROWS = 100_000_000
+
 
 class TableError(Exception):
     """A table is missing, out of date, or not stored in the way that a change assumes."""
@@ -58,6 +68,10 @@ class _Version:
     schema: dict
     folders: dict[str, str]
     sources: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
+    appended_rows: dict[str, int] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    precedence: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -107,6 +121,10 @@ class Warehouse:
         sources = self._current(table).sources
         return [source for source, number in sources.items() if self.version(source) != number]
 
+    def notes(self, table: str) -> dict[str, str]:
+        """What the jobs that wrote a table recorded about it; empty if there is no such table."""
+        return self._current(table).notes if self.exists(table) else {}
+
     def slices(self, table: str) -> dict[str, str]:
         """The folder that holds each slice of a table; empty if there is no such table."""
         return self._current(table).folders if self.exists(table) else {}
@@ -115,18 +133,18 @@ class Warehouse:
         """A table as it is now, or some slices of it. Later changes do not affect the frame."""
         version = self._current(table)
         chosen = [name for name in version.folders if slices is None or name in slices]
-        paths = [self.locate(table, version.folders[name]) for name in chosen]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return self._scan(table, version, chosen)
 
-    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+    def replace(self, table: str, rows: DataFrame, layout: Layout = Layout(), **notes: str) -> None:
         """Create a table, or replace its rows and schema. A failure leaves it as it was."""
-        self._publish(table, self._write(table, rows, layout))
+        self._publish(table, replace(self._write(table, rows, layout), notes=notes))
 
     def replace_all(
         self,
         builders: Mapping[str, Callable[[], DataFrame]],
         layouts: Mapping[str, Layout] | None = None,
         built_from: Sequence[str] = (),
+        **notes: str,
     ) -> None:
         """Build independent tables side by side, and replace them only once all are written.
 
@@ -139,19 +157,43 @@ class Warehouse:
 
         written = concurrently(self.spark, [partial(write, table) for table in builders])
         for table, version in zip(builders, written):
-            self._publish(table, replace(version, sources=sources))
+            self._publish(table, replace(version, sources=sources, notes=notes))
 
     def replace_slices(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Replace, all at once, the slices that occur in ``rows``, and keep the others."""
         if layout.slice_by is None or any(_UNSLICED in name for name in self.slices(table)):
             raise TableError(f"table {table} is not stored in slices")
-        self._extend(table, rows, layout)
+        old = self._to_extend(table, rows)
+        folders = {**old.folders, **self._write(table, rows, layout).folders}
+        self._publish(table, replace(old, number=old.number + 1, folders=folders))
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows all at once. Unlike a replacement, doing it twice stores them twice."""
-        if not all(_UNSLICED in name for name in self.slices(table)):
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        precedence: Sequence[str] = (),
+        **notes: str,
+    ) -> None:
+        """Add rows all at once, at a cost that follows their number and not the table's size.
+
+        With a ``key`` the rows are changes. Readers then see one row per key: the greatest by the
+        ``precedence`` columns, and of those the one appended last.
+
+        Now and then the newest folders are folded into one. That keeps the number of folders, and
+        the number of times that a row is rewritten, logarithmic in the table's size.
+        """
+        old = self._to_extend(table, rows)
+        if not all(_UNSLICED in name for name in old.folders):
             raise TableError(f"table {table} is stored in slices")
-        self._extend(table, rows, Layout())
+        if old.number and (old.key, old.precedence) != (list(key), list(precedence)):
+            raise TableError(f"table {table} was not appended to by this key before")
+        new = replace(old, number=old.number + 1, key=list(key), precedence=list(precedence))
+        new = self._with_folder(table, new, rows, replaced=[])
+        if crowded := _to_fold(new):
+            folded = self._scan(table, new, crowded).hint("rebalance")
+            new = self._with_folder(table, new, folded, replaced=crowded)
+        self._publish(table, replace(new, notes={**old.notes, **notes}))
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of superseded, failed or unfinished writes, which the table does not read."""
@@ -159,13 +201,34 @@ class Warehouse:
         written = self._root.names(_entry(table, "data"))
         return [self.locate(table, f"data/{name}") for name in sorted(set(written) - used)]
 
-    def _extend(self, table: str, rows: DataFrame, layout: Layout) -> None:
+    def _scan(self, table: str, version: _Version, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        paths = [self.locate(table, version.folders[name]) for name in names]
+        if not version.key:
+            return self.spark.read.schema(schema).parquet(*paths)
+        changes = self.spark.read.schema(schema.add(_REVISION, "long")).parquet(*paths)
+        return self.spark.sql(_latest_rows(version, "{changes}"), changes=changes)
+
+    def _to_extend(self, table: str, rows: DataFrame) -> _Version:
         schema = _stored_schema(rows)
         old = self._current(table) if self.exists(table) else _Version(0, schema, {})
         if old.schema != schema:
             raise TableError(f"the new rows of {table} do not have its columns")
-        folders = {**old.folders, **self._write(table, rows, layout).folders}
-        self._publish(table, _Version(old.number + 1, old.schema, folders))
+        return old
+
+    def _with_folder(
+        self, table: str, version: _Version, rows: DataFrame, replaced: Sequence[str]
+    ) -> _Version:
+        if version.key:
+            rows = rows.withColumn(_REVISION, F.lit(version.number).cast("bigint"))
+        [(name, folder)] = self._write(table, rows, Layout()).folders.items()
+        count = self.spark.read.schema(rows.schema).parquet(self.locate(table, folder)).count()
+
+        def kept(by_name: dict) -> dict:
+            return {name: value for name, value in by_name.items() if name not in replaced}
+
+        folders, counts = kept(version.folders) | {name: folder}, kept(version.appended_rows)
+        return replace(version, folders=folders, appended_rows=counts | {name: count})
 
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> _Version:
         number, schema = self.version(table) + 1, _stored_schema(rows)
@@ -191,7 +254,8 @@ class Warehouse:
     def _select(self, table: str, version: _Version) -> str:
         if version.folders:
             folders = ",".join(sorted(version.folders.values()))
-            return f"SELECT * FROM parquet.`{self.locate(table, '{' + folders + '}')}`"
+            files = f"parquet.`{self.locate(table, '{' + folders + '}')}`"
+            return _latest_rows(version, files) if version.key else f"SELECT * FROM {files}"
         columns = self.read(table).dtypes
         nulls = ", ".join(f"CAST(NULL AS {sql_type}) `{name}`" for name, sql_type in columns)
         return f"SELECT {nulls} WHERE FALSE"
@@ -203,6 +267,25 @@ class Warehouse:
         return _Version(**json.loads(self._root.read_text(_version_file(table, number))))
 
 
+def _latest_rows(version: _Version, changes: str) -> str:
+    """SQL for the row that counts for each key, among a relation of changes."""
+    names = StructType.fromJson(version.schema).names
+    values = ", ".join(name for name in names if name not in version.key)
+    latest = f"max_by(struct({values}), struct({', '.join([*version.precedence, _REVISION])}))"
+    columns = (name if name in version.key else f"{latest}.{name} AS {name}" for name in names)
+    return f"SELECT {', '.join(columns)} FROM {changes} GROUP BY {', '.join(version.key)}"
+
+
+def _to_fold(version: _Version) -> list[str]:
+    """The folders from the first that is no larger than all later ones, if they are many."""
+    names, counts = list(version.appended_rows), list(version.appended_rows.values())
+    for place, count in enumerate(counts[: 1 - FOLD_FOLDERS]):
+        is_worthwhile = version.key or max(counts[place:]) < SETTLED_ROWS
+        if is_worthwhile and count <= sum(counts[place + 1 :]):
+            return names[place:]
+    return []
+
+
 def _entry(table: str, name: str) -> str:
     namespace, _, short_name = table.partition(".")
     if not (namespace.isidentifier() and short_name.isidentifier()):

@@ -1,27 +1,30 @@
 """Loading a feed's files as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources import csv_feed
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.landing import LandingZone
-from tallyhouse.sources.warehouse import Layout, Warehouse
+from tallyhouse.sources.warehouse import TableError, Warehouse
 from tallyhouse.streaming.sinks import table_writer
 
 
 def load_arrivals(files: DataFrame, warehouse: Warehouse, feed: Feed) -> DataStreamWriter:
     """Append each delivery in a stream of files to the feed's raw table, exactly once.
 
-    A batch is one slice of the table, so a batch that is repeated after a stop replaces itself.
+    The table records its last batch, so a batch that is repeated after a stop is passed over.
     A bad record or an unexpected header fails the stream before any row of its batch is visible.
     """
+    if warehouse.exists(feed.table) and "batch" not in warehouse.notes(feed.table):
+        raise TableError(f"{feed.table} was filled by another job, so files would count twice")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.notes(feed.table).get("batch") == str(batch_id):
+            return
         rows = csv_feed.read_files(LandingZone.from_rows(batch), feed, header=list(feed.columns))
-        own_slice = Layout(F.lit(f"batch-{batch_id}"))
+        rows = rows.select("file_path", *feed.columns)
         with csv_feed.refusals_as_feed_errors():
-            warehouse.replace_slices(feed.table, rows.select("file_path", *feed.columns), own_slice)
+            warehouse.append(feed.table, rows, batch=str(batch_id))
 
     return table_writer(files.where(feed.is_delivery()), warehouse, feed.table, store)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +13,8 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.session import concurrently, scratch_path, settings_applied
 from tallyhouse.sources.folders import Folder
 
-ROWS_PER_PARTITION = 250_000
+# The next instalment evicts expired state; there is no need for an empty batch to do it.
+SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def replay(
@@ -23,12 +24,13 @@ def replay(
 
     ``job`` takes one stream per history. The time span is cut into equal instalments. Each is
     dropped into folders that the streams watch; the job then resumes from its checkpoint, takes
-    what is new and stops, just as it would when run on a schedule.
+    what is new and stops, just as it would when run on a schedule. Its state has as many partitions
+    as the session's ``spark.sql.shuffle.partitions``.
     """
     spark = histories[0].sparkSession
     inboxes = [Folder(spark, scratch_path(spark)) for _ in histories]
     times = union_all(rows.select("landed_at") for rows in histories)
-    first, last, row_count = times.agg(F.min("landed_at"), F.max("landed_at"), F.count("*")).first()
+    first, last = times.agg(F.min("landed_at"), F.max("landed_at")).first()
     spans = _spans(first, last, instalments)
     # Streams do not see a folder as long as its name begins with an underscore.
     drops = [
@@ -45,21 +47,11 @@ def replay(
     for number in range(len(spans)):
         for inbox in inboxes:
             inbox.rename(f"rows/_{number}", f"rows/{number}")
-        with settings_applied(spark, _settings(spark, row_count)):
+        with settings_applied(spark, SETTINGS):
             query = writer.start()
         query.awaitTermination()
 
 
-def _settings(spark: SparkSession, row_count: int) -> dict[str, object]:
-    partitions = min(row_count // ROWS_PER_PARTITION + 2, 4 * spark.sparkContext.defaultParallelism)
-    return {
-        # Every partition of the state writes files in every batch, and none is ever coalesced.
-        "spark.sql.shuffle.partitions": partitions,
-        # The next instalment evicts expired state; there is no need for an empty batch to do it.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-
 def _spans(first: datetime | None, last: datetime | None, count: int) -> list[Column]:
     """Conditions on ``landed_at`` that split a stretch of time into equal parts."""
     cuts = [] if first is None else [first + (last - first) * n / count for n in range(1, count)]

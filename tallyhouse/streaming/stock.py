@@ -5,31 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import day_of, month_start, utc_clock, utc_instant
-from tallyhouse.jobs.merging import merge_into
 from tallyhouse.operators.frames import thinned
-from tallyhouse.plans.logistics import SHELF, last_readings
+from tallyhouse.plans.logistics import PRECEDENCE, SHELF, last_readings
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sinks import merging_writer, table_writer
 
 CURRENT_STOCK = "live.stock_actual"
 SOLD_OUT_ALERTS = "live.alertas_sin_stock"
 
+MICROSECONDS_PER_HOUR = 3_600_000_000
 
-def current_stock(stock: DataFrame, warehouse: Warehouse, buckets: int = 8) -> DataStreamWriter:
+
+def current_stock(stock: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the latest level of every branch and product, in whatever order reports arrive.
 
     Rows dated after the day they landed are keying errors that would hide all later reports, and
-    are ignored. The stored table is the only state. It is sliced into ``buckets`` of branches, a
-    number that must stay the same for the life of the table.
+    are ignored. The stored table is the only state. A batch appends its own last readings without
+    reading the table, and appending them again after a stop changes nothing.
     """
-    bucket = F.pmod(F.xxhash64("sucursal"), F.lit(buckets))
-
-    def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return last_readings(stored.union(batch))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        levels = batch.select(*SHELF, "fecha_cierre", "stock", "landed_at")
-        merge_into(warehouse, CURRENT_STOCK, levels, bucket, latest)
+        levels = last_readings(batch).select(*SHELF, "fecha_cierre", "stock", "landed_at")
+        warehouse.append(CURRENT_STOCK, levels, SHELF, PRECEDENCE)
 
     reports = stock.where(F.col("fecha_cierre") <= day_of("landed_at"))
     return table_writer(reports, warehouse, CURRENT_STOCK, store)
@@ -60,10 +57,14 @@ def sold_out_alerts(
     sold = deliveries(sales.where(F.col("venta_unidades") > 0), "sold_at")
     empty = deliveries(stock.where(F.col("stock") <= 0), "empty_at", "stock")
     empty = empty.withColumnsRenamed({name: f"empty_{name}" for name in key})
-    reach = F.expr(f"INTERVAL {within_hours} HOURS")
+    # An interval tells Spark when to forget a row, but is added in local days, which a clock change
+    # makes longer or shorter. So it gets some slack, and the instants decide the match.
+    reach = F.expr(f"INTERVAL {within_hours + 3} HOURS")
+    gap = F.abs(F.unix_micros("sold_at") - F.unix_micros("empty_at"))
     same_shelf_and_day = [F.col(name) == F.col(f"empty_{name}") for name in key]
-    landed_together = F.col("sold_at").between(F.col("empty_at") - reach, F.col("empty_at") + reach)
-    matches = sold.join(empty, [*same_shelf_and_day, landed_together]).select(
+    in_reach = F.col("sold_at").between(F.col("empty_at") - reach, F.col("empty_at") + reach)
+    landed_together = gap <= within_hours * MICROSECONDS_PER_HOUR
+    matches = sold.join(empty, [*same_shelf_and_day, in_reach, landed_together]).select(
         *key,
         utc_clock(F.greatest("sold_at", "empty_at")).alias("alerted_at"),
         F.col("stock").alias("lowest_stock"),

@@ -1,14 +1,16 @@
 """Streams that are fed, stopped and resumed by hand."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import MASTER, SALES, STOCK, cli
+from tallyhouse.session import settings_applied
 from tallyhouse.sources.landing import stream_folder
 from tallyhouse.streaming import landing, sales, stock
+from tallyhouse.streaming.replay import replay
 from tests.building import feed_path, feed_rows, feed_text, write_files
 from tests.comparing import assert_same_rows, rows_of
 
@@ -32,16 +34,16 @@ def run(writer):
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
-def run_but_stop_after_storing(writer, warehouse, monkeypatch):
+def run_but_stop_after_storing(writer, warehouse, monkeypatch, method="replace_slices"):
     """Fail between storing a batch and recording it, so that a restart repeats the batch."""
-    replace_slices = warehouse.replace_slices
+    store = getattr(warehouse, method)
 
-    def store_and_stop(*args):
-        replace_slices(*args)
+    def store_and_stop(*args, **notes):
+        store(*args, **notes)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(warehouse, "replace_slices", store_and_stop)
+        patch.setattr(warehouse, method, store_and_stop)
         run(writer)
 
 
@@ -50,7 +52,7 @@ def test_landed_files_load_once_across_a_stop(spark, tmp_path, warehouse, monkey
         tmp_path / "in", {feed_path(SALES): feed_text(SALES, ",1"), "data/notes": "x"}
     )
     writer = landing.load_arrivals(stream_folder(spark, root), warehouse, SALES)
-    run_but_stop_after_storing(writer, warehouse, monkeypatch)
+    run_but_stop_after_storing(writer, warehouse, monkeypatch, "append")
     write_files(tmp_path / "in", {feed_path(SALES, 2, 6): feed_text(SALES, ",2")})
     places = ["--landing", root, "--warehouse", str(tmp_path / "warehouse")]
     assert cli.main(["watch", "ventas", *places, "--once", "--no-catalog"]) == 0
@@ -102,6 +104,7 @@ def test_a_correction_replaces_a_level_but_an_older_report_does_not(spark, tmp_p
     writer = stock.current_stock(inbox.stream, warehouse)
     inbox.deliver((1, "A", "2025-09-05", 5, "2025-09-06"), (2, "A", "2025-09-05", 6, "2025-09-06"))
     run(writer)
+    untouched = set(warehouse.read(stock.CURRENT_STOCK).inputFiles())
     inbox.deliver(
         (1, "A", "2025-09-05", 3, "2025-09-09"),
         (2, "A", "2025-09-01", 9, "2025-09-09"),
@@ -112,6 +115,7 @@ def test_a_correction_replaces_a_level_but_an_older_report_does_not(spark, tmp_p
     assert_same_rows(
         warehouse.read(stock.CURRENT_STOCK).select("sucursal", "stock"), [(1, 3), (2, 6)]
     )
+    assert untouched < set(warehouse.read(stock.CURRENT_STOCK).inputFiles())
 
 
 def test_alerts_match_across_batches_up_to_72_hours_and_then_forget(spark, tmp_path, warehouse):
@@ -135,3 +139,23 @@ def test_alerts_match_across_batches_up_to_72_hours_and_then_forget(spark, tmp_p
     assert run(writer) == two_last_rows_in_two_operators
     alerts = warehouse.read(stock.SOLD_OUT_ALERTS).select("sku", "alerted_at", "lowest_stock")
     assert rows_of(alerts) == [("A", datetime(2025, 9, 5), -1)]
+
+
+def test_alerts_count_real_hours_across_clock_changes(spark, tmp_path, warehouse):
+    """New York's clocks go forward on 9 March 2025 and back on 2 November."""
+    sold, empty, day = [], [], "2025-03-01"
+    for branch, start in enumerate([datetime(2025, 3, 8), datetime(2025, 11, 1)]):
+        for hours in (71.5, 72.5):
+            times = [start, start + timedelta(hours=hours)]
+            for order, (sale, report) in enumerate([times, times[::-1]]):
+                sold.append((day, 2 * branch + order, str(hours), 1, sale))
+                empty.append((day, 2 * branch + order, str(hours), 0, report))
+    histories = [
+        feed_rows(spark, SALES, "fecha_cierre sucursal sku venta_unidades landed_at", sold),
+        feed_rows(spark, STOCK, "fecha_cierre sucursal sku stock landed_at", empty),
+    ]
+    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": 3}
+    with settings_applied(spark, settings):
+        replay(histories, partial(stock.sold_out_alerts, warehouse=warehouse), instalments=1)
+    assert rows_of(warehouse.read(stock.SOLD_OUT_ALERTS).select("sku")) == [("71.5",)] * 4
+    assert len(list(tmp_path.glob("warehouse/live/*/checkpoint/state/0/[0-9]*"))) == 3

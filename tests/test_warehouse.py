@@ -113,3 +113,19 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_changes_replace_their_keys_rows_and_only_small_folders_are_folded(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.append("shop.keyed", spark.range(100).withColumn("n", F.lit(0)), ["id"], by="me")
+    bulk = set(warehouse.read("shop.keyed").inputFiles())
+    for n in range(1, 11):
+        change = spark.range(n % 2, n % 2 + 1, numPartitions=1).withColumn("n", F.lit(-n))
+        warehouse.append("shop.keyed", change, ["id"])
+    assert len(warehouse.slices("shop.keyed")) == 4
+    assert warehouse.notes("shop.keyed") == {"by": "me"}
+    assert bulk < set(warehouse.read("shop.keyed").inputFiles())
+    for rows in (warehouse.read("shop.keyed"), spark.table("shop.keyed")):
+        assert_same_rows(rows, [(0, -10), (1, -9), *((key, 0) for key in range(2, 100))])
+    with pytest.raises(TableError, match="by this key"):
+        warehouse.append("shop.keyed", change)
