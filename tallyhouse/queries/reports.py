@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import executive, finance, logistics, marketing, sketches
+from tallyhouse.plans import (
+    executive,
+    finance,
+    logistics,
+    marketing,
+    prices,
+    returns,
+    sketches,
+    transfers,
+)
 from tallyhouse.sources.dataset import read_feeds, read_master, read_sales, read_stock
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -114,3 +123,18 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_implied_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods received and unexplained losses per branch and product, from stock and sales."""
     return logistics.implied_movements(read_sales(spark, data_dir), read_stock(spark, data_dir))
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers from each distributor's overstocked branches to those that are running short."""
+    return transfers.transfer_plan(*read_feeds(spark, data_dir))
+
+
+def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A chained weekly price index for each distributor, and its sales at constant prices."""
+    return prices.weekly_price_index(read_sales(spark, data_dir))
+
+
+def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units traced to the purchases they take back, and those that none explains."""
+    return returns.match_returns(read_sales(spark, data_dir))
