@@ -5,13 +5,14 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import clock_time
-from tallyhouse.jobs import incremental, layers, raw, uploads
+from tallyhouse.jobs import curation, incremental, layers, raw, uploads
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
+from tallyhouse.plans import deliveries
 from tallyhouse.plans.star import Grain
 from tallyhouse.queries.catalog import named_queries
 from tallyhouse.session import build_session
@@ -78,7 +79,8 @@ def _raw(spark: SparkSession, args: Namespace) -> None:
 def _strict(spark: SparkSession, args: Namespace) -> None:
     """Reload one raw table from the named distributors' files, refusing short records too."""
     warehouse, feed = _warehouse(spark, args), FEEDS_BY_NAME[args.feed]
-    raw.load_strictly(_zone(spark, args), warehouse, feed, args.distributors)
+    load = raw.load_strictly_inferred if args.infer_schema else raw.load_strictly
+    load(_zone(spark, args), warehouse, feed, args.distributors)
     _show_totals(warehouse, [feed.table])
 
 
@@ -111,6 +113,32 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     _show_totals(warehouse, [feed.table, incremental.ledger_table(feed)])
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Append all feeds' new files and bring the marts up to date, counting every sale once."""
+    warehouse = _warehouse(spark, args)
+    incremental.catch_up(_zone(spark, args), warehouse, args.period)
+    _show_totals(warehouse, layers.MART_TABLES)
+
+
+def _skipped(spark: SparkSession, args: Namespace) -> None:
+    """List the landed files that the full load or the strict loads leave out, and why."""
+    _deliver(deliveries.skipped_files(_zone(spark, args)), args)
+
+
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Split the stored raw sales into a clean table and a quarantine with reasons."""
+    warehouse = _warehouse(spark, args)
+    curation.build_clean_sales(warehouse, *raw.stored_feeds(warehouse))
+
+
+def _businesses(spark: SparkSession, args: Namespace) -> None:
+    """Consolidate the stored customer codes into one record per business."""
+    warehouse = _warehouse(spark, args)
+    master, sales, _ = raw.stored_feeds(warehouse)
+    curation.build_business_master(warehouse, master, sales, args.period)
+    _show_totals(warehouse, [curation.BUSINESSES, curation.BUSINESS_CODES])
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Append one feed's files to its raw table as they land, until stopped."""
     files = stream_folder(spark, args.landing)
@@ -155,11 +183,14 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
-    result = named_queries()[args.name](spark, args.data)
+    _deliver(named_queries()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=40)
+        result.show(truncate=80)
 
 
 def _zone(spark: SparkSession, args: Namespace) -> LandingZone:
@@ -220,6 +251,7 @@ def _parser() -> ArgumentParser:
 
     options = command("strict", _strict, _add_feed, _add_source, _add_target)
     options.add_argument("--distributors", nargs="+", type=int, default=FOUNDING_DISTRIBUTORS)
+    options.add_argument("--infer-schema", action="store_true", help="detect names and types")
 
     command("star", _star, _add_target, _add_grain)
     command("marts", _marts, _add_target, _add_period)
@@ -228,6 +260,10 @@ def _parser() -> ArgumentParser:
     options.add_argument("--by-header", action="store_true", help="match columns by name")
 
     command("append", _append, _add_feed, _add_source, _add_target)
+    command("catch-up", _catch_up, _add_source, _add_target, _add_period)
+    command("skipped", _skipped, _add_source, _add_output)
+    command("clean", _clean, _add_target)
+    command("businesses", _businesses, _add_target, _add_period)
 
     options = command("watch", _watch, _add_feed, _add_target, _add_trigger)
     options.add_argument("--landing", required=True, help="root folder of the landing zone")
@@ -241,9 +277,8 @@ def _parser() -> ArgumentParser:
     options = command("stream", _stream, _add_data, _add_target, _add_period, _add_trigger)
     options.add_argument("table", choices=["weekly-sales", "daily-sales", "stock", "alerts"])
 
-    options = command("query", _query, _add_data)
+    options = command("query", _query, _add_data, _add_output)
     options.add_argument("name", choices=named_queries(), metavar="NAME")
-    options.add_argument("--output", help="new Parquet folder for the result; else a preview")
 
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
     return parser
@@ -269,6 +304,10 @@ def _add_data(options: ArgumentParser) -> None:
     options.add_argument("--data", required=True, help="data folder with the delivered rows")
 
 
+def _add_output(options: ArgumentParser) -> None:
+    options.add_argument("--output", help="new Parquet folder for the result; else a preview")
+
+
 def _add_target(options: ArgumentParser) -> None:
     options.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     options.add_argument("--no-catalog", action="store_true", help="create no databases or views")

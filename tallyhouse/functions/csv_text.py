@@ -1,8 +1,8 @@
 """The feeds' CSV dialect as column expressions.
 
 Fields are separated by commas and records end in LF or CRLF, whose LF the last record may lack. A
-field in double quotes may hold commas, line breaks and doubled quotes. Nothing is trimmed, and an
-empty field is null.
+field that starts with a double quote may hold commas, line breaks and doubled quotes. Any other
+quote is an ordinary character. Nothing is trimmed, and an empty field is null.
 
 Spark's CSV reader cannot enforce the feeds' rules: none of its modes accepts short records while
 refusing long ones, it reads past a quote left open, and it turns a quoted CRLF into LF.
@@ -11,13 +11,16 @@ refusing long ones, it reads past a quote left open, and it turns a quoted CRLF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers never backtrack, so matching takes linear time and constant stack.
-_QUOTED = r'"[^"]*+"?+'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n|\z))++'
-_REST_OF_RECORD = rf'[^"]*+"?+(?:[^"\n]++|{_QUOTED})*+\n?'
-_COMMA_AND_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
+_OPENING = r'(?<![^,\n])"'
+_INSIDE = r'(?:[^"]++|"")*+'
+_QUOTED = rf'{_OPENING}{_INSIDE}"?+'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++'
+_REST_OF_RECORD = rf'{_INSIDE}"?+(?:[^"\n]++|{_QUOTED}|")*+\n?'
+_ALL_CLOSED = rf'\A(?:[^"]++|{_OPENING}{_INSIDE}"|(?!{_OPENING})")*+\z'
+_COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 # How a value of each type is written. A cast alone would also take " 7", "1e3" or "2025-9".
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -30,7 +33,7 @@ _SPELLINGS = {
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def quote_count(text: Column) -> Column:
@@ -38,6 +41,21 @@ def quote_count(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text that begins at a record ends before a quoted field is closed."""
+    return text.contains('"') & ~text.rlike(_ALL_CLOSED)
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a text as an array, each with its line end."""
+    return F.regexp_extract_all(text, F.lit(r"[^\n]++\n?+|\n"), 0)
+
+
+def first_line(text: Column) -> Column:
+    """The first line that is not empty, whatever quotes it holds, or null."""
+    return F.regexp_substr(text, F.lit(r"(?:[^\r\n]++|\r(?!\n|\z))++"))
+
+
 def split_records(text: Column) -> Column:
     """The records of a file as an array, without line ends. Empty lines are no records."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

@@ -4,50 +4,64 @@ Running any of these jobs again with the same input, finished or not, leaves the
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start, week_start
+from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.measures import money_sum, or_zero
-from tallyhouse.jobs.layers import MARKETING, marketing_layout
-from tallyhouse.jobs.merging import merge_into, replacing, slices_of
+from tallyhouse.jobs.layers import (
+    FINANCE,
+    LOGISTICS,
+    MARKETING,
+    MART_TABLES,
+    marketing_layout,
+    mart_layouts,
+    mart_notes,
+)
+from tallyhouse.jobs.merging import merge_into, slices_of
+from tallyhouse.jobs.raw import RAW_TABLES, stored_feeds
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.picking import greatest_row
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import marts
 from tallyhouse.plans.master import current_row
-from tallyhouse.plans.star import Grain
-from tallyhouse.session import written
+from tallyhouse.plans.star import Grain, dim_customer
+from tallyhouse.session import concurrently, written
 from tallyhouse.sources import csv_feed
-from tallyhouse.sources.feeds import MASTER, Feed
+from tallyhouse.sources.feeds import DELIVERY_COLUMNS, FEEDS, MASTER, Feed
 from tallyhouse.sources.landing import LandingZone
-from tallyhouse.sources.warehouse import Layout, Warehouse
+from tallyhouse.sources.warehouse import Layout, TableError, Warehouse
 
 log = logging.getLogger(__name__)
 
 CURRENT_CUSTOMERS = "dwh.cliente_actual"
 STOCK_SNAPSHOTS = "dwh.stock_diario"
 
-CUSTOMERS_PER_SLICE = 1_000_000
-
 
 def ledger_table(feed: Feed) -> str:
-    """Where :func:`append_new_files` records each ``file_path`` and the ``run_no`` that took it."""
+    """Where :func:`append_new_files` records each ``file_path``, its ``run_no`` and ``header``."""
     return f"ledger.{feed.name}"
 
 
-def append_new_files(zone: LandingZone, warehouse: Warehouse, feed: Feed) -> int:
+def append_new_files(
+    zone: LandingZone, warehouse: Warehouse, feed: Feed, keep: Sequence[str] = ()
+) -> int:
     """Append the deliveries that the ledger does not list yet, and return how many there were.
 
     A run's rows are one slice of the raw table, and the ledger is written last. A run that stops
-    between the two gets the same number when restarted, and so replaces its own slice.
+    between the two gets the same number when restarted, and so replaces its own slice. New files
+    must have the header of the earlier ones. ``keep`` may add ``sender`` and ``landed_at``.
     """
     ledger = ledger_table(feed)
     unseen = zone.files.where(feed.is_delivery()).select("file_path")
+    earlier = None
     if warehouse.exists(ledger):
         unseen = unseen.join(warehouse.read(ledger), "file_path", "left_anti")
+        earlier = warehouse.read(ledger).select("header").dropna().first()
     unseen = written(unseen)
     count = unseen.count()
     log.info("%d new files match %s", count, feed.pattern)
@@ -56,13 +70,41 @@ def append_new_files(zone: LandingZone, warehouse: Warehouse, feed: Feed) -> int
     run_no = len(warehouse.slices(ledger)) + 1
     own_slice = Layout(F.lit(f"run-{run_no}"))
     with csv_feed.refusals_as_feed_errors():
-        rows = csv_feed.read_files(zone.where(feed.is_delivery()).among(unseen), feed)
-        warehouse.replace_slices(feed.table, rows.select("file_path", *feed.columns), own_slice)
-    entries = unseen.withColumn("run_no", F.lit(run_no).cast("bigint"))
+        new_files = zone.where(feed.is_delivery()).among(unseen)
+        header = earlier.header if earlier else csv_feed.shared_header(new_files, feed)
+        rows = csv_feed.read_files(new_files, feed, header)
+        rows = rows.select("file_path", *feed.columns, *keep)
+        warehouse.replace_slices(feed.table, rows, own_slice)
+    entries = unseen.withColumns(
+        {"run_no": F.lit(run_no).cast("bigint"), "header": F.lit(header).cast("array<string>")}
+    )
     warehouse.replace_slices(ledger, entries, own_slice)
     return count
 
 
+def catch_up(
+    zone: LandingZone, warehouse: Warehouse, period: ReportingPeriod = DEFAULT_PERIOD
+) -> None:
+    """Append all feeds' new files, and bring the three marts up to date at key grain.
+
+    A new or moved customer, branch or product restates the past, so the marts are summed again from
+    the stored raw tables, unless none of those has changed since the marts were built.
+    """
+    keep = list(DELIVERY_COLUMNS)
+    appends = [partial(append_new_files, zone, warehouse, feed, keep) for feed in FEEDS]
+    concurrently(zone.spark, appends)
+    notes = mart_notes(period, Grain.KEY)
+    if all(warehouse.notes(t) == notes and not warehouse.stale_sources(t) for t in MART_TABLES):
+        return
+    master, sales, stock = stored_feeds(warehouse)
+    builders = {
+        FINANCE: lambda: marts.finance(dim_customer(master, Grain.KEY)),
+        LOGISTICS: lambda: marts.logistics_from_feeds(master, stock, period, Grain.KEY),
+        MARKETING: lambda: marts.marketing_from_feeds(master, sales, stock, period, Grain.KEY),
+    }
+    warehouse.replace_all(builders, mart_layouts(), built_from=RAW_TABLES, **notes)
+
+
 def appended_files(warehouse: Warehouse, feed: Feed, measure: str) -> DataFrame:
     """The ledger, with each file's stored ``row_count`` and the sum of a measure as ``amount``."""
     stored = warehouse.read(feed.table).groupBy("file_path")
@@ -75,9 +117,8 @@ def merge_customers(warehouse: Warehouse, batch: DataFrame, table: str = CURRENT
     """Merge master rows into a table with one current row and a lasting id per customer.
 
     New customers are numbered after the stored ones, by when they first landed and then by code.
-    The table is sliced by ranges of ids, and only slices with a delivered customer are rewritten.
+    Only the delivered customers' rows are written, as changes that replace their earlier ones.
     """
-    slice_by = F.floor(F.col("cliente_id") / CUSTOMERS_PER_SLICE)
     delivered = batch.where(F.col("cliente").isNotNull()).select(
         F.lit(None).cast("bigint").alias("cliente_id"),
         *MASTER.columns,
@@ -102,21 +143,21 @@ def merge_customers(warehouse: Warehouse, batch: DataFrame, table: str = CURRENT
     order = ["cliente_id", "first_landed_at", "cliente"]
     changed = number_rows(merged, order, "next_id", start=stored.count() + 1)
     changed = changed.withColumn("cliente_id", F.coalesce("cliente_id", "next_id")).drop("next_id")
-    merge_into(warehouse, table, changed, slice_by, replacing(["cliente"]))
+    warehouse.append(table, changed, key=["cliente"])
 
 
 def merge_stock(warehouse: Warehouse, batch: DataFrame, table: str = STOCK_SNAPSHOTS) -> None:
     """Merge stock rows into a table with one level per date, branch and product.
 
     The latest delivery wins however late it is, even with a null level, and within a delivery the
-    highest level. Batches may come in any order. Only the months that they touch are rewritten.
+    highest level. Batches may come in any order. Only the days that they touch are rewritten.
     """
     key = ["fecha_cierre", "sucursal", "sku"]
     merge_into(
         warehouse,
         table,
         batch.dropna(subset=key).select(*key, "stock", "landed_at"),
-        month_start("fecha_cierre"),
+        F.col("fecha_cierre"),
         lambda stored, new: greatest_row(stored.union(new), key, ["landed_at", "stock"]),
     )
 
@@ -133,10 +174,17 @@ def refresh_marketing(
     """Restate the weeks of the stored marketing mart that ``new_sales`` fall in, and return them.
 
     ``sales`` are all sales, the new ones included. The weeks are summed again from these rather
-    than added to, which is what makes a second refresh harmless. A missing mart is built whole.
+    than added to, which is what makes a second refresh harmless. A missing mart is built whole,
+    and one that was built for another grain or period is refused.
     """
+    wanted, built = mart_notes(period, grain), warehouse.notes(MARKETING)
     if not warehouse.exists(MARKETING):
-        new_sales = sales
+        rows = marts.marketing_from_feeds(master, sales, stock, period, grain)
+        warehouse.replace(MARKETING, rows, marketing_layout(), **wanted)
+        return sorted(map(date.fromisoformat, warehouse.slices(MARKETING)))
+    for name, value in wanted.items():
+        if built.get(name) != value:
+            raise TableError(f"{MARKETING} was built with {name} {built.get(name)}, not {value}")
     day, week = F.col("fecha_cierre"), week_start("fecha_cierre")
     touched = slices_of(new_sales.where(period.in_weeks("fecha_cierre")), week)
     weeks = sorted(map(date.fromisoformat, touched))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY_TOTAL, money_sum
-from tallyhouse.jobs.raw import RAW_TABLES, refresh_raw, stored_feeds
-from tallyhouse.operators.frames import spread, union_all
+from tallyhouse.jobs.raw import RAW_TABLES, refresh_raw, stored_feeds, with_delivery
+from tallyhouse.operators.frames import union_all
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import marts, star
 from tallyhouse.plans.star import Grain
@@ -92,7 +92,8 @@ def build_dimensions(
     stock: DataFrame,
     grain: Grain = Grain.ROW,
 ) -> None:
-    """Replace the five dimensions."""
+    """Replace the five dimensions. Key grain needs to know when each master row landed."""
+    master = with_delivery(master) if grain is Grain.KEY else master
     warehouse.replace_all(
         {
             BRANCHES: lambda: star.dim_branch(master, grain),
@@ -100,7 +101,8 @@ def build_dimensions(
             PRODUCTS: lambda: star.dim_product(stock, grain),
             DISTRIBUTORS: lambda: star.dim_distributor(master),
             DATES: lambda: star.dim_date(sales, stock),
-        }
+        },
+        grain=grain.value,
     )
 
 
@@ -110,8 +112,8 @@ def build_facts(warehouse: Warehouse, sales: DataFrame, stock: DataFrame) -> Non
     branches, customers, products = map(warehouse.read, dimensions)
     warehouse.replace_all(
         {
-            SALES_FACTS: lambda: star.fact_sales(spread(sales), branches, customers, products),
-            STOCK_FACTS: lambda: star.fact_stock(spread(stock), branches),
+            SALES_FACTS: lambda: star.fact_sales(sales, branches, customers, products),
+            STOCK_FACTS: lambda: star.fact_stock(stock, branches),
         },
         built_from=dimensions,
     )
@@ -136,10 +138,20 @@ def build_marts(warehouse: Warehouse, period: ReportingPeriod = DEFAULT_PERIOD)
                 sales, customers, distributors, products, dates, period
             ),
         },
-        layouts={LOGISTICS: Layout(sort_by=marts.LOGISTICS_ORDER), MARKETING: marketing_layout()},
+        mart_layouts(),
+        **mart_notes(period, Grain(warehouse.notes(CUSTOMERS).get("grain", Grain.ROW))),
     )
 
 
+def mart_notes(period: ReportingPeriod, grain: Grain) -> dict[str, str]:
+    """What is recorded with a mart, so that a later refresh cannot mix in other rules."""
+    return {"grain": grain.value, "period": str(period)}
+
+
+def mart_layouts() -> dict[str, Layout]:
+    return {LOGISTICS: Layout(sort_by=marts.LOGISTICS_ORDER), MARKETING: marketing_layout()}
+
+
 def marketing_layout() -> Layout:
     """Sorted, in one slice per week, so that late sales restate only their own weeks."""
     return Layout(slice_by=F.col("semana_inicio"), sort_by=marts.MARKETING_ORDER)

@@ -1,28 +1,26 @@
 """Full reloads of the raw tables from the landing zone. Rows are stored as received."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sources import csv_feed, inference
-from tallyhouse.sources.feeds import DELIVERY_FOLDER, FEEDS, FOUNDING_DISTRIBUTORS, Feed
+from tallyhouse.sources.feeds import DELIVERY_FOLDER, FEEDS, FOUNDING_DISTRIBUTORS, Feed, FeedError
 from tallyhouse.sources.landing import LandingZone
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import TableError, Warehouse
 
 log = logging.getLogger(__name__)
 
 RAW_TABLES = tuple(feed.table for feed in FEEDS)
 
-Detected = dict[Feed, list[inference.DetectedColumn]]
-
 
 def files_table(feed: Feed) -> str:
-    """Where :func:`refresh_raw` lists the files that it loaded, which may be too many for a log."""
+    """Where a reload lists the files that it loaded, which may be too many for a log."""
     return f"loaded_files.{feed.name}"
 
 
@@ -64,42 +62,53 @@ def load_strictly(
 
 def refresh_raw_inferred(
     zone: LandingZone, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS
-) -> Detected:
-    """Replace the raw tables with names and types detected from the files, and return those.
+) -> dict[str, int]:
+    """Replace the raw tables in turn with detected names and types, and return their row counts.
 
-    A feed without a single header has no columns, and is left out.
+    The first feed that has no files, no header or a malformed file raises a :class:`FeedError`.
+    Its table and the later ones stay as they were.
     """
-    zones = {feed: zone.where(feed.is_delivery()) for feed in feeds}
-    detections = [partial(inference.detect_columns, zones[feed]) for feed in feeds]
-    with csv_feed.refusals_as_feed_errors():
-        found = concurrently(zone.spark, detections)
-        detected = {feed: columns for feed, columns in zip(feeds, found) if columns}
-        warehouse.replace_all(
-            {
-                feed.table: partial(inference.read_detected, zones[feed], columns)
-                for feed, columns in detected.items()
-            }
-        )
-    return detected
+    return {
+        feed.table: _load_detected(csv_feed.deliveries_of(zone, feed), warehouse, feed)
+        for feed in feeds
+    }
 
 
-def describe_detected(warehouse: Warehouse, detected: Detected) -> DataFrame:
-    """One row per detected column, with the number of values that its stored table has in it."""
-    described = literal_rows(
-        warehouse.spark,
-        [],
-        "feed string, column_no bigint, column_name string, inferred_type string,"
-        " value_count bigint",
-    )
-    for feed, columns in detected.items():
-        stored = warehouse.read(feed.table)
-        facts = (
-            F.struct(*map(F.lit, (feed.name, place + 1, *column)), F.count(stored[place]))
-            for place, column in enumerate(columns)
+def load_strictly_inferred(
+    zone: LandingZone,
+    warehouse: Warehouse,
+    feed: Feed,
+    distributors: Sequence[int] = FOUNDING_DISTRIBUTORS,
+) -> int:
+    """Like :func:`load_strictly` with detected names and types, so that added columns are kept."""
+    deliveries = csv_feed.strict_deliveries_of(zone, feed, distributors)
+    return _load_detected(deliveries, warehouse, feed, allow_short=False)
+
+
+def describe_columns(rows: DataFrame, **measures: Callable[[Column], Column]) -> DataFrame:
+    """Per column: ``column_no`` from 1, ``column_name``, ``stored_type`` and these aggregates."""
+    placed = rows.toDF(*(f"_c{place}" for place in range(len(rows.columns))))
+    columns = (
+        F.struct(
+            F.lit(place + 1).cast("bigint").alias("column_no"),
+            F.lit(name).alias("column_name"),
+            F.lit(sql_type).alias("stored_type"),
+            *(measure(placed[place]).alias(label) for label, measure in measures.items()),
         )
-        rows = stored.agg(F.array(*facts).alias("columns")).select(F.inline("columns"))
-        described = described.union(rows)
-    return described
+        for place, (name, sql_type) in enumerate(rows.dtypes)
+    )
+    return placed.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def describe_table(warehouse: Warehouse, table: str) -> DataFrame:
+    """One row with a table's rows, null fields and ``name:type`` pairs; nulls if it is missing."""
+    if not warehouse.exists(table):
+        schema = "row_count bigint, null_count bigint, column_types string"
+        return literal_rows(warehouse.spark, [(None, None, None)], schema)
+    rows = warehouse.read(table)
+    nulls = sum(F.count_if(rows[place].isNull()) for place in range(len(rows.columns)))
+    types = F.lit(",".join(map(":".join, rows.dtypes))).alias("column_types")
+    return rows.agg(F.count("*").alias("row_count"), nulls.alias("null_count"), types)
 
 
 def stored_feeds(warehouse: Warehouse) -> list[DataFrame]:
@@ -107,6 +116,29 @@ def stored_feeds(warehouse: Warehouse) -> list[DataFrame]:
     return [warehouse.read(table) for table in RAW_TABLES]
 
 
+def with_delivery(rows: DataFrame) -> DataFrame:
+    """The rows of a raw table, for a job that must know when each of them landed."""
+    if "landed_at" not in rows.columns:
+        raise TableError("the raw tables lack landed_at; reload them with raw --with-delivery")
+    return rows
+
+
+def _load_detected(
+    deliveries: LandingZone, warehouse: Warehouse, feed: Feed, allow_short: bool = True
+) -> int:
+    with csv_feed.refusals_as_feed_errors():
+        columns = inference.detect_columns(deliveries, allow_short)
+        if not columns:
+            raise FeedError(f"no file that matches {feed.pattern} has a header")
+        warehouse.replace_all(
+            {
+                feed.table: partial(inference.read_detected, deliveries, columns),
+                files_table(feed): partial(deliveries.files.select, "file_path", "landed_at"),
+            }
+        )
+    return _report(warehouse, feed.table)
+
+
 def _report(warehouse: Warehouse, table: str) -> int:
     rows = warehouse.read(table).count()
     log.info("%s holds %d rows", table, rows)

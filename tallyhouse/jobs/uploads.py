@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import deliveries
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.feeds import Feed
@@ -18,20 +19,21 @@ log = logging.getLogger(__name__)
 def quarantine_table(feed: Feed) -> str:
     """Where a feed's refused records are kept, with path, number, reason and original text.
 
-    A file that is refused as a whole is kept record by record, its header being record 0.
+    A file that is refused as a whole is kept line by line, numbered from 0 and with all line ends,
+    so that joining the texts in order restores it exactly.
     """
     return f"quarantine.{feed.name}"
 
 
 def load_with_quarantine(zone: LandingZone, warehouse: Warehouse, feed: Feed) -> None:
     """Replace a raw table with the sound records of all uploads that have the feed's header."""
-    _store(warehouse, feed, deliveries.record_outcomes(zone, feed), list(feed.columns))
+    _store(zone, warehouse, feed, deliveries.record_outcomes(zone, feed), list(feed.columns))
 
 
 def load_by_header(zone: LandingZone, warehouse: Warehouse, feed: Feed) -> None:
     """Replace a raw table with the sound records of all uploads, matching columns by name."""
     outcomes = deliveries.record_outcomes_by_header(zone, feed)
-    _store(warehouse, feed, outcomes, [*feed.columns, "extra_columns"])
+    _store(zone, warehouse, feed, outcomes, [*feed.columns, "extra_columns"])
 
 
 def load_outcomes(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -45,10 +47,12 @@ def load_outcomes(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return refused.unionByName(loaded, allowMissingColumns=True)
 
 
-def _store(warehouse: Warehouse, feed: Feed, outcomes: DataFrame, columns: Sequence[str]) -> None:
-    is_loaded = F.col("outcome") == deliveries.LOADED
+def _store(
+    zone: LandingZone, warehouse: Warehouse, feed: Feed, outcomes: DataFrame, columns: Sequence[str]
+) -> None:
+    is_loaded, is_header = F.col("outcome") == deliveries.LOADED, F.col("record_no") == 0
     records = checkpoint(
-        outcomes.where(F.col("outcome") != "header").select(
+        outcomes.where(is_header == F.col("outcome").isin(*deliveries.FILE_OUTCOMES)).select(
             "file_path",
             F.col("record_no").cast("bigint"),
             "outcome",
@@ -58,6 +62,10 @@ def _store(warehouse: Warehouse, feed: Feed, outcomes: DataFrame, columns: Seque
     )
     loaded = records.where(is_loaded).drop("outcome", "original_text")
     refused = records.where(~is_loaded).drop(*columns).withColumnRenamed("outcome", "reason")
+    is_file = F.col("reason").isin(*deliveries.FILE_OUTCOMES)
+    files = refused.where(is_file).select("file_path", "reason")
+    lines = lookup(zone.among(files).lines(), files, "file_path")
+    refused = refused.where(~is_file).union(lines.select("file_path", "line_no", "reason", "line"))
     quarantine = quarantine_table(feed)
     warehouse.replace_all({feed.table: lambda: loaded, quarantine: lambda: refused})
     reasons = warehouse.read(quarantine).groupBy("reason")

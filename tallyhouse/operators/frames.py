@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# By default Spark cuts files into splits of no less than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
@@ -25,20 +22,6 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
-def spread(scan: DataFrame, unique_key: str | None = None) -> DataFrame:
-    """Give every core a part of a file scan that is followed by heavy work per row.
-
-    A scan large enough to keep half the cores busy is returned as it is, so only small inputs are
-    ever shuffled. Rows are dealt out by their place in the scan, which later filters cannot be
-    pushed past, unless there is a ``unique_key`` to deal them by.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = scan._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()
-    if 2 * int(str(size)) > cores * SMALLEST_SPLIT_BYTES:
-        return scan
-    return scan.repartition(cores, unique_key or F.monotonically_increasing_id())
-
-
 def thinned(rows: DataFrame) -> DataFrame:
     """Drop repeats among neighbouring rows, without a shuffle.
 

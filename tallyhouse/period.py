@@ -28,6 +28,9 @@ class ReportingPeriod:
         if not (1 <= self.first_week <= 53 and 1 <= self.last_week <= 53):
             raise ValueError("ISO weeks run from 1 to 53")
 
+    def __str__(self) -> str:
+        return f"{self.first_day} to {self.last_day}, weeks {self.first_week} to {self.last_week}"
+
     @property
     def days(self) -> int:
         return (self.last_day - self.first_day).days + 1

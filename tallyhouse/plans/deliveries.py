@@ -1,6 +1,9 @@
 """Audits of the landing zone: what came, when, from whom, and whether it can be loaded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +14,13 @@ from tallyhouse.functions.measures import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import checkpoint
 from tallyhouse.sources import csv_feed
-from tallyhouse.sources.feeds import DELIVERY_FOLDER, FEEDS, Feed, sender_of_file
+from tallyhouse.sources.feeds import (
+    DELIVERY_FOLDER,
+    FEEDS,
+    FOUNDING_DISTRIBUTORS,
+    Feed,
+    sender_of_file,
+)
 from tallyhouse.sources.landing import LandingZone
 
 LOADED = "loaded"
@@ -35,6 +44,35 @@ def manifest(zone: LandingZone) -> DataFrame:
     )
 
 
+def skipped_files(
+    zone: LandingZone, distributors: Sequence[int] = FOUNDING_DISTRIBUTORS
+) -> DataFrame:
+    """The files that no strict load takes: whether they are ``in_full_load``, and the ``reason``.
+
+    The conditions are the loads' own, so the report cannot disagree with them.
+    """
+
+    def in_any_feed(condition: Callable[[Feed], Column]) -> Column:
+        return reduce(or_, map(condition, FEEDS))
+
+    path = F.col("file_path")
+    name = F.substring_index(path, "/", -1)
+    lowered = F.translate(path, ascii_uppercase, ascii_uppercase.lower())
+    in_full_load = in_any_feed(Feed.is_delivery)
+    in_strict_load = reduce(or_, (feed.matches_glob(n) for feed in FEEDS for n in distributors))
+    reason = (
+        F.when(in_full_load & path.endswith(".csv"), "other_folder")
+        .when(in_full_load, "other_ending")
+        .when(~path.startswith(DELIVERY_FOLDER), "outside_data")
+        .when(in_any_feed(lambda feed: lowered.contains(feed.pattern.lower())), "wrong_case")
+        .when(in_any_feed(lambda feed: name.startswith(feed.prefix)), "misplaced")
+        .otherwise("not_a_feed")
+    )
+    return zone.files.where(~in_strict_load).select(
+        path, in_full_load.alias("in_full_load"), reason.alias("reason"), "size_bytes"
+    )
+
+
 def delivery_calendar(zone: LandingZone) -> DataFrame:
     """Per distributor, feed and day, what landed and how long ago the last file came."""
     in_own_folder = F.col("file_path").rlike(f"^{DELIVERY_FOLDER}distribuidor_[0-9]+/")

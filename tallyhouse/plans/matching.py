@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import or_zero
+from tallyhouse.functions.dates import newest_first
+from tallyhouse.functions.measures import if_positive, money_sum, or_zero
 from tallyhouse.functions.text import identifying_digits, matching_key
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.joins import lookup, tiled_join
 from tallyhouse.operators.similarity import one_edit_apart
+from tallyhouse.period import ReportingPeriod
+from tallyhouse.plans.master import current_customers
 from tallyhouse.session import checkpoint
 
 
@@ -71,3 +74,33 @@ def identity_groups(master: DataFrame) -> DataFrame:
     return lookup(members, sizes, "group_id", "left").select(
         "cliente", "group_id", (or_zero("count") + 1).alias("group_size")
     )
+
+
+def businesses(
+    codes: DataFrame, master: DataFrame, sales: DataFrame, period: ReportingPeriod
+) -> DataFrame:
+    """One record per ``group_id`` of ``codes``, with its best contacts, whole debt and sales.
+
+    Each code counts through its current row. Each contact detail is the latest usable one.
+    """
+    names, identifiers = ("nombre_cliente", "razon_social"), ("cuit", "telefono")
+    usable = {name: F.col(name) for name in names} | {n: identifying_digits(n) for n in identifiers}
+    facts = ("distribuidor", "deuda_vencida", "fecha_baja", "landed_at")
+    sold = sales.where(period.in_days("fecha_cierre")).groupBy("cliente")
+    preference = F.struct(newest_first("landed_at"), "cliente")
+    return (
+        codes.join(current_customers(master, *usable, *facts), "cliente")
+        .join(sold.agg(money_sum("venta_importe").alias("amount")), "cliente", "left")
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("codes"),
+            F.count_if(F.isnull("fecha_baja")).alias("open_codes"),
+            F.count_distinct("distribuidor").alias("distributors"),
+            *(
+                F.min_by(name, F.when(value.isNotNull(), preference)).alias(name)
+                for name, value in usable.items()
+            ),
+            or_zero(money_sum(if_positive("deuda_vencida"))).alias("overdue_debt"),
+            or_zero(money_sum("amount")).alias("period_amount"),
+        )
+    )

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, days_between, week_start
@@ -147,7 +147,12 @@ def description_conflicts(stock: DataFrame) -> DataFrame:
 
 
 def drop_resent_rows(rows: DataFrame) -> DataFrame:
-    """Remove rows that their sender had already sent in an earlier delivery.
+    """Remove rows that their sender had already sent in an earlier delivery."""
+    return mark_resent_rows(rows).where(~F.col("is_resent")).select(rows.columns)
+
+
+def mark_resent_rows(rows: DataFrame) -> DataFrame:
+    """Add ``is_resent``: whether the row's sender had already sent it in an earlier delivery.
 
     The feeds have no line id, so equal rows of one delivery are separate lines and all stay. Only
     the lines that did come again take part in the join, and they are usually few.
@@ -158,8 +163,9 @@ def drop_resent_rows(rows: DataFrame) -> DataFrame:
         .agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"))
         .where(F.col("_first") < F.col("_last"))
     )
-    is_original = F.isnull("_first") | (F.col("landed_at") == F.col("_first"))
-    return lookup(lines, resent, "_line", "left").where(is_original).select(rows.columns)
+    is_resent = F.col("_first").isNotNull() & (F.col("landed_at") > F.col("_first"))
+    marked = lookup(lines, resent, "_line", "left")
+    return marked.select(*rows.columns, is_resent.alias("is_resent"))
 
 
 def late_arrivals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -218,8 +224,7 @@ def sales_outside_customer_life(master: DataFrame, sales: DataFrame) -> DataFram
 
 def priced_lines(sales: DataFrame) -> DataFrame:
     """The sales of a named code that are neither returns nor free, with unit price in ``cents``."""
-    is_priced = (F.col("venta_unidades") > 0) & (F.col("venta_importe") > 0)
-    lines = sales.where(F.col("sku").isNotNull() & is_priced)
+    lines = sales.where(F.col("sku").isNotNull() & _is_priced())
     return lines.withColumn("cents", unit_cents("venta_importe", "venta_unidades"))
 
 
@@ -229,19 +234,11 @@ def median_prices(lines: DataFrame, group_by: Sequence[str]) -> DataFrame:
     return written(medians.select(*group_by, "size", F.col("percentile").alias("median")))
 
 
-def unit_price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
-    """Lines priced over ``factor`` times above or below their product's exact weekly median.
-
-    A product and week with fewer than ``min_lines`` has no usual price to differ from.
-    """
-    group = ["sku", "week"]
-    lines = priced_lines(sales.where(F.col("fecha_cierre").isNotNull()))
-    lines = lines.withColumn("week", week_start("fecha_cierre"))
-    medians = median_prices(lines, group).where(F.col("size") >= min_lines)
-    price, median = F.col("cents"), F.col("median")
+def unit_price_outliers(sales: DataFrame) -> DataFrame:
+    """The lines that :func:`mark_price_outliers` marks, with their own and the usual price."""
     return (
-        lookup(lines, medians, group)
-        .where((price > median * factor) | (price * factor < median))
+        mark_price_outliers(sales)
+        .where("is_outlier")
         .select(
             "fecha_cierre",
             "sucursal",
@@ -249,7 +246,27 @@ def unit_price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -
             "sku",
             "venta_unidades",
             "venta_importe",
-            from_cents(price).alias("unit_price"),
-            from_cents(median).alias("median_price"),
+            from_cents(F.col("cents")).alias("unit_price"),
+            from_cents(F.col("median")).alias("median_price"),
         )
     )
+
+
+def mark_price_outliers(
+    sales: DataFrame, code: str = "sku", factor: int = 5, min_lines: int = 5
+) -> DataFrame:
+    """Add ``is_outlier``: a price over ``factor`` times above or below the code's weekly median.
+
+    It is null for a line without a price, and where code and week have fewer than ``min_lines``.
+    """
+    group = [code, "week"]
+    cents = F.when(_is_priced(), unit_cents("venta_importe", "venta_unidades"))
+    lines = sales.withColumns({"week": week_start("fecha_cierre"), "cents": cents})
+    medians = median_prices(lines.dropna(subset=group), group).where(F.col("size") >= min_lines)
+    price, median = F.col("cents"), F.col("median")
+    is_outlier = (price > median * factor) | (price * factor < median)
+    return lookup(lines, medians, group, "left").withColumn("is_outlier", is_outlier)
+
+
+def _is_priced() -> Column:
+    return (F.col("venta_unidades") > 0) & (F.col("venta_importe") > 0)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs import curation
 from tallyhouse.plans import customers, matching, territory
 from tallyhouse.sources.dataset import read_master, read_sales
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_territory_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branches within a kilometre of a branch served by another distributor."""
     return territory.overlapping_sites(read_master(spark, data_dir))
+
+
+def build_business_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one record per business, with its best contact details and its whole debt and sales."""
+    master, sales = read_master(spark, data_dir), read_sales(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    curation.build_business_master(warehouse, master, sales)
+    return warehouse.read(curation.BUSINESSES)

@@ -1,17 +1,21 @@
 """The incremental jobs, run over the stored deliveries in the order they landed."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import clock_time
+from tallyhouse.functions.dates import clock_time, day_of, month_start
+from tallyhouse.functions.measures import MONEY_TOTAL
 from tallyhouse.jobs import incremental
-from tallyhouse.jobs.layers import MARKETING, marketing_layout
-from tallyhouse.jobs.merging import monthly_batches
+from tallyhouse.jobs.layers import MARKETING, MART_TABLES, control_totals
+from tallyhouse.jobs.merging import monthly_batches, slices_of
+from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.plans import marts
 from tallyhouse.sources.dataset import read_feeds, read_landing, read_master, read_stock
-from tallyhouse.sources.feeds import SALES
+from tallyhouse.sources.feeds import FEEDS, SALES
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -37,8 +41,8 @@ def marketing_incremental_refresh(
     """Update the marketing mart with the sales landed since its last run, and show what changed."""
     master, sales, stock = read_feeds(spark, data_dir)
     warehouse, is_old = Warehouse.scratch(spark), _landed_before(last_run)
-    earlier = marts.marketing_from_feeds(master, sales.where(is_old), stock)
-    warehouse.replace(MARKETING, earlier, marketing_layout())
+    earlier = sales.where(is_old)
+    incremental.refresh_marketing(warehouse, master, earlier, stock, earlier)
     before = warehouse.read(MARKETING)
     incremental.refresh_marketing(warehouse, master, sales, stock, sales.where(~is_old))
     return marts.marketing_changes(before, warehouse.read(MARKETING))
@@ -54,5 +58,19 @@ def raw_append_new_files(
     return incremental.appended_files(warehouse, SALES, "venta_importe")
 
 
+def warehouse_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each month's new files through to the key-grain marts, and give their totals then."""
+    zone, warehouse = read_landing(spark, data_dir), Warehouse.scratch(spark)
+    deliveries = zone.files.where(reduce(or_, (feed.is_delivery() for feed in FEEDS)))
+    columns = f"run_month date, table_name string, row_count bigint, total {MONEY_TOTAL}"
+    runs = [literal_rows(spark, [], columns)]
+    for name in sorted(slices_of(deliveries, month_start(day_of("landed_at")))):
+        month = date.fromisoformat(name)
+        next_month = (month + timedelta(days=31)).replace(day=1)
+        incremental.catch_up(zone.where(_landed_before(next_month)), warehouse)
+        runs.append(control_totals(warehouse, MART_TABLES).withColumn("run_month", F.lit(month)))
+    return union_all(runs)
+
+
 def _landed_before(day: date) -> Column:
     return F.col("landed_at") < clock_time(day)

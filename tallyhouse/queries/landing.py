@@ -1,14 +1,22 @@
 """Loading and auditing the landed CSV files."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import raw, uploads
+from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.plans import deliveries
+from tallyhouse.session import concurrently
 from tallyhouse.sources import csv_feed
 from tallyhouse.sources.dataset import read_landing
-from tallyhouse.sources.feeds import MASTER, SALES, STOCK, Feed
+from tallyhouse.sources.feeds import FEEDS, MASTER, SALES, STOCK, Feed, FeedError, NoFilesError
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def raw_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all customer master deliveries as one raw table, accepting short records."""
@@ -57,10 +65,66 @@ def csv_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each feed with names and types detected from its files, and describe its columns."""
-    warehouse = Warehouse.scratch(spark)
-    detected = raw.refresh_raw_inferred(read_landing(spark, data_dir), warehouse)
-    return raw.describe_detected(warehouse, detected)
+    """Store each feed with names and types detected from its files, and describe its columns.
+
+    A feed without a single header has no columns to describe.
+    """
+    zone, warehouse = read_landing(spark, data_dir), Warehouse.scratch(spark)
+    feeds = [feed for feed in FEEDS if not zone.where(feed.is_delivery()).headers().isEmpty()]
+    loads = [partial(raw.refresh_raw_inferred, zone, warehouse, [feed]) for feed in feeds]
+    concurrently(spark, loads)
+    described = literal_rows(
+        spark,
+        [],
+        "feed string, column_no bigint, column_name string, inferred_type string,"
+        " value_count bigint",
+    )
+    for feed in feeds:
+        columns = raw.describe_columns(warehouse.read(feed.table), value_count=F.count)
+        described = described.union(columns.select(F.lit(feed.name), "*"))
+    return described
+
+
+def refresh_raw_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: reload with detected schemas, then again without sales files, and give the tables."""
+    zone, warehouse = read_landing(spark, data_dir), Warehouse.scratch(spark)
+    states = []
+    for run_no, visible in enumerate([zone, zone.where(~SALES.is_delivery())], start=1):
+        before = {table: warehouse.version(table) for table in raw.RAW_TABLES}
+        failures = []
+        try:
+            raw.refresh_raw_inferred(visible, warehouse)
+        except FeedError as error:
+            log.warning("run %d stopped: %s", run_no, error)
+            failures.append("no_files" if isinstance(error, NoFilesError) else "refused")
+        for table, version in before.items():
+            is_loaded = warehouse.version(table) > version
+            status = "loaded" if is_loaded else failures.pop() if failures else "not_reached"
+            labels = f"{run_no}L AS run_no", f"'{table}' AS table_name", f"'{status}' AS status"
+            states.append(raw.describe_table(warehouse, table).selectExpr(*labels, "*"))
+    return union_all(states)
+
+
+def load_strict_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each feed of distributors 1 to 5 with a detected schema, and describe its columns."""
+    zone, warehouse = read_landing(spark, data_dir), Warehouse.scratch(spark)
+
+    def load(feed: Feed) -> DataFrame:
+        raw.load_strictly_inferred(zone, warehouse, feed)
+        columns = raw.describe_columns(
+            warehouse.read(feed.table),
+            row_count=lambda _: F.count("*"),
+            null_count=lambda column: F.count_if(column.isNull()),
+            distinct_count=F.count_distinct,
+        )
+        return columns.select(F.lit(feed.table).alias("table_name"), "*")
+
+    return union_all(concurrently(spark, [partial(load, feed) for feed in FEEDS]))
+
+
+def landing_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file that the full load or the strict loads leave out, and why."""
+    return deliveries.skipped_files(read_landing(spark, data_dir))
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs import curation
 from tallyhouse.plans import quality, reconciliation, sketches
 from tallyhouse.sources.dataset import read_feeds, read_master, read_sales, read_stock
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,10 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, branches and products that hold 1% or more of the sales lines."""
     return sketches.heavy_keys(read_sales(spark, data_dir))
+
+
+def build_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales that can be trusted and quarantine the rest, and give each line's outcome."""
+    warehouse = Warehouse.scratch(spark)
+    curation.build_clean_sales(warehouse, *read_feeds(spark, data_dir))
+    return warehouse.read(curation.CLEAN_SALES).union(warehouse.read(curation.DOUBTFUL_SALES))

@@ -2,19 +2,23 @@
 -- the order of the feed's columns.
 WITH files AS (
     SELECT * EXCLUDE (file_text),
-        len(regexp_extract_all(file_text, '"')) % 2 = 1 AS open_quote,
+        len(regexp_extract_all(file_text, '"')) % 2 = 1 OR NOT regexp_full_match(
+            regexp_replace(file_text, '^\x{FEFF}', '') || chr(10),
+            '(?:(?:"(?:[^"]|"")*")?(?:[^",\n][^,\n]*)?[,\n])*'
+        ) AS open_quote,
         [
             regexp_replace(line, '\r$', '')
             FOR line IN regexp_extract_all(
-                regexp_replace(file_text, '^\x{FEFF}', ''), '(?:[^"\n]|"[^"]*"?)+'
+                regexp_replace(file_text, '^\x{FEFF}', ''),
+                '(?:"(?:[^"]|"")*"?)?[^,\n]*(?:,(?:"(?:[^"]|"")*"?)?[^,\n]*)*'
             )
-            IF line <> chr(13)
+            IF line NOT IN ('', chr(13))
         ] AS records
     FROM ${feed_files}
 ), split AS (
     SELECT * EXCLUDE (record), [
         nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
-        FOR field IN regexp_extract_all(',' || record, ',((?:[^",]|"[^"]*"?)*)', 1)
+        FOR field IN regexp_extract_all(',' || record, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1)
     ] AS fields
     FROM (
         SELECT * EXCLUDE (records), unnest(records) AS record,

@@ -1,52 +1,41 @@
-"""Reading files that are too large for one task."""
+"""Files that Spark reads in blocks, as chunks of whole lines."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import BYTE_ORDER_MARK, split_lines
 from tallyhouse.functions.measures import or_zero
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.session import checkpoint
-from tallyhouse.sources.folders import Folder
 
 # The columns that identify a chunk, and put the chunks of a file in order.
 CHUNK = ["file_path", "block", "chunk_no"]
 
 
-def read_lines(spark: SparkSession, folder: Folder, paths: Sequence[str]) -> DataFrame:
-    """Each ``line`` of the files, with its file's ``uri`` and the ``block`` that it is read in."""
-    literally = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.locate(path)) for path in paths]
-    scan = spark.read.text(literally, lineSep="\n")
-    lines = scan.select("_metadata.file_path", "_metadata.file_block_start", "value")
-    return lines.toDF("uri", "block", "line")
+def pack_lines(lines: DataFrame) -> DataFrame:
+    """Scanned lines as checkpointed chunks: the ``text`` of a few thousand, each ended by LF.
 
-
-def read_chunks(spark: SparkSession, folder: Folder, paths: Sequence[str]) -> DataFrame:
-    """The files as chunks: the ``text`` of a few thousand whole lines, each ended by LF.
-
-    Spark reads the blocks of a file in parallel. Packing their lines into chunks leaves few rows
-    for the steps that need a file's order. Where chunks begin may differ between two evaluations.
+    That leaves few rows for the steps that need a file's order.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            uri, block, line = batch.columns
-            changes = pc.or_(pc.not_equal(uri[1:], uri[:-1]), pc.not_equal(block[1:], block[:-1]))
+            path, block, line = batch.columns
+            changes = pc.or_(pc.not_equal(path[1:], path[:-1]), pc.not_equal(block[1:], block[:-1]))
             starts = [0, *(np.flatnonzero(changes) + 1)]
             texts = pc.binary_join(pa.ListArray.from_arrays([*starts, len(line)], line), "\n")
-            columns = [uri.take(starts), block.take(starts), [number] * len(starts), texts]
-            yield pa.record_batch(columns, ["uri", "block", "chunk_no", "text"])
+            columns = [path.take(starts), block.take(starts), [number] * len(starts), texts]
+            yield pa.record_batch(columns, [*CHUNK, "text"])
 
-    return (
-        read_lines(spark, folder, paths)
-        .mapInArrow(pack, "uri string, block bigint, chunk_no bigint, text string")
-        .withColumn("file_path", folder.relative(F.col("uri")))
-        .select(*CHUNK, F.concat("text", F.lit("\n")).alias("text"))
+    packed = lines.select("file_path", "block", "line").mapInArrow(
+        pack, "file_path string, block bigint, chunk_no bigint, text string"
     )
+    return checkpoint(packed.withColumn("text", F.concat("text", F.lit("\n"))))
 
 
 def earlier_chunks() -> WindowSpec:
@@ -55,21 +44,28 @@ def earlier_chunks() -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def digests(chunks: DataFrame) -> DataFrame:
-    """Per file, a ``digest``: the sum of the hashes of its numbered lines, however they are cut."""
-    text = F.col("text")
-    lines = checkpoint(chunks).select(
-        *CHUNK, F.split(F.left(text, F.length(text) - 1), "\n").alias("lines")
+def exact_lines(chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """Each ``line`` by ``line_no``, as it stands in its file.
+
+    The scan drops a byte-order mark and hides whether the last line had its LF. Both show in the
+    file's size: the mark takes three bytes, and the LF one.
+    """
+    text, whole_file = F.col("text"), Window.partitionBy("file_path")
+    sizes = chunks.select(
+        *CHUNK, F.size(split_lines(text)).alias("lines"), F.octet_length(text).alias("bytes")
+    )
+    unseen = F.col("size_bytes") - F.sum("bytes").over(whole_file)
+    before = or_zero(F.sum("lines").over(earlier_chunks()))
+    is_last = before + F.col("lines") == F.sum("lines").over(whole_file)
+    repairs = sizes.join(files, "file_path").select(
+        *CHUNK,
+        before.alias("before"),
+        F.when((before == 0) & (unseen >= 2), BYTE_ORDER_MARK).otherwise("").alias("mark"),
+        (is_last & unseen.isin(-1, 2)).cast("int").alias("added"),
     )
-    before = or_zero(F.sum("count").over(earlier_chunks())).alias("before")
-    offsets = lines.select(*CHUNK, F.size("lines").alias("count")).select(*CHUNK, before)
-    words = (F.conv(F.substring("hash", start, 16), 16, 10) for start in (1, 17, 33, 49))
+    exact = F.concat("mark", F.left(text, F.length(text) - F.col("added")))
     return (
-        lines.join(offsets, CHUNK)
-        .select("file_path", "before", F.posexplode("lines").alias("place", "line"))
-        .withColumn("hash", F.sha2(F.concat_ws(":", F.col("before") + F.col("place"), "line"), 256))
-        .groupBy("file_path")
-        .agg(
-            F.concat_ws(":", *(F.sum(word.cast("decimal(28,0)")) for word in words)).alias("digest")
-        )
+        chunks.join(broadcast_if_small(repairs), CHUNK)
+        .select("file_path", "before", F.posexplode(split_lines(exact)).alias("place", "line"))
+        .select("file_path", (F.col("before") + F.col("place")).alias("line_no"), "line")
     )

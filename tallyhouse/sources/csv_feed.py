@@ -17,16 +17,17 @@ from tallyhouse.operators.frames import computed_once
 from tallyhouse.sources.feeds import (
     DELIVERY_FOLDER,
     FOUNDING_DISTRIBUTORS,
+    REFUSAL,
     Feed,
     FeedError,
+    NoFilesError,
     sender_of_file,
 )
 from tallyhouse.sources.landing import LandingZone
 
 log = logging.getLogger(__name__)
 
-_REFUSAL = "cannot load "
-_RAISED_REFUSAL = re.compile(rf"\[USER_RAISED_EXCEPTION\] ({_REFUSAL}.*?) SQLSTATE", re.DOTALL)
+_RAISED_REFUSAL = re.compile(rf"\[USER_RAISED_EXCEPTION\] ({REFUSAL}.*?) SQLSTATE", re.DOTALL)
 
 
 def read_feed(
@@ -37,8 +38,7 @@ def read_feed(
     Short records are padded with nulls. ``keep`` may add ``file_path``, ``sender`` and
     ``landed_at`` to the feed's columns.
     """
-    deliveries = require_files(zone, {feed.pattern: feed.is_delivery(under)})
-    return read_files(deliveries, feed).select(*feed.columns, *keep)
+    return read_files(deliveries_of(zone, feed, under), feed).select(*feed.columns, *keep)
 
 
 def read_feed_strictly(
@@ -48,16 +48,26 @@ def read_feed_strictly(
 
     Every one of the distributors must have a file.
     """
-    deliveries = require_files(zone, {feed.glob(n): feed.matches_glob(n) for n in distributors})
+    deliveries = strict_deliveries_of(zone, feed, distributors)
     return read_files(deliveries, feed, allow_short=False).select(*feed.columns)
 
 
+def deliveries_of(zone: LandingZone, feed: Feed, under: str = DELIVERY_FOLDER) -> LandingZone:
+    """The files that a full load of the feed takes. Fails if there are none."""
+    return require_files(zone, {feed.pattern: feed.is_delivery(under)})
+
+
+def strict_deliveries_of(zone: LandingZone, feed: Feed, distributors: Sequence[int]) -> LandingZone:
+    """The files that a strict load takes. Fails if one of the distributors has none."""
+    return require_files(zone, {feed.glob(n): feed.matches_glob(n) for n in distributors})
+
+
 def require_files(zone: LandingZone, patterns: Mapping[str, Column]) -> LandingZone:
     """The files that match any of the named patterns. Fails if a pattern matches none."""
     counts = zone.files.agg(*map(F.count_if, patterns.values())).first()
     for pattern, count in zip(patterns, counts):
         if count == 0:
-            raise FeedError(f"no landed file matches {pattern}")
+            raise NoFilesError(f"no landed file matches {pattern}")
         log.info("%d files match %s", count, pattern)
     return zone.where(reduce(or_, patterns.values()))
 
@@ -71,13 +81,28 @@ def read_files(
     it by name. The checks need no pass of their own: they are part of the plan, and any action
     on the result fails at the first bad record. See :func:`refusals_as_feed_errors`.
     """
-    header = header or _shared_header(zone, feed)
+    header = header or shared_header(zone, feed) or list(feed.columns)
     places = [header.index(name) for name in feed.columns]
     rows = with_values(well_formed_records(zone, header, allow_short), feed.columns, places)
     unreadable = F.concat(F.lit("has an unreadable "), F.col("unreadable"))
     return _refusing(rows, unreadable).select("file_path", *feed.columns, "sender", "landed_at")
 
 
+def shared_header(zone: LandingZone, feed: Feed) -> list[str] | None:
+    """The header to hold all files to, or None if no file has one.
+
+    It is the feed's own if any file has that, which the first such file settles, and otherwise that
+    of the first file by path. So the same files are blamed in whatever order they are scanned.
+    """
+    headers = zone.headers()
+    if not headers.where(has_header(feed.columns)).isEmpty():
+        return list(feed.columns)
+    first = headers.agg(F.min(F.struct("file_path", "header"))).first()[0]
+    if first and (missing := [name for name in feed.columns if name not in first.header]):
+        raise FeedError(f"{REFUSAL}{first.file_path}: its header lacks {', '.join(missing)}")
+    return first and first.header
+
+
 def well_formed_records(
     zone: LandingZone, header: Sequence[str], allow_short: bool = True
 ) -> DataFrame:
@@ -90,14 +115,13 @@ def well_formed_records(
     width = F.size("fields")
     problem = (
         F.when(is_header & ~has_header(header), F.lit(f"differs from the header {expected}"))
-        .when(is_header & F.col("open_quote"), F.lit("begins a file with an open quote"))
-        .when(F.col("open_quote"), None)
+        .when(F.col("open_quote"), F.lit("begins a file with an open quote"))
         .when(width > len(header), F.lit("is long"))
     )
     if not allow_short:
         problem = problem.when(width < len(header), F.lit("is short"))
     records = zone.records(sender=sender_of_file())
-    return _refusing(records, problem, ~is_header & ~F.col("open_quote"))
+    return _refusing(records, problem, ~is_header)
 
 
 def has_header(names: Sequence[str]) -> Column:
@@ -135,19 +159,7 @@ def refusals_as_feed_errors() -> Iterator[None]:
         raise FeedError(refusal.group(1)) from error
 
 
-def _shared_header(zone: LandingZone, feed: Feed) -> list[str]:
-    """The header to hold all files to: the feed's own if it is seen, so an odd file is blamed."""
-    seen, expected = zone.some_headers(), list(feed.columns)
-    if not seen or expected in seen.values():
-        return expected
-    path, header = min(seen.items())
-    missing = [name for name in feed.columns if name not in header]
-    if missing:
-        raise FeedError(f"{_REFUSAL}{path}: its header lacks {', '.join(missing)}")
-    return header
-
-
 def _refusing(records: DataFrame, problem: Column, keep: Column | bool = True) -> DataFrame:
     """A filter that raises the problem, so that no choice of columns can optimize it away."""
-    message = F.format_string(f"{_REFUSAL}%s: record %d %s", "file_path", "record_no", problem)
+    message = F.format_string(f"{REFUSAL}%s: record %d %s", "file_path", "record_no", problem)
     return records.where(F.when(problem.isNotNull(), F.raise_error(message)).otherwise(keep))

@@ -48,7 +48,7 @@ def write_dataset(zone: LandingZone, data_dir: str) -> None:
     with refusals_as_feed_errors():
         for feed, name in FEED_FILES.items():
             read_feed(zone, feed, list(DELIVERY_COLUMNS)).write.parquet(f"{data_dir}/{name}")
-    zone.contents.drop("size_bytes").write.parquet(f"{data_dir}/{LANDING_FILE}")
+    zone.contents.drop("size_bytes").dropna().write.parquet(f"{data_dir}/{LANDING_FILE}")
 
 
 def _read(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -18,11 +18,18 @@ FOUNDING_DISTRIBUTORS = (1, 2, 3, 4, 5)
 # Who sent a row and when it landed (UTC).
 DELIVERY_COLUMNS = {"sender": "bigint", "landed_at": "timestamp_ntz"}
 
+# How the message of a refused file begins.
+REFUSAL = "cannot load "
+
 
 class FeedError(Exception):
     """The landed files of a feed cannot be loaded."""
 
 
+class NoFilesError(FeedError):
+    """No landed file matches a pattern that a load needs."""
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of file, landing as ``data/distribuidor_<n>/<name>/<prefix>*.csv``."""

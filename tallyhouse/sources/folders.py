@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 from datetime import datetime, timedelta
 
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def listed_uris(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call into the JVM instead of one per file."""
-    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("\n", scan._jdf.inputFiles()).splitlines()
+def listed_uris(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a column ``uri``, without passing the paths through Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
 
 class Folder:
@@ -49,10 +52,28 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._entry(name))]
 
-    def modified_at(self, name: str) -> datetime:
-        """When a file was last changed, in UTC."""
+    def holds_anything(self) -> bool:
+        return len(self._matching("*")) > 0
+
+    def literal_pattern(self, name: str) -> str:
+        """The full path of an entry for readers, which would take some characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.locate(name))
+
+    def hidden_entries(self) -> tuple[list[str], list[str]]:
+        """The folders and the files, at any depth, whose own names begin with ``_`` or ``.``."""
+        folders, files, parents = [], [], ""
+        while len(self._matching(f"{parents}*")) > 0:
+            for entry in self._matching(f"{parents}[_.]*"):
+                name = entry.getPath().toString().removeprefix(self._root.toString()).lstrip("/")
+                (folders if entry.isDirectory() else files).append(name)
+            parents += "*/"
+        return folders, files
+
+    def time_and_size(self, name: str) -> tuple[datetime, int]:
+        """When a file was last changed, in UTC, and its bytes."""
         status = self._files.getFileStatus(self._entry(name))
-        return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+        changed = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+        return changed, status.getLen()
 
     def create(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
@@ -80,5 +101,8 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def _matching(self, pattern: str):
+        return self._files.globStatus(self._path(f"{self.literal_pattern('.')}/{pattern}")) or []
+
     def _entry(self, name: str):
         return self._path(self._root, name)

@@ -20,17 +20,17 @@ class DetectedColumn(NamedTuple):
     sql_type: str
 
 
-def detect_columns(zone: LandingZone) -> list[DetectedColumn]:
+def detect_columns(zone: LandingZone, allow_short: bool = True) -> list[DetectedColumn]:
     """The names in the files' shared header, and a type for each that fits every record.
 
     Digits are taken for a number, so a phone loses its leading zeros. Prefer the declared
     schemas for feeds that have one.
     """
-    seen = list(zone.some_headers().values())
-    header = max(seen, key=seen.count, default=[])
-    if not header:
+    commonest = zone.headers().groupBy("header").count().orderBy(F.desc("count"), "header").first()
+    if commonest is None:
         return []
-    records = well_formed_records(zone, header)
+    header = commonest.header
+    records = well_formed_records(zone, header, allow_short)
     fields = records.select(F.posexplode("fields").alias("place", "field"))
     values = computed_once(fields, {"text": csv_text.field_text("field")}).dropna()
     fits = (

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import split_fields
+from tallyhouse.functions.csv_text import split_fields, split_lines
 from tallyhouse.functions.dates import utc_clock
-from tallyhouse.operators.frames import computed_once, literal_rows, spread
+from tallyhouse.operators.frames import computed_once, literal_rows
 from tallyhouse.sources import chunks, records
-from tallyhouse.sources.feeds import FeedError
+from tallyhouse.sources.feeds import FEEDS, REFUSAL, FeedError
 from tallyhouse.sources.folders import Folder, listed_uris
 
 ARCHIVE_SCHEMA = "file_path string, landed_at timestamp_ntz, file_text string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# One task handles a file up to this size. The work on a larger one is shared among many.
+# One task reads a file up to this size, and many tasks a larger one. The outcome is the same.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
-# The limit is lower for files that come as rows, because tasks are not balanced by their sizes.
-WHOLE_ROW_BYTES = 4 * 1024 * 1024
+# Spark's line reader would unpack a file with such a name, and a name must not change the content.
+PACKED_ENDINGS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".lzo", ".snappy", ".zst", ".zstd")
 
 
 @dataclass(frozen=True)
@@ -30,11 +33,12 @@ class LandingZone:
 
     ``contents`` has one row per file: its ``file_path`` relative to the root, ``landed_at``,
     ``size_bytes`` and ``file_text``. A file is only opened by a query that asks for its text.
+    Files in a folder can also be read in blocks, and ``scan_lines`` then gives the same files so.
     """
 
     contents: DataFrame
-    whole_file_bytes: int = WHOLE_ROW_BYTES
-    folder: Folder | None = None
+    scan_lines: Callable[[], DataFrame] | None = None
+    whole_file_bytes: int = WHOLE_FILE_BYTES
 
     @classmethod
     def from_folder(
@@ -42,15 +46,26 @@ class LandingZone:
     ) -> LandingZone:
         """The files at any depth under ``root``, on any file system that Spark can read.
 
-        A file landed when it was last modified. As everywhere in Spark, names that begin with
-        ``_`` or ``.`` are hidden.
+        A file landed when it was last modified. Empty files count, and so do folders and files
+        whose names begin with ``_`` or ``.``, although Spark's own scans pass over all of these.
         """
         folder = Folder(spark, root)
-        if not folder.names("."):
+        if not folder.holds_anything():
             raise FeedError(f"nothing has landed in {folder.uri}")
-        scan = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+        hidden_folders, hidden_files = folder.hidden_entries()
+        roots = [folder.literal_pattern(name) for name in (".", *hidden_folders)]
+
+        def scan_lines() -> DataFrame:
+            lines = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True)
+            block = F.col("_metadata.file_block_start").alias("block")
+            return lines.select(*_file_columns(folder), block, F.col("value").alias("line"))
+
+        scan = spark.read.format("binaryFile").load(roots, recursiveFileLookup=True)
         filled = _as_contents(scan, folder)
-        return cls(filled.unionByName(_empty_files(folder, scan, filled)), whole_file_bytes, folder)
+        listed = listed_uris(scan).select(folder.relative(F.col("uri")).alias("file_path"))
+        empty = [path for (path,) in listed.join(filled, "file_path", "left_anti").collect()]
+        unscanned = _unscanned(spark, folder, [*empty, *hidden_files])
+        return cls(filled.unionByName(unscanned), scan_lines, whole_file_bytes)
 
     @classmethod
     def from_archive(cls, spark: SparkSession, path: str) -> LandingZone:
@@ -74,7 +89,7 @@ class LandingZone:
 
     def where(self, condition: Column) -> LandingZone:
         """The files that meet a condition on path, time or size. The others are never opened."""
-        return replace(self, contents=self.contents.where(condition))
+        return self._narrowed(lambda rows: rows.where(condition))
 
     def among(self, paths: DataFrame) -> LandingZone:
         """The files whose ``file_path`` occurs in a frame.
@@ -82,61 +97,62 @@ class LandingZone:
         A join cannot keep a scan from opening files, so those that landed before the oldest of
         the wanted ones are filtered out first.
         """
-        wanted = replace(self, contents=self.contents.join(paths, "file_path", "left_semi"))
+        wanted = self._narrowed(lambda rows: rows.join(paths, "file_path", "left_semi"))
         oldest = wanted.files.agg(F.min("landed_at").cast("string")).first()[0]
         return wanted.where(F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz"))
 
     def records(self, **per_file: Column) -> DataFrame:
         """One row per CSV record with its array of ``fields``, as described in :mod:`.records`."""
-        small, large = self._by_size()
-        rows = records.from_texts(spread(small, "file_path"), per_file)
-        if self.folder is None:
-            dealt_out = records.from_texts(large, per_file).repartition("file_path", "record_no")
-            rows = rows.unionByName(dealt_out)
-        elif not large.isEmpty():
-            rows = rows.unionByName(records.from_chunks(self._chunks(large), large, per_file))
+        rows = self._read(
+            lambda texts: records.from_texts(texts, per_file),
+            lambda parts, files: records.from_chunks(parts, files, per_file),
+        )
         return computed_once(rows, {"fields": split_fields(F.col("record"))})
 
+    def headers(self) -> DataFrame:
+        """``file_path`` and the column names in the ``header`` of every file that has a record."""
+        files = self._read(records.headers_of_texts, records.headers_of_chunks)
+        return files.where(F.col("header").isNotNull())
+
+    def lines(self) -> DataFrame:
+        """Each ``line`` of each ``file_path`` by ``line_no`` from 0. Joined, they are the file."""
+        numbered = F.posexplode(split_lines(F.col("file_text"))).alias("line_no", "line")
+        return self._read(lambda texts: texts.select("file_path", numbered), chunks.exact_lines)
+
     def digests(self) -> DataFrame:
-        """The files with a ``digest`` of all their content. Equal size and digest mean equal."""
-        small, large = self._by_size()
-        digest = F.sha2("file_text", 256).alias("digest")
-        if self.folder is None or large.isEmpty():
-            return self.contents.select(*self.files.columns, digest)
-        of_large = large.drop("file_text").join(chunks.digests(self._chunks(large)), "file_path")
-        return small.select(*self.files.columns, digest).unionByName(of_large)
-
-    def some_headers(self, count: int = 10) -> dict[str, list[str]]:
-        """The column names of a few files that have a header, by path, without a full scan."""
-        if self.folder is None:
-            return dict(records.headers(self.contents).take(count))
-        small, large = self._by_size()
-        found = records.headers(small).take(count)
-        return dict(found if found or large.isEmpty() else self._header_of_a_large_file(large))
-
-    def _header_of_a_large_file(self, large: DataFrame) -> list[Row]:
-        """Its first line, unless that is blank or ends inside quotes; then the files are read."""
-        path = large.select("file_path").first().file_path
-        line = chunks.read_lines(self.spark, self.folder, [path]).first().line
-        if not line.strip() or line.count('"') % 2:
-            return self.records().select("file_path", "header").take(1)
-        opening = literal_rows(self.spark, [(path, None, line + "\n")], ARCHIVE_SCHEMA)
-        return records.headers(opening).collect()
-
-    def _by_size(self) -> tuple[DataFrame, DataFrame]:
-        is_large = F.col("size_bytes") > self.whole_file_bytes
-        return self.contents.where(~is_large), self.contents.where(is_large)
-
-    def _chunks(self, large: DataFrame) -> DataFrame:
-        # A part of the listing that the session holds anyway.
-        paths = [row.file_path for row in large.select("file_path").collect()]
-        return chunks.read_chunks(self.spark, self.folder, paths)
+        """The files that have content, with a ``digest``: a sum of hashes of the numbered lines."""
+        hashed = computed_once(
+            self.lines(), {"hash": F.sha2(F.concat_ws(":", "line_no", "line"), 256)}
+        )
+        words = (F.conv(F.substring("hash", start, 16), 16, 10) for start in (1, 17))
+        digest = F.struct(*(F.sum(word.cast("decimal(28,0)")) for word in words)).alias("digest")
+        return self.files.join(hashed.groupBy("file_path").agg(digest), "file_path")
+
+    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> LandingZone:
+        scan_lines = self.scan_lines and (lambda: narrow(self.scan_lines()))
+        return replace(self, contents=narrow(self.contents), scan_lines=scan_lines)
+
+    def _read(
+        self,
+        of_texts: Callable[[DataFrame], DataFrame],
+        of_chunks: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """The same rows of every file, from its whole text or else from its chunks."""
+        name = F.lower("file_path")
+        is_packed = reduce(or_, (name.endswith(ending) for ending in PACKED_ENDINGS))
+        is_large = (F.col("size_bytes") > self.whole_file_bytes) & ~is_packed
+        large = self.files.where(is_large)
+        if self.scan_lines is None or large.isEmpty():
+            return of_texts(self.contents)
+        parts = chunks.pack_lines(self.scan_lines().where(is_large))
+        return of_texts(self.contents.where(~is_large)).unionByName(of_chunks(parts, large))
 
 
 def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: int = 2**36) -> DataFrame:
     """The files under ``root`` as a stream with one row each, however late they appear.
 
-    A stream holds each file whole, so a file over 2 GB fails it. Batch loads have no such limit.
+    A stream holds each file whole, so a file over 2 GB fails it, and it does not look into folders
+    whose names begin with ``_`` or ``.``. Batch loads have neither limit.
     """
     options = {
         "recursiveFileLookup": "true",
@@ -147,20 +163,29 @@ def stream_folder(spark: SparkSession, root: str, max_bytes_per_batch: int = 2**
     return _as_contents(scan, Folder(spark, root))
 
 
-def _as_contents(scan: DataFrame, folder: Folder) -> DataFrame:
+def _file_columns(folder: Folder) -> list[Column]:
     """Path, time and size come from ``_metadata``, which Spark filters on while it lists files."""
-    return scan.select(
+    return [
         folder.relative(F.col("_metadata.file_path")).alias("file_path"),
         utc_clock("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    ]
 
 
-def _empty_files(folder: Folder, scan: DataFrame, filled: DataFrame) -> DataFrame:
-    """The files of no bytes. Scans skip them, so they come from the listing that Spark holds."""
-    listed = literal_rows(scan.sparkSession, [(uri,) for uri in listed_uris(scan)], "uri string")
-    paths = listed.select(folder.relative(F.col("uri")).alias("file_path"))
-    skipped = paths.join(filled, "file_path", "left_anti")
-    rows = [(path, folder.modified_at(path), "", 0) for (path,) in skipped.collect()]
-    return literal_rows(scan.sparkSession, rows, f"{ARCHIVE_SCHEMA}, size_bytes bigint")
+def _as_contents(scan: DataFrame, folder: Folder) -> DataFrame:
+    return scan.select(*_file_columns(folder), F.col("content").cast("string").alias("file_text"))
+
+
+def _unscanned(spark: SparkSession, folder: Folder, paths: list[str]) -> DataFrame:
+    """The files that no scan returns: empty ones, and those whose own name hides them.
+
+    The text of the latter is unknown. If one belongs to a feed, reading it fails the load.
+    """
+    rows = [(path, *folder.time_and_size(path)) for path in paths]
+    files = literal_rows(
+        spark, rows, "file_path string, landed_at timestamp_ntz, size_bytes bigint"
+    )
+    complaint = F.format_string(f"{REFUSAL}%s: its name begins with _ or .", "file_path")
+    in_feed = reduce(or_, (feed.is_upload() for feed in FEEDS))
+    text = F.when(F.col("size_bytes") == 0, "").when(in_feed, F.raise_error(complaint))
+    return files.withColumn("file_text", text)

@@ -1,18 +1,21 @@
 """Cutting landed files into CSV records.
 
 Both ways of reading give these columns: ``file_path`` and ``landed_at``; the file's ``header`` as
-an array of names; ``open_quote``, true if the file has an odd number of double quotes;
-``record_no``, which is 0 for the header; and the text of the ``record``. ``per_file`` adds columns
-that depend on path and header alone, and keeps them from being computed for every record.
+an array of names; ``open_quote``, true if the file has an odd number of double quotes or ends
+inside a quoted field; ``record_no``, which is 0 for the header; and the text of the ``record``.
+``per_file`` adds columns that depend on path and header alone, and are then computed once per file.
+
+A file with an open quote has no record boundaries to trust. Its only record is its first line.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.functions.measures import or_zero
+from tallyhouse.operators.frames import computed_once
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.chunks import CHUNK, earlier_chunks
@@ -22,10 +25,8 @@ _FILE_COLUMNS = ("file_path", "landed_at", "header", "open_quote")
 
 def from_texts(texts: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     """The records of files that are held whole in ``file_text``. Nothing is shuffled."""
-    text = F.col("file_text")
-    files = _with_header(_without_mark(texts), text)
-    files = files.withColumns({"open_quote": _is_odd(csv_text.quote_count(text)), **per_file})
-    return files.select(*_FILE_COLUMNS, *per_file, _numbered_records(text))
+    files = _with_header(_trusted(texts), F.col("body")).withColumns(per_file)
+    return files.select(*_FILE_COLUMNS, *per_file, _numbered_records(F.col("body")))
 
 
 def from_chunks(chunks: DataFrame, files: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
@@ -35,7 +36,7 @@ def from_chunks(chunks: DataFrame, files: DataFrame, per_file: Mapping[str, Colu
     which it started. After that each chunk is split on its own, and only needs to be told its
     file's header and how many records came before.
     """
-    cut = _cut_at_first_record(checkpoint(chunks))
+    cut = _cut_at_first_record(chunks)
     context = _context_of_chunks(cut).join(files.select("file_path", "landed_at"), "file_path")
     context = _with_header(context, F.col("opening")).withColumns(per_file)
     return (
@@ -46,30 +47,67 @@ def from_chunks(chunks: DataFrame, files: DataFrame, per_file: Mapping[str, Colu
     )
 
 
-def headers(texts: DataFrame) -> DataFrame:
-    """``file_path`` and ``header`` of the files whose ``file_text`` has a record."""
-    files = _with_header(_without_mark(texts), F.col("file_text"))
-    return files.select("file_path", "header").dropna()
+def headers_of_texts(texts: DataFrame) -> DataFrame:
+    return _with_header(_trusted(texts), F.col("body")).select("file_path", "header")
+
+
+def headers_of_chunks(chunks: DataFrame, _files: DataFrame) -> DataFrame:
+    firsts = _context_of_chunks(_cut_at_first_record(chunks)).where(F.col("before") == 0)
+    return _with_header(firsts, F.col("opening")).select("file_path", "header")
+
+
+def _trusted(texts: DataFrame) -> DataFrame:
+    """Each file with ``open_quote``, and the ``body`` of its text that records are taken from."""
+    text = F.col("file_text")
+    is_open = _is_odd(csv_text.quote_count(text)) | csv_text.ends_inside_quotes(text)
+    unmarked = texts.withColumn("file_text", csv_text.without_byte_order_mark(text))
+    body = F.when(F.col("open_quote"), csv_text.first_line(text)).otherwise(text)
+    return computed_once(unmarked, {"open_quote": is_open}).withColumn("body", body)
 
 
 def _cut_at_first_record(chunks: DataFrame) -> DataFrame:
-    """Each chunk as a ``head``, which continues an earlier record, and the ``body`` after it.
+    """Each chunk as a ``head``, which continues an earlier record, and the ``body`` after it."""
+    text, is_open = F.col("text"), F.col("open_quote")
+    head = F.when(F.col("begins_inside") & ~is_open, csv_text.rest_of_record(text)).otherwise("")
+    body = (
+        F.when(~is_open, F.substr(text, F.length("head") + 1))
+        .when(F.col("has_first_line"), csv_text.first_line(text))
+        .otherwise("")
+    )
+    placed = chunks.join(broadcast_if_small(_quoting_of_chunks(chunks)), CHUNK)
+    return placed.withColumn("head", head).select(*CHUNK, "open_quote", "head", body.alias("body"))
+
 
-    A chunk begins inside quotes if an odd number of them precede it. A file with an open quote has
-    no record boundaries to trust, so its chunks are left as they are.
+def _quoting_of_chunks(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk ``begins_inside`` a quoted field, and its file has an ``open_quote``.
+
+    A chunk is tried as if it began outside quotes, and as if inside. Either it ends the same way
+    in both cases and so settles the state, or it passes on the state that it got, flipped or not.
     """
-    text = F.col("text")
-    quotes = chunks.select(*CHUNK, csv_text.quote_count(text).alias("quotes"))
-    states = quotes.select(
+    text, whole_file = F.col("text"), Window.partitionBy("file_path")
+    tried = chunks.select(
         *CHUNK,
-        _is_odd(F.sum("quotes").over(Window.partitionBy("file_path"))).alias("open_quote"),
-        _is_odd(F.sum("quotes").over(earlier_chunks())).alias("begins_inside"),
+        csv_text.quote_count(text).alias("quotes"),
+        csv_text.first_line(text).isNotNull().alias("has_line"),
+        csv_text.ends_inside_quotes(text).alias("from_outside"),
+        csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)).alias("from_inside"),
     )
-    head = F.when(F.col("begins_inside") & ~F.col("open_quote"), csv_text.rest_of_record(text))
-    return (
-        chunks.join(broadcast_if_small(states), CHUNK)
-        .withColumn("head", head.otherwise(""))
-        .select(*CHUNK, "open_quote", "head", F.substr(text, F.length("head") + 1).alias("body"))
+    flips = F.count_if(F.col("from_outside") & ~F.col("from_inside"))
+    settled = F.when(
+        F.col("from_outside") == F.col("from_inside"),
+        F.col("from_outside").cast("int") + flips.over(earlier_chunks()),
+    )
+
+    def inside_after(span: WindowSpec) -> Column:
+        place = F.when(F.col("settled").isNotNull(), F.struct("block", "chunk_no"))
+        return _is_odd(or_zero(F.max_by("settled", place).over(span)) + flips.over(span))
+
+    is_first = F.col("has_line") & (F.count_if("has_line").over(earlier_chunks()) == 0)
+    return tried.withColumn("settled", settled).select(
+        *CHUNK,
+        inside_after(earlier_chunks()).alias("begins_inside"),
+        (_is_odd(F.sum("quotes").over(whole_file)) | inside_after(whole_file)).alias("open_quote"),
+        is_first.alias("has_first_line"),
     )
 
 
@@ -116,9 +154,5 @@ def _with_header(files: DataFrame, text: Column) -> DataFrame:
     return fields.withColumn("header", csv_text.column_names("header"))
 
 
-def _without_mark(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("file_text", csv_text.without_byte_order_mark(F.col("file_text")))
-
-
 def _is_odd(count: Column) -> Column:
     return count % 2 == 1

@@ -98,6 +98,8 @@ def awkward_files(chance: random.Random) -> dict[str, str]:
             feed_path(feed, "faults", top="inbox"): feed_text(
                 feed, commas + ",", ",s/d", ", 1", ",1.0", ",9223372036854775808", ",1", commas
             ),
+            feed_path(feed, "inches", top="inbox"): feed_text(feed, ',,,1/2"', ",1", ',,,3/4"'),
+            feed_path(feed, "even open", top="inbox"): feed_text(feed, ',,,1/2"', ',,,"open'),
             feed_path(feed, "open", top="inbox"): feed_text(feed, ',1,2,"open', ",1"),
             feed_path(feed, "semicolons", top="inbox"): feed_text(feed, ",1").replace(",", ";"),
             feed_path(feed, "added", top="inbox"): f"nota,{header},otra\nx,,1,2\nx,,no\n",

@@ -4,24 +4,24 @@ import csv
 import io
 import os
 import random
-from dataclasses import replace
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES, STOCK, FeedError, LandingZone
 from tallyhouse.jobs import raw, uploads
 from tallyhouse.plans import deliveries
 from tallyhouse.session import concurrently, settings_applied
 from tallyhouse.sources import csv_feed, inference
-from tallyhouse.sources.chunks import read_chunks
+from tallyhouse.sources.chunks import pack_lines
+from tallyhouse.sources.dataset import read_landing
 from tests.awkward import awkward_files
 from tests.building import feed_path, feed_text, write_files, zone_of
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 SALE = "2025-09-01,10,100,A,CONTADO,2,20.50"
 SALE_ROW = (date(2025, 9, 1), 10, 100, "A", "CONTADO", 2, Decimal("20.50"))
@@ -159,8 +159,8 @@ def test_the_quarantine_keeps_path_reason_and_original_text(spark, warehouse):
         [
             (PATH, 1, "long", SALE + ","),
             (PATH, 3, "unreadable", ",s/d"),
-            (other, 0, "bad_header", "a;b"),
-            (other, 1, "bad_header", "1;2"),
+            (other, 0, "bad_header", "a;b\n"),
+            (other, 1, "bad_header", "1;2\n"),
         ],
     )
 
@@ -177,28 +177,86 @@ def test_files_may_each_order_their_columns_their_own_way(spark, warehouse):
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "in blocks"])
 def test_a_folder_reads_like_an_archive(spark, tmp_path, tiny_blocks, whole_file_bytes):
-    files = awkward_files(random.Random(1))
-    root = write_files(tmp_path / "landing zone", files)
+    chance = random.Random(1)
+    scraps = ['"', '""', ',"', '",', "\n", '"\n', "\r\n", "abcdefgh", "ñ,"]
+    noise = {f"noise/{n}": "".join(chance.choices(scraps, k=70)) for n in range(40)}
+    files = awkward_files(chance) | noise | {PATH + ".gz": feed_text(SALES, SALE)}
+    root = write_files(tmp_path / "landing [zone]", files)
     folder, archive = LandingZone.from_folder(spark, root, whole_file_bytes), zone_of(spark, files)
-    columns = ["file_path", "header", "record_no", "fields"]
-    assert_same_rows(
-        *(zone.records().where("NOT open_quote").select(columns) for zone in (folder, archive))
-    )
+    assert_same_rows(*(zone.records().drop("landed_at") for zone in (folder, archive)))
+    assert_same_rows(folder.headers(), archive.headers())
+    restored = dict.fromkeys(files, "")
+    for path, _, line in sorted(rows_of(folder.lines())):
+        restored[path] += line
+    assert restored == files
     assert_same_rows(deliveries.manifest(folder), deliveries.manifest(archive))
 
 
 def test_large_and_small_files_load_together(spark, tmp_path, tiny_blocks):
     files = {PATH: feed_text(SALES, *[SALE] * 30), feed_path(SALES, 2): feed_text(SALES, SALE)}
     zone = LandingZone.from_folder(spark, write_files(tmp_path, files), whole_file_bytes=200)
-    assert read_chunks(spark, zone.folder, [PATH]).count() > 10
+    assert pack_lines(zone.scan_lines()).count() > 10
     assert rows_of(csv_feed.read_feed(zone, SALES)) == [SALE_ROW] * 31
 
 
-def test_the_records_of_a_heavy_archived_file_go_to_many_tasks(spark, like_a_cluster):
-    files = {PATH: feed_text(SALES, *[SALE] * 200), feed_path(SALES, 2): feed_text(SALES, SALE)}
-    rows = csv_feed.read_feed(replace(zone_of(spark, files), whole_file_bytes=1000), SALES)
-    assert rows_of(rows) == [SALE_ROW] * 201
-    assert rows.select(F.spark_partition_id()).distinct().count() >= 8
+def test_a_load_scans_the_archived_texts_once_and_shuffles_nothing(spark, small_data):
+    plan = plan_of(csv_feed.read_feed(read_landing(spark, small_data), SALES))
+    assert len(re.findall("ReadSchema: .*file_text", plan)) == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "in blocks"])
+def test_a_quote_inside_a_field_is_a_character(spark, tmp_path, tiny_blocks, whole_file_bytes):
+    rows = [('Tubo 1/2"', 1), ("Yerba", 2), ('Tubo 3/4"', 3)]
+    text = feed_text(STOCK, *(f",,,,{name},,{level}" for name, level in rows))
+    root = write_files(tmp_path, {feed_path(STOCK): text})
+    zone = LandingZone.from_folder(spark, root, whole_file_bytes)
+    assert_same_rows(csv_feed.read_feed_strictly(zone, STOCK, [1])[["producto", "stock"]], rows)
+    assert rows_of(deliveries.file_validation(zone)[["status", "record_count"]]) == [("ok", 3)]
+
+
+def test_a_stray_quote_does_not_hide_an_open_one(spark):
+    zone = zone_of(spark, {feed_path(STOCK): feed_text(STOCK, ',,,,Tubo 1/2"', ',,,,"Yerba', ",1")})
+    assert deliveries.file_validation(zone).first().status == "open_quote"
+
+
+def test_a_refused_file_can_be_restored_from_the_quarantine(spark, warehouse):
+    text = f'\N{BYTE ORDER MARK}{feed_text(SALES)}\r\n\n,,,"open\r\n{SALE}'
+    uploads.load_with_quarantine(zone_of(spark, {PATH: text}), warehouse, SALES)
+    kept = warehouse.read(uploads.quarantine_table(SALES)).orderBy("record_no").collect()
+    assert "".join(row.original_text for row in kept) == text
+    assert {row.reason for row in kept} == {"open_quote"}
+
+
+def test_one_file_with_the_feeds_header_sets_it_wherever_it_lies(spark):
+    others = {feed_path(SALES, n): ",".join(reversed(SALES.columns)) for n in range(30)}
+    zone = zone_of(spark, {**others, feed_path(SALES, "last"): feed_text(SALES)})
+    assert csv_feed.shared_header(zone, SALES) == list(SALES.columns)
+
+
+def test_hidden_folders_are_loaded_and_hidden_files_reported(spark, tmp_path, warehouse):
+    loaded = [PATH, feed_path(SALES, top="data/_old"), feed_path(SALES, top="data/_old/.older")]
+    files = dict.fromkeys([*loaded, "data/.notes", "data/_old/_DONE"], feed_text(SALES, SALE))
+    zone = LandingZone.from_folder(spark, write_files(tmp_path / "in", files))
+    assert raw.refresh_raw(zone, warehouse, [SALES]) == {SALES.table: 3}
+    assert_same_rows(deliveries.skipped_files(zone)[["file_path"]], zip(list(files)[1:]))
+
+    root = write_files(tmp_path / "in", {feed_path(SALES, "2/_part"): feed_text(SALES, SALE)})
+    with pytest.raises(FeedError, match="_part.csv: its name begins with"):
+        raw.refresh_raw(LandingZone.from_folder(spark, root), warehouse, [SALES])
+
+
+def test_an_inferred_load_stops_at_the_first_feed_without_files(spark, warehouse):
+    zone = zone_of(spark, {feed_path(MASTER): "a\n1", feed_path(STOCK): "b\n2"})
+    with pytest.raises(FeedError, match="no landed file matches /ventas/Venta_Clientes_"):
+        raw.refresh_raw_inferred(zone, warehouse)
+    assert [warehouse.exists(table) for table in raw.RAW_TABLES] == [True, False, False]
+
+
+def test_a_strict_inferred_load_keeps_added_columns_but_no_short_record(spark, warehouse):
+    raw.load_strictly_inferred(zone_of(spark, {PATH: "sku,lote\nA,007"}), warehouse, SALES, [1])
+    with pytest.raises(FeedError, match="record 1 is short"):
+        raw.load_strictly_inferred(zone_of(spark, {PATH: "sku,lote\nB"}), warehouse, SALES, [1])
+    assert rows_of(warehouse.read(SALES.table)) == [("A", 7)]
 
 
 def test_a_header_and_a_field_may_span_many_chunks(spark, tmp_path, tiny_blocks):

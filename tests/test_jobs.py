@@ -6,11 +6,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import MASTER, SALES, STOCK, FeedError, LandingZone, cli
-from tallyhouse.jobs import incremental, layers, raw
+from tallyhouse import MASTER, SALES, STOCK, FeedError, LandingZone, ReportingPeriod, cli
+from tallyhouse.jobs import curation, incremental, layers, raw
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.plans import marts
+from tallyhouse.plans.star import Grain
 from tallyhouse.queries.catalog import sql_definition
+from tallyhouse.queries.incremental import warehouse_catch_up
 from tallyhouse.sources.dataset import read_feeds, read_landing, read_sales
+from tallyhouse.sources.landing import ARCHIVE_SCHEMA
 from tallyhouse.sources.warehouse import TableError
 from tallyhouse.streaming.sales import WEEKLY_SALES
 from tests.building import feed_path, feed_rows, feed_text, write_files, zone_of
@@ -61,6 +65,8 @@ def test_the_layers_run_one_by_one_from_the_command_line(spark, tmp_path, caplog
     assert "raw.Maestro has not been built" in caplog.text
     assert cli.main(["raw", *source, *target, "--infer-schema"]) == 0
     assert cli.main(["strict", "stock", *source, *target, "--distributors", "1"]) == 0
+    assert cli.main(["star", *target, "--grain", "key"]) == 1
+    assert "raw --with-delivery" in caplog.text
     assert cli.main(["star", *target]) == 0
     assert cli.main(["marts", *target, "--days", "2025-09-01", "2025-09-30"]) == 0
     assert rows_of(spark.sql("SELECT semana, monto_total FROM dm.marketing")) == [(36, 10)]
@@ -75,6 +81,21 @@ def test_a_key_grain_rebuild_from_the_command_line_counts_a_sale_once(spark, tmp
     assert cli.main(["rebuild", *places, "--grain", "key", "--no-catalog"]) == 0
     assert rows_of(warehouse.read(layers.MARKETING).select("monto_total")) == [(10,)]
 
+    master, sales, stock = raw.stored_feeds(warehouse)
+    with pytest.raises(TableError, match="built with grain key, not row"):
+        incremental.refresh_marketing(warehouse, master, sales, stock, sales)
+    september = ReportingPeriod(date(2025, 9, 1), date(2025, 9, 30))
+    with pytest.raises(TableError, match="built with period 2025-08-24"):
+        incremental.refresh_marketing(warehouse, master, sales, stock, sales, september, Grain.KEY)
+    incremental.refresh_marketing(warehouse, master, sales, stock, sales, grain=Grain.KEY)
+    assert rows_of(warehouse.read(layers.MARKETING).select("monto_total")) == [(10,)]
+
+    for command in ("clean", "businesses"):
+        assert cli.main([command, *places[2:], "--no-catalog"]) == 0
+    judged = [warehouse.read(table) for table in (curation.CLEAN_SALES, curation.DOUBTFUL_SALES)]
+    assert sum(rows.count() for rows in judged) == 1
+    assert rows_of(warehouse.read(curation.BUSINESS_CODES)) == [(1, 1)]
+
 
 def test_a_rebuild_from_real_files_matches_the_sql(spark, small_data, tmp_path, warehouse):
     files = dict(rows_of(read_landing(spark, small_data).contents.select("file_path", "file_text")))
@@ -141,8 +162,7 @@ def test_an_append_checks_new_files_only(spark, warehouse, tmp_path):
     assert warehouse.read(SALES.table).count() == 2
 
 
-def test_customers_keep_their_ids_through_repeated_and_late_batches(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(incremental, "CUSTOMERS_PER_SLICE", 2)
+def test_customers_keep_their_ids_through_repeated_and_late_batches(spark, warehouse):
     table = incremental.CURRENT_CUSTOMERS
     first = [(30, "a", "2025-08-01"), (20, "b", "2025-08-02"), (None, "c", "2025-08-01")]
     second = [(20, None, "2025-09-01"), (10, "d", "2025-09-01")]
@@ -153,9 +173,9 @@ def test_customers_keep_their_ids_through_repeated_and_late_batches(spark, wareh
         )
 
     merge(first)
-    untouched = warehouse.slices(table)["0"]
+    untouched = set(warehouse.read(table).inputFiles())
     merge(second)
-    assert warehouse.slices(table)["0"] == untouched
+    assert untouched < set(warehouse.read(table).inputFiles())
     for batch in (second, first, []):
         merge(batch)
     assert_same_rows(
@@ -178,8 +198,7 @@ def test_a_late_null_corrects_a_stock_level_in_any_order_of_batches(spark, wareh
 def test_late_sales_restate_only_their_own_week(spark, warehouse, small_data):
     master, sales, stock = read_feeds(spark, small_data)
     is_late = F.col("fecha_cierre") == date(2025, 9, 10)
-    earlier = marts.marketing_from_feeds(master, sales.where(~is_late), stock)
-    warehouse.replace(layers.MARKETING, earlier, layers.marketing_layout())
+    incremental.refresh_marketing(warehouse, master, sales.where(~is_late), stock, sales.limit(0))
     before = warehouse.slices(layers.MARKETING)
     for _ in range(2):
         incremental.refresh_marketing(warehouse, master, sales, stock, sales.where(is_late))
@@ -188,3 +207,48 @@ def test_late_sales_restate_only_their_own_week(spark, warehouse, small_data):
     assert_same_rows(
         warehouse.read(layers.MARKETING), marts.marketing_from_feeds(master, sales, stock)
     )
+
+
+def test_an_append_holds_new_files_to_the_header_of_earlier_runs(spark, warehouse):
+    incremental.append_new_files(zone_of(spark, deliveries_of(1)), warehouse, SALES)
+    reordered = zone_of(spark, {feed_path(SALES, 2): ",".join(reversed(SALES.columns))})
+    with pytest.raises(FeedError, match="differs from the header"):
+        incremental.append_new_files(reordered, warehouse, SALES)
+
+
+def test_a_days_stock_leaves_the_other_days_untouched(spark, warehouse):
+    def merge(days):
+        rows = [(f"2025-09-{day:02d}", 1, "A", day) for day in days]
+        batch = feed_rows(spark, STOCK, "fecha_cierre sucursal sku stock", rows)
+        incremental.merge_stock(warehouse, batch)
+        return warehouse.slices(incremental.STOCK_SNAPSHOTS)
+
+    before, after = merge(range(1, 11)), merge([10, 11])
+    assert {day for day in after if after[day] != before.get(day)} == {"2025-09-10", "2025-09-11"}
+
+
+def test_catching_up_brings_in_earlier_sales_once_their_customer_lands(spark, tmp_path):
+    months = {feed_path(MASTER): 10, feed_path(SALES): 9, feed_path(STOCK): 9}
+    files = [
+        (path, datetime(2025, months[path], 2), text) for path, text in deliveries_of(1).items()
+    ]
+    literal_rows(spark, files, ARCHIVE_SCHEMA).write.parquet(f"{tmp_path}/landing_files.parquet")
+    assert_same_rows(
+        warehouse_catch_up(spark, str(tmp_path)),
+        [(date(2025, 9, 1), table, 0, None) for table in layers.MART_TABLES]
+        + [(date(2025, 10, 1), table, 1, n) for table, n in zip(layers.MART_TABLES, (1, 3, 10))],
+    )
+
+
+def test_catching_up_finishes_a_stopped_run_and_then_has_nothing_to_do(
+    spark, warehouse, monkeypatch
+):
+    incremental.catch_up(zone_of(spark, deliveries_of(1)), warehouse)
+    both = zone_of(spark, deliveries_of(1) | deliveries_of(2))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(marts, "finance", lambda _: 1 / 0)
+        incremental.catch_up(both, warehouse)
+    for _ in range(2):
+        incremental.catch_up(both, warehouse)
+    assert [warehouse.version(table) for table in layers.MART_TABLES] == [2, 2, 2]
+    assert [warehouse.read(table).count() for table in layers.MART_TABLES] == [2, 2, 2]
