@@ -22,7 +22,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
     return connection
 
 

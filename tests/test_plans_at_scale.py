@@ -5,10 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import MASTER, SALES, STOCK, Warehouse
+from tallyhouse.jobs import layers
 from tallyhouse.operators.joins import broadcast_if_small, lookup
-from tallyhouse.queries import reports, tables
+from tallyhouse.plans import marts
+from tallyhouse.queries import building_blocks, quality, reports, tables
+from tallyhouse.queries.catalog import sql_definition
 from tallyhouse.session import settings_applied
-from tests.comparing import plan_of
+from tallyhouse.sources.dataset import FEED_FILES, read_feeds, read_master, read_stock
+from tests.building import feed_rows
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 
 def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, like_a_cluster):
@@ -63,18 +69,95 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_data, query):
     assert re.search(r"row_number\(\), (5|20), Partial", plan_of(query(spark, small_data)))
 
 
+@pytest.fixture
+def earlier_plans(spark, monkeypatch):
+    """The plans of all that is checkpointed or written, which a result's own plan does not show."""
+    plans, frame = [], type(spark.range(0))
+    cut, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or cut(rows))
+    recorded = property(lambda rows: plans.append(plan_of(rows)) or write(rows))
+    monkeypatch.setattr(frame, "write", recorded)
+    return plans
+
+
+def stored_mart(spark, data_dir):
+    warehouse = Warehouse.scratch(spark)
+    layers.build_star(warehouse, *read_feeds(spark, data_dir))
+    layers.build_marts(warehouse)
+    return warehouse.read(layers.MARKETING)
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        tables.fact_sales,
+        stored_mart,
+        building_blocks.fact_sequence,
         tables.mart_marketing,
         reports.product_abc_classes,
         reports.finance_debt_by_region,
+        reports.stock_transfer_plan,
+        quality.build_clean_sales,
     ],
 )
-def test_nothing_is_broadcast_by_force_or_sent_to_one_task(
-    spark, small_data, like_a_cluster, query
+def test_no_step_broadcasts_by_force_or_sends_all_rows_to_one_task(
+    spark, small_data, like_a_cluster, earlier_plans, query
 ):
-    plan = plan_of(query(spark, small_data))
-    assert "BroadcastExchange" not in plan
-    assert "SinglePartition" not in plan
+    plans = plan_of(query(spark, small_data)) + "".join(earlier_plans)
+    assert "Scan parquet" in plans
+    assert not re.findall("BroadcastExchange|SinglePartition|Cartesian|EvalPython|InArrow", plans)
+
+
+@pytest.fixture(scope="module")
+def daily_resends(spark, tmp_path_factory):
+    """Even sales and stock over 100 codes, of which one was delivered 365 times."""
+    folder = tmp_path_factory.mktemp("resends")
+    codes, days = [*range(100), *[0] * 364], [f"2025-09-{day:02d}" for day in range(1, 31)]
+    described = [(days[0], n % 100, 1, "0", f"name {n}") for n in range(365)]
+    feeds = {
+        MASTER: ("sucursal cliente distribuidor", [(n, 99 - n, 1) for n in codes]),
+        SALES: (
+            "fecha_cierre sucursal cliente sku venta_importe",
+            [(days[n % 29], 1, n % 100, str(n % 100), f"{n}.00") for n in range(70_000)],
+        ),
+        STOCK: (
+            "fecha_cierre sucursal distribuidor sku producto stock",
+            described + [
+                (days[n % 29], n % 100, 1, str(1 + n % 99), "x", n) for n in range(70_000)
+            ],
+        ),
+    }
+    for feed, (names, rows) in feeds.items():
+        feed_rows(spark, feed, names, rows).repartition(8).write.parquet(
+            f"{folder}/{FEED_FILES[feed]}"
+        )
+    return str(folder)
+
+
+def logistics_rows(spark, data_dir):
+    return marts.logistics_from_feeds(read_master(spark, data_dir), read_stock(spark, data_dir))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**7])
+@pytest.mark.parametrize(
+    "query",
+    [
+        tables.fact_sales,
+        tables.fact_stock,
+        logistics_rows,
+        building_blocks.join_left_lookup,
+        building_blocks.join_inner_star,
+    ],
+)
+def test_no_task_makes_a_quarter_of_the_rows_that_a_repeated_code_multiplies(
+    spark, daily_resends, like_a_cluster, query, broadcast_bytes
+):
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        made = query(spark, daily_resends).groupBy(F.spark_partition_id()).count()
+        counts = [count for _, count in rows_of(made)]
+    assert sum(counts) > 300_000 and max(counts) < sum(counts) / 4
+
+
+def test_copies_that_are_dealt_out_get_the_ids_of_a_plain_sort(spark, daily_resends):
+    facts = tables.fact_sales(spark, daily_resends).where("venta_id % 7 = 0")
+    expected = f"FROM ({sql_definition('fact_sales')}) WHERE venta_id % 7 = 0"
+    assert_matches_sql(facts, expected, daily_resends)
