@@ -6,24 +6,27 @@ character n-grams. A text gets the language with the best sum over all its words
 """
 
 import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import HashIndex, offsets_of, owners_of, ranges_of, sums_of
 from tallyhouse.llm.frames import PerWorker, map_texts, named, per_text, text_of, with_fields
 from tallyhouse.llm.texts import Runs, TextBatch
-from tallyhouse.operators.ordering import top_rows
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 PREDICTION_TYPE = "struct<lang_pred:string,score:double>"
 
+# Texts are sampled in draws by their hash, each of which adds about 4% to those before it.
+DRAWS_PER_DOUBLING = 16
+
 # A language that lacks a word or n-gram is taken to use it with this relative frequency.
 UNSEEN_FREQUENCY = 1e-8
 
@@ -55,7 +58,8 @@ def fit_language_model(
     """
     rows = labelled.select(named(label_column).cast("string"), text_of(text_column))
     rows = rows.toDF("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text"))
+    lot = F.shiftrightunsigned(F.xxhash64("text"), 2) + 1
+    rows = rows.withColumn("draw", F.floor(DRAWS_PER_DOUBLING * F.log2(lot)))
     labels = labelled.select(named(label_column)).dropna().distinct().count()
     if labels > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has {labels} values, too many to be languages")
@@ -117,11 +121,18 @@ def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Colu
 
 
 def _last_draws(rows: DataFrame, documents: int, characters: int) -> dict[str, int]:
-    """For each language, the hash of the last text that its sample takes."""
-    draws = rows.select("lang", "draw", F.length("text").alias("length")).distinct()
-    earlier = F.sum("length").over(Window.partitionBy("lang").orderBy("draw")) - F.col("length")
-    taken = top_rows(draws, ["lang"], ["draw"], max(documents, 1)).withColumn("earlier", earlier)
-    return dict(taken.where(F.col("earlier") <= characters).groupBy("lang").max("draw").collect())
+    """For each language, the last draw that still fits its sample. Its first one always does."""
+    texts = rows.select("lang", "draw", F.xxhash64("text"), F.length("text").alias("length"))
+    histogram = texts.distinct().groupBy("lang", "draw").agg(F.count("*"), F.sum("length"))
+    last_draws, taken_documents, taken_characters = {}, Counter(), Counter()
+    # At most about a thousand draws for each language, however large the corpus is.
+    for language, draw, count, length in sorted(histogram.collect()):
+        taken_documents[language] += count
+        taken_characters[language] += length
+        fits = taken_documents[language] <= documents and taken_characters[language] <= characters
+        if fits or language not in last_draws:
+            last_draws[language] = draw
+    return last_draws
 
 
 def _is_alphabetic(character: str) -> bool:

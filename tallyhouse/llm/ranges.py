@@ -16,8 +16,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def range_bounds(rows: DataFrame, key: Column, ranges: int) -> list:
     """Fewer than ``ranges`` ascending values of ``key`` that cut the rows into similar ranges."""
-    keys = rows.select(key.alias("key")).dropna()
-    drawn = keys.orderBy(F.xxhash64("key")).limit(SAMPLE_PER_RANGE * (ranges - 1))
+    if ranges < 2:
+        return []
+    fraction = min(SAMPLE_PER_RANGE * ranges / max(rows.count(), 1), 1.0)
+    drawn = rows.select(key.alias("key")).sample(fraction, seed=0).dropna()
     sample = sorted(row.key for row in drawn.collect())
     return sorted({sample[len(sample) * cut // ranges] for cut in range(1, ranges) if sample})
 
