@@ -90,13 +90,16 @@ def drop_near_duplicates(
     """
     groups = find_near_duplicates(docs, minhash, id_column, text_column)
     ids = groups.groupBy(named(id_column).alias("id"), "kept").count().dropna()
-    exceptions = ids.where(~F.col("kept") | (F.col("count") > 1)).select("id", "kept")
+    exceptions = written(ids.where(~F.col("kept") | (F.col("count") > 1)).select("id", "kept"))
     repeats = unused_name(docs, "repeats")
     marked = attach(docs, named(id_column), exceptions, repeats)
+    single = marked.where(F.col(repeats).isNull()).drop(repeats)
+    if exceptions.where("kept").isEmpty():
+        return single
     row = F.struct(*map(named, docs.columns)).alias("row")
     repeated = marked.where(repeats).select(named(id_column), named(text_column), row)
     firsts = top_rows(repeated.toDF("id", "text", "row"), ["id"], [F.desc("text")], 1)
-    return marked.where(F.col(repeats).isNull()).drop(repeats).union(firsts.select("row.*"))
+    return single.union(firsts.select("row.*"))
 
 
 def _sketches(rows: pa.RecordBatch, minhash: MinHash) -> dict:
