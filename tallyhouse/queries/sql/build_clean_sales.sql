@@ -21,7 +21,7 @@ WITH coded AS (
         END AS cents
     FROM coded
 )
-SELECT * EXCLUDE (fault, cents),
+SELECT * EXCLUDE (is_known, fault, cents),
     CASE
         WHEN count(cents) OVER same_week >= 5 AND (
             cents > 5 * quantile_disc(cents, 0.5) OVER same_week
