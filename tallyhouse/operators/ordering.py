@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, written
 
 Order = Sequence[Column | str]
 
@@ -55,7 +55,7 @@ def place_in_groups(
     ranged = tagged.repartitionByRange(*order, "_origin")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     peers = Window.partitionBy("_range").orderBy(*group_by)
-    placed = checkpoint(
+    placed = written(
         ranged.withColumn("_range", F.spark_partition_id())
         .withColumns({"_row": F.row_number().over(so_far), "_weight": F.sum(weight).over(so_far)})
         .withColumns({"_first": F.rank().over(peers), "_last": F.count("*").over(peers)})
