@@ -63,8 +63,9 @@ class LandingZone:
         scan = spark.read.format("binaryFile").load(roots, recursiveFileLookup=True)
         filled = _as_contents(scan, folder)
         listed = listed_uris(scan).select(folder.relative(F.col("uri")).alias("file_path"))
-        empty = [path for (path,) in listed.join(filled, "file_path", "left_anti").collect()]
-        unscanned = _unscanned(spark, folder, [*empty, *hidden_files])
+        listed = listed.union(literal_rows(spark, list(zip(hidden_files)), "file_path string"))
+        passed_over = listed.join(filled, "file_path", "left_anti").collect()
+        unscanned = _unscanned(spark, folder, {path for (path,) in passed_over})
         return cls(filled.unionByName(unscanned), scan_lines, whole_file_bytes)
 
     @classmethod
@@ -176,7 +177,7 @@ def _as_contents(scan: DataFrame, folder: Folder) -> DataFrame:
     return scan.select(*_file_columns(folder), F.col("content").cast("string").alias("file_text"))
 
 
-def _unscanned(spark: SparkSession, folder: Folder, paths: list[str]) -> DataFrame:
+def _unscanned(spark: SparkSession, folder: Folder, paths: set[str]) -> DataFrame:
     """The files that no scan returns: empty ones, and those whose own name hides them.
 
     The text of the latter is unknown. If one belongs to a feed, reading it fails the load.
