@@ -9,6 +9,7 @@ counted over the whole corpus.
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,10 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import distinct, lists_of, offsets_of, ranges_of
+from tallyhouse.functions.measures import sum_if
+from tallyhouse.llm.arrays import distinct, lists_of, offsets_of
 from tallyhouse.llm.frames import attach, document_key, map_texts, named, schema_with, text_of
 from tallyhouse.llm.spans import SPANS_ARROW_TYPE, SPANS_TYPE, Detector, detect, redacted
-from tallyhouse.llm.texts import plain_words
+from tallyhouse.llm.texts import plain_words, text_portions
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import written
 
@@ -30,6 +32,9 @@ from tallyhouse.session import written
 SIEVE_BITS_PER_TERM = 256
 SIEVE_MAX_BITS = 1 << 28
 
+# A task hands on its partial counts once it holds this many.
+TERMS_PER_TASK = 1_000_000
+
 
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
@@ -125,20 +130,21 @@ def revealing_terms(
     texts = docs.select(text_of(text_column).alias("text"))
     schema = "kind string, value string, words array<bigint>, new_words array<bigint>"
     mentions = map_texts(texts, partial(_mentions, reach=policy.context_words), schema)
-    entity, context = F.xxhash64("kind", "value").alias("entity"), F.xxhash64("words")
-    mentions = written(mentions.select(entity, context.alias("context"), "*").drop("value"))
+    entity = F.xxhash64("kind", "value").alias("entity")
+    mentions = mentions.groupBy(entity, "kind", "words", "new_words").count()
+    mentions = written(mentions.withColumn("context", F.xxhash64("words")))
     entities = mentions.groupBy("entity").agg(F.count_distinct("context").alias("all_contexts"))
     pairs = written(
         mentions.withColumn("term", F.explode(F.array_distinct("words")))
         .groupBy("entity", "kind", "term")
         .agg(
             F.count_distinct("context").alias("contexts"),
-            F.count_if(F.array_contains("new_words", F.col("term"))).alias("together"),
+            sum_if(F.array_contains("new_words", F.col("term")), "count").alias("together"),
         )
         .where(F.col("contexts") >= policy.min_contexts)
     )
     counted = partial(_document_counts, sieve=_sieve(pairs))
-    frequencies = map_texts(texts, counted, "term bigint, documents bigint").groupBy("term")
+    frequencies = texts.mapInArrow(counted, "term bigint, documents bigint").groupBy("term")
     frequencies = frequencies.agg(F.sum("documents").alias("documents"))
 
     apart = F.col("documents") - F.col("together")
@@ -216,13 +222,28 @@ def _mentions(rows: pa.RecordBatch, reach: int) -> dict:
     return columns
 
 
-def _document_counts(rows: pa.RecordBatch, sieve: Broadcast) -> dict:
-    """In how many of the texts each term that passes the sieve occurs."""
-    _, words, hashes = plain_words(rows["text"])
-    passing = _passing(hashes.view(np.int64), sieve)
-    terms = pa.array(hashes.view(np.int64)[passing]).dictionary_encode()
-    held = distinct(terms.indices.to_numpy().astype(np.int64) * len(rows) + words.owners[passing])
-    return {"term": terms.dictionary, "documents": np.bincount(held // len(rows))}
+def _document_counts(
+    batches: Iterable[pa.RecordBatch], sieve: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's texts each term that passes the sieve occurs."""
+
+    def counts(texts: pa.Array) -> pa.Table:
+        _, words, hashes = plain_words(texts)
+        passing = _passing(hashes.view(np.int64), sieve)
+        terms = pa.array(hashes.view(np.int64)[passing]).dictionary_encode()
+        uses = terms.indices.to_numpy().astype(np.int64) * len(texts) + words.owners[passing]
+        documents = np.bincount(distinct(uses) // len(texts))
+        return pa.table({"term": terms.dictionary, "documents": documents})
+
+    totals: list[pa.Table] = []
+    for texts in (batch["text"] for batch in batches):
+        parts = pa.concat_tables([*totals, *(counts(texts[part]) for part in text_portions(texts))])
+        summed = parts.group_by("term", use_threads=False).aggregate([("documents", "sum")])
+        totals = [summed.rename_columns({"documents_sum": "documents"})]
+        if len(summed) > TERMS_PER_TASK:
+            yield from totals.pop().to_batches()
+    for rest in totals:
+        yield from rest.to_batches()
 
 
 def _sightings(rows: pa.RecordBatch, sieve: Broadcast) -> dict:
@@ -231,9 +252,8 @@ def _sightings(rows: pa.RecordBatch, sieve: Broadcast) -> dict:
     words = _Words(rows["text"], spans, sieve)
     counts = np.diff(words.offsets)
     found = np.flatnonzero(counts + [len(own_spans) for own_spans in spans])
-    places = ranges_of(words.offsets[found], counts[found])
     fields = {"term": words.terms, "start": words.starts, "end": words.ends}
-    sighted = pa.StructArray.from_arrays([values[places] for values in fields.values()], fields)
+    sighted = pa.StructArray.from_arrays(fields.values(), fields)
     return {
         "document": rows["document"].take(found),
         "entities": pa.array([spans[number] for number in found], SPANS_ARROW_TYPE),
