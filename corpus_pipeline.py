@@ -14,12 +14,15 @@ from tallyhouse.llm.queries import read_table, sequence_layout
 from tallyhouse.llm.repeated_lines import remove_repeated_lines
 from tallyhouse.session import written
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 1024 * 1024
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none of them.
 
     Null texts and texts without a letter go too. A missing label is no reason to drop a document.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -42,16 +45,19 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or without words belong to no group and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text holds an item of the folder's benchmark. A null text holds none."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every row out in sequences of 2,048 tokens. A null or empty text is one end token."""
+    _use_small_batches(spark)
     return sequence_layout(docs)
 
 
@@ -70,3 +76,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit the texts that go to Python at once, unless the session has a limit of its own.
+
+    An executor and its workers hold each batch several times outside the heap, and keep that memory
+    from stage to stage. The setting outlasts the call, because a stage's result is computed later.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
