@@ -32,6 +32,9 @@ from tallyhouse.session import written
 SIEVE_BITS_PER_TERM = 256
 SIEVE_MAX_BITS = 1 << 28
 
+# A term sets four bits of one 64-bit cell, which are named by the hash bits from these places on.
+SIEVE_PROBES = (32, 38, 44, 50)
+
 # A task hands on its partial counts once it holds this many.
 TERMS_PER_TASK = 1_000_000
 
@@ -161,13 +164,14 @@ def revealing_terms(
 
 
 def _sieve(terms: DataFrame) -> Broadcast:
-    """A bitmap of bounded size that passes all these terms and few others.
+    """A Bloom filter of bounded size that passes all these terms and few others.
 
     It only spares the shuffle words that cannot matter: an exact join follows wherever it is used.
     """
     bits = min(SIEVE_BITS_PER_TERM << terms.count().bit_length(), SIEVE_MAX_BITS)
-    cell = F.shiftright(F.col("term").bitwiseAND(bits - 1), 6).alias("cell")
-    set_bits = F.expr("bit_or(shiftleft(1L, int(term & 63))) AS set")
+    cell = F.col("term").bitwiseAND(bits // 64 - 1).alias("cell")
+    marks = " | ".join(f"shiftleft(1L, int((term >> {shift}) & 63))" for shift in SIEVE_PROBES)
+    set_bits = F.expr(f"bit_or({marks}) AS set")
     cells = terms.groupBy(cell).agg(set_bits).toArrow()
     bitmap = np.zeros(bits // 64, np.int64)
     bitmap[cells["cell"].to_numpy()] = cells["set"].to_numpy()
@@ -176,7 +180,11 @@ def _sieve(terms: DataFrame) -> Broadcast:
 
 def _passing(terms: np.ndarray, sieve: Broadcast) -> np.ndarray:
     bitmap = sieve.value
-    return np.flatnonzero(bitmap.take((terms >> 6) & (len(bitmap) - 1)) >> (terms & 63) & 1)
+    cells = bitmap.take(terms & (len(bitmap) - 1))
+    passing = np.flatnonzero(cells)
+    for shift in SIEVE_PROBES:
+        passing = passing[(cells[passing] >> (terms[passing] >> shift & 63)) & 1 == 1]
+    return passing
 
 
 class _Words:
