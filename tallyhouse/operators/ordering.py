@@ -53,23 +53,30 @@ def place_in_groups(
     order = [*group_by, *order_by]
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     ranged = tagged.repartitionByRange(*order, "_origin")
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("_range").orderBy(*order)
     peers = Window.partitionBy("_range").orderBy(*group_by)
+    places = {
+        "_row": F.row_number().over(in_order),
+        "_weight": F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_ends_range": F.lead(F.lit(False), default=True).over(in_order),
+        "_first": F.rank().over(peers),
+        "_last": F.count("*").over(peers),
+    }
     placed = written(
         ranged.withColumn("_range", F.spark_partition_id())
-        .withColumns({"_row": F.row_number().over(so_far), "_weight": F.sum(weight).over(so_far)})
-        .withColumns({"_first": F.rank().over(peers), "_last": F.count("*").over(peers)})
-    )
-    edge = F.struct(F.struct(*group_by), F.col("_last") - F.col("_first") + 1)
-    summaries = placed.groupBy("_range").agg(
-        F.max("_row"), F.max("_weight"), F.min_by(edge, "_row"), F.max_by(edge, "_row")
-    )
-    # One row per range, however many rows there are.
-    by_range = {number: summary for number, *summary in summaries.collect()}
-    empty = (0, 0, (None, 0), (None, 0))
-    sizes, weights, heads, tails = zip(
-        *(by_range.get(number, empty) for number in range(max(by_range, default=0) + 1))
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+        .select(*rows.columns, "_range", *(value.alias(name) for name, value in places.items()))
     )
+    piece = F.struct(F.struct(*group_by), F.col("_last") - F.col("_first") + 1)
+    edges = placed.where("_row = 1 OR _ends_range").select("_range", "_row", "_weight", piece)
+    # At most two rows per range, however many rows there are.
+    edges = sorted(edges.collect(), key=lambda edge: edge[:2])
+    count = edges[-1][0] + 1 if edges else 1
+    sizes, weights, heads, tails = ([empty] * count for empty in (0, 0, (None, 0), (None, 0)))
+    for number, row, weight_so_far, group in edges:
+        sizes[number], weights[number], tails[number] = row, weight_so_far, group
+        if row == 1:
+            heads[number] = group
     group_rows, earlier = Counter(), []
     for head, tail in zip(heads, tails):
         earlier.append(group_rows[head[0]])
