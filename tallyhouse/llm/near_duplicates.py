@@ -54,8 +54,10 @@ def find_near_duplicates(
     sketches = written(map_texts(texts, partial(_sketches, minhash=minhash), schema))
     linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     least = F.min(F.struct("node", "n_shingles", "buckets")).alias("least")
-    originals = written(linkable.groupBy("digest").agg(least).select("digest", "least.*"))
-    copies = lookup(linkable, originals.select("digest", F.col("node").alias("b")), "digest")
+    sets = linkable.groupBy("digest").agg(least, F.count("*").alias("holders"))
+    originals = written(sets.select("digest", "holders", "least.*"))
+    copied = originals.where(F.col("holders") > 1).select("digest", F.col("node").alias("b"))
+    copies = lookup(linkable, broadcast_if_small(copied), "digest")
 
     members = written(_neighbourhoods(originals, block_documents))
     blocks = _blocks(members)
