@@ -7,7 +7,7 @@ checkpointed before anything is derived from their place.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,17 +42,26 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) ->
 
 
 def place_in_groups(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], weight: Column
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    weight: Column,
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Sort by group and within it, and say where each row then stands.
 
     That adds ``weight_before``, the total weight of all earlier rows, the row's ``group_index``
     from 0, and its ``group_size``. A group may span ranges: each range reports its first and last
     group, which is all that its neighbours need to know.
+
+    ``widen`` adds columns that the order does not depend on, such as those of the weight. It runs
+    once every row has its range, so sampling the ranges' bounds does not repeat its work.
     """
     order = [*group_by, *order_by]
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(*order, "_origin")
+    ranged = tagged.repartitionByRange(*order, "_origin").drop("_origin")
+    ranged = widen(ranged.withColumn("_range", F.spark_partition_id()))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = Window.partitionBy("_range").orderBy(*order)
     peers = Window.partitionBy("_range").orderBy(*group_by)
     places = {
@@ -62,11 +71,7 @@ def place_in_groups(
         "_first": F.rank().over(peers),
         "_last": F.count("*").over(peers),
     }
-    placed = written(
-        ranged.withColumn("_range", F.spark_partition_id())
-        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
-        .select(*rows.columns, "_range", *(value.alias(name) for name, value in places.items()))
-    )
+    placed = written(ranged.repartitionById(tasks, "_range").withColumns(places))
     piece = F.struct(F.struct(*group_by), F.col("_last") - F.col("_first") + 1)
     edges = placed.where("_row = 1 OR _ends_range").select("_range", "_row", "_weight", piece)
     # At most two rows per range, however many rows there are.
@@ -91,7 +96,7 @@ def place_in_groups(
     )
     before = _of_range(accumulate(weights, initial=0)) + F.col("_weight") - weight
     return placed.select(
-        *rows.columns,
+        *ranged.drop("_range").columns,
         before.alias("weight_before"),
         index.alias("group_index"),
         size.alias("group_size"),

@@ -108,25 +108,27 @@ def fact_sales(
     every copy's ids follow from its line's place, and the copies are made last. Among the lines of
     one date, customer, product and branch they run by branch id, customer id and then line.
     """
-    lines = lookup(sales, copies_per_code(products, "sku", "products"), "sku", "left")
-    lines = lookup(lines, _id_ranges(branches, "sucursal", "branches"), "sucursal", "left")
     least, greatest = (pick(F.struct("distribuidor")) for pick in (F.min, F.max))
     served_by = least.distribuidor.alias("distribuidor"), (least != greatest).alias("is_shared")
     customer_ids = _id_ranges(customers, "cliente", "customers", *served_by)
-    lines = lookup(lines, customer_ids, "cliente", "left")
     group = ["fecha_cierre", "cliente", "sku", "sucursal_id"]
     factors = ["branches", "customers", "products"]
-    lines = lines.select(
-        *group,
-        *SALE_DETAILS,
-        "cliente_id",
-        "distribuidor",
-        F.coalesce("is_shared", F.lit(False)).alias("is_shared"),
-        F.col("products").isNotNull().alias("is_stocked"),
-        *(or_one(name).alias(name) for name in factors),
-    )
     copies = F.expr(" * ".join(factors))
-    lines = place_in_groups(lines, group, SALE_DETAILS, copies)
+
+    def with_factors(lines: DataFrame) -> DataFrame:
+        lines = lookup(lines, copies_per_code(products, "sku", "products"), "sku", "left")
+        return lookup(lines, customer_ids, "cliente", "left").withColumns(
+            {
+                "is_shared": F.coalesce("is_shared", F.lit(False)),
+                "is_stocked": F.col("products").isNotNull(),
+                **{name: or_one(name) for name in factors},
+            }
+        )
+
+    # The order needs the branch's id, which is null for an unknown code, and no other lookup.
+    lines = lookup(sales, _id_ranges(branches, "sucursal", "branches"), "sucursal", "left")
+    lines = lines.select(*group, *SALE_DETAILS, "branches")
+    lines = place_in_groups(lines, group, SALE_DETAILS, copies, with_factors)
 
     def dealt_out(chosen: DataFrame) -> DataFrame:
         return _fact_rows(spread_copies(chosen, copies, "copy", "weight_before"))

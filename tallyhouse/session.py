@@ -22,6 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A rebuild or a merge generates more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Adaptive execution numbers stages as they finish, and equal code under a new name is compiled
+    # and warmed up again.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep their state on disk instead of on the heap, and upload only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
