@@ -94,11 +94,24 @@ def test_lines_are_remembered_for_just_as_long_as_they_can_repeat(spark, tmp_pat
         ("2027-01-01", 8, "2025-09-16"),
         ("2025-12-01", 100, "2025-12-02"),
     )
-    last_line_and_its_total = 2
-    assert run(writer) == last_line_and_its_total
+    only_the_last_line = 1
+    assert run(writer) == only_the_last_line
     assert_same_rows(warehouse.read(sales.DAILY_SALES).select("units"), [(3,), (10,), (100,)])
 
 
+def test_a_line_counts_once_over_its_copies_and_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    inbox = Inbox(spark, tmp_path, SALES, "fecha_cierre venta_unidades landed_at")
+    writer = sales.distinct_daily_sales(inbox.stream, warehouse)
+    first, second, third = (("2025-09-01", units, "2025-09-02") for units in (1, 10, None))
+    inbox.deliver(*[first] * 500)
+    run(writer)
+    inbox.deliver(first, second, second)
+    run_but_stop_after_storing(writer, warehouse, monkeypatch)
+    inbox.deliver(first, second, third, third)
+    run(writer)
+    assert rows_of(warehouse.read(sales.DAILY_SALES).select("sales_rows", "units")) == [(3, 11)]
+
+
 def test_a_correction_replaces_a_level_but_an_older_report_does_not(spark, tmp_path, warehouse):
     inbox = Inbox(spark, tmp_path, STOCK, "sucursal sku fecha_cierre stock landed_at")
     writer = stock.current_stock(inbox.stream, warehouse)
