@@ -1,14 +1,15 @@
 """Grouping near-duplicate documents by MinHash, without ever listing the pairs of a group.
 
 1. Every document is sketched. Documents with equal shingle sets are tied to the least of them, and
-   only that one goes on.
-2. Documents that agree in a band share a bucket. A bucket's *pivot* is the least id that its own
-   least id shares any bucket with. All buckets of one pivot form its *neighbourhood*, so each
+   only that one goes on. It travels as a *node*, a hash of its id and text, so the many texts that
+   one id may have go their own ways. Links are made between ids, and a clash of nodes makes none.
+2. Nodes that agree in a band share a bucket. A bucket's *pivot* is the least node that its own
+   least node shares any bucket with. All buckets of one pivot form its *neighbourhood*, so each
    candidate pair meets in one, and a text is sent to one or two of them instead of to every band.
-3. A neighbourhood is cut into small blocks, each with a copy of the pivot. A task links a block by
-   signatures and full sets and returns only a spanning forest. Alternating large-star and
-   small-star passes join the forests. That settles most neighbourhoods, and the bulk of the
-   largest.
+3. A neighbourhood is cut into small blocks, each with a copy of its *centre*: the member with the
+   fullest buckets, which among edited copies is their original. A task links a block by signatures
+   and full sets and returns only a spanning forest. Alternating large-star and small-star passes
+   join the forests. That settles most neighbourhoods, and the bulk of the largest.
 4. Where a neighbourhood had several blocks, the *strays* outside its largest component are held
    against all its members in tiles of bounded size. So no candidate pair is left undecided.
 """
@@ -33,6 +34,8 @@ from tallyhouse.session import written
 # A block, or one side of a tile, holds about this many shingles at most, unless one text has more.
 SHINGLES_PER_BLOCK = 500_000
 
+SKETCH_FIELDS = "node bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -49,33 +52,34 @@ def find_near_duplicates(
     its component is null and it is kept. Rows that share an id are one document, which any of their
     texts can link.
     """
-    texts = docs.select(named(id_column).alias("node"), text_of(text_column).alias("text"))
-    schema = schema_with(texts, "node", "n_shingles bigint, digest binary, buckets array<bigint>")
+    texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
+    texts = texts.withColumn("node", F.xxhash64("id", "text"))
+    schema = schema_with(texts, "id", SKETCH_FIELDS)
     sketches = written(map_texts(texts, partial(_sketches, minhash=minhash), schema))
-    linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
-    least = F.min(F.struct("node", "n_shingles", "buckets")).alias("least")
+    linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+    least = F.min(F.struct("id", "node", "n_shingles", "buckets")).alias("least")
     sets = linkable.groupBy("digest").agg(least, F.count("*").alias("holders"))
     originals = written(sets.select("digest", "holders", "least.*"))
-    copied = originals.where(F.col("holders") > 1).select("digest", F.col("node").alias("b"))
+    copied = originals.where(F.col("holders") > 1).select("digest", F.col("id").alias("b"))
     copies = lookup(linkable, broadcast_if_small(copied), "digest")
 
     members = written(_neighbourhoods(originals, block_documents))
-    blocks = _blocks(members)
-    wanted = broadcast_if_small(blocks.select("node").distinct())
+    wanted = broadcast_if_small(members.select("node").distinct())
     texts = written(texts.join(wanted, "node", "left_semi").distinct())
-    links = _links(blocks, texts, minhash)
-    roots = connected_components(links.union(copies.select("node", "b")))
-    labelled = _relabel(sketches.withColumn("label", F.col("node")), roots)
+    blocks = lookup(_blocks(members), texts, "node").withColumn("label", F.col("id"))
+    roots = connected_components(_links(blocks, minhash).union(copies.select("id", "b")))
+    labelled = _relabel(sketches.withColumn("label", F.col("id")), roots)
 
-    crowded = members.where(F.col("blocks") > 1).withColumn("label", F.col("node"))
+    crowded = members.where(F.col("blocks") > 1).withColumn("label", F.col("id"))
     if not crowded.isEmpty():
         tiles = _tiles(written(_relabel(crowded, roots)), tile_documents)
-        labelled = _relabel(labelled, connected_components(_links(tiles, texts, minhash)))
+        links = _links(lookup(tiles, texts, ["node", "id"]), minhash)
+        labelled = _relabel(labelled, connected_components(links))
     return labelled.select(
-        F.col("node").alias(id_column),
+        F.col("id").alias(id_column),
         "n_shingles",
         F.col("label").alias("component_id"),
-        F.col("label").eqNullSafe(F.col("node")).alias("kept"),
+        F.col("label").eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
@@ -108,6 +112,7 @@ def _sketches(rows: pa.RecordBatch, minhash: MinHash) -> dict:
     sets = minhash.shingle_sets(rows["text"])
     buckets = minhash.buckets(minhash.signatures(sets))
     return {
+        "id": rows["id"],
         "node": rows["node"],
         "n_shingles": [len(shingles) for shingles in sets],
         "digest": [set_digest(shingles) for shingles in sets],
@@ -116,20 +121,22 @@ def _sketches(rows: pa.RecordBatch, minhash: MinHash) -> dict:
 
 
 def _neighbourhoods(originals: DataFrame, block_documents: int) -> DataFrame:
-    """Each ``pivot`` with the other nodes of its neighbourhood, and the ``blocks`` they fill."""
-    filed = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    """Each ``pivot`` with its neighbourhood's members, ``centre`` and number of ``blocks``."""
+    filed = originals.select("node", F.explode("buckets").alias("bucket"))
     shared = filed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
     met = lookup(filed, shared.where(F.col("nodes") > 1), "bucket")
-    met = written(met.select("pivot", "node", "n_shingles").distinct())
-    leaders = met.groupBy("node").agg(F.min("pivot")).toDF("pivot", "leader")
-    members = (
-        lookup(met, leaders, "pivot")
-        .select(F.col("leader").alias("pivot"), "node", "n_shingles")
-        .where(F.col("node") != F.col("pivot"))
-        .distinct()
+    met = written(met.groupBy("pivot", "node").agg(F.sum("nodes").alias("company")))
+    nodes = met.groupBy("node").agg(F.min("pivot"), F.sum("company"))
+    nodes = nodes.toDF("node", "leader", "company")
+    leaders = nodes.select(F.col("node").alias("pivot"), "leader")
+    members = lookup(met, leaders, "pivot").select(F.col("leader").alias("pivot"), "node")
+    described = nodes.drop("leader").join(originals.select("node", "id", "n_shingles"), "node")
+    members = written(members.distinct().join(described, "node"))
+    layouts = members.groupBy("pivot").agg(
+        F.max(F.struct("company", "node")).node.alias("centre"),
+        _parts(F.lit(True), block_documents).alias("blocks"),
     )
-    blocks = members.groupBy("pivot").agg(_parts(F.lit(True), block_documents).alias("blocks"))
-    return lookup(members, blocks, "pivot")
+    return lookup(members.drop("company"), layouts, "pivot")
 
 
 def _parts(included: Column, documents: int) -> Column:
@@ -145,8 +152,8 @@ def _part(parts: str) -> Column:
 
 def _blocks(members: DataFrame) -> DataFrame:
     cell = F.struct("pivot", _part("blocks").alias("block")).alias("cell")
-    placed = members.select(cell, F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    return placed.withColumns({"label": F.col("node"), "asks": F.lit(True)})
+    placed = members.select(cell, F.explode(F.array("node", "centre")).alias("node")).distinct()
+    return placed.withColumn("asks", F.lit(True))
 
 
 def _tiles(members: DataFrame, tile_documents: int) -> DataFrame:
@@ -165,15 +172,15 @@ def _tiles(members: DataFrame, tile_documents: int) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
     def placed(rows: DataFrame, row: Column, column: Column, asks: bool) -> DataFrame:
-        cells = rows.select("pivot", "node", "label", row.alias("row"), column.alias("column"))
+        cells = rows.select("*", row.alias("row"), column.alias("column"))
         cell = F.struct("pivot", "row", "column").alias("cell")
-        return cells.select(cell, "node", "label", F.lit(asks).alias("asks"))
+        return cells.select(cell, "node", "id", "label", F.lit(asks).alias("asks"))
 
     strays = placed(members.where("stray"), _part("rows"), every("columns"), asks=True)
     return strays.union(placed(members, every("rows"), _part("columns"), asks=False))
 
 
-def _links(cells: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _links(cells: DataFrame, minhash: MinHash) -> DataFrame:
     """Edges ``(a, b)`` that join the labels of the linked texts in each ``cell``."""
 
     def spanning_forest(cell: pa.Table) -> pa.Table:
@@ -187,7 +194,7 @@ def _links(cells: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
         return pa.table({"a": names.take(moved), "b": names.take(roots[moved])})
 
     id_type = cells.schema["label"].dataType.simpleString()
-    filled = lookup(cells, texts, "node").select("cell", "label", "asks", "text")
+    filled = cells.select("cell", "label", "asks", "text")
     grouped = filled.repartition(shuffle_partitions(cells), "cell").groupBy("cell")
     return grouped.applyInArrow(spanning_forest, f"a {id_type}, b {id_type}")
 

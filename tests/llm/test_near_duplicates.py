@@ -4,8 +4,8 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
-from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.comparing import assert_same_rows, rows_of
@@ -65,14 +65,20 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     )
 
 
-def test_a_large_group_of_near_copies_costs_a_few_rows_for_each(spark, monkeypatch):
-    sent, links = [], near_duplicates._links
+@pytest.fixture
+def sent(monkeypatch):
+    """The number of texts in each group that a task is given."""
+    sizes, apply = [], GroupedData.applyInArrow
 
-    def counted(cells, *arguments):
-        sent.extend(size for _, size in rows_of(cells.groupBy("cell").count()))
-        return links(cells, *arguments)
+    def counted(groups, *arguments):
+        sizes.extend(size for _, size in rows_of(groups.count()))
+        return apply(groups, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_links", counted)
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    return sizes
+
+
+def test_a_large_group_of_near_copies_costs_a_few_rows_for_each(spark, sent):
     original = prose(4, 150)
     texts = [original, *(edited(original, n % 150, n * 7 % 149, tag=n) for n in range(3000))]
     groups = find_near_duplicates(documents(spark, texts + [original] * 3000))
@@ -80,6 +86,21 @@ def test_a_large_group_of_near_copies_costs_a_few_rows_for_each(spark, monkeypat
     assert max(sent) < 128 and sum(sent) < 6 * len(texts)
 
 
+def test_copies_that_only_their_original_links_stay_cheap_whatever_its_id(spark, sent):
+    original = prose(5, 150)
+    texts = [*(f"{original} {prose(f'comment {n}', 25)}" for n in range(3000)), original]
+    groups = find_near_duplicates(documents(spark, texts))
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 3001)]
+    assert sum(sent) < 3 * len(texts) and max(sent) < 128
+
+
+def test_the_texts_of_one_id_do_not_meet_in_one_task(spark, sent):
+    rows = [*((7, prose(n, 80)) for n in range(1000)), (3, edited(prose(500, 80), 40))]
+    groups = find_near_duplicates(documents(spark, rows))
+    assert rows_of(groups.groupBy("component_id").count()) == [(3, 1001)]
+    assert sent == [2]
+
+
 def test_odd_rows(spark):
     long_copy = edited(prose("long", 150_000), 7)
     rows = [*ODD_ROWS, (0, ""), (9, long_copy), (10, prose("no id")), (11, prose("two of two"))]
