@@ -3,7 +3,9 @@ import hashlib
 import pytest
 
 from tallyhouse.llm import queries
-from tests.comparing import assert_matches_sql, rows_of
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.session import settings_applied
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.test_personal_data import plain_entities
 from tests.llm.test_secret_scan import plain_secrets
 
@@ -48,3 +50,42 @@ def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, medium
     expected = {row.doc_id: any(item in row.text.lower() for item in items) for row in docs}
     found = queries.benchmark_leaks(spark, medium_data).select("doc_id", "contaminated")
     assert dict(rows_of(found)) == expected and any(expected.values())
+
+
+@pytest.fixture(scope="module")
+def scattered_data(spark, small_data, tmp_path_factory):
+    """The small tables in another order and in several files each."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name in ("documents", "pages", "benchmark"):
+        rows = queries.read_table(spark, small_data, name)
+        rows.repartition(5).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.url_verdicts,
+        queries.personal_data_spans,
+        queries.document_languages,
+        queries.secret_spans,
+        queries.token_counts,
+        queries.packed_sequences,
+        queries.benchmark_leaks,
+        queries.near_duplicate_groups,
+        queries.deduplicated_lines,
+    ],
+)
+def test_results_do_not_depend_on_files_batches_or_broadcasts(
+    spark, small_data, scattered_data, monkeypatch, query
+):
+    expected = rows_of(query(spark, small_data))
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (-1,))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        "spark.sql.shuffle.partitions": 3,
+    }
+    with settings_applied(spark, settings):
+        assert_same_rows(query(spark, scattered_data), expected)
