@@ -1,12 +1,9 @@
 """Finding the documents that contain items of a benchmark, word for word or nearly.
 
-Windows of about an item's size slide over every document, one word at a time, and each gets the
-SimHash of its words. An index of the items returns every window within a Hamming radius. Each such
-candidate is then aligned with its item and verified exactly on weighted word shingles.
-
-Window sizes form a ladder, so that a few sizes serve items of all lengths. An item is indexed by
-its first and last window of the largest size that fits, each of which covers over three quarters of
-it.
+An item is indexed by its anchors: its heaviest word shingles, so many that the others together
+weigh too little for a leak. Every window that is a leak therefore holds an anchor, wherever the
+item was edited. Around each anchor in a document, a window of the item's size slides one word at a
+time and is scored on all the item's shingles. That gives the same leaks as scoring every window.
 """
 
 from collections.abc import Iterator
@@ -20,10 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
-    GOLDEN,
     HashIndex,
     distinct,
-    lists_of,
     mix,
     offsets_of,
     owners_of,
@@ -41,16 +36,16 @@ from tallyhouse.llm.frames import (
     text_of,
     unused_name,
 )
-from tallyhouse.llm.simhash import BitCounts, HammingIndex
-from tallyhouse.llm.texts import Runs, plain_words, shingle_hashes
+from tallyhouse.llm.texts import plain_words, shingle_hashes
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import written
 
-# Windows are fingerprinted, and candidates verified, for this many words at a time.
+# Anchors are paired with their items, and windows scored, for about this many words at a time.
 WORDS_AT_ONCE = 1 << 14
 
-SHORT_WORD_BYTES = 3
+# An item's window in a text of a batch, which stops before word ``end`` of the batch.
+_WINDOW = np.dtype([("text", "i8"), ("item", "i8"), ("end", "i8"), ("similarity", "f8")])
 
 
 @dataclass(frozen=True)
@@ -60,16 +55,14 @@ class LeakSearch:
     A window's similarity is the share of an item's shingle weight that it holds. A shingle weighs
     less the more items have it, so a template that many items share proves little.
 
-    A copy of an item is at distance 0 and is always found. The default ``radius`` also covers
-    nearly all edits that leave a similarity of 0.8; a smaller one makes a large benchmark faster.
+    Every window that reaches ``min_similarity``, a share above 0, is found.
 
     The benchmark is indexed in blocks of about ``block_words``, counting at least 20 for an item.
-    Each block takes one pass over the documents, and by default about 100 MB in a worker.
+    Each block takes one pass over the documents, and a worker holds its index in memory.
     """
 
     min_similarity: float = 0.8
     shingle_words: int = 5
-    radius: int = 11
     block_words: int = 150_000
 
 
@@ -119,42 +112,21 @@ def drop_contaminated(
     return searched.where(F.size(leaks) == 0).drop(leaks)
 
 
-def window_size(words: int) -> int:
-    """The largest size on the ladder 1, 2, 3, 4, 5, 7, 9, 11, 15, 19, 25, ... up to ``words``.
-
-    Odd sizes leave no bit of a fingerprint to a tied vote.
-    """
-    size = min(words, 5)
-    while (larger := max(size * 13 // 10 | 1, size + 2)) <= words:
-        size = larger
-    return size
-
-
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each different item with its ``features``, its ``shingles`` and their ``weights``."""
+    """Each different item with its number of ``words``, its ``shingles`` and their ``weights``."""
     texts = benchmark.groupBy(text_of("text").alias("text")).agg(F.min("item_id").alias("item_id"))
     texts = texts.withColumn("item", F.xxhash64("text"))
-    added = "item bigint, features array<bigint>, shingles array<bigint>"
+    added = "item bigint, words bigint, shingles array<bigint>"
     hashed = partial(_hashed_items, shingle_words=shingle_words)
     items = map_texts(texts, hashed, schema_with(texts, "item_id", added))
-    items = written(items.where(F.size("features") > 1))
+    items = written(items.where(F.col("words") > 1))
     uses = items.select("item", F.explode("shingles").alias("shingle"))
     # Whole numbers, so that a sum of weights does not depend on their order.
     weight = F.ceil(1000 * F.log1p(items.count() / F.count("*"))).alias("weight")
     weighted = lookup(uses, uses.groupBy("shingle").agg(weight), "shingle").groupBy("item")
     weighted = weighted.agg(F.collect_list(F.struct("shingle", "weight")).alias("all"))
     columns = F.col("all.shingle").alias("shingles"), F.col("all.weight").alias("weights")
-    return written(items.join(weighted, "item").select("item", "item_id", "features", *columns))
-
-
-def _features(words: Runs, hashes: np.ndarray) -> np.ndarray:
-    """What each word votes with. An item's last one depends on what follows it, and is not used.
-
-    Short words are so frequent that they would make all windows look alike, so they count only
-    together with the next word.
-    """
-    is_short = words.ends - words.starts <= SHORT_WORD_BYTES
-    return mix(hashes + GOLDEN * np.roll(hashes, -1) * is_short)
+    return written(items.join(weighted, "item").select("item", "item_id", "words", *columns))
 
 
 def _hashed_items(rows: pa.RecordBatch, shingle_words: int) -> dict:
@@ -164,13 +136,13 @@ def _hashed_items(rows: pa.RecordBatch, shingle_words: int) -> dict:
     return {
         "item_id": rows["item_id"],
         "item": rows["item"],
-        "features": lists_of(words.offsets, _features(words, hashes).view(np.int64)),
+        "words": np.diff(words.offsets),
         "shingles": [shingles.view(np.int64) for shingles in sets],
     }
 
 
 def _blocks(items: DataFrame, block_words: int) -> Iterator[pa.Table]:
-    words = items.agg(F.sum(F.greatest(F.size("features"), F.lit(20)))).first()[0]
+    words = items.agg(F.sum(F.greatest("words", F.lit(20)))).first()[0]
     count = ceil((words or 1) / block_words)
     for block in range(count):
         yield items.where(F.pmod("item", F.lit(count)) == block).toArrow()
@@ -180,79 +152,109 @@ class _ItemIndex:
     """One block of the benchmark, ready to be searched."""
 
     def __init__(self, search: LeakSearch, items: pa.Table):
-        features, shingles, weights = (
-            items[name].combine_chunks() for name in ("features", "shingles", "weights")
-        )
+        shingles, weights = (items[name].combine_chunks() for name in ("shingles", "weights"))
         self.search, self.ids = search, items["item_id"].combine_chunks()
-        self.lengths = features.value_lengths().to_numpy().astype(np.int64)
+        self.lengths = items["words"].to_numpy()
         counts = shingles.value_lengths().to_numpy()
+        owners, offsets = owners_of(counts), offsets_of(counts)
         self._weights = weights.flatten().to_numpy()
-        self._totals = sums_of(self._weights, offsets_of(counts))
+        self._totals = sums_of(self._weights, offsets)
         shingles = shingles.flatten().to_numpy().view(np.uint64)
-        self._shingles = HashIndex.of(_of_item(shingles, owners_of(counts)))
-
-        sizes = np.fromiter(map(window_size, (self.lengths - 1).tolist()), np.int64)
-        self._longest = int(sizes.max(initial=1))
-        votes = BitCounts(features.flatten().to_numpy().view(np.uint64), self._longest)
-        self._rungs = []
-        for size in np.unique(sizes).tolist():
-            slack = self.lengths - 1 - size
-            windows = np.where(sizes == size, 1 + (slack > 0), 0)
-            item = owners_of(windows)
-            shift = ranges_of(np.zeros_like(windows), windows) * slack[item]
-            fingerprints = votes.fingerprints(size)[offsets_of(self.lengths)[item] + shift]
-            self._rungs.append((size, HammingIndex(fingerprints, search.radius), item, shift))
-
-    def candidates(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows of a text, an item close to a window centred in it, and the item's first word."""
-        found = [np.empty((0, 3), np.int64)]
-        for first in range(0, len(features), WORDS_AT_ONCE):
-            votes = BitCounts(features[first:][: WORDS_AT_ONCE + self._longest], self._longest)
-            for size, index, item, shift in self._rungs:
-                for windows, entries in index.search(votes.fingerprints(size)[:WORDS_AT_ONCE]):
-                    starts = first + windows
-                    texts = offsets.searchsorted(starts + size // 2, "right") - 1
-                    found.append(np.column_stack([texts, item[entries], starts - shift[entries]]))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def similarities(
-        self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> np.ndarray:
-        """The share of each item's shingle weight that lies in the range of words beside it."""
-        shared = np.zeros(len(items))
-        widths = np.minimum(self.lengths[items], self.search.shingle_words)
+        self._shingles = HashIndex.of(_of_item(shingles, owners))
+
+        heaviest_first = np.lexsort((shingles, -self._weights, owners))
+        running = offsets_of(self._weights[heaviest_first])
+        remaining = running[offsets[owners + 1]] - running[:-1]
+        anchors = heaviest_first[remaining / self._totals[owners] >= search.min_similarity]
+        anchors = anchors[np.argsort(shingles[anchors])]
+        widths = np.minimum(self.lengths[owners[anchors]], search.shingle_words)
+        self._anchors = {}
         for width in np.unique(widths).tolist():
+            chosen = anchors[widths == width]
+            keys, uses = np.unique(shingles[chosen], return_counts=True)
+            self._anchors[width] = HashIndex.of(keys), offsets_of(uses), owners[chosen]
+
+    def best_windows(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The best window for each text and each item that it leaks."""
+        found = [np.empty(0, _WINDOW)]
+        for width in self._anchors:
             shingles = shingle_hashes(words, width)
-            counts = np.where(widths == width, np.maximum(ends - starts - width + 1, 0), 0)
-            for portion in portions(counts, WORDS_AT_ONCE):
-                owners = portion.start + owners_of(counts[portion])
-                held = shingles[ranges_of(starts[portion], counts[portion])]
-                entries = self._shingles.find(_of_item(held, items[owners])).astype(np.int64)
-                pairs = distinct((entries * len(items) + owners)[entries >= 0])
-                np.add.at(shared, pairs % len(items), self._weights[pairs // len(items)])
-        return shared / self._totals[items]
+            for stretches in self._stretches(shingles, width, offsets):
+                for portion in portions(stretches[:, -1], WORDS_AT_ONCE):
+                    found.append(_best(self._leaking_windows(shingles, width, stretches[portion])))
+        return _best(np.concatenate(found))
+
+    def _stretches(
+        self, shingles: np.ndarray, width: int, offsets: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Rows of a text, an item, and the first and the number of the shingles around its anchors.
+
+        Overlapping stretches are joined, so a quotation is not scored again for each anchor.
+        """
+        index, bounds, holders = self._anchors[width]
+        numbers = index.find(shingles)
+        hits = np.flatnonzero(numbers >= 0)
+        hits = hits[hits + width <= offsets[offsets.searchsorted(hits, "right")]]
+        firsts = bounds[numbers[hits]]
+        uses = bounds[numbers[hits] + 1] - firsts
+        for portion in portions(uses, WORDS_AT_ONCE):
+            items = holders[ranges_of(firsts[portion], uses[portion])]
+            by_item = np.argsort(items, kind="stable")
+            items, places = items[by_item], np.repeat(hits[portion], uses[portion])[by_item]
+            texts, reach = offsets.searchsorted(places, "right") - 1, self.lengths[items] - width
+            starts = np.maximum(places - reach, offsets[texts])
+            stops = np.minimum(places + reach, offsets[texts + 1] - width) + 1
+            apart = (items[1:] != items[:-1]) | (starts[1:] >= stops[:-1])
+            opens, closes = np.append(True, apart), np.append(apart, True)
+            counts = stops[closes] - starts[opens]
+            yield np.column_stack([texts[opens], items[opens], starts[opens], counts])
+
+    def _leaking_windows(
+        self, shingles: np.ndarray, width: int, stretches: np.ndarray
+    ) -> np.ndarray:
+        """The windows within the stretches that hold enough of their item's shingle weight."""
+        texts, items, starts, counts = stretches.T
+        owners, places = owners_of(counts), ranges_of(starts, counts)
+        texts, items = texts[owners], items[owners]
+        entries = self._shingles.find(_of_item(shingles[places], items))
+        held = np.flatnonzero(entries >= 0)
+        held = held[np.argsort(entries[held], kind="stable")]
+        # A shingle counts until the window has passed it, its stretch ends, or it occurs again.
+        passed = held + self.lengths[items[held]] - width + 1
+        until = np.minimum(passed, offsets_of(counts)[owners[held] + 1])
+        again = np.flatnonzero(np.diff(entries[held]) == 0)
+        until[again] = np.minimum(until[again], held[again + 1])
+        changes, weights = np.zeros(len(places) + 1, np.int64), self._weights[entries[held]]
+        changes[held] = weights
+        np.subtract.at(changes, until, weights)
+        similarity = np.cumsum(changes[:-1]) / self._totals[items]
+        leaking = similarity >= self.search.min_similarity
+        columns = texts, items, places + width, similarity
+        return np.rec.fromarrays([column[leaking] for column in columns], dtype=_WINDOW)
 
 
 def _of_item(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
     return shingles ^ mix(items.astype(np.uint64))
 
 
+def _best(windows: np.ndarray) -> np.ndarray:
+    """The most similar window for each text and item, the first one in a tie."""
+    order = np.lexsort((windows["end"], -windows["similarity"], windows["item"], windows["text"]))
+    texts, items = (np.diff(windows[name][order], prepend=-1) for name in ("text", "item"))
+    return windows[order[(texts != 0) | (items != 0)]]
+
+
 def _leaks(rows: pa.RecordBatch, index: PerWorker[_ItemIndex]) -> dict:
-    """The best verified window for each text and item."""
+    """The best window for each text and item, in code points. A text's start cuts it short."""
     block = index.get()
     batch, words, hashes = plain_words(rows["text"])
-    texts, items, starts = block.candidates(_features(words, hashes), words.offsets).T
-    ends = np.minimum(starts + block.lengths[items], words.offsets[texts + 1])
-    starts = np.maximum(starts, words.offsets[texts])
-    similarity = block.similarities(hashes, items, starts, ends)
-
-    ranked = np.argsort(-similarity, kind="stable")
-    ranked = ranked[similarity[ranked] >= block.search.min_similarity]
-    best = ranked[np.unique((items * len(rows) + texts)[ranked], return_index=True)[1]]
+    best = block.best_windows(hashes, words.offsets)
+    texts, items, ends, similarity = (best[name] for name in _WINDOW.names)
+    starts = np.maximum(ends - block.lengths[items], words.offsets[texts])
     return {
-        "document": rows["document"].take(texts[best]),
-        "similarity": similarity[best],
-        "start": batch.characters_before(words.starts[starts[best]], texts[best]),
-        "end": batch.characters_before(words.ends[ends[best] - 1], texts[best]),
-        "item_id": block.ids.take(items[best]),
+        "document": rows["document"].take(texts),
+        "similarity": similarity,
+        "start": batch.characters_before(words.starts[starts], texts),
+        "end": batch.characters_before(words.ends[ends - 1], texts),
+        "item_id": block.ids.take(items),
     }

@@ -2,13 +2,10 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import random_words
-from tallyhouse.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, window_size
-from tallyhouse.llm.simhash import BitCounts, HammingIndex
+from tallyhouse.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from tallyhouse.operators.frames import literal_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import (
@@ -47,30 +44,6 @@ def by_every_window(texts, items):
     return {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
 
 
-@pytest.mark.parametrize("size", [1, 7, 255, 301])
-def test_a_fingerprint_has_the_bits_that_most_words_of_its_window_have(size):
-    words = np.concatenate([random_words(400), np.repeat(random_words(1), 320)])
-    bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
-    votes = np.lib.stride_tricks.sliding_window_view(bits, size, axis=0).sum(axis=2)
-    expected = np.packbits(2 * votes > size).view(np.uint64)
-    assert BitCounts(words, size).fingerprints(size).tolist() == expected.tolist()
-
-
-@pytest.mark.parametrize("radius", [0, 2, 3, 6, 11])
-def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
-    draw, indexed = random.Random(radius), random_words(200)
-    flips = [
-        sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 13))) for _ in range(6000)
-    ]
-    queries = np.tile(indexed, 30) ^ np.array(flips, np.uint64)
-    found = {pair for part in HammingIndex(indexed, radius).search(queries) for pair in zip(*part)}
-    assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ indexed) <= radius)))
-
-
-def test_windows_cover_over_three_quarters_of_an_item():
-    assert all(0.75 * words < window_size(words) <= words for words in range(1, 3000))
-
-
 @pytest.mark.parametrize("block_words", [100_000, 700])
 def test_leaks_agree_with_verifying_every_window(spark, block_words):
     draw = random.Random(9)
@@ -87,7 +60,41 @@ def test_leaks_agree_with_verifying_every_window(spark, block_words):
     found = {row[:2]: row[2] for row in leaks(spark, texts, items, block_words=block_words)}
     assert all(similarity == pytest.approx(expected[pair]) for pair, similarity in found.items())
     assert all(pair in found for pair, similarity in expected.items() if similarity == 1)
-    assert len(found) >= 0.98 * len(expected) > 130
+    assert len(found) == len(expected) > 132
+
+
+@pytest.mark.parametrize(("words", "run"), [(44, 4), (50, 4), (150, 20)])
+def test_every_quotation_with_a_reworded_run_is_found(spark, words, run):
+    # The items and their rewordings are made up for the test. Most keep 0.8 to 0.84 of the weight.
+    draw, items = random.Random(words), [prose(n, words) for n in range(40)]
+
+    def reworded(item):
+        first = draw.randint(0, words - run)
+        return edited(item, *range(first, first + run))
+
+    texts = [f"{prose('a', 9)} {reworded(item)} {prose('z', 9)}" for item in items * 4]
+    expected = by_every_window(texts, items)
+    found = {row[:2]: row[2] for row in leaks(spark, texts, items)}
+    assert len(found) == len(expected) == len(texts)
+    assert found == pytest.approx(expected)
+    assert drop_contaminated(documents(spark, texts), benchmark(spark, items)).isEmpty()
+
+
+def test_repetitive_texts_with_words_added_and_removed_agree_with_every_window(spark):
+    # Made up for the test from three words, so that shingles repeat within and between items.
+    draw = random.Random(3)
+
+    def babble(least, most):
+        return draw.choices(["la", "di", "do"], [6, 2, 1], k=draw.randint(least, most))
+
+    def spliced(words):
+        place = draw.randint(0, len(words))
+        return words[:place] + babble(0, 3) + words[place + draw.randint(0, 3) :]
+
+    items = sorted({" ".join(babble(5, 40)) for _ in range(25)})
+    texts = [" ".join(babble(0, 9) + spliced(item.split()) + babble(0, 9)) for item in items * 4]
+    found = {row[:2]: row[2] for row in leaks(spark, texts, items)}
+    assert found == pytest.approx(by_every_window(texts, items)) and len(found) > 50
 
 
 def test_copies_are_found_anywhere_in_any_case_and_punctuation(spark):
