@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -23,6 +24,9 @@ ALPHABETS = {
 # Classes of characters whose shares set words, names and numbers apart from random draws.
 CLASSES = (digits, "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "+/-_")
 
+# Below this length words and names abound, and are harder to tell from keys.
+LONG_TOKEN_LENGTH = 20
+
 
 def infer_encoding(token: str) -> int:
     """The place in ``ALPHABETS`` of the first one that can spell the token, or -1."""
@@ -34,12 +38,17 @@ def randomness(tokens: Sequence[str], encodings: np.ndarray) -> np.ndarray:
     """For each token, the chance that a random one of its length and encoding looks less random.
 
     The battery's p-values are combined by Fisher's method. A token without an encoding gets 0.
+    Short tokens give the battery little to go by, so they are also tested for being like words.
     """
     combined = np.zeros(len(tokens))
-    for number, alphabet in enumerate(ALPHABETS.values()):
-        chosen = np.flatnonzero(encodings == number)
+    is_short = np.fromiter(map(len, tokens), np.int64) < LONG_TOKEN_LENGTH
+    for (number, alphabet), short in product(enumerate(ALPHABETS.values()), (False, True)):
+        chosen = np.flatnonzero((encodings == number) & (is_short == short))
         if len(chosen):
-            p_values = battery([tokens[place] for place in chosen], alphabet)
+            tested = [tokens[place] for place in chosen]
+            p_values = battery(tested, alphabet)
+            if short:
+                p_values["words"] = _likeness_to_words(tested, alphabet)
             surprise = -sum(np.log(np.maximum(p, 1e-300)) for p in p_values.values())
             combined[chosen] = _chi_squared_tail(2 * surprise, 2 * len(p_values))
     return combined
@@ -92,6 +101,15 @@ def _serial_correlation(
     return 2 * _normal_tail(np.abs(products) / np.sqrt(lengths - 1))
 
 
+def _likeness_to_words(tokens: Sequence[str], alphabet: str) -> np.ndarray:
+    """Whether a token has more vowels and fewer digits than chance has it, as words do."""
+    scores = np.array([(chr(code) in "aeiouAEIOU") - (chr(code) in digits) for code in range(128)])
+    by_chance, lengths = scores[list(alphabet.encode())], np.array([len(token) for token in tokens])
+    codes = np.frombuffer("".join(tokens).encode(), np.uint8)
+    excess = np.bincount(owners_of(lengths), scores[codes] - by_chance.mean())
+    return _normal_tail(excess / np.sqrt(lengths * by_chance.var()))
+
+
 def _over_neighbours(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.bincount(owners[1:], values * (owners[1:] == owners[:-1]))
 

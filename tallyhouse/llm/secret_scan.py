@@ -10,22 +10,27 @@ control.
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import random_words
 from tallyhouse.llm.frames import map_texts, named, per_text, text_of, with_fields
-from tallyhouse.llm.randomness import ALPHABETS, infer_encoding, randomness
+from tallyhouse.llm.randomness import ALPHABETS, LONG_TOKEN_LENGTH, infer_encoding, randomness
 from tallyhouse.llm.spans import SPANS_ARROW_TYPE, SPANS_TYPE, Detector, Span, detect, redacted
 from tallyhouse.llm.texts import TextBatch
 
+# The shortest secret that a pattern accepts, and that the battery is asked about.
+MIN_SECRET_LENGTH = 12
+
 DETECTORS = (
     Detector(
         "assign",
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        lambda match: len(match[1]) >= 12,
+        lambda match: len(match[1]) >= MIN_SECRET_LENGTH,
     ),
     Detector("access", "AKIA[A-Z0-9]{14,}"),
     Detector("hex", "[0-9a-f]{16,}"),
@@ -38,20 +43,26 @@ TOKEN_CHARACTERS = frozenset("".join(ALPHABETS.values()))
 # P-values are counted in this many equal bins. A token in the lowest one has failed the battery.
 BINS = 200
 
+# The share of evenly spread p-values that lies in each bin or above it.
+EVEN_SHARES = 1 - np.arange(BINS) / BINS
+
+# So many random tokens are drawn to learn how the p-values of short ones spread.
+DRAWN_TOKENS = 20_000
+
 Stratum = tuple[int, int]
 
 
 def find_secrets(
     docs: DataFrame,
     false_discovery_rate: float = 0.05,
-    min_length: int = 20,
+    min_length: int = MIN_SECRET_LENGTH,
     text_column: str = "text",
 ) -> DataFrame:
     """Add the ``spans`` of secrets to each row, and its ``redacted_text``.
 
     Spans of the kinds ``assign``, ``access`` and ``hex`` match a pattern and may overlap. A span of
     kind ``random`` is a token of at least ``min_length`` characters that passes the battery and
-    that no pattern covers already.
+    that no pattern covers already. The shorter a word or name, the more easily it passes too.
 
     A null or empty text has no spans and stays as it is. Rows are judged by their text alone, so
     repeated rows and rows without an id get the same answer as any other.
@@ -71,39 +82,62 @@ def fit_thresholds(
     schema = "encoding int, band int, bin int"
     tested = map_texts(texts, lambda rows: _tested_tokens(rows["text"], min_length), schema)
     histograms: dict[Stratum, np.ndarray] = defaultdict(lambda: np.zeros(BINS))
-    # At most 9 encodings by 62 bands by 200 bins, however large the corpus is.
+    # At most 9 encodings by 63 bands by 200 bins, however large the corpus is.
     for encoding, band, place, tokens in tested.groupBy(tested.columns).count().collect():
         histograms[encoding, band][place] = tokens
-    return {key: lowest_bin(counts, false_discovery_rate) for key, counts in histograms.items()}
+    return {
+        stratum: lowest_bin(counts, false_discovery_rate, _random_shares(*stratum))
+        for stratum, counts in histograms.items()
+    }
 
 
-def lowest_bin(histogram: np.ndarray, false_discovery_rate: float) -> int:
+def lowest_bin(
+    histogram: np.ndarray, false_discovery_rate: float, shares: np.ndarray = EVEN_SHARES
+) -> int:
     """The first bin from which on at most that share of the tokens is estimated not to be random.
 
     As in Storey's estimate, the upper half of the p-values tells how many random tokens there are.
-    Whatever a range of bins holds beyond their even share is counted as false discoveries.
+    Whatever a range of bins holds beyond their ``shares`` is counted as false discoveries.
     """
     reported = np.cumsum(histogram[::-1])[::-1]
-    random = 2 * (reported[BINS // 2] + 1) * (1 - np.arange(BINS) / BINS)
+    random = (reported[BINS // 2] + 1) / shares[BINS // 2] * shares
     controlled = reported - random <= false_discovery_rate * reported
     return 1 + int(controlled[1:].argmax())
 
 
+def _random_shares(encoding: int, band: int) -> np.ndarray:
+    """The share of a stratum's random tokens that lies in each bin or above it.
+
+    Short random tokens reach the upper half too often for an even spread, which would overrate
+    their number and let words through. Their shares are measured, at the band's least length.
+    """
+    length = ceil(2 ** (band / 2))
+    if encoding < 0 or not 1 < length < LONG_TOKEN_LENGTH:
+        return EVEN_SHARES
+    letters = np.array(list(list(ALPHABETS.values())[encoding]))
+    drawn = letters[random_words(DRAWN_TOKENS * length) % len(letters)].view(f"U{length}")
+    p_values = np.sort(randomness(drawn.tolist(), np.full(DRAWN_TOKENS, encoding)))
+    return 1 - p_values.searchsorted(np.arange(BINS) / BINS) / DRAWN_TOKENS
+
+
 def _tested_tokens(texts: pa.Array, min_length: int) -> dict[str, np.ndarray]:
-    """Each long token's text, place, stratum and bin. Length bands are half an octave wide."""
+    """Each long token's text, place, stratum and bin. Length bands are half an octave wide.
+
+    One is split at ``LONG_TOKEN_LENGTH``, lest the many shorter names hide slightly longer keys.
+    """
     batch = TextBatch(texts)
     runs = batch.runs(batch.where(TOKEN_CHARACTERS.__contains__))
     long = np.flatnonzero(runs.ends - runs.starts >= min_length)
     starts, ends = runs.starts[long], runs.ends[long]
     owners = runs.offsets.searchsorted(long, "right") - 1
-    tokens = batch.strings(starts, ends)
+    tokens, lengths = batch.strings(starts, ends), ends - starts
     encodings = np.fromiter(map(infer_encoding, tokens), np.int32)
     return {
         "text": owners,
         "start": batch.characters_before(starts, owners),
-        "length": ends - starts,
+        "length": lengths,
         "encoding": encodings,
-        "band": (2 * np.log2(ends - starts)).astype(np.int32),
+        "band": (2 * np.log2(lengths)).astype(np.int32) + (lengths >= LONG_TOKEN_LENGTH),
         "bin": np.minimum(randomness(tokens, encodings) * BINS, BINS - 1).astype(np.int32),
     }
 

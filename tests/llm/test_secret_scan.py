@@ -96,6 +96,31 @@ def test_keys_are_found_among_long_names_with_few_false_discoveries(spark):
     assert caught >= 0.95 * len(planted) and caught >= 0.95 * len(flagged)
 
 
+@pytest.mark.parametrize(("encoding", "length"), [("base36", 12), ("base32", 16), ("base62", 19)])
+def test_short_bare_keys_are_found_among_words_as_long(spark, encoding, length):
+    # The keys and the compound words are made up for the test.
+    draw = random.Random(6)
+    words = ["".join(draw.sample(NAME_PARTS, 3)) for _ in range(1000)]
+    words += [*map(str.upper, words), *map(str.title, words)]
+    planted = keys(encoding, length, 300)
+    found = find_secrets(documents(spark, [f"é {token}." for token in planted + words]))
+    flagged = rows_of(found.where("redacted_text = 'é [random].'")[["doc_id"]])
+    caught = sum(doc_id < len(planted) for (doc_id,) in flagged)
+    assert caught >= 0.95 * len(planted) and caught >= 0.95 * len(flagged)
+
+
+def test_short_names_do_not_hide_longer_keys(spark):
+    # The keys and the names are made up for the test.
+    draw, planted = random.Random(7), keys("base62", 20, 100)
+    names = ["".join(map(str.title, draw.sample(NAME_PARTS, 3))) for _ in range(6000)]
+
+    def caught(others):
+        found = find_secrets(documents(spark, planted + others))
+        return found.where(f"doc_id < {len(planted)} AND size(spans) > 0").select("doc_id")
+
+    assert_same_rows(caught([name for name in names if len(name) < 20]), caught([]))
+
+
 def test_odd_rows(spark):
     assigned = f'say token = "{keys("hex", 40, 1)[0]}" 😀'
     rows = [*ODD_ROWS, (None, assigned), (None, assigned)]
