@@ -6,6 +6,7 @@ stage can run alone, and a run that stopped anywhere is repaired by running it a
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import MONEY_TOTAL, money_sum
 from tallyhouse.jobs.raw import RAW_TABLES, refresh_raw, stored_feeds, with_delivery
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.portions import task_count
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import marts, star
 from tallyhouse.plans.star import Grain
@@ -134,6 +136,8 @@ def build_marts(warehouse: Warehouse, period: ReportingPeriod = DEFAULT_PERIOD)
     branches, customers, products, distributors, dates, sales, stock = map(
         warehouse.read, STAR_TABLES
     )
+    layouts, levels = mart_layouts(), stock.where(period.in_days("fecha_cierre")).count()
+    layouts[LOGISTICS] = replace(layouts[LOGISTICS], sort_tasks=task_count(warehouse.spark, levels))
     warehouse.replace_all(
         {
             FINANCE: lambda: marts.finance(customers),
@@ -142,7 +146,7 @@ def build_marts(warehouse: Warehouse, period: ReportingPeriod = DEFAULT_PERIOD)
                 sales, customers, distributors, products, dates, period
             ),
         },
-        mart_layouts(),
+        layouts,
         **mart_notes(period, Grain(warehouse.notes(CUSTOMERS).get("grain", Grain.ROW))),
     )
 

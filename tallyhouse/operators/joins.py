@@ -1,17 +1,27 @@
 """Equi-joins that keep a hot key from ending up in one task."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint, written
+from tallyhouse.functions.measures import or_zero
+from tallyhouse.session import COMPACT_PARQUET, checkpoint, written
 
 TILE_ROWS = 500
 
 # A row with up to this many matches is multiplied where it is. Beyond that the work is dealt out.
 LOCAL_COPIES = 32
 
+# Spark holds compressed files to its broadcast threshold. Unpacked rows may be this much larger.
+UNPACKED_RATIO = 6
+
+# The most of a shuffled dimension that one partition should hold in a hash table.
+HASHED_BYTES = 64 * 1024 * 1024
+
+_BLOCK_BITS = 6
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -31,6 +41,42 @@ def lookup(
     return rows.join(dimension.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """A dimension of plain columns, stored and marked with the join that its true size allows.
+
+    Spark guesses the size of a grouped table from that of its input, and may shuffle and sort the
+    other side before it knows better. A small dimension is broadcast instead, unless the session
+    broadcasts nothing. A larger one is hashed by partition, so that the other side is not sorted.
+    """
+    stored, method = _with_join_method(dimension)
+    return stored.hint(method)
+
+
+def lookup_by_id(rows: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
+    """An inner :func:`lookup` by consecutive, unique ids, of descriptions that many ids share.
+
+    Each description is kept once, with a number, and each block of ids as one array of these
+    numbers. At some 8 bytes an id, that can be broadcast long after the dimension itself cannot.
+    Beyond that the rows are shuffled by block, which keeps the copies of a row side by side.
+    """
+    described = dimension.select(on, F.struct(*dimension.drop(on).columns).alias("_values"))
+    different = described.select("_values").distinct()
+    numbered = written(different.withColumn("_number", F.monotonically_increasing_id()))
+    block, slot = F.shiftright(on, _BLOCK_BITS), F.pmod(on, F.lit(1 << _BLOCK_BITS)).cast("int")
+    slots = F.sequence(F.lit(0), F.lit((1 << _BLOCK_BITS) - 1))
+    blocks = (
+        lookup(described.where(F.col(on).isNotNull()), numbered, "_values")
+        .groupBy(block.alias("_block"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(slot, "_number"))).alias("_by_slot"))
+    )
+    numbers = F.transform(slots, lambda at: F.try_element_at("_by_slot", at)).alias("_numbers")
+    blocks = measured(written(blocks).select("_block", numbers))
+    found = lookup(rows.withColumn("_block", block), blocks, "_block")
+    found = found.select(*rows.columns, F.get("_numbers", slot).alias("_number"))
+    descriptions = measured(numbered.select("_number", "_values.*"))
+    return lookup(found, descriptions, "_number").drop("_number")
+
+
 def multiplying_join(
     rows: DataFrame, dimension: DataFrame, on: str, how: str = "inner", tile_rows: int = 100
 ) -> DataFrame:
@@ -39,12 +85,13 @@ def multiplying_join(
     Adaptive execution judges skew by a join's input, so it overlooks a key whose input is modest
     and whose output is huge. The dimension is therefore counted first. Both sides of a key with
     many copies are cut into parts of about ``tile_rows``, and the pairs of parts go to different
-    tasks. All other keys are joined as usual.
+    tasks. All other keys are joined as in a :func:`measured` dimension.
     """
+    dimension, method = _with_join_method(dimension)
     repeated = dimension.where(F.col(on).isNotNull()).groupBy(on).agg(F.count("*").alias("_theirs"))
     repeated = repeated.where(F.col("_theirs") > LOCAL_COPIES)
     if repeated.isEmpty():
-        return lookup(rows, dimension, on, how)
+        return lookup(rows, dimension.where(F.col(on).isNotNull()).hint(method), on, how)
     grid = lookup(rows, repeated, on).groupBy(on, "_theirs").agg(F.count("*").alias("_ours"))
     grid = written(grid)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -58,7 +105,8 @@ def multiplying_join(
 
     ours, theirs = tiles(rows, "_ours", "_theirs"), tiles(dimension, "_theirs", "_ours")
     tiled = ours.join(theirs, [on, "_ours", "_theirs"]).drop("_ours", "_theirs")
-    return lookup(lookup(rows, grid, on, "left_anti"), dimension, on, how).unionByName(tiled)
+    others = lookup(dimension.where(F.col(on).isNotNull()), repeated, on, "left_anti").hint(method)
+    return lookup(lookup(rows, grid, on, "left_anti"), others, on, how).unionByName(tiled)
 
 
 def spread_copies(rows: DataFrame, copies: Column, name: str, unique_key: str) -> DataFrame:
@@ -115,5 +163,22 @@ def lookup_as_of(rows: DataFrame, states: DataFrame, key: str, day: str) -> Data
     return lookup(rows, in_force, [key, day], "left")
 
 
+def _with_join_method(dimension: DataFrame) -> tuple[DataFrame, str]:
+    stored, conf = written(dimension, **COMPACT_PARQUET), dimension.sparkSession.conf
+    texts = (name for name, sql_type in stored.dtypes if sql_type in ("string", "binary"))
+    arrays = (name for name, sql_type in stored.dtypes if sql_type.startswith("array"))
+    lengths = map(or_zero, [*map(F.octet_length, texts), *(8 * F.array_size(n) for n in arrays)])
+    size = stored.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(stored.columns))))).first()[0] or 0
+    if size < UNPACKED_RATIO * _as_bytes(conf.get("spark.sql.autoBroadcastJoinThreshold")):
+        return stored, "broadcast"
+    fits = size <= HASHED_BYTES * int(conf.get("spark.sql.shuffle.partitions"))
+    return stored, "shuffle_hash" if fits else "merge"
+
+
+def _as_bytes(setting: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def _as_expression(name: str) -> Column:
     return F.when(F.col(name).isNotNull(), F.col(name))

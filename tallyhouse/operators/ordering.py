@@ -21,13 +21,16 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
-def sort_rows(rows: DataFrame, order_by: Order) -> DataFrame:
+def sort_rows(rows: DataFrame, order_by: Order, tasks: int | None = None) -> DataFrame:
     """``rows.orderBy(order_by)``, except that a long run of tied rows can span several tasks.
 
     Ties are split by the partition they come from, which is the same when a task is retried.
+    Without ``tasks``, Spark sizes them by compressed bytes, too generously for repetitive rows.
     """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order_by, "_origin").drop("_origin")
+    tagged, order = rows.withColumn("_origin", F.spark_partition_id()), [*order_by, "_origin"]
+    if tasks is None:
+        return tagged.orderBy(*order).drop("_origin")
+    return tagged.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("_origin")
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:

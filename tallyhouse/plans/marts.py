@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_week, week_start
 from tallyhouse.functions.measures import money_sum, or_one
-from tallyhouse.operators.joins import lookup, multiplying_join
+from tallyhouse.operators.joins import lookup, lookup_by_id, measured, multiplying_join
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import star
 from tallyhouse.plans.master import current_branches, served_customers
@@ -52,11 +52,12 @@ def logistics(
     branch_key: str = "sucursal_id",
 ) -> DataFrame:
     """The period's stock levels with product, branch place and distributor filters."""
-    levels = lookup(
-        stock_facts.where(period.in_days("fecha_cierre")), _filters(distributors), "distribuidor"
-    )
+    levels = stock_facts.where(period.in_days("fecha_cierre"))
     places = branches.select(branch_key, "ciudad", "provincia")
-    levels = multiplying_join(multiplying_join(levels, products, "sku"), places, branch_key)
+    with_places = lookup_by_id if branch_key == "sucursal_id" else multiplying_join
+    # The largest dimension comes first: if it takes a shuffle, the rows are still narrow.
+    levels = multiplying_join(with_places(levels, places, branch_key), products, "sku")
+    levels = lookup(levels, measured(_filters(distributors)), "distribuidor")
     return levels.select(
         "ciudad",
         "distribuidor",
@@ -98,9 +99,8 @@ def marketing(
     """
     weeks = dates.where(F.col("semana").isin(period.weeks)).select("fecha_cierre", "semana_inicio")
     lines = lookup(sales_facts.where(period.in_days("fecha_cierre")), weeks, "fecha_cierre")
-    lines = lookup(lines, customers.select("cliente_id", "ciudad", "provincia"), "cliente_id")
-    by_code = _summed(lines, *_MARKET, "sku", "semana_inicio")
-    return _marketing_rows(lookup(by_code, products, "sku"), distributors)
+    lines = lookup_by_id(lines, customers.select("cliente_id", "ciudad", "provincia"), "cliente_id")
+    return _marketing_rows(multiplying_join(lines, products, "sku"), distributors)
 
 
 def marketing_from_feeds(

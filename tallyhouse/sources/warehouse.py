@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ordering import sort_rows
-from tallyhouse.session import concurrently, scratch_path
+from tallyhouse.session import COMPACT_PARQUET, concurrently, scratch_path
 from tallyhouse.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -55,11 +55,13 @@ class Layout:
     """How a table's rows are arranged in files.
 
     ``slice_by`` gives each row a non-null date, integer or word, of which there are not too many.
-    The rows of one value can later be replaced without rewriting the rest.
+    The rows of one value can later be replaced without rewriting the rest. ``sort_tasks`` is
+    the number of tasks that share the sort, if that is not left to Spark.
     """
 
     slice_by: Column | None = None
     sort_by: Sequence[str] = ()
+    sort_tasks: int | None = None
 
 
 @dataclass(frozen=True)
@@ -234,13 +236,13 @@ class Warehouse:
         number, schema = self.version(table) + 1, _stored_schema(rows)
         folder = f"data/{uuid.uuid4().hex}"
         if layout.slice_by is None:
-            rows = sort_rows(rows, layout.sort_by) if layout.sort_by else rows
-            rows.write.parquet(self.locate(table, folder))
+            rows = sort_rows(rows, layout.sort_by, layout.sort_tasks) if layout.sort_by else rows
+            rows.write.options(**COMPACT_PARQUET).parquet(self.locate(table, folder))
             return _Version(number, schema, {f"{_UNSLICED}{number}": folder})
         rows = rows.withColumn(_SLICE, layout.slice_by)
         if layout.sort_by:
-            rows = sort_rows(rows, [_SLICE, *layout.sort_by])
-        rows.write.partitionBy(_SLICE).parquet(self.locate(table, folder))
+            rows = sort_rows(rows, [_SLICE, *layout.sort_by], layout.sort_tasks)
+        rows.write.options(**COMPACT_PARQUET).partitionBy(_SLICE).parquet(self.locate(table, folder))
         names = [name for name in self._root.names(_entry(table, folder)) if "=" in name]
         return _Version(number, schema, {name.split("=")[1]: f"{folder}/{name}" for name in names})
 
