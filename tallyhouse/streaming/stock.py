@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import day_of, month_start, utc_clock, utc_instant
+from tallyhouse.functions.dates import day_of, month_start, utc_instant
 from tallyhouse.operators.frames import thinned
 from tallyhouse.plans.logistics import PRECEDENCE, SHELF, last_readings
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.parcels import join_contents, packed
 from tallyhouse.streaming.sinks import merging_writer, table_writer
 
 CURRENT_STOCK = "live.stock_actual"
@@ -33,20 +34,33 @@ def current_stock(stock: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def sold_out_alerts(
-    sales: DataFrame, stock: DataFrame, warehouse: Warehouse, within_hours: int = 72
+    sales: DataFrame,
+    stock: DataFrame,
+    warehouse: Warehouse,
+    within_hours: int = 72,
+    sections: int = 32,
 ) -> DataStreamWriter:
     """Alert when a branch sold a product and closed that day without any.
 
     A sale and a stock report match if they land at most ``within_hours`` apart, and are forgotten
     once they no longer can. Each side is first reduced to one row per delivery, so a busy shelf
     does not pair every line with every report. Batches must come in the order of ``landed_at``.
+
+    Shelves are hashed into ``sections``, the most tasks that can share one business date; their
+    number must stay the same when a stream resumes. The streams are joined in parcels of one date,
+    section and day of landing, and then the shelves within each pair of parcels.
     """
-    key = ["fecha_cierre", *SHELF]
+    key, place = ["fecha_cierre", *SHELF], ["fecha_cierre", "section"]
 
     def deliveries(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-        rows = thinned(rows.select(*key, *columns, "landed_at").dropna())
-        timed = rows.select(*key, *columns, utc_instant("landed_at").alias(time))
-        return timed.withWatermark(time, "1 hour").dropDuplicates()
+        rows = thinned(rows.select(*key, *columns, F.col("landed_at").alias(time)).dropna())
+        labels = {"section": F.pmod(F.xxhash64(*SHELF), F.lit(sections)), "day": day_of(time)}
+        parcels = packed(rows.withColumns(labels), [*place, "day"]).select(
+            *place, "contents", F.array_max(f"contents.{time}").alias(time)
+        )
+        timed = parcels.withColumns({time: utc_instant(time), "digest": F.xxhash64("contents")})
+        unseen = timed.withWatermark(time, "1 hour").dropDuplicates([*place, time, "digest"])
+        return unseen.drop("digest")
 
     def earliest(stored: DataFrame, batch: DataFrame) -> DataFrame:
         alerts = stored.union(batch).groupBy(key)
@@ -56,17 +70,19 @@ def sold_out_alerts(
 
     sold = deliveries(sales.where(F.col("venta_unidades") > 0), "sold_at")
     empty = deliveries(stock.where(F.col("stock") <= 0), "empty_at", "stock")
-    empty = empty.withColumnsRenamed({name: f"empty_{name}" for name in key})
-    # An interval tells Spark when to forget a row, but is added in local days, which a clock change
-    # makes longer or shorter. So it gets some slack, and the instants decide the match.
-    reach = F.expr(f"INTERVAL {within_hours + 3} HOURS")
-    gap = F.abs(F.unix_micros("sold_at") - F.unix_micros("empty_at"))
-    same_shelf_and_day = [F.col(name) == F.col(f"empty_{name}") for name in key]
+    empty = empty.withColumnsRenamed({name: f"empty_{name}" for name in [*place, "contents"]})
+    # An interval tells Spark when to forget a parcel, whose rows are up to a day older than it. It
+    # is added in local days, which a clock change makes longer or shorter. So it gets some slack,
+    # and the instants of the rows decide the match.
+    reach = F.expr(f"INTERVAL {within_hours + 24 + 3} HOURS")
+    same_place = [F.col(name) == F.col(f"empty_{name}") for name in place]
     in_reach = F.col("sold_at").between(F.col("empty_at") - reach, F.col("empty_at") + reach)
-    landed_together = gap <= within_hours * MICROSECONDS_PER_HOUR
-    matches = sold.join(empty, [*same_shelf_and_day, in_reach, landed_together]).select(
+    pairs = sold.join(empty, [*same_place, in_reach])
+    pairs = join_contents(pairs, "contents", "empty_contents", SHELF, keep=["fecha_cierre"])
+    gap = F.abs(F.unix_micros(utc_instant("sold_at")) - F.unix_micros(utc_instant("empty_at")))
+    matches = pairs.where(gap <= within_hours * MICROSECONDS_PER_HOUR).select(
         *key,
-        utc_clock(F.greatest("sold_at", "empty_at")).alias("alerted_at"),
+        F.greatest("sold_at", "empty_at").alias("alerted_at"),
         F.col("stock").alias("lowest_stock"),
     )
     return merging_writer(

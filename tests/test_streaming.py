@@ -10,6 +10,7 @@ from tallyhouse import MASTER, SALES, STOCK, cli
 from tallyhouse.session import settings_applied
 from tallyhouse.sources.landing import stream_folder
 from tallyhouse.streaming import landing, sales, stock
+from tallyhouse.streaming.parcels import join_contents, packed
 from tallyhouse.streaming.replay import replay
 from tests.building import feed_path, feed_rows, feed_text, write_files
 from tests.comparing import assert_same_rows, rows_of
@@ -172,3 +173,23 @@ def test_alerts_count_real_hours_across_clock_changes(spark, tmp_path, warehouse
         replay(histories, partial(stock.sold_out_alerts, warehouse=warehouse), instalments=1)
     assert rows_of(warehouse.read(stock.SOLD_OUT_ALERTS).select("sku")) == [("71.5",)] * 4
     assert len(list(tmp_path.glob("warehouse/live/*/checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_the_state_of_alerts_has_far_fewer_rows_than_the_sales(spark, tmp_path, warehouse):
+    sold = Inbox(spark, tmp_path, SALES, "fecha_cierre sucursal sku venta_unidades landed_at")
+    levels = Inbox(spark, tmp_path, STOCK, "fecha_cierre sucursal sku stock landed_at")
+    writer, day = stock.sold_out_alerts(sold.stream, levels.stream, warehouse), "2025-09-01"
+    sold.deliver(*((day, n, "A", 1, datetime(2025, 9, 5, n % 24)) for n in range(2400)))
+    levels.deliver(*((day, n, "A", 0, "2025-09-02 01:00") for n in range(24)))
+    assert run(writer) < 200
+    assert_same_rows(warehouse.read(stock.SOLD_OUT_ALERTS).select("sucursal"), [(0,), (1,)])
+
+
+def test_a_join_of_small_parcels_equals_a_plain_join(spark):
+    left = spark.range(300).selectExpr("id % 3 AS label", "id % 7 AS key", "id % 50 AS ours")
+    right = spark.range(90).selectExpr("id % 4 AS label", "id % 9 AS key", "id AS theirs")
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 8}):
+        ours, theirs = (packed(side, ["label"], max_rows=10) for side in (left, right))
+        pairs = ours.join(theirs.withColumnRenamed("contents", "other"), "label")
+        joined = join_contents(pairs, "contents", "other", ["key"], ["label"])
+        assert_same_rows(joined.distinct(), left.join(right, ["label", "key"]).distinct())
