@@ -111,7 +111,8 @@ def build_dimensions(
 def build_facts(warehouse: Warehouse, sales: DataFrame, stock: DataFrame) -> None:
     """Replace the two facts, which carry the ids of the stored dimensions.
 
-    Sales are numbered by date and stock is sorted by it, so a mart can skip the other periods.
+    Sales are numbered by date, so a mart can skip the other periods. Stock is not sorted: to
+    shuffle all its copies costs more than the mart would save.
     """
     dimensions = (BRANCHES, CUSTOMERS, PRODUCTS)
     branches, customers, products = map(warehouse.read, dimensions)
@@ -120,7 +121,6 @@ def build_facts(warehouse: Warehouse, sales: DataFrame, stock: DataFrame) -> Non
             SALES_FACTS: lambda: star.fact_sales(sales, branches, customers, products),
             STOCK_FACTS: lambda: star.fact_stock(stock, branches),
         },
-        {STOCK_FACTS: Layout(sort_by=["fecha_cierre"])},
         built_from=dimensions,
     )
 

@@ -1,13 +1,14 @@
 """Equi-joins that keep a hot key from ending up in one task."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.session import COMPACT_PARQUET, checkpoint, written
+from tallyhouse.session import COMPACT_PARQUET, checkpoint, concurrently, written
 
 TILE_ROWS = 500
 
@@ -77,6 +78,37 @@ def lookup_by_id(rows: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
     return lookup(found, descriptions, "_number").drop("_number")
 
 
+def joint_lookup(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that left-joins the rows, or some of them, to each code's dimension.
+
+    The dimensions are :func:`measured`. If several are too large to broadcast, they are looked up
+    for the different combinations of their codes first, so the rows are shuffled at most once.
+    """
+    measures = [partial(_with_join_method, dimension) for dimension in dimensions.values()]
+    sides = dict(zip(dimensions, concurrently(rows.sparkSession, measures)))
+    large = [code for code, (_, method) in sides.items() if method != "broadcast"]
+
+    def looked_up(some: DataFrame, codes: Iterable[str]) -> DataFrame:
+        for code in codes:
+            dimension, method = sides[code]
+            some = lookup(some, dimension.hint(method), code, "left")
+        return some
+
+    if len(large) < 2:
+        return partial(looked_up, codes=sides)
+    theirs = {code: f"_their_{code}" for code in large}
+    combined = measured(looked_up(rows.select(large).distinct(), large).withColumnsRenamed(theirs))
+    matches = [F.col(code).eqNullSafe(F.col(other)) for code, other in theirs.items()]
+
+    def with_combined(some: DataFrame) -> DataFrame:
+        joined = some.join(combined, matches, "left").drop(*theirs.values())
+        return looked_up(joined, [code for code in sides if code not in large])
+
+    return with_combined
+
+
 def multiplying_join(
     rows: DataFrame, dimension: DataFrame, on: str, how: str = "inner", tile_rows: int = 100
 ) -> DataFrame:

@@ -12,14 +12,18 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.session import checkpoint, written
+from tallyhouse.operators.portions import task_count
+from tallyhouse.session import COMPACT_PARQUET, checkpoint, written
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() holds the partition above these bits and the row's index in them.
 _ROW_BITS = 33
 
+_SAMPLE_PER_RANGE = 100
+
 
 def sort_rows(rows: DataFrame, order_by: Order, tasks: int | None = None) -> DataFrame:
     """``rows.orderBy(order_by)``, except that a long run of tied rows can span several tasks.
@@ -57,14 +61,15 @@ def place_in_groups(
     from 0, and its ``group_size``. A group may span ranges: each range reports its first and last
     group, which is all that its neighbours need to know.
 
-    ``widen`` adds columns that the order does not depend on, such as those of the weight. It runs
-    once every row has its range, so sampling the ranges' bounds does not repeat its work.
+    ``widen`` adds the columns that order or weight need, and keeps the rows and their other
+    columns. The ranges' bounds come from a widened sample, so all rows are widened only once, and
+    one shuffle takes them to their range.
     """
-    order = [*group_by, *order_by]
+    order, spark, total = [*group_by, *order_by], rows.sparkSession, rows.count()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(spark, total))
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(*order, "_origin").drop("_origin")
-    ranged = widen(ranged.withColumn("_range", F.spark_partition_id()))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = tagged.sample(min(_SAMPLE_PER_RANGE * tasks / max(total, 1), 1.0), seed=0)
+    ranged = _with_range(widen(tagged), widen(sample), [*order, "_origin"], tasks).drop("_origin")
     in_order = Window.partitionBy("_range").orderBy(*order)
     peers = Window.partitionBy("_range").orderBy(*group_by)
     places = {
@@ -74,7 +79,7 @@ def place_in_groups(
         "_first": F.rank().over(peers),
         "_last": F.count("*").over(peers),
     }
-    placed = written(ranged.repartitionById(tasks, "_range").withColumns(places))
+    placed = written(ranged.repartitionById(tasks, "_range").withColumns(places), **COMPACT_PARQUET)
     piece = F.struct(F.struct(*group_by), F.col("_last") - F.col("_first") + 1)
     edges = placed.where("_row = 1 OR _ends_range").select("_range", "_row", "_weight", piece)
     # At most two rows per range, however many rows there are.
@@ -148,6 +153,24 @@ def top_rows(rows: DataFrame, group_by: Sequence[str], order_by: Order, count: i
     return ranked.withColumn("rank_no", F.col("rank_no").cast("bigint"))
 
 
+def _with_range(rows: DataFrame, sample: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """Add each row's ``_range``, one of ``count`` in order, which share the sample evenly.
+
+    The bounds are part of the plan, so a task that is retried sends its rows where it did before.
+    """
+    drawn = sample.select(F.struct(*order).alias("_key"))
+    # With a limit, which a sample all but never reaches, the sort takes a single pass.
+    keys = drawn.orderBy("_key").limit(2 * _SAMPLE_PER_RANGE * count)
+    keys = [key for (key,) in keys.select(F.to_json("_key")).collect()]
+    cuts = ",".join(keys[len(keys) * n // count] for n in range(1, count) if keys)
+    bounds = F.from_json(F.lit(f"[{cuts}]"), ArrayType(drawn.schema["_key"].dataType))
+    rows, passed = rows.withColumns({"_key": F.struct(*order), "_range": F.lit(0)}), F.col("_range")
+    for step in (1 << power for power in reversed(range((count - 1).bit_length()))):
+        is_beyond = F.get(bounds, passed + step - 1) <= F.col("_key")
+        rows = rows.withColumn("_range", F.when(is_beyond, passed + step).otherwise(passed))
+    return rows.drop("_key")
+
+
 def _of_range(values: Iterable[int]) -> Column:
     """The value at the place of the row's ``_range``."""
     return F.get(F.expr(f"array({', '.join(f'{value}L' for value in values)})"), "_range")

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_week, week_start
 from tallyhouse.functions.measures import or_one
-from tallyhouse.operators.joins import LOCAL_COPIES, lookup, multiplying_join, spread_copies
+from tallyhouse.operators.joins import (
+    LOCAL_COPIES,
+    joint_lookup,
+    lookup,
+    multiplying_join,
+    spread_copies,
+)
 from tallyhouse.operators.ordering import number_rows, place_in_groups, top_rows
 from tallyhouse.operators.picking import first_known
 from tallyhouse.plans.master import current_rows
@@ -114,10 +120,16 @@ def fact_sales(
     group = ["fecha_cierre", "cliente", "sku", "sucursal_id"]
     factors = ["branches", "customers", "products"]
     copies = F.expr(" * ".join(factors))
+    dimensions = {
+        "sucursal": _id_ranges(branches, "sucursal", "branches"),
+        "cliente": customer_ids,
+        "sku": copies_per_code(products, "sku", "products"),
+    }
+    with_ids = joint_lookup(sales, dimensions)
 
     def with_factors(lines: DataFrame) -> DataFrame:
-        lines = lookup(lines, copies_per_code(products, "sku", "products"), "sku", "left")
-        return lookup(lines, customer_ids, "cliente", "left").withColumns(
+        lines = with_ids(lines).drop("sucursal")
+        return lines.withColumns(
             {
                 "is_shared": F.coalesce("is_shared", F.lit(False)),
                 "is_stocked": F.col("products").isNotNull(),
@@ -125,9 +137,7 @@ def fact_sales(
             }
         )
 
-    # The order needs the branch's id, which is null for an unknown code, and no other lookup.
-    lines = lookup(sales, _id_ranges(branches, "sucursal", "branches"), "sucursal", "left")
-    lines = lines.select(*group, *SALE_DETAILS, "branches")
+    lines = sales.select("fecha_cierre", *dimensions, *SALE_DETAILS)
     lines = place_in_groups(lines, group, SALE_DETAILS, copies, with_factors)
 
     def dealt_out(chosen: DataFrame) -> DataFrame:
@@ -147,7 +157,8 @@ def fact_sales(
 def fact_stock(stock: DataFrame, branches: DataFrame) -> DataFrame:
     """Stock levels with their branch's id, which is null for an unknown branch."""
     levels = stock.select("sucursal", "fecha_cierre", "sku", "stock", "distribuidor")
-    ids = branches.select("sucursal", "sucursal_id")
+    reporting = stock.select("sucursal").distinct()
+    ids = branches.select("sucursal", "sucursal_id").join(reporting, "sucursal", "semi")
     levels = multiplying_join(levels, ids, "sucursal", "left")
     return levels.select("sucursal_id", "fecha_cierre", "sku", "stock", "distribuidor")
 

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from tallyhouse import MASTER, STOCK
+from tallyhouse import MASTER, SALES, STOCK
+from tallyhouse.jobs import layers
 from tallyhouse.operators.joins import lookup, lookup_by_id, measured
 from tallyhouse.plans import marts, star
 from tallyhouse.session import settings_applied, written
@@ -78,3 +79,21 @@ def test_marketing_shuffles_weekly_totals_and_not_the_facts(spark):
         units = rows_of(marts.marketing(facts, *dimensions).select("venta_unidades_total"))
     assert units == [(LINES // 10,)] * 10
     assert 0 < work["shuffled"] < LINES / 4
+
+
+def many_feeds(spark):
+    """Ten branches of four customers each, and as many sales lines as stock levels."""
+    codes = {"sucursal": "id % 10", "cliente": "id % 40", "sku": "id % 7", "distribuidor": 1}
+    return (
+        many_rows(spark, MASTER, 40, **codes),
+        many_rows(spark, SALES, LINES, venta_unidades="id + 1", venta_importe="id + 1", **codes),
+        many_rows(spark, STOCK, LINES, stock="id", **codes),
+    )
+
+
+def test_a_star_shuffles_sales_twice_stock_once_and_no_copies(spark, warehouse, like_a_cluster):
+    with work_done(spark) as work:
+        layers.build_star(warehouse, *many_feeds(spark))
+    assert warehouse.read(layers.SALES_FACTS).count() == 4 * LINES
+    assert warehouse.read(layers.STOCK_FACTS).count() == 4 * LINES
+    assert 0 < work["shuffled"] < 3.2 * LINES
