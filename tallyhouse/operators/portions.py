@@ -1,12 +1,42 @@
 """Dealing rows out in portions that do not grow with the table."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Step = Callable[[DataFrame], DataFrame]
 
 # About as many rows as one task should have to sort or to hold in a hash table.
 TASK_ROWS = 500_000
 
+_SAMPLE_PER_TASK = 100
+
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks to keep the cores busy, and to give none more than ``TASK_ROWS`` on average."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(min(partitions, spark.sparkContext.defaultParallelism), -(-rows // TASK_ROWS))
+
+
+def in_portions(
+    rows: DataFrame, key: Sequence[str], step: Step, step_for_frequent: Step | None = None
+) -> DataFrame:
+    """Run a step that treats each key on its own, over a table with nearly as many keys as rows.
+
+    Grouping such rows before the shuffle merges next to nothing, and holds a whole input split in
+    memory. Here they are first dealt out by key, to as many tasks as their number calls for.
+
+    Keys that would fill much of a task, as a sample tells, are not dealt out. The step, or
+    ``step_for_frequent``, gets their rows where they are, and should group them there.
+    """
+    count, digest, frequent = rows.count(), F.xxhash64(*key), []
+    if count > TASK_ROWS:
+        drawn = rows.sample(_SAMPLE_PER_TASK / TASK_ROWS, seed=0).groupBy(digest).count()
+        # At most about four keys per task, however many rows there are.
+        frequent = [row[0] for row in drawn.where(F.col("count") > _SAMPLE_PER_TASK / 4).collect()]
+    tasks = task_count(rows.sparkSession, count)
+    if not frequent:
+        return step(rows.repartition(tasks, *key))
+    dealt = step(rows.where(~digest.isin(frequent)).repartition(tasks, *key))
+    return dealt.unionByName((step_for_frequent or step)(rows.where(digest.isin(frequent))))

@@ -12,6 +12,7 @@ from tallyhouse.jobs import layers, raw
 from tallyhouse.operators.joins import lookup, multiplying_join
 from tallyhouse.operators.ordering import number_rows, sort_rows
 from tallyhouse.operators.picking import first_known
+from tallyhouse.operators.portions import in_portions
 from tallyhouse.period import DEFAULT_PERIOD
 from tallyhouse.plans import marts, star
 from tallyhouse.sources.dataset import read_feeds, read_landing, read_master, read_sales, read_stock
@@ -76,7 +77,8 @@ def join_inner_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different sales lines, each once."""
-    return read_sales(spark, data_dir).select(*SALES.columns).distinct()
+    lines = read_sales(spark, data_dir).select(*SALES.columns)
+    return in_portions(lines, lines.columns, lambda portion: portion.distinct())
 
 
 def group_representative(spark: SparkSession, data_dir: str) -> DataFrame:

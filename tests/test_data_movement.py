@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse import MASTER, SALES, STOCK
 from tallyhouse.jobs import layers
 from tallyhouse.operators.joins import lookup, lookup_by_id, measured
+from tallyhouse.operators.portions import TASK_ROWS
 from tallyhouse.plans import marts, star
+from tallyhouse.queries import building_blocks
 from tallyhouse.session import settings_applied, written
+from tallyhouse.sources.dataset import FEED_FILES
 from tallyhouse.sources.feeds import DELIVERY_COLUMNS
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -97,3 +100,17 @@ def test_a_star_shuffles_sales_twice_stock_once_and_no_copies(spark, warehouse,
     assert warehouse.read(layers.SALES_FACTS).count() == 4 * LINES
     assert warehouse.read(layers.STOCK_FACTS).count() == 4 * LINES
     assert 0 < work["shuffled"] < 3.2 * LINES
+
+
+def partition_sizes(rows):
+    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_different_lines_are_dealt_out_and_mass_copies_are_merged_in_place(spark, tmp_path):
+    different = 2 * TASK_ROWS
+    sales = many_rows(spark, SALES, 3 * TASK_ROWS, cliente=f"IF(id < {different}, id, NULL)")
+    sales.write.parquet(f"{tmp_path}/{FEED_FILES[SALES]}")
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": 1}), work_done(spark) as work:
+        sizes = partition_sizes(building_blocks.distinct_rows(spark, str(tmp_path)))
+    assert sum(sizes) == different + 1 and max(sizes) <= TASK_ROWS
+    assert 0 < work["shuffled"] < 1.01 * different
