@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import days_between, week_start
 from tallyhouse.functions.measures import or_zero, share, sum_if
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.picking import greatest_row
+from tallyhouse.operators.portions import in_portions
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 
 # A shelf is one product at one branch.
@@ -112,17 +113,19 @@ def lost_sales(
 
 def corrections(stock: DataFrame) -> DataFrame:
     """The readings that a later delivery changed, with their first and their final level."""
-    delivered = last_readings(stock, ["fecha_cierre", "landed_at"])
-    return (
-        delivered.groupBy("fecha_cierre", *SHELF)
-        .agg(
+    key = ["fecha_cierre", *SHELF]
+
+    def first_and_final(portion: DataFrame) -> DataFrame:
+        delivered = last_readings(portion, ["fecha_cierre", "landed_at"])
+        return delivered.groupBy(key).agg(
             F.min_by("stock", "landed_at").alias("first_stock"),
             F.max_by("stock", "landed_at").alias("final_stock"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )
-        .where(F.col("first_stock") != F.col("final_stock"))
-    )
+
+    levels = in_portions(stock, key, first_and_final)
+    return levels.where(F.col("first_stock") != F.col("final_stock"))
 
 
 def days_of_cover(

@@ -10,7 +10,7 @@ from tallyhouse import MASTER, SALES, STOCK
 from tallyhouse.jobs import layers
 from tallyhouse.operators.joins import lookup, lookup_by_id, measured
 from tallyhouse.operators.portions import TASK_ROWS
-from tallyhouse.plans import marts, star
+from tallyhouse.plans import logistics, marts, star
 from tallyhouse.queries import building_blocks
 from tallyhouse.session import settings_applied, written
 from tallyhouse.sources.dataset import FEED_FILES
@@ -114,3 +114,12 @@ def test_different_lines_are_dealt_out_and_mass_copies_are_merged_in_place(spark
         sizes = partition_sizes(building_blocks.distinct_rows(spark, str(tmp_path)))
     assert sum(sizes) == different + 1 and max(sizes) <= TASK_ROWS
     assert 0 < work["shuffled"] < 1.01 * different
+
+
+def test_no_task_compares_more_than_a_portion_of_the_readings(spark):
+    landed_at = "IF(id % 2 = 0, '2025-09-02', '2025-09-03')"
+    shelves = {"sucursal": "id DIV 2", "sku": "'A'", "stock": "id", "landed_at": landed_at}
+    stock = written(many_rows(spark, STOCK, 3 * TASK_ROWS // 2, **shelves))
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": 1}):
+        readings = [2 * size for size in partition_sizes(logistics.corrections(stock))]
+    assert sum(readings) == stock.count() and max(readings) <= TASK_ROWS
