@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import (
     LOCAL_COPIES,
     joint_lookup,
     lookup,
+    measured,
     multiplying_join,
     spread_copies,
 )
@@ -145,7 +146,8 @@ def fact_sales(
 
     # Only the copies of a code that several distributors share must look theirs up.
     plain, shared = lines.where("NOT is_shared"), dealt_out(lines.where("is_shared"))
-    distributors = customers.select("cliente_id", "distribuidor")
+    sharing = customers.join(customer_ids.where("is_shared"), "cliente", "semi")
+    distributors = measured(sharing.select("cliente_id", "distribuidor"))
     every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
     return (
         _fact_rows(plain.where(copies <= LOCAL_COPIES).withColumn("copy", every_copy))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES, STOCK
 from tallyhouse.jobs import layers
-from tallyhouse.operators.joins import lookup, lookup_by_id, measured
+from tallyhouse.operators.joins import joint_lookup, lookup, lookup_by_id, measured
 from tallyhouse.operators.portions import TASK_ROWS
 from tallyhouse.plans import logistics, marts, star
-from tallyhouse.queries import building_blocks
+from tallyhouse.queries import building_blocks, tables
 from tallyhouse.session import settings_applied, written
 from tallyhouse.sources.dataset import FEED_FILES
 from tallyhouse.sources.feeds import DELIVERY_COLUMNS
@@ -123,3 +123,23 @@ def test_no_task_compares_more_than_a_portion_of_the_readings(spark):
     with settings_applied(spark, {"spark.sql.shuffle.partitions": 1}):
         readings = [2 * size for size in partition_sizes(logistics.corrections(stock))]
     assert sum(readings) == stock.count() and max(readings) <= TASK_ROWS
+
+
+def stored_feeds(spark, folder):
+    for feed, rows in zip([MASTER, SALES, STOCK], many_feeds(spark)):
+        rows.write.parquet(f"{folder}/{FEED_FILES[feed]}")
+    return str(folder)
+
+
+def test_sales_facts_take_two_shuffles_without_any_broadcast(spark, tmp_path, like_a_cluster):
+    with work_done(spark) as work:
+        ids = rows_of(tables.fact_sales(spark, stored_feeds(spark, tmp_path)).select("venta_id"))
+    assert sorted(ids) == [(n + 1,) for n in range(4 * LINES)]
+    assert 0 < work["shuffled"] < 2.2 * LINES
+
+
+def test_a_null_code_does_not_keep_the_others_from_a_joint_lookup(spark, like_a_cluster):
+    rows = spark.range(60).selectExpr("nullif(id % 4, 0) AS a", "nullif(id % 5, 0) AS b")
+    known = {code: spark.range(3).selectExpr(f"id AS {code}", f"id AS {code}_id") for code in "ab"}
+    expected = rows.join(known["a"], "a", "left").join(known["b"], "b", "left")
+    assert_same_rows(joint_lookup(rows, known)(rows).select(expected.columns), expected)
