@@ -91,12 +91,17 @@ def orphan_keys(master: DataFrame, sales: DataFrame, stock: DataFrame) -> DataFr
     """Codes in sales and stock that no dimension knows. A column's nulls count as one code."""
 
     def orphans(table_name: str, rows: DataFrame, code: str, known: DataFrame) -> DataFrame:
-        used = rows.groupBy(code).agg(
+        # One grouping and no anti join, which Spark would move below it, onto all the rows.
+        uses = rows.select(code, "fecha_cierre", F.lit(False).alias("is_entry"))
+        entries = known.select(code, F.lit(True).alias("is_entry")).dropna()
+        both = uses.unionByName(entries, allowMissingColumns=True)
+        codes = both.groupBy(code).agg(
+            F.bool_or("is_entry").alias("is_known"),
             F.count("*").alias("row_count"),
             F.min("fecha_cierre").alias("first_date"),
             F.max("fecha_cierre").alias("last_date"),
         )
-        return used.join(known.select(code).distinct(), code, "left_anti").select(
+        return codes.where(~F.col("is_known")).select(
             F.lit(f"{table_name}.{code}").alias("source_column"),
             F.col(code).cast("string").alias("code"),
             "row_count",
@@ -128,7 +133,9 @@ def code_aliases(sales: DataFrame, stock: DataFrame) -> DataFrame:
     sold = sales.groupBy("sku").agg(
         F.count("*").alias("sales_rows"), money_sum("venta_importe").alias("amount")
     )
-    unknown = sold.join(stocked, "sku", "left_anti").select("*", spelling)
+    # Spark would move an anti join below the grouping, onto all the sales.
+    sold = sold.join(stocked.withColumn("is_stocked", F.lit(True)), "sku", "left")
+    unknown = sold.where(F.isnull("is_stocked")).drop("is_stocked").select("*", spelling)
     return lookup(unknown, suggestions, "spelling").drop("spelling")
 
 

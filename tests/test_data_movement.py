@@ -4,16 +4,17 @@ import uuid
 from collections import Counter
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES, STOCK
 from tallyhouse.jobs import layers
 from tallyhouse.operators.joins import joint_lookup, lookup, lookup_by_id, measured
 from tallyhouse.operators.portions import TASK_ROWS
-from tallyhouse.plans import logistics, marts, star
+from tallyhouse.plans import logistics, marts, quality, star
 from tallyhouse.queries import building_blocks, tables
 from tallyhouse.session import settings_applied, written
-from tallyhouse.sources.dataset import FEED_FILES
+from tallyhouse.sources.dataset import FEED_FILES, read_feeds
 from tallyhouse.sources.feeds import DELIVERY_COLUMNS
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -143,3 +144,14 @@ def test_a_null_code_does_not_keep_the_others_from_a_joint_lookup(spark, like_a_
     known = {code: spark.range(3).selectExpr(f"id AS {code}", f"id AS {code}_id") for code in "ab"}
     expected = rows.join(known["a"], "a", "left").join(known["b"], "b", "left")
     assert_same_rows(joint_lookup(rows, known)(rows).select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1000])
+def test_orphans_are_found_among_the_codes_and_not_the_rows(spark, tmp_path, broadcast_bytes):
+    master, sales, stock = read_feeds(spark, stored_feeds(spark, tmp_path))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    with settings_applied(spark, settings), work_done(spark) as work:
+        orphans = quality.orphan_keys(master.where("cliente > 0"), sales, stock)
+        assert [row[:3] for row in rows_of(orphans)] == [("ventas.cliente", "0", LINES // 40)]
+        assert "Join" not in plan_of(orphans)
+    assert 0 < work["shuffled"] < LINES / 10
