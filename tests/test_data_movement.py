@@ -155,3 +155,11 @@ def test_orphans_are_found_among_the_codes_and_not_the_rows(spark, tmp_path, bro
         assert [row[:3] for row in rows_of(orphans)] == [("ventas.cliente", "0", LINES // 40)]
         assert "Join" not in plan_of(orphans)
     assert 0 < work["shuffled"] < LINES / 10
+
+
+def test_key_grain_facts_take_two_shuffles_without_any_broadcast(spark, tmp_path, like_a_cluster):
+    with work_done(spark) as work:
+        facts = tables.fact_sales_key_grain(spark, stored_feeds(spark, tmp_path))
+        ids = rows_of(facts.select("venta_id"))
+    assert sorted(ids) == [(n + 1,) for n in range(LINES)]
+    assert 0 < work["shuffled"] < 2.2 * LINES
