@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.raw import with_delivery
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import cleaning, matching
-from tallyhouse.session import written
+from tallyhouse.session import COMPACT_PARQUET, written
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def build_clean_sales(
     warehouse: Warehouse, master: DataFrame, sales: DataFrame, stock: DataFrame
 ) -> dict[str, int]:
     """Replace the clean sales and the quarantine of all other lines, and count each outcome."""
-    judged = written(cleaning.judge_sales(master, with_delivery(sales), stock))
+    judged = written(cleaning.judge_sales(master, with_delivery(sales), stock), **COMPACT_PARQUET)
     is_clean = F.col("outcome") == cleaning.CLEAN
     warehouse.replace_all(
         {

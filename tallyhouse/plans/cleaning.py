@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, days_between
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import joint_lookup
 from tallyhouse.plans import quality
-from tallyhouse.session import written
+from tallyhouse.session import COMPACT_PARQUET, written
 
 CLEAN = "clean"
 
@@ -25,17 +25,21 @@ def judge_sales(
     codes = stock.select("sku", F.col("sku").alias("clean_sku")).distinct()
     codes = codes.union(aliases.select("sku", "suggested_sku"))
     customers = master.select("cliente", F.lit(True).alias("is_known")).distinct()
-    lines = lookup(quality.mark_resent_rows(sales), codes, "sku", "left")
-    lines = lookup(lines, customers, "cliente", "left")
+    # The buyers that the master lacks are usually few enough to broadcast, unlike those it has.
+    buyers = sales.select("cliente").distinct().join(customers, "cliente", "left")
+    strangers = buyers.select("cliente", F.isnull("is_known").alias("is_stranger"))
+    with_codes = joint_lookup(sales, {"sku": codes, "cliente": strangers.where("is_stranger")})
+    lines = with_codes(quality.mark_resent_rows(sales))
     delay = days_between("fecha_cierre", day_of("landed_at"))
     fault = (
         F.when(F.col("is_resent"), "resent")
         .when(delay.isNull() | ~delay.between(0, max_delay_days), "bad_date")
-        .when(F.isnull("is_known"), "unknown_customer")
+        .when(F.isnull("cliente") | F.col("is_stranger"), "unknown_customer")
         .when(F.isnull("clean_sku"), "unknown_sku")
         .when(F.isnull("venta_unidades") | F.isnull("venta_importe"), "no_measure")
     )
-    lines = written(lines.select(*sales.columns, "clean_sku", fault.alias("fault")))
+    lines = lines.select(*sales.columns, "clean_sku", fault.alias("fault"))
+    lines = written(lines, **COMPACT_PARQUET)
     lines = lines.withColumn("sound_sku", F.when(F.isnull("fault"), F.col("clean_sku")))
     outcome = F.coalesce("fault", F.when(F.col("is_outlier"), "price_outlier"), F.lit(CLEAN))
     priced = quality.mark_price_outliers(lines, "sound_sku")

@@ -10,7 +10,8 @@ from tallyhouse.functions.dates import day_of, days_between, week_start
 from tallyhouse.functions.measures import from_cents, money_sum, or_zero, sum_if, unit_cents
 from tallyhouse.functions.text import canonical_label
 from tallyhouse.operators.frames import literal_rows, union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measured
+from tallyhouse.operators.portions import in_portions
 from tallyhouse.operators.quantiles import exact_percentiles
 from tallyhouse.plans.star import BRANCH_DESCRIPTION, CUSTOMER_DESCRIPTION, copies_per_code
 from tallyhouse.session import written
@@ -161,17 +162,24 @@ def drop_resent_rows(rows: DataFrame) -> DataFrame:
 def mark_resent_rows(rows: DataFrame) -> DataFrame:
     """Add ``is_resent``: whether the row's sender had already sent it in an earlier delivery.
 
-    The feeds have no line id, so equal rows of one delivery are separate lines and all stay. Only
-    the lines that did come again take part in the join, and they are usually few.
+    The feeds have no line id, so equal rows of one delivery are separate lines and all stay. One
+    shuffle brings a line's copies together, unless they are so many that they are better joined.
     """
-    lines = rows.withColumn("_line", F.struct(*rows.drop("landed_at").columns))
-    resent = (
-        lines.groupBy("_line")
-        .agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"))
-        .where(F.col("_first") < F.col("_last"))
-    )
-    is_resent = F.col("_first").isNotNull() & (F.col("landed_at") > F.col("_first"))
-    marked = lookup(lines, resent, "_line", "left")
+    line = rows.drop("landed_at").columns
+    times = {"_first": F.min("landed_at"), "_last": F.max("landed_at")}
+
+    def by_window(portion: DataFrame) -> DataFrame:
+        copies = Window.partitionBy(*line)
+        return portion.withColumns({name: time.over(copies) for name, time in times.items()})
+
+    def by_join(frequent: DataFrame) -> DataFrame:
+        lines = frequent.withColumn("_line", F.struct(*line))
+        spans = lines.groupBy("_line").agg(*(time.alias(name) for name, time in times.items()))
+        return lookup(lines, written(spans), "_line").drop("_line")
+
+    came_again = F.coalesce(F.col("_first") < F.col("_last"), F.lit(False))
+    is_resent = came_again & (F.col("landed_at") > F.col("_first"))
+    marked = in_portions(rows, line, by_window, by_join)
     return marked.select(*rows.columns, is_resent.alias("is_resent"))
 
 
@@ -264,15 +272,22 @@ def mark_price_outliers(
 ) -> DataFrame:
     """Add ``is_outlier``: a price over ``factor`` times above or below the code's weekly median.
 
-    It is null for a line without a price, and where code and week have fewer than ``min_lines``.
+    A line without a price is no outlier, nor is one whose code and week have fewer than
+    ``min_lines``. Only codes and weeks that have an outlier, usually few, get their ``median``.
     """
     group = [code, "week"]
     cents = F.when(_is_priced(), unit_cents("venta_importe", "venta_unidades"))
     lines = sales.withColumns({"week": week_start("fecha_cierre"), "cents": cents})
     medians = median_prices(lines.dropna(subset=group), group).where(F.col("size") >= min_lines)
-    price, median = F.col("cents"), F.col("median")
-    is_outlier = (price > median * factor) | (price * factor < median)
-    return lookup(lines, medians, group, "left").withColumn("is_outlier", is_outlier)
+    extremes = lines.groupBy(group).agg(F.min("cents").alias("low"), F.max("cents").alias("high"))
+
+    def is_far(price: str) -> Column:
+        median = F.col("median")
+        return (F.col(price) > median * factor) | (F.col(price) * factor < median)
+
+    suspects = medians.join(extremes, group).where(is_far("low") | is_far("high"))
+    marked = lookup(lines, measured(suspects.drop("low", "high")), group, "left")
+    return marked.withColumn("is_outlier", F.coalesce(is_far("cents"), F.lit(False)))
 
 
 def _is_priced() -> Column:

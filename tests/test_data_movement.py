@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES, STOCK
-from tallyhouse.jobs import layers
+from tallyhouse.jobs import curation, layers
 from tallyhouse.operators.joins import joint_lookup, lookup, lookup_by_id, measured
 from tallyhouse.operators.portions import TASK_ROWS
 from tallyhouse.plans import logistics, marts, quality, star
@@ -163,3 +163,18 @@ def test_key_grain_facts_take_two_shuffles_without_any_broadcast(spark, tmp_path
         ids = rows_of(facts.select("venta_id"))
     assert sorted(ids) == [(n + 1,) for n in range(LINES)]
     assert 0 < work["shuffled"] < 2.2 * LINES
+
+
+def test_cleaning_takes_three_shuffles_of_the_lines(spark, warehouse, tmp_path, like_a_cluster):
+    feeds = read_feeds(spark, stored_feeds(spark, tmp_path))
+    with work_done(spark) as work:
+        assert curation.build_clean_sales(warehouse, *feeds) == {"clean": LINES}
+    assert 0 < work["shuffled"] < 3.2 * LINES
+
+
+def test_mass_copies_of_a_line_are_marked_as_resent_like_any_other(spark):
+    landed_at = "IF(id % 4 = 0, '2025-09-03', '2025-09-02')"
+    cliente = "IF(id < 1000, id DIV 2, NULL)"
+    sales = many_rows(spark, SALES, TASK_ROWS + 1000, cliente=cliente, landed_at=landed_at)
+    resent = quality.mark_resent_rows(sales).where("is_resent").groupBy(F.isnull("cliente"))
+    assert_same_rows(resent.count(), [(False, 250), (True, TASK_ROWS // 4)])
