@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.jobs import layers, raw
-from tallyhouse.operators.joins import lookup, multiplying_join
+from tallyhouse.operators.joins import lookup, measured, multiplying_join
 from tallyhouse.operators.ordering import number_rows, sort_rows
 from tallyhouse.operators.picking import first_known
 from tallyhouse.operators.portions import in_portions
@@ -70,9 +70,10 @@ def join_inner_star(spark: SparkSession, data_dir: str) -> DataFrame:
     master, sales, stock = read_feeds(spark, data_dir)
     lines = sales.select("fecha_cierre", "cliente", "sku", "venta_importe")
     lines = multiplying_join(lines, master.select("cliente", "distribuidor", "ciudad"), "cliente")
-    lines = lookup(lines, star.dim_distributor(master).drop("provincia", "ciudad"), "distribuidor")
+    distributors = star.dim_distributor(master).drop("provincia", "ciudad")
+    lines = lookup(lines, measured(distributors), "distribuidor")
     lines = multiplying_join(lines, star.dim_product(stock), "sku")
-    return lookup(lines, star.dim_date(sales, stock), "fecha_cierre")
+    return lookup(lines, measured(star.dim_date(sales, stock)), "fecha_cierre")
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,9 @@ def test_mass_copies_of_a_line_are_marked_as_resent_like_any_other(spark):
     sales = many_rows(spark, SALES, TASK_ROWS + 1000, cliente=cliente, landed_at=landed_at)
     resent = quality.mark_resent_rows(sales).where("is_resent").groupBy(F.isnull("cliente"))
     assert_same_rows(resent.count(), [(False, 250), (True, TASK_ROWS // 4)])
+
+
+def test_a_star_join_sorts_no_sales(spark, tmp_path, like_a_cluster):
+    joined = building_blocks.join_inner_star(spark, stored_feeds(spark, tmp_path))
+    assert "Sort" not in plan_of(joined)
+    assert joined.count() == LINES
