@@ -53,11 +53,11 @@ def logistics(
 ) -> DataFrame:
     """The period's stock levels with product, branch place and distributor filters."""
     levels = stock_facts.where(period.in_days("fecha_cierre"))
+    levels = lookup(levels, measured(_filters(distributors)), "distribuidor")
     places = branches.select(branch_key, "ciudad", "provincia")
     with_places = lookup_by_id if branch_key == "sucursal_id" else multiplying_join
-    # The largest dimension comes first: if it takes a shuffle, the rows are still narrow.
+    # Places come before products: if they take a shuffle, the rows are still narrow.
     levels = multiplying_join(with_places(levels, places, branch_key), products, "sku")
-    levels = lookup(levels, measured(_filters(distributors)), "distribuidor")
     return levels.select(
         "ciudad",
         "distribuidor",
