@@ -56,8 +56,7 @@ def logistics(
     levels = lookup(levels, measured(_filters(distributors)), "distribuidor")
     places = branches.select(branch_key, "ciudad", "provincia")
     with_places = lookup_by_id if branch_key == "sucursal_id" else multiplying_join
-    # Places come before products: if they take a shuffle, the rows are still narrow.
-    levels = multiplying_join(with_places(levels, places, branch_key), products, "sku")
+    levels = with_places(multiplying_join(levels, products, "sku"), places, branch_key)
     return levels.select(
         "ciudad",
         "distribuidor",
