@@ -111,14 +111,16 @@ def build_dimensions(
 def build_facts(warehouse: Warehouse, sales: DataFrame, stock: DataFrame) -> None:
     """Replace the two facts, which carry the ids of the stored dimensions.
 
-    Sales are numbered by date, so a mart can skip the other periods. Stock is not sorted: to
-    shuffle all its copies costs more than the mart would save.
+    Sales are stored in long runs by date, so a mart can skip most of the other periods. Stock is
+    not sorted: to shuffle all its copies costs more than the mart would save.
     """
     dimensions = (BRANCHES, CUSTOMERS, PRODUCTS)
     branches, customers, products = map(warehouse.read, dimensions)
+    grains = {_stored_grain(warehouse, table) for table in dimensions}
+    grain = Grain.ROW if Grain.ROW in grains else Grain.KEY
     warehouse.replace_all(
         {
-            SALES_FACTS: lambda: star.fact_sales(sales, branches, customers, products),
+            SALES_FACTS: lambda: star.fact_sales(sales, branches, customers, products, grain),
             STOCK_FACTS: lambda: star.fact_stock(stock, branches),
         },
         built_from=dimensions,
@@ -147,7 +149,7 @@ def build_marts(warehouse: Warehouse, period: ReportingPeriod = DEFAULT_PERIOD)
             ),
         },
         layouts,
-        **mart_notes(period, Grain(warehouse.notes(CUSTOMERS).get("grain", Grain.ROW))),
+        **mart_notes(period, _stored_grain(warehouse, CUSTOMERS)),
     )
 
 
@@ -178,3 +180,7 @@ def control_totals(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
         )
 
     return union_all(map(totals, tables))
+
+
+def _stored_grain(warehouse: Warehouse, dimension: str) -> Grain:
+    return Grain(warehouse.notes(dimension).get("grain", Grain.ROW))

@@ -4,10 +4,11 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
+from tallyhouse.operators.ordering import Ranges
 from tallyhouse.session import COMPACT_PARQUET, checkpoint, concurrently, written
 
 TILE_ROWS = 500
@@ -86,8 +87,7 @@ def joint_lookup(
     The dimensions are :func:`measured`. If several are too large to broadcast, they are looked up
     for the different combinations of their codes first, so the rows are shuffled at most once.
     """
-    measures = [partial(_with_join_method, dimension) for dimension in dimensions.values()]
-    sides = dict(zip(dimensions, concurrently(rows.sparkSession, measures)))
+    sides = _with_join_methods(rows.sparkSession, dimensions)
     large = [code for code, (_, method) in sides.items() if method != "broadcast"]
 
     def looked_up(some: DataFrame, codes: Iterable[str]) -> DataFrame:
@@ -109,6 +109,21 @@ def joint_lookup(
     return with_combined
 
 
+def lookup_in_ranges(ranges: Ranges, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, dealt out to their ranges and left-joined there to each code's dimension.
+
+    The dimensions are :func:`measured`. Of one that is too large to broadcast, each range is sent
+    the part for its own codes.
+    """
+    rows = ranges.dealt()
+    for code, (dimension, method) in _with_join_methods(rows.sparkSession, dimensions).items():
+        if method == "broadcast":
+            rows = lookup(rows, dimension.hint(method), code, "left")
+        else:
+            rows = ranges.join(rows, lookup(ranges.codes(code), dimension.hint(method), code), code)
+    return rows
+
+
 def multiplying_join(
     rows: DataFrame, dimension: DataFrame, on: str, how: str = "inner", tile_rows: int = 100
 ) -> DataFrame:
@@ -207,6 +222,13 @@ def _with_join_method(dimension: DataFrame) -> tuple[DataFrame, str]:
     return stored, "shuffle_hash" if fits else "merge"
 
 
+def _with_join_methods(
+    spark: SparkSession, dimensions: Mapping[str, DataFrame]
+) -> dict[str, tuple[DataFrame, str]]:
+    measures = [partial(_with_join_method, dimension) for dimension in dimensions.values()]
+    return dict(zip(dimensions, concurrently(spark, measures)))
+
+
 def _as_bytes(setting: str) -> int:
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)

@@ -8,6 +8,7 @@ checkpointed before anything is derived from their place.
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,33 @@ _ROW_BITS = 33
 _SAMPLE_PER_RANGE = 100
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Rows that know their ``_range``, one of ``count``, but have not been shuffled to it yet.
+
+    What they need from elsewhere is worked out per range and sent there too. So they are shuffled
+    once, and without added columns, however many large tables they are joined to.
+    """
+
+    rows: DataFrame
+    count: int
+
+    def codes(self, name: str) -> DataFrame:
+        """Each ``_range`` with the different values that its rows have in a column."""
+        return self.rows.select("_range", name).distinct()
+
+    def dealt(self) -> DataFrame:
+        """The rows, with each range in a partition of its own."""
+        return self.rows.repartitionById(self.count, "_range")
+
+    def join(self, dealt: DataFrame, side: DataFrame, on: str) -> DataFrame:
+        """Left-join :meth:`dealt` rows, where they are, on ``_range`` and a column. Nulls match."""
+        side = side.withColumnsRenamed({"_range": "_their_range", on: "_their_code"})
+        side = side.repartitionById(self.count, "_their_range").hint("shuffle_hash")
+        matches = [F.col("_range") == F.col("_their_range"), F.equal_null(on, "_their_code")]
+        return dealt.join(side, matches, "left").drop("_their_range", "_their_code")
+
+
 def sort_rows(rows: DataFrame, order_by: Order, tasks: int | None = None) -> DataFrame:
     """``rows.orderBy(order_by)``, except that a long run of tied rows can span several tasks.
 
@@ -48,6 +76,57 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) ->
     return placed.select(number.alias(name), *rows.columns)
 
 
+def whole_key_ranges(rows: DataFrame, key: Sequence[str]) -> Ranges | None:
+    """Even ranges that split no key, or None if a sample shows a key that would fill a range."""
+    tasks, fraction = _sampling(rows)
+    keys = _sorted_keys(rows.sample(fraction, seed=0), key, tasks)
+    if max(Counter(keys).values(), default=0) > _SAMPLE_PER_RANGE:
+        return None
+    return Ranges(_with_range(rows, keys, key, tasks), tasks)
+
+
+def number_in_ranges(
+    ranges: Ranges, dealt: DataFrame, lead: str, order_by: Order, name: str
+) -> DataFrame:
+    """Number the ranges' ``dealt`` rows from 1 by ``lead``, their range and then ``order_by``.
+
+    ``lead`` has far fewer values than there are rows, like a date. The rows of each value and range
+    are counted beforehand, so the sorted rows need not be stored.
+    """
+    placed = ranges.join(dealt, _starts(ranges.rows, lead, F.count("*")), lead)
+    place = F.row_number().over(Window.partitionBy(lead, "_range").orderBy(*order_by))
+    return placed.withColumn(name, F.col("_before") + place).drop("_before", "_range")
+
+
+def place_in_ranges(
+    dealt: DataFrame, group_by: Sequence[str], order_by: Sequence[str], weight: Column
+) -> DataFrame:
+    """:func:`place_in_groups` for rows that were dealt to ranges which split no group.
+
+    The first column leads, as in :func:`number_in_ranges`. A window then holds only the rows of one
+    of its values, and most comparisons of the sort need no other column.
+    """
+    lead, *others = group_by
+    piece = Window.partitionBy(lead, "_range")
+    in_order, peers = piece.orderBy(*others, *order_by), piece.orderBy(*others)
+    places = {
+        "_row": F.row_number().over(in_order),
+        "_weight": F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_first": F.rank().over(peers).cast("bigint"),
+        "_last": F.count("*").over(peers),
+    }
+    in_group = ["_row - _first AS group_index", "_last - _first + 1 AS group_size"]
+    placed = dealt.withColumns(places).selectExpr(*dealt.columns, "_weight", *in_group)
+    placed = written(placed, **COMPACT_PARQUET)
+    starts = _starts(placed, lead, F.max("_weight")).toDF("_their_code", "_their_range", "_before")
+    starts = written(starts, **COMPACT_PARQUET)
+    matches = [F.col("_range") == F.col("_their_range"), F.equal_null(lead, "_their_code")]
+    before = (F.col("_before") + F.col("_weight") - weight).alias("weight_before")
+    return placed.join(starts, matches, "left").select(
+        *dealt.drop("_range").columns, before, "group_index", "group_size"
+    )
+
+
 def place_in_groups(
     rows: DataFrame,
     group_by: Sequence[str],
@@ -65,11 +144,10 @@ def place_in_groups(
     columns. The ranges' bounds come from a widened sample, so all rows are widened only once, and
     one shuffle takes them to their range.
     """
-    order, spark, total = [*group_by, *order_by], rows.sparkSession, rows.count()
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(spark, total))
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    sample = tagged.sample(min(_SAMPLE_PER_RANGE * tasks / max(total, 1), 1.0), seed=0)
-    ranged = _with_range(widen(tagged), widen(sample), [*order, "_origin"], tasks).drop("_origin")
+    order, (tasks, fraction) = [*group_by, *order_by], _sampling(rows)
+    tagged, key = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    keys = _sorted_keys(widen(tagged.sample(fraction, seed=0)), key, tasks)
+    ranged = _with_range(widen(tagged), keys, key, tasks).drop("_origin")
     in_order = Window.partitionBy("_range").orderBy(*order)
     peers = Window.partitionBy("_range").orderBy(*group_by)
     places = {
@@ -153,17 +231,35 @@ def top_rows(rows: DataFrame, group_by: Sequence[str], order_by: Order, count: i
     return ranked.withColumn("rank_no", F.col("rank_no").cast("bigint"))
 
 
-def _with_range(rows: DataFrame, sample: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """Add each row's ``_range``, one of ``count`` in order, which share the sample evenly.
+def _starts(rows: DataFrame, lead: str, total: Column) -> DataFrame:
+    """Each pair of ``lead`` and ``_range``, with the sum of the totals of those ``_before`` it."""
+    pieces = rows.groupBy(lead, F.col("_range").alias("_piece")).agg(total.alias("_total"))
+    pieces = running_totals(pieces, [lead, "_piece"], {"sum": F.col("_total")})
+    return pieces.selectExpr(lead, "_piece AS _range", "running_sum - _total AS _before")
 
-    The bounds are part of the plan, so a task that is retried sends its rows where it did before.
-    """
+
+def _sampling(rows: DataFrame) -> tuple[int, float]:
+    """How many ranges the rows call for, and the fraction of them to take the bounds from."""
+    spark, total = rows.sparkSession, rows.count()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_count(spark, total))
+    return tasks, min(_SAMPLE_PER_RANGE * tasks / max(total, 1), 1.0)
+
+
+def _sorted_keys(sample: DataFrame, order: Sequence[str], count: int) -> list[str]:
+    """The keys of a sample for ``count`` ranges, in order and as JSON."""
     drawn = sample.select(F.struct(*order).alias("_key"))
     # With a limit, which a sample all but never reaches, the sort takes a single pass.
     keys = drawn.orderBy("_key").limit(2 * _SAMPLE_PER_RANGE * count)
-    keys = [key for (key,) in keys.select(F.to_json("_key")).collect()]
+    return [key for (key,) in keys.select(F.to_json("_key")).collect()]
+
+
+def _with_range(rows: DataFrame, keys: list[str], order: Sequence[str], count: int) -> DataFrame:
+    """Add each row's ``_range``, one of ``count`` in order, which share the sorted keys evenly.
+
+    The bounds are part of the plan, so a task that is retried sends its rows where it did before.
+    """
     cuts = ",".join(keys[len(keys) * n // count] for n in range(1, count) if keys)
-    bounds = F.from_json(F.lit(f"[{cuts}]"), ArrayType(drawn.schema["_key"].dataType))
+    bounds = F.from_json(F.lit(f"[{cuts}]"), ArrayType(rows.select(*order).schema))
     rows, passed = rows.withColumns({"_key": F.struct(*order), "_range": F.lit(0)}), F.col("_range")
     for step in (1 << power for power in reversed(range((count - 1).bit_length()))):
         is_beyond = F.get(bounds, passed + step - 1) <= F.col("_key")

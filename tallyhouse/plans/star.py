@@ -16,13 +16,23 @@ from tallyhouse.operators.joins import (
     LOCAL_COPIES,
     joint_lookup,
     lookup,
+    lookup_in_ranges,
     measured,
     multiplying_join,
     spread_copies,
 )
-from tallyhouse.operators.ordering import number_rows, place_in_groups, top_rows
+from tallyhouse.operators.ordering import (
+    Ranges,
+    number_in_ranges,
+    number_rows,
+    place_in_groups,
+    place_in_ranges,
+    top_rows,
+    whole_key_ranges,
+)
 from tallyhouse.operators.picking import first_known
 from tallyhouse.plans.master import current_rows
+from tallyhouse.session import concurrently
 
 BRANCH_DESCRIPTION = (
     "provincia",
@@ -47,6 +57,9 @@ CUSTOMER_DESCRIPTION = (
 )
 SALE_DETAILS = ("condicion_venta", "venta_unidades", "venta_importe")
 
+# Ranges of customers, unlike ranges of dates, each need only a few of the customers and branches.
+_BY_CUSTOMER = ("cliente", "fecha_cierre", "sku")
+
 
 class Grain(Enum):
     """What one row of the branch, customer and product dimensions stands for.
@@ -104,7 +117,11 @@ def dim_date(sales: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def fact_sales(
-    sales: DataFrame, branches: DataFrame, customers: DataFrame, products: DataFrame
+    sales: DataFrame,
+    branches: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    grain: Grain = Grain.ROW,
 ) -> DataFrame:
     """Sales lines with their dimensions' ids, numbered by date, customer code and product code.
 
@@ -114,7 +131,15 @@ def fact_sales(
     Repeated codes multiply a line, but only the lines are sorted. A code's ids are consecutive, so
     every copy's ids follow from its line's place, and the copies are made last. Among the lines of
     one date, customer, product and branch they run by branch id, customer id and then line.
+
+    The lines are shuffled once, unless those of one customer, date and product would fill a task.
+    ``grain`` is that of the dimensions. At key grain there are no copies to place.
     """
+    lines = sales.select("fecha_cierre", "sucursal", "cliente", "sku", *SALE_DETAILS)
+    ranges = whole_key_ranges(lines, _BY_CUSTOMER)
+    if ranges and grain is Grain.KEY:
+        return _single_fact_rows(ranges, branches, customers, products)
+
     least, greatest = (pick(F.struct("distribuidor")) for pick in (F.min, F.max))
     served_by = least.distribuidor.alias("distribuidor"), (least != greatest).alias("is_shared")
     customer_ids = _id_ranges(customers, "cliente", "customers", *served_by)
@@ -126,11 +151,9 @@ def fact_sales(
         "cliente": customer_ids,
         "sku": copies_per_code(products, "sku", "products"),
     }
-    with_ids = joint_lookup(sales, dimensions)
 
-    def with_factors(lines: DataFrame) -> DataFrame:
-        lines = with_ids(lines).drop("sucursal")
-        return lines.withColumns(
+    def with_factors(found: DataFrame) -> DataFrame:
+        return found.drop("sucursal").withColumns(
             {
                 "is_shared": F.coalesce("is_shared", F.lit(False)),
                 "is_stocked": F.col("products").isNotNull(),
@@ -138,16 +161,23 @@ def fact_sales(
             }
         )
 
-    lines = sales.select("fecha_cierre", *dimensions, *SALE_DETAILS)
-    lines = place_in_groups(lines, group, SALE_DETAILS, copies, with_factors)
+    def place() -> DataFrame:
+        if ranges:
+            dealt = with_factors(lookup_in_ranges(ranges, dimensions))
+            return place_in_ranges(dealt, group, SALE_DETAILS, copies)
+        with_ids = joint_lookup(sales, dimensions)
+        return place_in_groups(
+            lines, group, SALE_DETAILS, copies, lambda some: with_factors(with_ids(some))
+        )
 
     def dealt_out(chosen: DataFrame) -> DataFrame:
         return _fact_rows(spread_copies(chosen, copies, "copy", "weight_before"))
 
     # Only the copies of a code that several distributors share must look theirs up.
-    plain, shared = lines.where("NOT is_shared"), dealt_out(lines.where("is_shared"))
     sharing = customers.join(customer_ids.where("is_shared"), "cliente", "semi")
-    distributors = measured(sharing.select("cliente_id", "distribuidor"))
+    steps = [place, lambda: measured(sharing.select("cliente_id", "distribuidor"))]
+    placed, distributors = concurrently(sales.sparkSession, steps)
+    plain, shared = placed.where("NOT is_shared"), dealt_out(placed.where("is_shared"))
     every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
     return (
         _fact_rows(plain.where(copies <= LOCAL_COPIES).withColumn("copy", every_copy))
@@ -202,6 +232,28 @@ def _fact_rows(copies: DataFrame) -> DataFrame:
     )
 
 
+def _single_fact_rows(
+    ranges: Ranges, branches: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The one fact row of each line. Within a date, the ranges run by customer and product."""
+    dimensions = {
+        "sucursal": branches.select("sucursal", "sucursal_id"),
+        "cliente": customers.select("cliente", "cliente_id", "distribuidor"),
+        "sku": products.select("sku", F.lit(True).alias("is_stocked")),
+    }
+    lines = lookup_in_ranges(ranges, dimensions)
+    order = ["cliente", "sku", "sucursal_id", *SALE_DETAILS]
+    return number_in_ranges(ranges, lines, "fecha_cierre", order, "venta_id").selectExpr(
+        "venta_id",
+        "sucursal_id",
+        "cliente_id",
+        "fecha_cierre",
+        "IF(is_stocked, sku, NULL) AS sku",
+        *SALE_DETAILS,
+        "distribuidor",
+    )
+
+
 def _numbered(master: DataFrame, code: str, description: Sequence[str], grain: Grain) -> DataFrame:
     if grain is Grain.KEY:
         master = current_rows(master.where(F.col(code).isNotNull()), [code], description)

@@ -89,4 +89,4 @@ def _fact_sales(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     master, sales, stock = read_feeds(spark, data_dir)
     numbered = [partial(star.dim_branch, master, grain), partial(star.dim_customer, master, grain)]
     branches, customers = concurrently(spark, numbered)
-    return star.fact_sales(sales, branches, customers, star.dim_product(stock, grain))
+    return star.fact_sales(sales, branches, customers, star.dim_product(stock, grain), grain)

@@ -13,10 +13,11 @@ from tallyhouse.operators.joins import joint_lookup, lookup, lookup_by_id, measu
 from tallyhouse.operators.portions import TASK_ROWS
 from tallyhouse.plans import logistics, marts, quality, star
 from tallyhouse.queries import building_blocks, tables
+from tallyhouse.queries.catalog import sql_definition
 from tallyhouse.session import settings_applied, written
 from tallyhouse.sources.dataset import FEED_FILES, read_feeds
 from tallyhouse.sources.feeds import DELIVERY_COLUMNS
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 LINES = 40_000
 
@@ -165,6 +166,50 @@ def test_key_grain_facts_take_two_shuffles_without_any_broadcast(spark, tmp_path
     assert 0 < work["shuffled"] < 2.2 * LINES
 
 
+def store_uneven_feeds(spark, folder):
+    """Sales with null and unknown codes, ties, and a customer that spans several ranges."""
+    master, _, stock = many_feeds(spark)
+    sales = many_rows(
+        spark,
+        SALES,
+        LINES,
+        fecha_cierre="date_add('2025-09-01', int(nullif(id % 5, 0)))",
+        sucursal="nullif(id % 13, 3) - 1",
+        cliente="IF(id % 3 = 0, 7, nullif(id % 43, 0))",
+        sku="nullif(id % 11, 1)",
+        venta_unidades="nullif(id % 4, 0)",
+    )
+    for feed, rows in {MASTER: master, SALES: sales, STOCK: stock}.items():
+        rows.write.parquet(f"{folder}/{FEED_FILES[feed]}")
+
+
+def test_multiplied_lines_are_shuffled_once_and_keep_their_order(spark, tmp_path, monkeypatch):
+    store_uneven_feeds(spark, tmp_path)
+    # No dimension is then small enough to be broadcast.
+    monkeypatch.setattr("tallyhouse.operators.joins.UNPACKED_RATIO", 0)
+    with work_done(spark) as work:
+        facts = written(tables.fact_sales(spark, str(tmp_path)))
+    assert_matches_sql(facts, sql_definition("fact_sales"), str(tmp_path))
+    assert 0 < work["shuffled"] < 1.1 * LINES
+
+
+def test_key_grain_lines_are_shuffled_once_and_keep_their_order(spark, tmp_path, like_a_cluster):
+    store_uneven_feeds(spark, tmp_path)
+    with work_done(spark) as work:
+        facts = written(tables.fact_sales_key_grain(spark, str(tmp_path)))
+    assert_matches_sql(facts, sql_definition("fact_sales_key_grain"), str(tmp_path))
+    assert 0 < work["shuffled"] < 1.1 * LINES
+
+
+def test_key_grain_lines_of_one_customer_date_and_product_span_tasks(spark, like_a_cluster):
+    (master, _, stock), grain = many_feeds(spark), star.Grain.KEY
+    sales = written(many_rows(spark, SALES, LINES, cliente=1, sku=1, venta_unidades="id + 1"))
+    branches, customers = star.dim_branch(master, grain), star.dim_customer(master, grain)
+    facts = star.fact_sales(sales, branches, customers, star.dim_product(stock, grain), grain)
+    sizes = partition_sizes(facts.where("venta_id = venta_unidades"))
+    assert sum(sizes) == LINES and max(sizes) < LINES
+
+
 def test_cleaning_takes_three_shuffles_of_the_lines(spark, warehouse, tmp_path, like_a_cluster):
     feeds = read_feeds(spark, stored_feeds(spark, tmp_path))
     with work_done(spark) as work:
