@@ -8,27 +8,31 @@ Spark's CSV reader cannot enforce the feeds' rules: none of its modes accepts sh
 refusing long ones, it reads past a quote left open, and it turns a quoted CRLF into LF.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Possessive quantifiers never backtrack, so matching takes linear time and constant stack.
+# Possessive groups never backtrack, so matching takes linear time and constant stack. The runs of
+# characters inside them are greedy, because Java matches only those in a tight loop.
 _OPENING = r'(?<![^,\n])"'
-_INSIDE = r'(?:[^"]++|"")*+'
+_INSIDE = r'(?:[^"]+|"")*+'
 _QUOTED = rf'{_OPENING}{_INSIDE}"?+'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++'
-_REST_OF_RECORD = rf'{_INSIDE}"?+(?:[^"\n]++|{_QUOTED}|")*+\n?'
-_ALL_CLOSED = rf'\A(?:[^"]++|{_OPENING}{_INSIDE}"|(?!{_OPENING})")*+\z'
-_COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTED}|"|\r(?!\n|\z))++'
+_REST_OF_RECORD = rf'{_INSIDE}"?+(?:[^"\n]+|{_QUOTED}|")*+\n?'
+_ALL_CLOSED = rf'\A(?:[^"]+|{_OPENING}{_INSIDE}"|(?!{_OPENING})")*+\z'
+_ALL_PAIRED = rf'\A(?:[^"]+|{_OPENING}{_INSIDE}")*+\z'
+_COMMA_AND_FIELD = rf',((?:"{_INSIDE})?+[^,]*)'
 
 # How a value of each type is written. A cast alone would also take " 7", "1e3" or "2025-9".
-_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 _SPELLINGS = {
-    "bigint": r"\A-?[0-9]+\z",
+    "bigint": "-?[0-9]+",
     "decimal": _NUMBER,
     "double": _NUMBER,
-    "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
 
@@ -46,6 +50,15 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(_ALL_CLOSED)
 
 
+def has_open_quote(text: Column) -> Column:
+    """Whether a file has an odd number of quotes, or ends before a quoted field is closed.
+
+    Neither can hold if all quotes belong to closed fields, which one pass shows for most files.
+    """
+    is_open = (quote_count(text) % 2 == 1) | ends_inside_quotes(text)
+    return text.contains('"') & ~text.rlike(_ALL_PAIRED) & is_open
+
+
 def split_lines(text: Column) -> Column:
     """The lines of a text as an array, each with its line end."""
     return F.regexp_extract_all(text, F.lit(r"[^\n]++\n?+|\n"), 0)
@@ -91,16 +104,33 @@ def column_names(fields: str) -> Column:
     return F.expr(f"transform({fields}, name -> coalesce({_unquoted('name')}, ''))")
 
 
-def read_value(text: str, sql_type: str) -> Column:
-    """The column ``text`` as a value of the type, or null if it is unreadable as one."""
+def read_value(text: str, sql_type: str, is_spelled: str = "FALSE") -> Column:
+    """The column ``text`` as a value of the type, or null if it is unreadable as one.
+
+    ``is_spelled`` may name a column from :func:`all_spelled`, which spares most rows the check.
+    """
     if sql_type == "string":
         return F.col(text)
-    spelling = _SPELLINGS[sql_type.partition("(")[0]]
-    return F.expr(f"IF({text} RLIKE r'{spelling}', try_cast({text} AS {sql_type}), NULL)")
+    is_readable = rf"{is_spelled} OR {text} RLIKE r'\A{_spelling(sql_type)}\z'"
+    return F.expr(f"IF({is_readable}, try_cast({text} AS {sql_type}), NULL)")
+
+
+def all_spelled(texts: Mapping[str, str]) -> Column:
+    """Whether each of these columns is null or written like a value of its type, in one match."""
+    typed = {text: sql_type for text, sql_type in texts.items() if sql_type != "string"}
+    joined = ", ".join(["','", *(f"coalesce({text}, '')" for text in typed)])
+    spellings = ",".join(f"(?:{_spelling(sql_type)})?+" for sql_type in typed.values())
+    return F.expr(rf"concat_ws({joined}) RLIKE r'\A{spellings}\z'")
+
+
+def _spelling(sql_type: str) -> str:
+    return _SPELLINGS[sql_type.partition("(")[0]]
 
 
 def _unquoted(field: str) -> str:
+    """Most fields sort after any that starts with a quote, and one comparison settles them."""
     return f"""CASE
+        WHEN {field} >= '#' THEN {field}
         WHEN {field} IN ('', '""') THEN NULL
         WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
         ELSE {field}

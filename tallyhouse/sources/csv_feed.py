@@ -136,15 +136,16 @@ def with_values(
 
     ``unreadable`` names the first column whose text is no value of its type, and is else null.
     """
-    fields = (csv_text.field_text(f"get(fields, {place})") for place in places)
-    texts = {f"_text_{name}": field for name, field in zip(columns, fields)}
-    values = {name: csv_text.read_value(f"_text_{name}", columns[name]) for name in columns}
+    fields = {f"_field_{name}": F.expr(f"get(fields, {at})") for name, at in zip(columns, places)}
+    texts = {f"_text_{name}": csv_text.field_text(f"_field_{name}") for name in columns}
+    check = {"_is_spelled": csv_text.all_spelled(dict(zip(texts, columns.values())))}
+    values = {name: csv_text.read_value(f"_text_{name}", columns[name], *check) for name in columns}
     failures = (
         F.expr(f"IF(_text_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)")
         for name in columns
     )
-    typed = computed_once(computed_once(records, texts), values)
-    return typed.withColumn("unreadable", F.coalesce(*failures)).drop(*texts)
+    typed = reduce(computed_once, [fields, texts, check, values], records)
+    return typed.withColumn("unreadable", F.coalesce(*failures)).drop(*fields, *texts, *check)
 
 
 @contextmanager

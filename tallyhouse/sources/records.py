@@ -25,8 +25,9 @@ _FILE_COLUMNS = ("file_path", "landed_at", "header", "open_quote")
 
 def from_texts(texts: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
     """The records of files that are held whole in ``file_text``. Nothing is shuffled."""
-    files = _with_header(_trusted(texts), F.col("body")).withColumns(per_file)
-    return files.select(*_FILE_COLUMNS, *per_file, _numbered_records(F.col("body")))
+    files = computed_once(_trusted(texts), {"records": csv_text.split_records(F.col("body"))})
+    files = _with_header(files, F.get("records", 0)).withColumns(per_file)
+    return files.select(*_FILE_COLUMNS, *per_file, _numbered(F.col("records")))
 
 
 def from_chunks(chunks: DataFrame, files: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
@@ -38,28 +39,31 @@ def from_chunks(chunks: DataFrame, files: DataFrame, per_file: Mapping[str, Colu
     """
     cut = _cut_at_first_record(chunks)
     context = _context_of_chunks(cut).join(files.select("file_path", "landed_at"), "file_path")
-    context = _with_header(context, F.col("opening")).withColumns(per_file)
+    context = _with_header(context, csv_text.first_record(F.col("opening"))).withColumns(per_file)
+    records = csv_text.split_records(F.concat("body", "tail"))
     return (
         cut.join(broadcast_if_small(context), CHUNK)
-        .select(*_FILE_COLUMNS, *per_file, "before", _numbered_records(F.concat("body", "tail")))
+        .select(*_FILE_COLUMNS, *per_file, "before", _numbered(records))
         .withColumn("record_no", F.col("before") + F.col("record_no"))
         .drop("before")
     )
 
 
 def headers_of_texts(texts: DataFrame) -> DataFrame:
-    return _with_header(_trusted(texts), F.col("body")).select("file_path", "header")
+    first = csv_text.first_record(F.col("body"))
+    return _with_header(_trusted(texts), first).select("file_path", "header")
 
 
 def headers_of_chunks(chunks: DataFrame, _files: DataFrame) -> DataFrame:
     firsts = _context_of_chunks(_cut_at_first_record(chunks)).where(F.col("before") == 0)
-    return _with_header(firsts, F.col("opening")).select("file_path", "header")
+    first = csv_text.first_record(F.col("opening"))
+    return _with_header(firsts, first).select("file_path", "header")
 
 
 def _trusted(texts: DataFrame) -> DataFrame:
     """Each file with ``open_quote``, and the ``body`` of its text that records are taken from."""
     text = F.col("file_text")
-    is_open = _is_odd(csv_text.quote_count(text)) | csv_text.ends_inside_quotes(text)
+    is_open = csv_text.has_open_quote(text)
     unmarked = texts.withColumn("file_text", csv_text.without_byte_order_mark(text))
     body = F.when(F.col("open_quote"), csv_text.first_line(text)).otherwise(text)
     return computed_once(unmarked, {"open_quote": is_open}).withColumn("body", body)
@@ -145,12 +149,12 @@ def _context_of_chunks(cut: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_records(text: Column) -> Column:
-    return F.posexplode(csv_text.split_records(text)).alias("record_no", "record")
+def _numbered(records: Column) -> Column:
+    return F.posexplode(records).alias("record_no", "record")
 
 
-def _with_header(files: DataFrame, text: Column) -> DataFrame:
-    fields = files.withColumn("header", csv_text.split_fields(csv_text.first_record(text)))
+def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
+    fields = files.withColumn("header", csv_text.split_fields(first_record))
     return fields.withColumn("header", csv_text.column_names("header"))
 
 

@@ -3,6 +3,7 @@ import re
 import unicodedata
 from datetime import datetime, timezone
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,21 @@ def test_only_plainly_written_values_are_readable(spark, sql_type, readable, unr
     assert found == [True] * len(readable) + [False] * len(unreadable)
 
 
+def test_one_match_vouches_only_for_values_that_are_all_plainly_written(spark):
+    spelled = [("-7", "x,y", "0.5"), (None, None, "12"), (None, None, None)]
+    others = [("1,2", "x", None), (None, "x", "12,50"), ("1.0", "x", "1"), ("1", "x", "1\n")]
+    check = csv_text.all_spelled({"a": "bigint", "b": "string", "c": "decimal(18,2)"})
+    found = evaluate(spark, check, "a string, b string, c string", spelled + others)
+    assert found == [True] * len(spelled) + [False] * len(others)
+
+
+def test_no_open_quote_is_missed_in_any_short_text(spark):
+    texts = [("".join(chars),) for size in range(8) for chars in product('a",\n', repeat=size)]
+    body = F.col("s")
+    is_open = (csv_text.quote_count(body) % 2 == 1) | csv_text.ends_inside_quotes(body)
+    assert all(evaluate(spark, csv_text.has_open_quote(body) == is_open, "s string", texts))
+
+
 def test_landing_times_are_utc_in_any_session_zone(spark):
     skipped_in_new_york = datetime(2025, 3, 9, 2, 30, 0, 123456)
     instant = dates.utc_instant("at")

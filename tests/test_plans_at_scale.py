@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES, STOCK, Warehouse
+from tallyhouse.functions import csv_text
 from tallyhouse.jobs import layers
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.plans import marts
 from tallyhouse.queries import building_blocks, quality, reports, tables
 from tallyhouse.queries.catalog import sql_definition
 from tallyhouse.session import settings_applied
-from tallyhouse.sources.dataset import FEED_FILES, read_feeds, read_master, read_stock
+from tallyhouse.sources.csv_feed import read_feed
+from tallyhouse.sources.dataset import FEED_FILES, read_feeds, read_landing, read_master, read_stock
 from tests.building import feed_rows
 from tests.comparing import assert_matches_sql, plan_of, rows_of
 
@@ -69,6 +71,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_data, query):
     assert re.search(r"row_number\(\), (5|20), Partial", plan_of(query(spark, small_data)))
 
 
+def test_one_search_of_a_file_gives_both_its_header_and_its_records(spark, small_data):
+    plan = plan_of(read_feed(read_landing(spark, small_data), SALES))
+    assert plan.count(csv_text._RECORD) == 1
+
+
 @pytest.fixture
 def earlier_plans(spark, monkeypatch):
     """The plans of all that is checkpointed or written, which a result's own plan does not show."""
