@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.raw import with_delivery
 from tallyhouse.period import DEFAULT_PERIOD, ReportingPeriod
 from tallyhouse.plans import cleaning, matching
-from tallyhouse.session import COMPACT_PARQUET, written
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.session import written
+from tallyhouse.sources.warehouse import DESTINATION, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,17 +23,17 @@ def build_clean_sales(
     warehouse: Warehouse, master: DataFrame, sales: DataFrame, stock: DataFrame
 ) -> dict[str, int]:
     """Replace the clean sales and the quarantine of all other lines, and count each outcome."""
-    judged = written(cleaning.judge_sales(master, with_delivery(sales), stock), **COMPACT_PARQUET)
-    is_clean = F.col("outcome") == cleaning.CLEAN
-    warehouse.replace_all(
-        {
-            CLEAN_SALES: lambda: judged.where(is_clean),
-            DOUBTFUL_SALES: lambda: judged.where(~is_clean),
-        }
+    outcome, tally = F.col("outcome"), Observation()
+    table = F.when(outcome == cleaning.CLEAN, CLEAN_SALES).otherwise(DOUBTFUL_SALES)
+    judged = (
+        cleaning.judge_sales(master, with_delivery(sales), stock)
+        .withColumn(DESTINATION, table)
+        .observe(tally, *(F.count_if(outcome == name).alias(name) for name in cleaning.OUTCOMES))
     )
-    counts = dict(judged.groupBy("outcome").count().collect())
-    for outcome, count in sorted(counts.items()):
-        log.info("%d sales lines are %s", count, outcome)
+    warehouse.replace_all({(CLEAN_SALES, DOUBTFUL_SALES): lambda: judged})
+    counts = {name: count for name, count in tally.get.items() if count}
+    for name, count in sorted(counts.items()):
+        log.info("%d sales lines are %s", count, name)
     return counts
 
 

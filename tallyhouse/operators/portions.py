build_clean_sales: stop reading the same rows again

Symptom: Cleaning 5.1 M sales lines against 3.9 M stock rows read 73.3 M rows.
Evidence: The event log shows three scans of the stock codes, a count and then a sample of the sales, and a scratch copy of all judged lines that is read three times: for each table and for the outcome counts.
Fix: Collect the stocked codes once, count while sampling, and write the clean table and the quarantine in one unsorted pass that also counts the outcomes. Warehouse.replace_all now takes one builder for several tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1328 -> 1243 s, shuffle 3.96 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 3.45 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5908 -> 5987 s, shuffle 26.31 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 35.45 -> 23.73 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1372 -> 1302 s, shuffle 3.68 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.56 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Step = Callable[[DataFrame], DataFrame]
@@ -30,13 +30,21 @@ def in_portions(
     Keys that would fill much of a task, as a sample tells, are not dealt out. The step, or
     ``step_for_frequent``, gets their rows where they are, and should group them there.
     """
-    count, digest, frequent = rows.count(), F.xxhash64(*key), []
-    if count > TASK_ROWS:
-        drawn = rows.sample(_SAMPLE_PER_TASK / TASK_ROWS, seed=0).groupBy(digest).count()
-        # At most about four keys per task, however many rows there are.
-        frequent = [row[0] for row in drawn.where(F.col("count") > _SAMPLE_PER_TASK / 4).collect()]
+    digest = F.xxhash64(*key)
+    count, frequent = _count_and_frequent(rows, digest)
     tasks = task_count(rows.sparkSession, count)
-    if not frequent:
+    if count <= TASK_ROWS or not frequent:
         return step(rows.repartition(tasks, *key))
     dealt = step(rows.where(~digest.isin(frequent)).repartition(tasks, *key))
     return dealt.unionByName((step_for_frequent or step)(rows.where(digest.isin(frequent))))
+
+
+def _count_and_frequent(rows: DataFrame, digest: Column) -> tuple[int, list[int]]:
+    """The number of rows and the digests that are frequent in a sample of them, in one pass."""
+    # The rows outside the sample are counted together, under a null digest.
+    drawn = F.when(F.rand(seed=0) < _SAMPLE_PER_TASK / TASK_ROWS, digest)
+    counts = rows.select(drawn.alias("digest")).groupBy("digest").count()
+    # At most about four keys per task, however many rows there are.
+    often = F.when(F.col("count") > _SAMPLE_PER_TASK / 4, F.col("digest"))
+    count, frequent = counts.agg(F.sum("count"), F.collect_list(often)).first()
+    return count or 0, frequent

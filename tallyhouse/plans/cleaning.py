@@ -9,6 +9,15 @@ from tallyhouse.plans import quality
 from tallyhouse.session import COMPACT_PARQUET, written
 
 CLEAN = "clean"
+OUTCOMES = (
+    "resent",
+    "bad_date",
+    "unknown_customer",
+    "unknown_sku",
+    "no_measure",
+    "price_outlier",
+    CLEAN,
+)
 
 
 def judge_sales(
@@ -21,8 +30,9 @@ def judge_sales(
     ``no_measure`` and ``price_outlier``, and else ``clean``. Usual prices come only from the lines
     that pass the other tests.
     """
-    aliases = quality.code_aliases(sales, stock).where(F.col("candidates") == 1)
-    codes = stock.select("sku", F.col("sku").alias("clean_sku")).distinct()
+    stocked = written(stock.select("sku").distinct())
+    aliases = quality.code_aliases(sales, stocked).where(F.col("candidates") == 1)
+    codes = stocked.withColumn("clean_sku", F.col("sku"))
     codes = codes.union(aliases.select("sku", "suggested_sku"))
     customers = master.select("cliente", F.lit(True).alias("is_known")).distinct()
     # The buyers that the master lacks are usually few enough to broadcast, unlike those it has.

@@ -40,6 +40,9 @@ SETTINGS = {
 # Version 2 pages store ids and counters as differences, which takes a few bits a row.
 COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
+# A task that fills fewer folders than this keeps a file open in each, instead of sorting its rows.
+_FILES_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizes are left to ``spark-submit``."""
@@ -79,6 +82,12 @@ def written(rows: DataFrame, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_apart(rows: DataFrame, path: str, *by: str) -> None:
+    """Write compact Parquet with a folder for each of a few kinds of rows, without sorting them."""
+    with settings_applied(rows.sparkSession, _FILES_SIDE_BY_SIDE):
+        rows.write.options(**COMPACT_PARQUET).partitionBy(*by).parquet(path)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle.
 

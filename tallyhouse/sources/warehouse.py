@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ordering import sort_rows
-from tallyhouse.session import COMPACT_PARQUET, concurrently, scratch_path
+from tallyhouse.session import COMPACT_PARQUET, concurrently, scratch_path, write_apart
 from tallyhouse.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# Where one frame fills several tables, this column names the table of each row.
+DESTINATION = "_destination"
+
 _SLICE = "_slice"
 
 # Rows that were written without slices are filed under this mark and their version's number.
@@ -143,7 +146,7 @@ class Warehouse:
 
     def replace_all(
         self,
-        builders: Mapping[str, Callable[[], DataFrame]],
+        builders: Mapping[str | tuple[str, ...], Callable[[], DataFrame]],
         layouts: Mapping[str, Layout] | None = None,
         built_from: Sequence[str] = (),
         **notes: str,
@@ -151,15 +154,21 @@ class Warehouse:
         """Build independent tables side by side, and replace them only once all are written.
 
         The versions of the tables that they are ``built_from`` are recorded with them.
+
+        The builder of a tuple of tables fills them all in one pass, and without a layout. Each of
+        its rows names one of them in the column ``DESTINATION``, which is not stored.
         """
         sources = {source: self.version(source) for source in built_from}
 
-        def write(table: str) -> _Version:
-            return self._write(table, builders[table](), (layouts or {}).get(table, Layout()))
+        def write(target: str | tuple[str, ...]) -> dict[str, _Version]:
+            rows = builders[target]()
+            if isinstance(target, tuple):
+                return self._write_split(target, rows)
+            return {target: self._write(target, rows, (layouts or {}).get(target, Layout()))}
 
-        written = concurrently(self.spark, [partial(write, table) for table in builders])
-        for table, version in zip(builders, written):
-            self._publish(table, replace(version, sources=sources, notes=notes))
+        for written in concurrently(self.spark, [partial(write, target) for target in builders]):
+            for table, version in written.items():
+                self._publish(table, replace(version, sources=sources, notes=notes))
 
     def replace_slices(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Replace, all at once, the slices that occur in ``rows``, and keep the others."""
@@ -246,6 +255,21 @@ class Warehouse:
         names = [name for name in self._root.names(_entry(table, folder)) if "=" in name]
         return _Version(number, schema, {name.split("=")[1]: f"{folder}/{name}" for name in names})
 
+    def _write_split(self, tables: Sequence[str], rows: DataFrame) -> dict[str, _Version]:
+        """Write all rows to the first table's folder, and move the other tables' to their own."""
+        folder, schema = f"data/{uuid.uuid4().hex}", _stored_schema(rows.drop(DESTINATION))
+        write_apart(rows, self.locate(tables[0], folder), DESTINATION)
+        versions = {}
+        for table in tables:
+            number, part = self.version(table) + 1, f"{folder}/{DESTINATION}={table}"
+            has_rows = self._root.exists(_entry(tables[0], part))
+            if has_rows and table != tables[0]:
+                self._root.create(_entry(table, folder))
+                self._root.rename(_entry(tables[0], part), _entry(table, part))
+            folders = {f"{_UNSLICED}{number}": part} if has_rows else {}
+            versions[table] = _Version(number, schema, folders)
+        return versions
+
     def _publish(self, table: str, version: _Version) -> None:
         self.ensure_namespace(table.partition(".")[0])
         self._root.write_new_text(_version_file(table, version.number), json.dumps(asdict(version)))

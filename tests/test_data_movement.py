@@ -1,4 +1,4 @@
-"""How often rows are shuffled, and how many of them one task has to hold."""
+"""How often rows are read and shuffled, and how many of them one task has to hold."""
 
 import uuid
 from collections import Counter
@@ -33,7 +33,7 @@ def many_rows(spark, feed, count, **values):
 
 @contextmanager
 def work_done(spark):
-    """After the block, the rows that its jobs ``shuffled``."""
+    """After the block, the rows that its jobs ``read``, ``shuffled`` and ``wrote``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -44,7 +44,10 @@ def work_done(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
-        work["shuffled"] += store.lastStageAttempt(stage).shuffleWriteRecords()
+        attempt = store.lastStageAttempt(stage)
+        work["read"] += attempt.inputRecords()
+        work["shuffled"] += attempt.shuffleWriteRecords()
+        work["wrote"] += attempt.outputRecords()
 
 
 def test_a_dimension_is_joined_by_its_true_size(spark):
@@ -217,6 +220,19 @@ def test_cleaning_takes_three_shuffles_of_the_lines(spark, warehouse, tmp_path,
     assert 0 < work["shuffled"] < 3.2 * LINES
 
 
+# Without broadcasts, one more pass finds the pairs of codes that are looked up together.
+@pytest.mark.parametrize(("broadcast_bytes", "passes"), [(10**7, 8), (-1, 9)])
+def test_cleaning_reads_stock_once_and_stores_judged_lines_once(
+    spark, warehouse, tmp_path, broadcast_bytes, passes
+):
+    feeds = read_feeds(spark, stored_feeds(spark, tmp_path))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    with settings_applied(spark, settings), work_done(spark) as work:
+        assert curation.build_clean_sales(warehouse, *feeds) == {"clean": LINES}
+    assert 0 < work["read"] < (passes + 0.1) * LINES
+    assert 0 < work["wrote"] < 2.1 * LINES
+
+
 def test_mass_copies_of_a_line_are_marked_as_resent_like_any_other(spark):
     landed_at = "IF(id % 4 = 0, '2025-09-03', '2025-09-02')"
     cliente = "IF(id < 1000, id DIV 2, NULL)"

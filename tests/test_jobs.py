@@ -1,5 +1,6 @@
 """Rebuilds and incremental jobs: reruns, stops and restarts."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -97,6 +98,21 @@ def test_a_key_grain_rebuild_from_the_command_line_counts_a_sale_once(spark, tmp
     assert rows_of(warehouse.read(curation.BUSINESS_CODES)) == [(1, 1)]
 
 
+def test_cleaning_counts_what_it_stores_and_no_sales_empty_both_tables(spark, any_data, warehouse):
+    def stored():
+        return warehouse.read(curation.CLEAN_SALES).union(warehouse.read(curation.DOUBTFUL_SALES))
+
+    master, sales, stock = read_feeds(spark, any_data)
+    counts = curation.build_clean_sales(warehouse, master, sales, stock)
+    assert_matches_sql(stored(), sql_definition("build_clean_sales"), any_data)
+    assert counts == dict(Counter(outcome for (outcome,) in rows_of(stored().select("outcome"))))
+    assert set(rows_of(warehouse.read(curation.CLEAN_SALES).select("outcome"))) == {("clean",)}
+    assert warehouse.read(curation.DOUBTFUL_SALES).where("outcome = 'clean'").isEmpty()
+
+    assert curation.build_clean_sales(warehouse, master, sales.limit(0), stock.limit(0)) == {}
+    assert stored().columns == [*sales.columns, "clean_sku", "outcome"] and stored().isEmpty()
+
+
 def test_a_rebuild_from_real_files_matches_the_sql(spark, small_data, tmp_path, warehouse):
     files = dict(rows_of(read_landing(spark, small_data).contents.select("file_path", "file_text")))
     zone = LandingZone.from_folder(spark, write_files(tmp_path / "in", files), 10_000)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import Warehouse
 from tallyhouse.session import scratch_path, settings_applied
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.warehouse import Layout, TableError
+from tallyhouse.sources.warehouse import DESTINATION, Layout, TableError
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -27,6 +27,29 @@ def test_replacing_changes_rows_and_schema_but_not_what_is_being_read(spark, war
     assert len(warehouse.unused_folders("a.t")) == 1
 
 
+def test_one_frame_fills_several_tables_each_in_its_own_folder(spark, tmp_path):
+    warehouse, tables = Warehouse(spark, str(tmp_path)), ("split.even", "split.odd", "split.unused")
+    destination = F.when(F.col("id") % 2 == 0, tables[0]).otherwise(tables[1])
+
+    def fill(rows):
+        warehouse.replace_all({tables: lambda: rows.withColumn(DESTINATION, destination)})
+
+    def check(*contents):
+        for table, ids in zip(tables, contents):
+            assert_same_rows(warehouse.read(table), zip(ids))
+            assert_same_rows(spark.table(table), zip(ids))
+
+    fill(spark.range(3))
+    assert not any(map(warehouse.unused_folders, tables))
+    with pytest.raises(Exception, match="broken"):
+        fill(failing(spark))
+    check([0, 2], [1], [])
+
+    fill(spark.range(5, 6))
+    check([], [5], [])
+    assert [len(warehouse.unused_folders(table)) for table in tables[1:]] == [1, 0]
+
+
 def test_one_failed_write_keeps_all_tables_of_a_layer(spark, warehouse):
     warehouse.replace("a.one", spark.range(1))
     with pytest.raises(Exception, match="broken"):
