build_star: read numbered sales lines and lookup tables only once

Symptom: Building the star from 9.1 M raw rows read 100.5 M rows.
Evidence: The event log shows four scans of the numbered sales lines, for their offsets and for each of three ways to make copies, one scan of the sales for each large dimension's codes, and five jobs that read a lookup table back only to size it.
Fix: Store the numbered lines in a folder for each kind, unsorted, so that each step reads only its own. Collect the codes of all large dimensions in one grouping, and size lookup tables while they are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1307 -> 1158 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.19 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 246 -> 246 MB; at 6 GB of input CPU 5590 -> 5661 s, shuffle 11.17 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 14.79 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 5723 -> 5769 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.31 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 246 -> 246 MB.

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
@@ -116,11 +116,13 @@ def lookup_in_ranges(ranges: Ranges, dimensions: Mapping[str, DataFrame]) -> Dat
     the part for its own codes.
     """
     rows = ranges.dealt()
-    for code, (dimension, method) in _with_join_methods(rows.sparkSession, dimensions).items():
+    sides = _with_join_methods(rows.sparkSession, dimensions)
+    wanted = ranges.codes([code for code, (_, method) in sides.items() if method != "broadcast"])
+    for code, (dimension, method) in sides.items():
         if method == "broadcast":
             rows = lookup(rows, dimension.hint(method), code, "left")
         else:
-            rows = ranges.join(rows, lookup(ranges.codes(code), dimension.hint(method), code), code)
+            rows = ranges.join(rows, lookup(wanted[code], dimension.hint(method), code), code)
     return rows
 
 
@@ -211,11 +213,12 @@ def lookup_as_of(rows: DataFrame, states: DataFrame, key: str, day: str) -> Data
 
 
 def _with_join_method(dimension: DataFrame) -> tuple[DataFrame, str]:
-    stored, conf = written(dimension, **COMPACT_PARQUET), dimension.sparkSession.conf
-    texts = (name for name, sql_type in stored.dtypes if sql_type in ("string", "binary"))
-    arrays = (name for name, sql_type in stored.dtypes if sql_type.startswith("array"))
+    texts = (name for name, sql_type in dimension.dtypes if sql_type in ("string", "binary"))
+    arrays = (name for name, sql_type in dimension.dtypes if sql_type.startswith("array"))
     lengths = map(or_zero, [*map(F.octet_length, texts), *(8 * F.array_size(n) for n in arrays)])
-    size = stored.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(stored.columns))))).first()[0] or 0
+    row_bytes, measure = sum(lengths, F.lit(8 + 8 * len(dimension.columns))), Observation()
+    stored = written(dimension.observe(measure, F.sum(row_bytes).alias("size")), **COMPACT_PARQUET)
+    size, conf = measure.get["size"] or 0, dimension.sparkSession.conf
     if size < UNPACKED_RATIO * _as_bytes(conf.get("spark.sql.autoBroadcastJoinThreshold")):
         return stored, "broadcast"
     fits = size <= HASHED_BYTES * int(conf.get("spark.sql.shuffle.partitions"))

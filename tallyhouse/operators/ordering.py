@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.portions import task_count
-from tallyhouse.session import COMPACT_PARQUET, checkpoint, written
+from tallyhouse.session import COMPACT_PARQUET, checkpoint, written, written_apart
 
 Order = Sequence[Column | str]
 
@@ -37,9 +37,15 @@ class Ranges:
     rows: DataFrame
     count: int
 
-    def codes(self, name: str) -> DataFrame:
-        """Each ``_range`` with the different values that its rows have in a column."""
-        return self.rows.select("_range", name).distinct()
+    def codes(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Per column, each ``_range`` with its different non-null values. One pass finds all."""
+        if not names:
+            return {}
+        sets = [["_range", name] for name in names]
+        found = self.rows.groupingSets(sets, "_range", *names).count().drop("count")
+        if len(names) > 1:
+            found = written(found, **COMPACT_PARQUET)
+        return {name: found.select("_range", name).where(F.isnotnull(name)) for name in names}
 
     def dealt(self) -> DataFrame:
         """The rows, with each range in a partition of its own."""
@@ -99,7 +105,11 @@ def number_in_ranges(
 
 
 def place_in_ranges(
-    dealt: DataFrame, group_by: Sequence[str], order_by: Sequence[str], weight: Column
+    dealt: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    weight: Column,
+    apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`place_in_groups` for rows that were dealt to ranges which split no group.
 
@@ -112,14 +122,17 @@ def place_in_ranges(
     places = {
         "_row": F.row_number().over(in_order),
         "_weight": F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_ends_piece": F.lead(F.lit(False), default=True).over(in_order),
         "_first": F.rank().over(peers).cast("bigint"),
         "_last": F.count("*").over(peers),
     }
     in_group = ["_row - _first AS group_index", "_last - _first + 1 AS group_size"]
-    placed = dealt.withColumns(places).selectExpr(*dealt.columns, "_weight", *in_group)
-    placed = written(placed, **COMPACT_PARQUET)
-    starts = _starts(placed, lead, F.max("_weight")).toDF("_their_code", "_their_range", "_before")
-    starts = written(starts, **COMPACT_PARQUET)
+    placed = dealt.withColumns(places)
+    placed = placed.selectExpr(*dealt.columns, "_weight", "_ends_piece", *in_group)
+    placed = written_apart(placed, *apart_by, "_ends_piece")
+    # The last row of a piece holds its whole weight.
+    starts = _starts(placed.where("_ends_piece"), lead, F.max("_weight"))
+    starts = written(starts.toDF("_their_code", "_their_range", "_before"), **COMPACT_PARQUET)
     matches = [F.col("_range") == F.col("_their_range"), F.equal_null(lead, "_their_code")]
     before = (F.col("_before") + F.col("_weight") - weight).alias("weight_before")
     return placed.join(starts, matches, "left").select(
@@ -133,6 +146,7 @@ def place_in_groups(
     order_by: Sequence[str],
     weight: Column,
     widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """Sort by group and within it, and say where each row then stands.
 
@@ -143,6 +157,9 @@ def place_in_groups(
     ``widen`` adds the columns that order or weight need, and keeps the rows and their other
     columns. The ranges' bounds come from a widened sample, so all rows are widened only once, and
     one shuffle takes them to their range.
+
+    The result is stored. A filter on the ``apart_by`` columns, which have only a few values, reads
+    no other rows of it.
     """
     order, (tasks, fraction) = [*group_by, *order_by], _sampling(rows)
     tagged, key = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
@@ -157,7 +174,7 @@ def place_in_groups(
         "_first": F.rank().over(peers),
         "_last": F.count("*").over(peers),
     }
-    placed = written(ranged.repartitionById(tasks, "_range").withColumns(places), **COMPACT_PARQUET)
+    placed = written_apart(ranged.repartitionById(tasks, "_range").withColumns(places), *apart_by)
     piece = F.struct(F.struct(*group_by), F.col("_last") - F.col("_first") + 1)
     edges = placed.where("_row = 1 OR _ends_range").select("_range", "_row", "_weight", piece)
     # At most two rows per range, however many rows there are.

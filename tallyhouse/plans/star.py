@@ -60,6 +60,9 @@ SALE_DETAILS = ("condicion_venta", "venta_unidades", "venta_importe")
 # Ranges of customers, unlike ranges of dates, each need only a few of the customers and branches.
 _BY_CUSTOMER = ("cliente", "fecha_cierre", "sku")
 
+# A line's copies are made where it is, dealt out, or dealt out to look up their distributors too.
+_LOCAL, _SPREAD, _SHARED = range(3)
+
 
 class Grain(Enum):
     """What one row of the branch, customer and product dimensions stands for.
@@ -153,21 +156,18 @@ def fact_sales(
     }
 
     def with_factors(found: DataFrame) -> DataFrame:
-        return found.drop("sucursal").withColumns(
-            {
-                "is_shared": F.coalesce("is_shared", F.lit(False)),
-                "is_stocked": F.col("products").isNotNull(),
-                **{name: or_one(name) for name in factors},
-            }
-        )
+        counts = {name: or_one(name) for name in factors}
+        found = found.withColumns({"is_stocked": F.col("products").isNotNull(), **counts})
+        route = F.when(F.col("is_shared"), _SHARED).when(copies > LOCAL_COPIES, _SPREAD)
+        return found.withColumn("route", route.otherwise(_LOCAL)).drop("sucursal", "is_shared")
 
     def place() -> DataFrame:
         if ranges:
             dealt = with_factors(lookup_in_ranges(ranges, dimensions))
-            return place_in_ranges(dealt, group, SALE_DETAILS, copies)
+            return place_in_ranges(dealt, group, SALE_DETAILS, copies, ["route"])
         with_ids = joint_lookup(sales, dimensions)
         return place_in_groups(
-            lines, group, SALE_DETAILS, copies, lambda some: with_factors(with_ids(some))
+            lines, group, SALE_DETAILS, copies, lambda some: with_factors(with_ids(some)), ["route"]
         )
 
     def dealt_out(chosen: DataFrame) -> DataFrame:
@@ -177,12 +177,12 @@ def fact_sales(
     sharing = customers.join(customer_ids.where("is_shared"), "cliente", "semi")
     steps = [place, lambda: measured(sharing.select("cliente_id", "distribuidor"))]
     placed, distributors = concurrently(sales.sparkSession, steps)
-    plain, shared = placed.where("NOT is_shared"), dealt_out(placed.where("is_shared"))
+    local, spread, shared = (placed.where(F.col("route") == n) for n in (_LOCAL, _SPREAD, _SHARED))
     every_copy = F.explode(F.sequence(F.lit(0), copies - 1))
     return (
-        _fact_rows(plain.where(copies <= LOCAL_COPIES).withColumn("copy", every_copy))
-        .union(dealt_out(plain.where(copies > LOCAL_COPIES)))
-        .union(lookup(shared.drop("distribuidor"), distributors, "cliente_id", "left"))
+        _fact_rows(local.withColumn("copy", every_copy))
+        .union(dealt_out(spread))
+        .union(lookup(dealt_out(shared).drop("distribuidor"), distributors, "cliente_id", "left"))
     )
 
 

@@ -88,6 +88,13 @@ def write_apart(rows: DataFrame, path: str, *by: str) -> None:
         rows.write.options(**COMPACT_PARQUET).partitionBy(*by).parquet(path)
 
 
+def written_apart(rows: DataFrame, *by: str) -> DataFrame:
+    """Like :func:`written`, but a filter on the ``by`` columns reads only the rows it keeps."""
+    path = scratch_path(rows.sparkSession)
+    write_apart(rows, path, *by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle.
 

@@ -58,6 +58,15 @@ def test_a_dimension_is_joined_by_its_true_size(spark):
             assert method in plan_of(lookup(rows, measured(dimension), "id"))
 
 
+@pytest.mark.parametrize("count", [0, 1000])
+def test_a_dimension_is_measured_without_reading_it_back(spark, count):
+    dimension = written(spark.range(count).selectExpr("id", "string(nullif(id, 1)) AS name"))
+    with work_done(spark) as work:
+        stored = measured(dimension.distinct())
+    assert work["read"] == count
+    assert_same_rows(stored, dimension)
+
+
 def test_a_lookup_by_id_equals_a_plain_join(spark, like_a_cluster):
     rows = spark.range(-5, 400).selectExpr("nullif(id % 250, 7) AS id")
     places = spark.range(1, 200).selectExpr("id", "nullif(id % 3, 0) AS a", "nullif(id % 2, 0) b")
@@ -196,6 +205,37 @@ def test_multiplied_lines_are_shuffled_once_and_keep_their_order(spark, tmp_path
     assert 0 < work["shuffled"] < 1.1 * LINES
 
 
+@pytest.mark.parametrize(("hot_lines", "passes"), [(0, 5), (LINES // 5, 8)])
+def test_each_kind_of_copy_reads_only_its_own_lines(
+    spark, tmp_path, like_a_cluster, hot_lines, passes
+):
+    # Customer 0 has 40 rows, two distributors share customer 20, and 30 and up are unknown.
+    owners = {"cliente": "IF(id < 40, 0, id DIV 2)", "distribuidor": "IF(id = 41, NULL, 1)"}
+    varied = {
+        "fecha_cierre": "date_add('2025-09-01', int(nullif(id % 5, 0)))",
+        "cliente": "nullif(id % 43, 1)",
+        "sku": "nullif(id % 3, 2)",
+    }
+    lines = {name: f"IF(id < {hot_lines}, NULL, {value})" for name, value in varied.items()}
+    feeds = {
+        MASTER: many_rows(spark, MASTER, 60, sucursal="id", **owners),
+        SALES: many_rows(spark, SALES, LINES, sucursal="nullif(id % 4, 0)", **lines),
+        STOCK: many_rows(spark, STOCK, 2, sku=1, producto="id"),
+    }
+    for feed, rows in feeds.items():
+        rows.write.parquet(f"{tmp_path}/{FEED_FILES[feed]}")
+    with work_done(spark) as work:
+        facts = written(tables.fact_sales(spark, str(tmp_path)))
+    assert_matches_sql(facts, sql_definition("fact_sales"), str(tmp_path))
+    assert 0 < work["read"] < (passes + 0.1) * LINES
+
+
+def test_a_star_of_empty_feeds_is_empty(spark, warehouse, like_a_cluster):
+    layers.build_star(warehouse, *(written(rows.limit(0)) for rows in many_feeds(spark)))
+    totals = layers.control_totals(warehouse, layers.STAR_TABLES)
+    assert_same_rows(totals, [(table, 0, None) for table in layers.STAR_TABLES])
+
+
 def test_key_grain_lines_are_shuffled_once_and_keep_their_order(spark, tmp_path, like_a_cluster):
     store_uneven_feeds(spark, tmp_path)
     with work_done(spark) as work:
