@@ -4,11 +4,10 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows
-from tallyhouse.session import concurrently
 from tallyhouse.sources import csv_feed, inference
 from tallyhouse.sources.feeds import DELIVERY_FOLDER, FEEDS, FOUNDING_DISTRIBUTORS, Feed, FeedError
 from tallyhouse.sources.landing import LandingZone
@@ -37,15 +36,18 @@ def refresh_raw(
     ``file_path``, ``sender`` and ``landed_at`` to the feeds' own columns. ``under`` is what the
     paths of deliveries start with.
     """
-    loads = {}
+    loads, tallies = {}, {feed.table: Observation() for feed in feeds}
+
+    def load(feed: Feed) -> DataFrame:
+        return _counted(csv_feed.read_feed(zone, feed, keep, under), tallies[feed.table])
+
     for feed in feeds:
-        loads[feed.table] = partial(csv_feed.read_feed, zone, feed, keep, under)
+        loads[feed.table] = partial(load, feed)
         files = zone.files.where(feed.is_delivery(under))
         loads[files_table(feed)] = partial(files.select, "file_path", "landed_at")
     with csv_feed.refusals_as_feed_errors():
         warehouse.replace_all(loads)
-    counts = concurrently(zone.spark, [partial(_report, warehouse, feed.table) for feed in feeds])
-    return {feed.table: count for feed, count in zip(feeds, counts)}
+    return {table: _report(table, tally) for table, tally in tallies.items()}
 
 
 def load_strictly(
@@ -55,9 +57,11 @@ def load_strictly(
     distributors: Sequence[int] = FOUNDING_DISTRIBUTORS,
 ) -> int:
     """Replace one raw table from the named distributors' files, refusing short records too."""
+    tally = Observation()
     with csv_feed.refusals_as_feed_errors():
-        warehouse.replace(feed.table, csv_feed.read_feed_strictly(zone, feed, distributors))
-    return _report(warehouse, feed.table)
+        rows = csv_feed.read_feed_strictly(zone, feed, distributors)
+        warehouse.replace(feed.table, _counted(rows, tally))
+    return _report(feed.table, tally)
 
 
 def refresh_raw_inferred(
@@ -126,20 +130,26 @@ def with_delivery(rows: DataFrame) -> DataFrame:
 def _load_detected(
     deliveries: LandingZone, warehouse: Warehouse, feed: Feed, allow_short: bool = True
 ) -> int:
+    tally = Observation()
     with csv_feed.refusals_as_feed_errors():
         columns = inference.detect_columns(deliveries, allow_short)
         if not columns:
             raise FeedError(f"no file that matches {feed.pattern} has a header")
         warehouse.replace_all(
             {
-                feed.table: partial(inference.read_detected, deliveries, columns),
+                feed.table: lambda: _counted(inference.read_detected(deliveries, columns), tally),
                 files_table(feed): partial(deliveries.files.select, "file_path", "landed_at"),
             }
         )
-    return _report(warehouse, feed.table)
+    return _report(feed.table, tally)
+
+
+def _counted(rows: DataFrame, tally: Observation) -> DataFrame:
+    """The rows, counted as they are written, so that their table need not be read back."""
+    return rows.observe(tally, F.count("*").alias("rows"))
 
 
-def _report(warehouse: Warehouse, table: str) -> int:
-    rows = warehouse.read(table).count()
+def _report(table: str, tally: Observation) -> int:
+    rows = tally.get["rows"]
     log.info("%s holds %d rows", table, rows)
     return rows

@@ -54,11 +54,17 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = [f"{DELIVERY_FOLDER}distribuidor_{n}" for n in FOUNDING_DISTRIBUTORS]
     layers.rebuild_all(zone.where(F.substring_index("file_path", "/", 2).isin(folders)), warehouse)
     first = control_totals(warehouse, layers.ALL_TABLES)
+    first_versions = {table: warehouse.version(table) for table in layers.ALL_TABLES}
     layers.rebuild_all(zone, warehouse, stop_after="dimensions")
+    untouched = {}
     for table, row_count, _ in control_totals(warehouse, layers.ALL_TABLES).collect():
         log.info("after the stop, %s is readable with %d rows", table, row_count)
+        if warehouse.version(table) == first_versions[table]:
+            untouched[table] = row_count
     layers.rebuild_all(zone, warehouse)
-    first = first.select("table_name", F.col("row_count").alias("first_row_count"))
+    # Of the first run's tables, only those that the stopped run replaced are yet to be counted.
+    counted = literal_rows(spark, [*untouched.items()], "table_name string, first_row_count bigint")
+    first = counted.union(first.where(~F.col("table_name").isin(*untouched)).drop("total"))
     return first.join(control_totals(warehouse, layers.ALL_TABLES), "table_name")
 
 

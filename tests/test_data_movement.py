@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import MASTER, SALES, STOCK
-from tallyhouse.jobs import curation, layers
+from tallyhouse.jobs import curation, layers, raw
 from tallyhouse.operators.joins import joint_lookup, lookup, lookup_by_id, measured
 from tallyhouse.operators.portions import TASK_ROWS
 from tallyhouse.plans import logistics, marts, quality, star
 from tallyhouse.queries import building_blocks, tables
 from tallyhouse.queries.catalog import sql_definition
+from tallyhouse.queries.layers import rebuild_after_stop
 from tallyhouse.session import settings_applied, written
 from tallyhouse.sources.dataset import FEED_FILES, read_feeds
 from tallyhouse.sources.feeds import DELIVERY_COLUMNS
+from tests.building import feed_path, feed_text, zone_of
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 LINES = 40_000
@@ -285,3 +287,26 @@ def test_a_star_join_sorts_no_sales(spark, tmp_path, like_a_cluster):
     joined = building_blocks.join_inner_star(spark, stored_feeds(spark, tmp_path))
     assert "Sort" not in plan_of(joined)
     assert joined.count() == LINES
+
+
+# Made up for the test: no records at all, and repeated, empty, short and two-line ones.
+@pytest.mark.parametrize("records", [[], [*[",1,1,A,,2,9.00"] * 2, ",,,,,,", ',,,"A\nB"']])
+def test_a_reload_counts_its_rows_without_reading_them_back(spark, warehouse, records):
+    zone = zone_of(spark, {feed_path(SALES): feed_text(SALES, *records), feed_path(SALES, 2): ""})
+    with work_done(spark) as work:
+        counts = raw.refresh_raw(zone, warehouse, [SALES])
+    assert counts == {SALES.table: len(records)}
+    assert warehouse.read(SALES.table).count() == len(records)
+    assert work["wrote"] > 0 and work["read"] == 0
+
+
+def test_the_restart_drill_counts_the_first_facts_and_marts_only_once(spark, small_data):
+    report = rebuild_after_stop(spark, small_data)
+    with work_done(spark) as work:
+        report = written(report)
+    assert_matches_sql(report, sql_definition("rebuild_after_stop"), small_data)
+    counted_at_the_stop = {layers.SALES_FACTS, layers.STOCK_FACTS, *layers.MART_TABLES}
+    assert work["read"] == sum(
+        last + (0 if table in counted_at_the_stop else first)
+        for table, first, last, _ in rows_of(report)
+    )
